@@ -1,0 +1,53 @@
+"""Finding which slices of the time-weighted summary newly arrived samples can change."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from wattledger.functions.numbers import finite
+from wattledger.functions.sql import exprs
+from wattledger.operators.telemetry.time_weighting import (
+    SLICE,
+    SLICE_OF_SAMPLE,
+    link_slices,
+    spread_bridges,
+)
+
+
+def slice_edges(samples: DataFrame) -> DataFrame:
+    """The `head` and `tail` sample of each slice. Those of several batches merge by min and max."""
+
+    def sample(precedence: str) -> str:
+        return f"""struct(
+            unix_micros(ts) AS at, {precedence} AS precedence, {finite('reading')} AS reading)"""
+
+    return samples.groupBy("tag", *exprs(SLICE_OF_SAMPLE)).agg(
+        *exprs(f"min({sample('~sample_id')}) AS head", f"max({sample('sample_id')}) AS tail")
+    )
+
+
+def bridges_to_redo(edges: DataFrame) -> DataFrame:
+    """All bridges of each slice that must be summarized again; every such slice has at least one.
+
+    `edges` are those of all batches, with `is_new` true for the latest. New samples reach their own
+    slices, the nearest slice with samples on either side, and the empty slices in between.
+    """
+    merged = edges.groupBy(SLICE).agg(
+        *exprs(
+            "min(head).at AS first_at",
+            "min(head).reading AS first_reading",
+            "max(tail).at AS last_at",
+            "max(tail).reading AS last_reading",
+            "any(is_new) AS is_new",
+        )
+    )
+    bridges = link_slices(merged).selectExpr(
+        "* EXCEPT (is_new)",
+        "is_new OR lead(is_new) OVER (PARTITION BY tag ORDER BY slice_start) AS moved",
+    )
+    return (
+        spread_bridges(bridges)
+        .selectExpr("* EXCEPT (moved)", "any(moved) OVER (PARTITION BY tag, slice_start) AS redo")
+        .where("redo")
+        .drop("redo")
+    )
