@@ -38,7 +38,7 @@ def rows_of(frame: DataFrame) -> list[dict]:
 def tuples_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """A DataFrame's rows, or some of its columns, as sorted tuples."""
     chosen = frame.selectExpr(*columns) if columns else frame
-    return _in_order(tuple(row.values()) for row in rows_of(chosen))
+    return _in_order(_tuples(chosen.toArrow()))
 
 
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str | Path) -> None:
@@ -48,10 +48,7 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str | Path) -> None
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert _columns(actual) == _columns(expected)
-    assert_same_rows(
-        (tuple(row.values()) for row in actual.to_pylist()),
-        (tuple(row.values()) for row in expected.to_pylist()),
-    )
+    assert_same_rows(_tuples(actual), _tuples(expected))
 
 
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
@@ -62,6 +59,10 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     assert len(actual) == len(expected)
 
 
+def _tuples(table: pa.Table) -> Iterable[tuple]:
+    return zip(*(column.to_pylist() for column in table.columns))
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     def describe(kind: pa.DataType) -> str:
         return f"list of {kind.value_type}" if pa.types.is_list(kind) else str(kind)

@@ -10,7 +10,6 @@ from wattledger.functions.sql import array, literal
 MICROS_PER_SECOND = 1_000_000
 BUCKET_MICROS = 600 * MICROS_PER_SECOND
 HOUR_MICROS = 3600 * MICROS_PER_SECOND
-DAY_MICROS = 24 * HOUR_MICROS
 
 ISO_SECONDS = "yyyy-MM-dd'T'HH:mm:ss"
 ISO_SECONDS_UTC = "yyyy-MM-dd'T'HH:mm:ss'Z'"

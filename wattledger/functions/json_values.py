@@ -16,9 +16,9 @@ def unwrapped(member: str) -> str:
 
 def as_text(value: str) -> str:
     """A variant as text. The number 12.0 keeps its '.0', which a cast alone would drop."""
-    return f"""IF(startswith(schema_of_variant({value}), 'DECIMAL')
-            AND string({value}) RLIKE '^-?[0-9]{{1,18}}$',
-        concat(string({value}), '.0'), string({value}))"""
+    looks_whole = f"string({value}) RLIKE '^-?[0-9]{{1,18}}$'"
+    had_point = f"startswith(schema_of_variant({value}), 'DECIMAL')"
+    return f"concat(string({value}), IF({looks_whole} AND {had_point}, '.0', ''))"
 
 
 def as_number(value: str) -> str:
@@ -28,5 +28,5 @@ def as_number(value: str) -> str:
 
 def plain_text(value: str, without_text: str = "''") -> str:
     """A variant as text. A rich-text object gives its '#text', else `without_text`."""
-    member = f"""try_variant_get({value}, '$["#text"]')"""
-    return f"IF({is_object(value)}, coalesce({as_text(member)}, {without_text}), {as_text(value)})"
+    member = f"""try_variant_get({value}, '$["#text"]', 'string')"""
+    return f"IF({is_object(value)}, coalesce({member}, {without_text}), {as_text(value)})"

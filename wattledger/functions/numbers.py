@@ -24,9 +24,11 @@ def number(text: str) -> str:
 
 def whole_number(text: str) -> str:
     """A `number` cut toward zero, or null beyond 64 bits. Digits that a double loses are kept."""
+    size = f"abs(try_cast({text} AS double))"
     return f"""CASE
-        WHEN abs({number(text)}) < 1e15 THEN bigint(double({text}))
-        WHEN abs({number(text)}) < 1e19 THEN try_cast(try_cast({text} AS decimal(38, 19)) AS bigint)
+        WHEN {text} NOT RLIKE {literal(DECIMAL_TEXT)} THEN NULL
+        WHEN {size} < 1e15 THEN bigint(double({text}))
+        WHEN {size} < 1e19 THEN try_cast(try_cast({text} AS decimal(38, 19)) AS bigint)
     END"""
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from datetime import date, datetime
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -14,6 +14,17 @@ def exprs(*expressions: str) -> list[Column]:
     return [F.expr(expression) for expression in expressions]
 
 
+def computed_once(rows: DataFrame, **columns: str) -> DataFrame:
+    """Add columns whose expressions are too costly to evaluate more than once per row.
+
+    Spark pushes a filter below a projection by copying the projection's expressions into it. It
+    cannot push one below the generator that makes its input, so these go through a generator of
+    one row. The price is that unused ones among them are not pruned.
+    """
+    fields = ", ".join(f"{expression} AS {name}" for name, expression in columns.items())
+    return rows.selectExpr("*", f"inline(array(struct({fields})))") if columns else rows
+
+
 def literal(value: object) -> str:
     """A Python scalar, mapping or sequence as a Spark SQL literal."""
     match value:

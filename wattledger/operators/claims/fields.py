@@ -8,7 +8,7 @@ from wattledger.functions.dates import ISO_SECONDS_UTC, epoch_instant, time_text
 from wattledger.functions.json_values import as_number, as_text, plain_text, unwrapped
 from wattledger.functions.labels import currency
 from wattledger.functions.numbers import hours, number
-from wattledger.functions.sql import array, exprs, is_in, literal
+from wattledger.functions.sql import array, computed_once, exprs, is_in, literal
 from wattledger.operators.claims.mapping import FieldMapping, read_configuration
 from wattledger.settings import ClaimRules, FieldFormats
 
@@ -34,11 +34,10 @@ def with_details(
     details = array(
         _detail(label, f"value_{i}", f"number_{i}", formats, rules) for i, label in labels
     )
-    return (
-        claims.selectExpr(*kept, *(f"{unwrapped(member(label))} AS value_{i}" for i, label in labels))
-        .selectExpr("*", *(f"{as_number(f'value_{i}')} AS number_{i}" for i, _ in labels))
-        .selectExpr(*kept, f"{details} AS details")
-    )
+    values = claims.selectExpr(
+        *kept, *(f"{unwrapped(member(label))} AS value_{i}" for i, label in labels)
+    ).selectExpr("*", *(f"{as_number(f'value_{i}')} AS number_{i}" for i, _ in labels))
+    return computed_once(values, details=details).select(*kept, "details")
 
 
 def _detail(label: str, value: str, amount: str, formats: FieldFormats, rules: ClaimRules) -> str:

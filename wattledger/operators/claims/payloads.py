@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from wattledger.functions.labels import claim_name_formula
-from wattledger.functions.sql import array, exprs, literal
+from wattledger.functions.sql import array, computed_once, exprs, literal
 from wattledger.operators.claims.mapping import FieldMapping
 from wattledger.operators.claims.outages import CLAIM
 from wattledger.operators.keyed import match
@@ -35,21 +35,18 @@ def with_cells(
             {literal(title)} AS title, int({literal(position)}) AS detail)"""
         for title, position in {**positions, layout.task_name: None}.items()
     )
-    columns = portfolios.selectExpr(
-        "portfolio_id", f"filter({slots}, slot -> slot.column_id IS NOT NULL) AS slots"
-    )
-    return match(plan, columns, ["portfolio_id"]).selectExpr(
-        "* EXCEPT (details, slots)",
-        f"""transform(
-            filter(slots, slot -> slot.detail IS NOT NULL OR write_kind = 'add'),
-            slot -> struct(
-                slot.column_id AS column_id,
-                slot.title AS title,
-                details[slot.detail].text_value AS text_value,
-                details[slot.detail].number_value AS number_value,
-                IF(slot.detail IS NULL, {claim_name_formula(layout)}, NULL) AS formula)
-        ) AS cells""",
-    )
+    present = f"filter({slots}, slot -> slot.column_id IS NOT NULL)"
+    columns = computed_once(portfolios, slots=present).select("portfolio_id", "slots")
+    cells = f"""transform(
+        filter(slots, slot -> slot.detail IS NOT NULL OR write_kind = 'add'),
+        slot -> struct(
+            slot.column_id AS column_id,
+            slot.title AS title,
+            details[slot.detail].text_value AS text_value,
+            details[slot.detail].number_value AS number_value,
+            IF(slot.detail IS NULL, {claim_name_formula(layout)}, NULL) AS formula))"""
+    placed = match(plan, columns, ["portfolio_id"])
+    return computed_once(placed, cells=cells).drop("details", "slots")
 
 
 def claim_requests(payloads: DataFrame, rules: ClaimRules) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from wattledger.functions.sql import is_in, literal
+from wattledger.functions.sql import computed_once, is_in, literal
 from wattledger.sources.sheets import row_table
 
 MAX_TITLE_COLUMNS = 400
@@ -50,19 +50,13 @@ def wide_sheets(dated_sheets: DataFrame, max_columns: int = MAX_TITLE_COLUMNS) -
 
 def _name_columns(dated_sheets: DataFrame) -> DataFrame:
     words = r"array_join(regexp_extract_all(lower(listed.title), '[\\p{L}\\p{N}]+', 0), '_')"
-    return dated_sheets.selectExpr(
-        "portfolio_id",
-        "sheet_rows",
-        "sheet_columns.column_id AS column_ids",
-        f"""transform(sheet_columns, listed -> coalesce(
-            concat('price_from_', date_format(listed.effective_date, 'yyyy_MM_dd')),
-            nullif({words}, ''),
-            'untitled')) AS stems""",
-    ).selectExpr(
-        "* EXCEPT (stems)",
-        """transform(stems, (stem, i) -> IF(
-            array_position(stems, stem) = i + 1,
-            stem,
-            concat(stem, '__', size(filter(slice(stems, 1, i + 1), other -> other = stem)))
-        )) AS names""",
-    )
+    stems = f"""transform(sheet_columns, (listed, i) -> coalesce(
+        concat('price_from_', date_format(column_dates[i], 'yyyy_MM_dd')),
+        nullif({words}, ''),
+        'untitled'))"""
+    names = """transform(stems, (stem, i) -> IF(
+        array_position(stems, stem) = i + 1,
+        stem,
+        concat(stem, '__', size(filter(slice(stems, 1, i + 1), other -> other = stem)))))"""
+    stemmed = computed_once(dated_sheets, stems=stems, column_ids="sheet_columns.column_id")
+    return computed_once(stemmed, names=names)

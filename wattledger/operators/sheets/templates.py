@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from wattledger.functions.sql import is_in
+from wattledger.functions.sql import computed_once, is_in
 from wattledger.operators.keyed import match
 from wattledger.settings import ClaimRules, SheetLayout
 from wattledger.sources.sheets import column_id_of, current_sheets, row_table, with_column_id
@@ -58,13 +58,14 @@ def rows_to_copy(snapshots: DataFrame, layout: SheetLayout, rules: ClaimRules) -
             coalesce(cell.raw_value, '') AS text_value,
             {formula} AS formula,
             cell.hyperlink.url AS link_url))"""
-    return outline(match_columns(snapshots, layout), layout, rules).selectExpr(
+    rows = outline(match_columns(snapshots, layout), layout, rules)
+    return computed_once(rows, copies=f"coalesce({cells}, array())").selectExpr(
         "portfolio_id",
         "template_idx",
         "outline_level",
         "phase_idx",
         "task_name",
-        f"coalesce({cells}, array()) AS cells",
+        "copies AS cells",
         "lacking_titles",
     )
 

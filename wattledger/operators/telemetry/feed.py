@@ -8,7 +8,7 @@ from wattledger.functions.dates import BUCKET_MICROS, MICROS_PER_SECOND
 from wattledger.functions.numbers import finite, floor_to
 from wattledger.functions.sql import exprs
 from wattledger.operators.ordered import EARLIER_ROWS
-from wattledger.operators.telemetry.time_weighting import SLICE, SLICE_OF_SAMPLE, standing_samples
+from wattledger.operators.telemetry.time_weighting import HOUR_OF_SAMPLE, TAG_HOUR
 
 # A quantile's rank is off by at most a thousandth of the group.
 PERCENTILE_ACCURACY = 1000
@@ -20,28 +20,28 @@ def feed_quality(samples: DataFrame) -> DataFrame:
     """Per tag: repeats, corrections, bad readings, disorder, lateness and the longest silence.
 
     A sample is out of order if a later one was received before it. Read backwards in time, that and
-    the silences come from one window per slice, given one stand-in row for all later slices.
+    the silences come from one window per tag and hour, given a stand-in row for all later hours.
     """
     timed = samples.selectExpr(
         "tag",
-        SLICE_OF_SAMPLE,
+        HOUR_OF_SAMPLE,
         "sample_id",
         "unix_micros(ts) AS at",
         "unix_micros(received_at) AS received",
         f"{finite('reading')} IS NULL AS is_bad",
     )
-    later_slices = "PARTITION BY tag ORDER BY slice_start DESC"
+    later_hours = "PARTITION BY tag ORDER BY hour DESC"
     stand_ins = (
-        timed.groupBy(SLICE)
+        timed.groupBy(TAG_HOUR)
         .agg(*exprs("min(at) AS at", "min(received) AS received"))
         .selectExpr(
-            *SLICE,
-            f"lag(at) OVER ({later_slices}) AS at",
-            f"min(received) OVER ({later_slices} {EARLIER_ROWS}) AS received",
+            *TAG_HOUR,
+            f"lag(at) OVER ({later_hours}) AS at",
+            f"min(received) OVER ({later_hours} {EARLIER_ROWS}) AS received",
         )
         .where("at IS NOT NULL")
     )
-    backwards = "PARTITION BY slice_start, tag ORDER BY at DESC"
+    backwards = "PARTITION BY hour, tag ORDER BY at DESC"
     strictly_later = f"{backwards} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     return (
         timed.groupBy(timed.columns)
@@ -71,7 +71,8 @@ def feed_quality(samples: DataFrame) -> DataFrame:
 def monthly_percentiles(samples: DataFrame) -> DataFrame:
     """The 5th, 50th and 95th percentile of each tag's standing readings per month, by sketch."""
     return (
-        standing_samples(samples)
+        samples.groupBy("tag", "ts")
+        .agg(*exprs(f"max_by({finite('reading')}, sample_id) AS reading"))
         .where("reading IS NOT NULL")
         .groupBy("tag", *exprs("trunc(ts, 'month') AS month_start"))
         .agg(

@@ -1,9 +1,12 @@
 """Time-weighted 10-minute summaries of unevenly spaced samples.
 
 A reading lasts until its tag's next sample, so the obvious plan sorts each tag in one task, and one
-busy tag stalls the job. Here a tag is cut into hour-long slices that are summarized independently.
-All that a slice needs from outside are its bridges: the stretches from one slice's last sample to
-the next slice's first, found in a table with one row per slice.
+busy tag stalls the job. Here the work has two levels:
+
+1. The samples are shuffled once, by tag and hour, and each bucket's are reduced to one row: what
+   happens between its first and its last sample.
+2. Those rows, of which a tag has at most one per bucket of the calendar, are lined up by tag to add
+   the stretches that run from one bucket's last sample to a later bucket's first.
 
 Times are epoch microseconds until the result is made.
 """
@@ -11,8 +14,10 @@ Times are epoch microseconds until the result is made.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wattledger.functions.dates import (
     BUCKET_MICROS,
@@ -25,140 +30,174 @@ from wattledger.functions.dates import (
 from wattledger.functions.numbers import finite, floor_to
 from wattledger.functions.sql import array, exprs, literal
 
-SLICE_MICROS = HOUR_MICROS
-SLICE = ["tag", "slice_start"]
-SLICE_OF_SAMPLE = f"{floor_to('unix_micros(ts)', SLICE_MICROS)} AS slice_start"
-
 FIGURES = ("avg_reading", "min_reading", "max_reading")
 SUMMARY_COLUMNS = ("tag", "bucket_start", *FIGURES, "covered_seconds")
 
+TAG_HOUR = ["hour", "tag"]
+HOUR_OF_SAMPLE = f"{floor_to('unix_micros(ts)', HOUR_MICROS)} AS hour"
+
+# A tag-hour with more rows than this has its copies merged before it is sent to one task.
+CROWDED_ROWS = 100_000
+_MOST_CROWDED_HOURS = 100_000
+
 
 def summarize(
     samples: DataFrame, *, linear: bool = False, months: Sequence[Month] | None = None
 ) -> DataFrame:
     """Average, minimum and maximum per tag and bucket, over the time for which readings hold.
 
-    A reading holds until the tag's next sample, however far off, or with `linear` moves toward it
-    in a straight line. The last sample holds for no time, and a null or non-finite reading starts
-    a gap. With `months`, only their buckets are made, and only their samples are shuffled.
+    Of the samples at one instant, the highest id stands. A reading holds until the tag's next
+    sample, however far off, or with `linear` moves toward it in a straight line. The last sample
+    holds for no time, and a null or non-finite reading starts a gap. With `months`, only their
+    buckets are made, and only their samples are shuffled.
     """
     if months is not None:
         samples = _samples_for(samples, months)
-    points = slice_points(samples)
-    edges = points.groupBy(SLICE).agg(
-        *exprs(
-            "min(at) AS first_at",
-            "min_by(reading, at) AS first_reading",
-            "max(at) AS last_at",
-            "max_by(reading, at) AS last_reading",
-        )
-    )
-    holding = link_slices(edges).where("next_at IS NOT NULL AND reading IS NOT NULL")
-    bridges = spread_bridges(holding, months)
-    return summarize_slices(points, bridges, linear=linear).select(*SUMMARY_COLUMNS)
+    buckets = all_buckets(sampled_buckets(samples, linear=linear), linear=linear, months=months)
+    return covered(buckets)
 
 
-def standing_samples(samples: DataFrame) -> DataFrame:
-    """One reading per tag and instant: that of the highest sample id, and null unless finite."""
-    return samples.groupBy("tag", "ts").agg(
-        *exprs(f"max_by({finite('reading')}, sample_id) AS reading")
+def sampled_buckets(samples: DataFrame, *, linear: bool = False) -> DataFrame:
+    """One row per tag and `bucket` with samples: its inside, its end samples and their neighbours."""
+    points = samples.selectExpr(
+        "tag", HOUR_OF_SAMPLE, "unix_micros(ts) AS at", "sample_id", f"{finite('reading')} AS reading"
     )
-
-
-def slice_points(samples: DataFrame) -> DataFrame:
-    """The standing samples with their time as `at`, and the slice that each lies in."""
-    return standing_samples(samples).selectExpr(
-        "tag", SLICE_OF_SAMPLE, "unix_micros(ts) AS at", "reading"
+    onward = "OVER (PARTITION BY hour, tag ORDER BY at, sample_id)"
+    inside = _piece("at", "reading", "until", "target", "at", "until", linear)
+    buckets = (
+        _merge_crowds(points)
+        .selectExpr("*", f"lead(at) {onward} AS until", f"{floor_to('at', BUCKET_MICROS)} AS bucket")
+        .where("NOT until <=> at")
+        .selectExpr(
+            "* EXCEPT (until)",
+            f"IF(until < bucket + {BUCKET_MICROS}L, until, NULL) AS until",
+            f"lead(reading) {onward} AS target",
+        )
+        .groupBy(*TAG_HOUR, "bucket")
+        .agg(
+            *exprs(
+                "min(at) AS first_at",
+                "min_by(reading, at) AS first_reading",
+                "max(at) AS last_at",
+                "max_by(reading, at) AS last_reading",
+                f"sum({inside.micros}) AS micros",
+                f"sum({inside.area}) AS area",
+                f"min({inside.low}) AS low",
+                f"max({inside.high}) AS high",
+            )
+        )
+    )
+    by_tag = "OVER (PARTITION BY tag ORDER BY bucket)"
+    return buckets.selectExpr(
+        "* EXCEPT (hour)",
+        f"lag(last_at) {by_tag} AS earlier_at",
+        f"lag(last_reading) {by_tag} AS earlier_reading",
+        f"lead(first_at) {by_tag} AS later_at",
+        f"lead(first_reading) {by_tag} AS later_reading",
     )
 
 
-def link_slices(edges: DataFrame) -> DataFrame:
-    """Turn each slice's first and last sample into a bridge to the tag's next slice with samples.
+def all_buckets(
+    sampled: DataFrame, *, linear: bool = False, months: Sequence[Month] | None = None
+) -> DataFrame:
+    """The summary of each sampled bucket, and of the empty ones that its last reading runs through.
 
-    This window is over a whole tag, but sees at most one row per hour of the calendar.
+    `sampled_start` is the sampled bucket that a row comes from. A sampled bucket in which nothing
+    holds is kept, with no `covered_seconds`.
     """
-    onward = "OVER (PARTITION BY tag ORDER BY slice_start)"
-    return edges.selectExpr(
-        "* EXCEPT (first_at, first_reading, last_at, last_reading)",
-        "last_at AS at",
-        "last_reading AS reading",
-        f"lead(first_at) {onward} AS next_at",
-        f"lead(first_reading) {onward} AS next_reading",
-    )
-
-
-def spread_bridges(bridges: DataFrame, months: Sequence[Month] | None = None) -> DataFrame:
-    """Each bridge once per slice that it touches, so that a long silence is shared among tasks."""
-    first, last = "slice_start", "coalesce(next_at, at)"
-    kept = [name for name in bridges.columns if name != "slice_start"]
+    first = "bucket"
+    last = f"""IF(last_reading IS NULL OR later_at IS NULL,
+        bucket, {floor_to('later_at', BUCKET_MICROS)} - 1)"""
     if months is not None:
         spans = array(
             f"struct(unix_micros({literal(start)}) AS opens, unix_micros({literal(end)}) AS closes)"
             for start, end in month_spans(months)
         )
         first, last = f"greatest({first}, opens)", f"least({last}, closes - 1)"
-        bridges = bridges.selectExpr("*", f"inline({spans})").where(f"{first} <= {last}")
-    return bridges.selectExpr(
-        *kept, f"explode(sequence({first}, {last}, {SLICE_MICROS}L)) AS slice_start"
-    )
+        sampled = sampled.selectExpr("*", f"inline({spans})").where(f"{first} <= {last}")
 
-
-def summarize_slices(points: DataFrame, bridges: DataFrame, *, linear: bool = False) -> DataFrame:
-    """The buckets of the given slices, from their points and bridges, in a single shuffle."""
-    # A bridge and the point that it starts from tie in this order, and either order will do: the
-    # point then lasts for no time, and the one before it sees the same sample ahead.
-    onward = "OVER (PARTITION BY slice_start, tag ORDER BY at)"
-    stretches = (
-        points.unionByName(bridges, allowMissingColumns=True)
-        .selectExpr(
-            *SLICE,
-            "at",
-            "reading",
-            f"coalesce(next_at, lead(at) {onward}) AS until",
-            f"IF(next_at IS NULL, lead(reading) {onward}, next_reading) AS target",
-        )
-        .selectExpr(
-            "*",
-            "greatest(at, slice_start) AS opens",
-            f"least(until, slice_start + {SLICE_MICROS}L) AS closes",
-        )
-        .where("reading IS NOT NULL AND until IS NOT NULL AND opens < closes")
+    arriving = _piece(
+        "earlier_at", "earlier_reading", "first_at", "first_reading", "start", "first_at", linear
     )
-    buckets = f"sequence({floor_to('opens', BUCKET_MICROS)}, closes - 1, {BUCKET_MICROS}L)"
-    opens, closes = "greatest(opens, bucket)", f"least(closes, bucket + {BUCKET_MICROS}L)"
-    pieces = stretches.selectExpr("*", f"explode({buckets}) AS bucket").selectExpr(
-        *SLICE,
-        "bucket",
-        f"{closes} - {opens} AS micros",
-        f"{_on_line(opens) if linear else 'reading'} AS opening",
-        f"{_on_line(closes) if linear else 'reading'} AS closing",
-    )
-    # Weights are shares of the bucket, so that no finite reading overflows.
-    mean = f"area / (micros / {BUCKET_MICROS}D)"
+    opens, closes = "greatest(last_at, start)", f"least(later_at, start + {BUCKET_MICROS}L)"
+    leaving = _piece("last_at", "last_reading", "later_at", "later_reading", opens, closes, linear)
+    inside = _Piece(*(f"IF(start = bucket, {column}, NULL)" for column in _Piece._fields))
+    micros, areas, lows, highs = zip(arriving, inside, leaving)
+    mean = f"try_divide(area, micros / {BUCKET_MICROS}D)"
     return (
-        pieces.groupBy(*SLICE, "bucket")
-        .agg(
-            *exprs(
-                f"sum((opening / 2 + closing / 2) * (micros / {BUCKET_MICROS}D)) AS area",
-                "min(least(opening, closing)) AS min_reading",
-                "max(greatest(opening, closing)) AS max_reading",
-                "sum(micros) AS micros",
-            )
+        sampled.selectExpr("*", f"explode(sequence({first}, {last}, {BUCKET_MICROS}L)) AS start")
+        .selectExpr(
+            "tag",
+            "timestamp_micros(start) AS bucket_start",
+            "timestamp_micros(bucket) AS sampled_start",
+            f"{' + '.join(f'coalesce({term}, 0)' for term in micros)} AS micros",
+            f"{' + '.join(f'coalesce({term}, 0)' for term in areas)} AS area",
+            f"least({', '.join(lows)}) AS min_reading",
+            f"greatest({', '.join(highs)}) AS max_reading",
         )
         .selectExpr(
-            *SLICE,
-            "timestamp_micros(bucket) AS bucket_start",
+            "* EXCEPT (micros, area)",
             f"least(greatest({mean}, min_reading), max_reading) AS avg_reading",
-            "min_reading",
-            "max_reading",
             f"micros / {MICROS_PER_SECOND}D AS covered_seconds",
         )
     )
 
 
-def _on_line(time: str) -> str:
-    share = f"(({time} - at) / (until - at))"
-    return f"IF(target != reading, reading * (1 - {share}) + target * {share}, reading)"
+def covered(buckets: DataFrame) -> DataFrame:
+    """Those of `all_buckets` in which some reading holds."""
+    return buckets.where("covered_seconds > 0").select(*SUMMARY_COLUMNS)
+
+
+class _Piece(NamedTuple):
+    """SQL for what a part of the signal adds to its bucket; all null where there is no signal."""
+
+    micros: str
+    # The integral in bucket lengths, so that no finite reading makes it overflow.
+    area: str
+    low: str
+    high: str
+
+
+def _piece(
+    at: str, reading: str, until: str, target: str, opens: str, closes: str, linear: bool
+) -> _Piece:
+    """The part from `opens` to `closes` of the signal between two consecutive samples."""
+
+    def value_at(time: str) -> str:
+        share = f"(({time} - {at}) / ({until} - {at}))"
+        return f"IF({target} != {reading}, {reading} * (1 - {share}) + {target} * {share}, {reading})"
+
+    mean = low = high = reading
+    if linear:
+        opening, closing = value_at(opens), value_at(closes)
+        mean = f"({opening} / 2 + {closing} / 2)"
+        low, high = f"least({opening}, {closing})", f"greatest({opening}, {closing})"
+    micros = f"({closes} - {opens})"
+    holds = f"{reading} IS NOT NULL AND {until} IS NOT NULL AND {micros} > 0"
+    terms = (micros, f"{mean} * ({micros} / {BUCKET_MICROS}D)", low, high)
+    return _Piece(*(f"IF({holds}, {term}, NULL)" for term in terms))
+
+
+def _merge_crowds(points: DataFrame) -> DataFrame:
+    """Reduce the points of crowded tag-hours to one per instant, and pass the others through.
+
+    No result depends on this. It keeps a flood of copies or corrections out of a single task for
+    the price of a count, where merging everywhere would shuffle all samples a second time. Usually
+    no hour is crowded, and adaptive execution then drops both joins.
+    """
+    crowded = F.broadcast(
+        points.groupBy(TAG_HOUR)
+        .count()
+        .where(f"count > {CROWDED_ROWS}")
+        .orderBy(F.desc("count"), *TAG_HOUR)
+        .limit(_MOST_CROWDED_HOURS)
+    )
+    merged = (
+        points.join(crowded, TAG_HOUR, "left_semi")
+        .groupBy(*TAG_HOUR, "at")
+        .agg(*exprs("max(sample_id) AS sample_id", "max_by(reading, sample_id) AS reading"))
+    )
+    return points.join(crowded, TAG_HOUR, "left_anti").unionByName(merged)
 
 
 def _samples_for(samples: DataFrame, months: Sequence[Month]) -> DataFrame:

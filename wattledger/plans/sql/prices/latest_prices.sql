@@ -1,5 +1,6 @@
 SELECT portfolio_id, global_plant_code, subplant, entry_id, price_start_date,
-       nullif(threshold_price, 'NaN'::DOUBLE) AS latest_price, count(*) OVER unit AS entry_count
+       if(isnan(threshold_price), NULL, threshold_price) AS latest_price,
+       count(*) OVER unit AS entry_count
 FROM price_history
 WHERE global_plant_code IS NOT NULL AND subplant IS NOT NULL
 WINDOW unit AS (PARTITION BY portfolio_id, global_plant_code, subplant)

@@ -1,5 +1,5 @@
 SELECT s.* EXCLUDE (internal_name),
-       nullif(h.threshold_price, 'NaN'::DOUBLE) AS stored_price, l.latest_price,
+       if(isnan(h.threshold_price), NULL, h.threshold_price) AS stored_price, l.latest_price,
        CASE WHEN h.entry_id IS NOT NULL THEN
                 if(abs(stored_price - s.threshold_price) <= 0.001, 'stored', 'ignored_correction')
             WHEN l.latest_price IS NULL THEN 'first_price'

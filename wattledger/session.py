@@ -11,14 +11,16 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-# Days, months and zoneless times are all UTC, and joins count on adaptive execution to split the
-# partitions of a hot key, even where that costs a further shuffle.
 REQUIRED_CONF = {
+    # Days, months and times without a zone are all UTC.
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Joins count on the partition of a hot key being split, even where that costs a shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM interprets longer methods, and decoding a whole record can generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 # These can only be chosen when the session starts.

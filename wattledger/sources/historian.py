@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from wattledger.functions.dates import iso_instant
 from wattledger.functions.numbers import number
+from wattledger.functions.sql import computed_once
 from wattledger.sources.json_text import with_parsed_object
 
 # 207 is a batch in which some members may have failed.
@@ -76,14 +77,10 @@ def summary_entries(responses: DataFrame) -> DataFrame:
                     THEN 'incomplete'
             END AS reason""",
         )
-        .selectExpr(
-            "* EXCEPT (time_text, figure_text)",
-            f"IF(reason IS NULL, {iso_instant('time_text')}, NULL) AS bucket_start",
-            f"{number('figure_text')} AS figure",
-        )
     )
-    return items.selectExpr(
-        "* EXCEPT (reason)",
+    timed = computed_once(items, bucket_start=f"IF(reason IS NULL, {iso_instant('time_text')}, NULL)")
+    return timed.selectExpr("*", f"{number('figure_text')} AS figure").selectExpr(
+        "* EXCEPT (reason, time_text, figure_text)",
         """CASE
             WHEN reason IS NOT NULL THEN reason
             WHEN bucket_start IS NULL THEN 'bad_time'

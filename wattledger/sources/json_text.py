@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from wattledger.functions.sql import literal
+from wattledger.functions.sql import computed_once, literal
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -16,12 +16,11 @@ def with_parsed_object(frame: DataFrame, text: str, body_type: str, name: str) -
 
     Spark's parser ignores whatever follows the first value and returns parts of damaged documents.
     So the text is parsed inside an envelope, whose closing member is reached only if the document
-    is whole. Parsing in a generator keeps the optimizer from copying the parse into later filters.
+    is whole.
     """
     enveloped = f"""concat('{{"body":[', {text}, '],"closed":true}}')"""
     envelope_type = f"body array<{body_type}>, closed boolean, damage string"
     parsed = f"from_json({enveloped}, {literal(envelope_type)}, {literal(_STRICT)})"
     is_whole = "envelope.closed AND envelope.damage IS NULL AND size(envelope.body) = 1"
-    return frame.selectExpr("*", f"explode_outer(array({parsed})) AS envelope").selectExpr(
-        "* EXCEPT (envelope)", f"IF({is_whole}, envelope.body[0], NULL) AS {name}"
-    )
+    body = {name: f"IF({is_whole}, envelope.body[0], NULL)"}
+    return computed_once(computed_once(frame, envelope=parsed), **body).drop("envelope")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from wattledger.functions.dates import epoch_instant
 from wattledger.functions.json_values import as_text, plain_text, unwrapped
 from wattledger.functions.numbers import hours, number
+from wattledger.functions.sql import computed_once
 from wattledger.sources.json_text import with_parsed_object
 
 # The record service's field ids, by the column that each fills.
@@ -39,24 +40,26 @@ def decode_records(records: DataFrame) -> DataFrame:
         return unwrapped(f"fields['{field_id}']")
 
     numeric = {**EPOCH_FIELDS, **NUMBER_FIELDS}
-    landed = [*records.columns, "fields"]
-    return (
+    landed = [*records.columns, "fields", "claim_id"]
+    parsed = (
         with_parsed_object(records, "record_json", "map<string, variant>", "fields")
+        .selectExpr("*", f"{value(CLAIM_ID_FIELD)} AS id_value")
+        .selectExpr("*", f"{as_text('id_value')} AS id_text")
+    )
+    return (
+        computed_once(parsed, claim_id="nullif(id_text, '')")
         .selectExpr(
             *landed,
-            f"{value(CLAIM_ID_FIELD)} AS claim_id",
             *(f"{value(field_id)} AS {name}" for name, field_id in TEXT_FIELDS.items()),
             *(f"string({value(field_id)}) AS {name}" for name, field_id in numeric.items()),
         )
         .selectExpr(
             *landed,
-            f"{as_text('claim_id')} AS claim_id",
             *(f"{plain_text(name)} AS {name}" for name in TEXT_FIELDS),
             *(f"{number(name)} AS {name}" for name in numeric),
         )
         .selectExpr(
             *landed,
-            "nullif(claim_id, '') AS claim_id",
             *TEXT_FIELDS,
             *(f"{epoch_instant(name)} AS {name}" for name in EPOCH_FIELDS),
             "repair_cost",

@@ -6,11 +6,9 @@ Reading a sheet as a wide table therefore takes no join, no pivot and no shuffle
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 
-from wattledger.functions.sql import exprs, is_in, literal
+from wattledger.functions.sql import computed_once, exprs, is_in, literal
 
 # Greater is more current: the latest fetch, then the snapshot that was listed first.
 CURRENCY = "struct(fetched_at, ~snapshot_id)"
@@ -62,8 +60,8 @@ def column_table(sheets: DataFrame) -> DataFrame:
 
 def row_table(
     sheets: DataFrame,
-    raw: Mapping[str, str] | None = None,
-    shown: Mapping[str, str] | None = None,
+    raw: dict[str, str] | None = None,
+    shown: dict[str, str] | None = None,
 ) -> DataFrame:
     """One row per sheet row: the sheet's other columns, `row_pos` and the row's own fields.
 
@@ -71,20 +69,15 @@ def row_table(
     hold. A missing column or cell gives null.
     """
     raw, shown = raw or {}, shown or {}
-    titles = {**raw, **shown}
-    cell = {name: with_column_id("sheet_row.cells", f"{name}_column") for name in titles}
-    return (
-        sheets.selectExpr(
-            "*", *(f"{column_id_of(literal(t))} AS {name}_column" for name, t in titles.items())
-        )
-        .selectExpr("*", "posexplode(sheet_rows) AS (position, sheet_row)")
-        .selectExpr(
-            *(name for name in sheets.columns if name != "sheet_rows"),
-            "position + 1 AS row_pos",
-            *(f"sheet_row.{field}" for field in _ROW_FIELDS),
-            *(f"{cell[name]}.raw_value AS {name}" for name in raw),
-            *(f"{shown_text(cell[name])} AS {name}" for name in shown),
-        )
+    ids = (f"{column_id_of(literal(title))} AS {name}_id" for name, title in (raw | shown).items())
+    rows = sheets.selectExpr("*", *ids).selectExpr("*", "posexplode(sheet_rows) AS (position, row)")
+    cells = {name: with_column_id("row.cells", f"{name}_id") for name in raw | shown}
+    return computed_once(rows, **cells).selectExpr(
+        *(name for name in sheets.columns if name != "sheet_rows"),
+        "position + 1 AS row_pos",
+        *(f"row.{field}" for field in _ROW_FIELDS),
+        *(f"{name}.raw_value AS {name}" for name in raw),
+        *(f"{shown_text(name)} AS {name}" for name in shown),
     )
 
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.functions.dates import month_columns
+from wattledger.functions.sql import exprs
 from wattledger.operators.keyed import keep_first
-from wattledger.operators.telemetry import feed, incremental, landed, time_weighting
-from wattledger.operators.telemetry.time_weighting import SLICE, SLICE_OF_SAMPLE
+from wattledger.operators.telemetry import feed, landed, time_weighting
 from wattledger.run import Run
 from wattledger.session import checkpoint, in_parallel
 from wattledger.settings import DEFAULTS, Settings
@@ -17,51 +17,62 @@ from wattledger.streaming.base import Stream, cached, on_days_of
 
 
 class SummaryStream(Stream):
-    """Recomputes the hour-long slices that a batch of samples can change, however late it is.
+    """Summarizes again, for each tag, only the days that a batch can change, however late it is.
 
-    The samples are kept sorted by day, and each slice's first and last sample in a far smaller
-    table that finds a slice's neighbours without reading any others.
+    A new sample changes its own day and can change the tag's reporting day on either side, even
+    weeks away. Buckets are stored under the day of the sample that they follow, so redoing a day
+    replaces all that it gave, including buckets that are now empty.
     """
 
     name = "summary_stream"
     source = "sensor_samples"
     arrival = "unix_micros(received_at)"
 
+    _TAG_DAY = ["tag", "day"]
     _BUCKETS = """
-        tag string, slice_start bigint, bucket_start timestamp, avg_reading double,
-        min_reading double, max_reading double, covered_seconds double"""
+        tag string, day date, bucket_start timestamp, avg_reading double, min_reading double,
+        max_reading double, covered_seconds double"""
 
     def __init__(self, run: Run) -> None:
         super().__init__(run)
         self.samples = AppendTable(self.folder / "samples")
-        self.edges = AppendTable(self.folder / "slice_edges")
-        self.buckets = KeyedTable(self.folder / "buckets", SLICE)
+        self.reporting_days = AppendTable(self.folder / "reporting_days")
+        self.buckets = KeyedTable(self.folder / "buckets", self._TAG_DAY)
 
     def apply(self, batch: DataFrame, label: str) -> None:
         samples = batch.selectExpr("* EXCEPT (received_at)", "date(ts) AS day")
-        edges = incremental.slice_edges(batch)
+        days = samples.select(self._TAG_DAY).distinct()
         in_parallel(
             self.run.spark,
             lambda: self.samples.write(samples.sortWithinPartitions("day"), label),
-            lambda: self.edges.write(edges, label),
+            lambda: self.reporting_days.write(days, label),
         )
-        bridges = checkpoint(
-            incremental.bridges_to_redo(self.edges.read_marking(label, "is_new", edges.schema))
+        nearby = self._near_new_days(self.reporting_days.read_marking(label, "is_new", days.schema))
+        context = on_days_of(self.samples.read(samples.schema), nearby)
+        sampled = (
+            time_weighting.sampled_buckets(context.join(nearby, self._TAG_DAY, "left_semi"))
+            .selectExpr("*", "date(timestamp_micros(bucket)) AS day")
+            .join(nearby.where("redo"), self._TAG_DAY)
         )
-        slices = bridges.selectExpr(*SLICE, "date(timestamp_micros(slice_start)) AS day")
-        within = (
-            on_days_of(self.samples.read(samples.schema), slices)
-            .selectExpr("*", SLICE_OF_SAMPLE)
-            .join(slices, SLICE, "left_semi")
-        )
-        buckets = time_weighting.summarize_slices(time_weighting.slice_points(within), bridges)
-        # A row without a bucket per slice replaces the old buckets even where no new one is left.
-        markers = bridges.select(SLICE)
-        self.buckets.upsert(buckets.unionByName(markers, allowMissingColumns=True), label)
+        buckets = time_weighting.all_buckets(sampled)
+        self.buckets.upsert(buckets.selectExpr("*", "date(sampled_start) AS day"), label)
 
     def result(self) -> DataFrame:
-        stored = self.buckets.read(self._BUCKETS).where("bucket_start IS NOT NULL")
-        return stored.select(*time_weighting.SUMMARY_COLUMNS)
+        return time_weighting.covered(self.buckets.read(self._BUCKETS))
+
+    def _near_new_days(self, days: DataFrame) -> DataFrame:
+        """The tag-days to `redo`, and one more on each side to supply their neighbouring samples."""
+
+        def new_within(steps: int) -> str:
+            return f"""any(is_new) OVER (
+                PARTITION BY tag ORDER BY day ROWS BETWEEN {steps} PRECEDING AND {steps} FOLLOWING)"""
+
+        return checkpoint(
+            days.groupBy(self._TAG_DAY)
+            .agg(*exprs("any(is_new) AS is_new"))
+            .selectExpr(*self._TAG_DAY, f"{new_within(1)} AS redo", f"{new_within(2)} AS needed")
+            .where("needed")
+        )
 
 
 class SessionStream(Stream):
