@@ -48,13 +48,13 @@ def settings(tmp_path):
 @pytest.fixture
 def conf(spark):
     """Sets Spark options for the length of one test."""
-    changed = []
+    before = {}
 
     def set_options(options):
         for key, value in options.items():
-            changed.append(key)
+            before.setdefault(key, spark.conf.get(key))
             spark.conf.set(key, value)
 
     yield set_options
-    for key in changed:
-        spark.conf.unset(key)
+    for key, value in before.items():
+        spark.conf.set(key, value)

@@ -16,8 +16,7 @@ def currency(amount: str) -> str:
 
 def price_range(low: str, high: str) -> str:
     """Like '$-12.50 - $30.00', or 'N/A' without prices."""
-    # Adding 0 drops the sign of a negative zero, which `min` and `max` keep or not by row order.
-    low, high = (f"format_number({price} + 0D, '0.00')" for price in (low, high))
+    low, high = (f"format_number({price}, '0.00')" for price in (low, high))
     return f"coalesce(concat('$', {low}, ' - $', {high}), 'N/A')"
 
 

@@ -80,7 +80,8 @@ def revisions(decoded: DataFrame, limits: Eligibility) -> DataFrame:
         [*CLAIM, "fetched_at"],
         "fetch_id",
     )
-    return with_neighbours(versions, CLAIM, ["fetched_at"], "date(fetched_at)").selectExpr(
+    minute = "date_trunc('minute', fetched_at)"
+    return with_neighbours(versions, CLAIM, ["fetched_at"], minute).selectExpr(
         *CLAIM,
         "int(position) AS version_no",
         "fetch_id",

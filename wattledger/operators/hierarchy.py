@@ -23,7 +23,7 @@ def resolve_paths(nodes: DataFrame, scope: str) -> DataFrame:
     per pass. Reach grows fourfold with each pass, and finished nodes are not written again.
     """
     own = ", ".join(name for name in nodes.columns if name not in (scope, "row_id"))
-    climbing = nodes.selectExpr(
+    climbing = checkpoint(nodes).selectExpr(
         scope,
         "row_id",
         "array(row_id) AS row_path",

@@ -18,7 +18,7 @@ def cell_edits(snapshots: DataFrame) -> DataFrame:
             snapshots.select("portfolio_id", "sheet_id", "fetched_at", "snapshot_id"),
             keys=["portfolio_id", "sheet_id"],
             order=["fetched_at", "snapshot_id"],
-            block="date(fetched_at)",
+            block="date_trunc('minute', fetched_at)",
         )
         .where("previous IS NOT NULL")
         .selectExpr("portfolio_id", "snapshot_id", "previous.snapshot_id AS previous_snapshot_id")

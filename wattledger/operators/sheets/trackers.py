@@ -93,44 +93,53 @@ def check_names(trackers: DataFrame, layout: SheetLayout) -> DataFrame:
 
 def row_tree(trackers: DataFrame, layout: SheetLayout) -> DataFrame:
     """Every row's root, depth, path and claim. An orphan's root names a parent that is gone."""
-    nodes = row_table(trackers, shown={"claim_id": layout.claim_id})
-    return resolve_paths(nodes.select(*_ROW, "parent_id", "claim_id"), "portfolio_id").selectExpr(
-        *_ROW,
-        "row_path[0] AS root_row_id",
-        "size(row_path) - 1 AS depth",
-        "row_path",
-        "root.parent_id IS NOT NULL AS is_orphan",
-        "nullif(root.claim_id, '') AS claim_id",
+    rows = row_table(trackers, shown={"claim_id": layout.claim_id})
+    # A top-level row looks for no parent, and joins under its own id so that these don't pile up.
+    return (
+        rows.selectExpr(*_ROW, "parent_id", "claim_id", "coalesce(parent_id, row_id) AS above_id")
+        .join(_parent_paths(trackers, layout), ["portfolio_id", "above_id"], "left")
+        .selectExpr(
+            *_ROW,
+            """IF(parent_id IS NULL OR row_path IS NULL,
+                array(row_id), array_append(row_path, row_id)) AS row_path""",
+            "coalesce(root, struct(parent_id, claim_id)) AS root",
+        )
+        .selectExpr(
+            *_ROW,
+            "row_path[0] AS root_row_id",
+            "size(row_path) - 1 AS depth",
+            "row_path",
+            "root.parent_id IS NOT NULL AS is_orphan",
+            "nullif(root.claim_id, '') AS claim_id",
+        )
     )
 
 
 def task_progress(trackers: DataFrame, layout: SheetLayout) -> DataFrame:
-    """For each row with children, how many of the leaves below it are complete, and what is due."""
-    rows = row_table(trackers, shown={"status": layout.task_status, "due": layout.due_date})
-    parents = trackers.selectExpr(
-        "portfolio_id", "explode(array_distinct(sheet_rows.parent_id)) AS row_id"
-    )
-    leaves = rows.join(parents, _ROW, "left_anti").selectExpr(
-        *_ROW,
-        f"status <=> {literal(COMPLETE_STATUS)} AS complete",
-        f"IF(due RLIKE {literal(_DUE_DATE)}, try_cast(due AS date), NULL) AS due",
+    """For each row with children, how many of the leaves below it are complete, and what is due.
+
+    Leaves are counted per parent first, and only those counts are passed up the paths.
+    """
+    complete = f"status <=> {literal(COMPLETE_STATUS)}"
+    due = f"IF(NOT {complete} AND due RLIKE {literal(_DUE_DATE)}, try_cast(due AS date), NULL)"
+    per_parent = (
+        row_table(trackers, shown={"status": layout.task_status, "due": layout.due_date})
+        .join(_parent_ids(trackers), _ROW, "left_anti")
+        .groupBy("portfolio_id", *exprs("parent_id AS above_id"))
+        .agg(*exprs("count(*) AS leaves", f"count_if({complete}) AS done", f"min({due}) AS due"))
     )
     return (
-        leaves.join(row_tree(trackers, layout), _ROW)
+        per_parent.join(_parent_paths(trackers, layout), ["portfolio_id", "above_id"])
         .selectExpr(
-            "portfolio_id",
-            "claim_id",
-            "complete",
-            "due",
-            "posexplode(slice(row_path, 1, depth)) AS (depth, row_id)",
+            "*", "nullif(root.claim_id, '') AS claim_id", "posexplode(row_path) AS (depth, row_id)"
         )
         .groupBy(*_ROW, "claim_id", "depth")
         .agg(
             *exprs(
-                "count(*) AS leaf_count",
-                "count_if(complete) AS complete_count",
-                "count_if(complete) / count(*) AS complete_share",
-                "min(IF(complete, NULL, due)) AS next_due",
+                "sum(leaves) AS leaf_count",
+                "sum(done) AS complete_count",
+                "sum(done) / sum(leaves) AS complete_share",
+                "min(due) AS next_due",
             )
         )
     )
@@ -160,3 +169,19 @@ def lacking_subtasks(trackers: DataFrame, outline: DataFrame, layout: SheetLayou
         .join(present, ["portfolio_id", "claim_row_id", "task_name"], "left_anti")
         .select("portfolio_id", "claim_id", "template_idx", "claim_row_id", *described)
     )
+
+
+def _parent_ids(trackers: DataFrame) -> DataFrame:
+    return trackers.selectExpr(
+        "portfolio_id", "explode(array_distinct(sheet_rows.parent_id)) AS row_id"
+    )
+
+
+def _parent_paths(trackers: DataFrame, layout: SheetLayout) -> DataFrame:
+    """The path and root of each row with children, by `above_id`. Most rows have none."""
+    parents = (
+        row_table(trackers, shown={"claim_id": layout.claim_id})
+        .select(*_ROW, "parent_id", "claim_id")
+        .join(_parent_ids(trackers), _ROW, "left_semi")
+    )
+    return resolve_paths(parents, "portfolio_id").withColumnRenamed("row_id", "above_id")

@@ -20,7 +20,7 @@ from wattledger.plans.outages import (
 )
 from wattledger.plans.trackers import current_trackers, store_claim_keys
 from wattledger.run import Run, log
-from wattledger.session import in_parallel
+from wattledger.session import checkpoint, in_parallel
 from wattledger.settings import DEFAULTS, Settings
 
 PLAN_COLUMNS = (*CLAIM, "origin", "write_kind", "sheet_row_id")
@@ -121,6 +121,24 @@ def claim_sync_legacy(
     return rows
 
 
+def claim_cells_legacy(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The cells of the rows that `claim_sync_legacy` lists; a claim's own have `template_idx` 0.
+
+    A field fills every title that it is mapped to, an object without text is shown as JSON, and
+    template cells are copied even when blank, but without their formulas.
+    """
+    rules = settings.claims.legacy()
+    run = Run(spark, data_dir, replace(settings, claims=rules))
+    claims = checkpoint(_payloads(run).select(*CLAIM, "write_kind", "cells"))
+    adds = claims.where("write_kind = 'add'").select(CLAIM)
+    subtasks = templates.expand_under(adds, claim_inputs.template_rows(run), rules)
+    return claims.selectExpr(*CLAIM, "0 AS template_idx", "inline(cells)").unionByName(
+        subtasks.selectExpr(*CLAIM, "template_idx", "inline(cells)"), allowMissingColumns=True
+    )
+
+
 def stale_tracked_claims(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from wattledger.operators.claims.outages import CLAIM
 from wattledger.operators.prices.history import prices_in_force
 from wattledger.plans import claim_inputs
 from wattledger.run import Run
-from wattledger.session import in_parallel
+from wattledger.session import checkpoint, in_parallel
 from wattledger.settings import DEFAULTS, Settings
 from wattledger.sources import records
 
@@ -124,7 +124,8 @@ def outage_prices(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     """The threshold price of each subplant at the moment when an outage of its plant began."""
     run = Run(spark, data_dir, settings)
     starts = claim_inputs.current_outages(run).select(*CLAIM, "global_plant_code", "started_at")
-    return prices_in_force(starts, run.landed.table("price_history"), "started_at").select(
+    priced = prices_in_force(checkpoint(starts), run.landed.table("price_history"), "started_at")
+    return priced.select(
         *CLAIM, "subplant", "global_plant_code", "started_at", "valid_from", "threshold_price"
     )
 

@@ -1,3 +1,8 @@
+WITH stored AS (
+    SELECT * FROM price_history
+    QUALIFY entry_id = max(entry_id) OVER (
+        PARTITION BY portfolio_id, global_plant_code, subplant, price_start_date)
+)
 SELECT s.* EXCLUDE (internal_name),
        if(isnan(h.threshold_price), NULL, h.threshold_price) AS stored_price, l.latest_price,
        CASE WHEN h.entry_id IS NOT NULL THEN
@@ -7,9 +12,7 @@ SELECT s.* EXCLUDE (internal_name),
             ELSE 'unchanged' END AS decision
 FROM price_schedule s
 LEFT JOIN latest_prices l USING (portfolio_id, global_plant_code, subplant)
-LEFT JOIN price_history h
+LEFT JOIN stored h
     ON h.portfolio_id = s.portfolio_id AND h.subplant = s.subplant
    AND h.global_plant_code IS NOT DISTINCT FROM s.global_plant_code
    AND h.price_start_date = s.price_start_date
-QUALIFY row_number() OVER (
-    PARTITION BY s.portfolio_id, s.row_id, s.column_id ORDER BY h.entry_id DESC) = 1

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattledger.functions.dates import month_columns
 from wattledger.functions.labels import percentage
@@ -15,6 +16,9 @@ from wattledger.sinks.tables import MonthlyTable
 from wattledger.sources import historian
 from wattledger.sources.files import read_tag_lists
 
+# About a million tags.
+MAX_BROADCAST_TAG_BYTES = 32 * 1024 * 1024
+
 
 def tag_web_ids(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the historian's point id of each listed tag, and warn of the tags that have none."""
@@ -130,14 +134,15 @@ def replace_months(run: Run, summary: DataFrame) -> DataFrame:
 
 def extract_months(run: Run) -> DataFrame:
     """The steps of `telemetry_monthly`."""
-    resolved = tags.resolved(_store_tags(run))
-    summary = time_weighting.summarize(
-        run.landed.table("sensor_samples"), months=run.settings.telemetry.months
-    )
-    # Spark moves this join down to the samples if the tags are few enough to broadcast. If not,
-    # it is cheaper here, where a tag has at most one row per bucket.
-    wanted = summary.join(resolved, "tag", "left_semi")
-    return _store_months(run, "telemetry_monthly", _by_month(wanted))
+    resolved = tags.resolved(_store_tags(run)).select("tag")
+    samples, months = run.landed.table("sensor_samples"), run.settings.telemetry.months
+    if run.figures["tag_web_ids"]["tag_bytes"] <= MAX_BROADCAST_TAG_BYTES:
+        wanted = samples.join(F.broadcast(resolved), "tag", "left_semi")
+        summary = time_weighting.summarize(wanted, months=months)
+    else:
+        # Joining by shuffle is far cheaper once a tag has at most one row per bucket.
+        summary = time_weighting.summarize(samples, months=months).join(resolved, "tag", "left_semi")
+    return _store_months(run, "telemetry_monthly", _by_month(summary))
 
 
 def web_ids(run: Run) -> DataFrame:
@@ -163,6 +168,7 @@ def _store_web_ids(run: Run, listed: DataFrame) -> DataFrame:
         _resolve(run, listed),
         resolved_tags="count(web_id)",
         unresolved_tags="count_if(web_id IS NULL)",
+        tag_bytes="coalesce(sum(octet_length(tag)), 0)",
         resolved_share=percentage("count(web_id)", "count(*)"),
     )
     run.warn("tag_web_ids", "unresolved_tags", "tags have no point id")

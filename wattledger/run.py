@@ -34,7 +34,7 @@ class Run:
         self.settings = settings
         self.landed = Landing(spark, data_dir)
         self.output = Location(spark, settings.output_dir or new_shared_folder(spark))
-        run_at = settings.run_at or datetime.now(UTC)
+        run_at = settings.run_at or datetime.now(UTC).replace(microsecond=0)
         self.run_at = run_at.astimezone(UTC) if run_at.tzinfo else run_at.replace(tzinfo=UTC)
         self.label = self.run_at.strftime("%Y%m%d_%H%M%S")
         self.figures: dict[str, dict[str, Any]] = {}

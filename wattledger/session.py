@@ -29,8 +29,12 @@ STARTUP_CONF = {
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+_ESTIMATED_BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+_MEASURED_BROADCAST_LIMIT = "spark.sql.adaptive.autoBroadcastJoinThreshold"
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for the jobs. Without `master`, the one given to spark-submit is used."""
@@ -44,6 +48,7 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings that the operators rely on to a session started elsewhere."""
     for key, value in REQUIRED_CONF.items():
         spark.conf.set(key, value)
+    _broadcast_only_measured_sides(spark)
     return spark
 
 
@@ -81,3 +86,15 @@ def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]
+
+
+def _broadcast_only_measured_sides(spark: SparkSession) -> None:
+    """Apply the session's broadcast limit to sizes measured at run time, and never to estimates.
+
+    Spark's estimates ignore how parsing and exploding multiply a document, and can be hundreds of
+    times too low. A side that turns out to be over the limit is joined by shuffle instead.
+    """
+    limit = spark.conf.get(_ESTIMATED_BROADCAST_LIMIT)
+    if spark.conf.get(_MEASURED_BROADCAST_LIMIT, None) is None:
+        spark.conf.set(_MEASURED_BROADCAST_LIMIT, limit)
+    spark.conf.set(_ESTIMATED_BROADCAST_LIMIT, "-1")
