@@ -16,19 +16,25 @@ from tests.builders import FETCHED, FIELDS, JULY, sheet
 
 PORTFOLIOS = [1, 1, 2, 3, 4, 5]
 RUNS = [FETCHED - timedelta(days=days) for days in (0, 0, 1, 2, 3)]
-CLAIMS = [str(number) for number in range(95, 115)] + ["12", "12.0", "012", "12 ", "0", "", "é", "😀"]
+CLAIMS = [*map(str, range(95, 115)), "12", "12.0", "012", "12 ", "0", "", "é", "😀"]
 PLANTS = ["GP1", "GP1", "GP2", "gp1", "", None]
 TEXTS = [
-    *["", " padded ", "a,b", 'say "hi"', '""', "two\nlines", "cr\r\nlf", "lone\rcr", "\t", "tail\\"],
-    *['\\"', "#hash", "null", "要点検", "😀", "﻿mark", '{"#text": "inside"}', "${x}", None],
+    "", " padded ", "a,b", 'say "hi"', '""', "two\nlines", "cr\r\nlf", "lone\rcr", "\t", "tail\\",
+    '\\"', "#hash", "null", "要点検", "😀", "\ufeffmark", '{"#text": "inside"}', "${x}", None,
+]
+PRICES = [
+    "10", "10.0006", "10.001", "9.9993", "10.0015", "20.001", "20", "-0", "1e1", "+5", ".5", " 7 ",
+]
+NOT_NUMBERS = [
+    "", "N/A", "$5", "1,250", "NaN", "Infinity", "1e999", "7d", "0x10", "5\n", "١٢", None,
+]
+SUBPLANTS = [
+    "1", "1", "1.0", "1.7", "2", "-0.5", "1e0", "9007199254740993", "1e19", "all", "", None,
 ]
-PRICES = ["10", "10.0006", "10.001", "9.9993", "10.0015", "20.001", "20", "-0", "1e1", "+5", ".5", " 7 "]
-NOT_NUMBERS = ["", "N/A", "$5", "1,250", "NaN", "Infinity", "1e999", "7d", "0x10", "5\n", "١٢", None]
-SUBPLANTS = ["1", "1", "1.0", "1.7", "2", "-0.5", "1e0", "9007199254740993", "1e19", "all", "", None]
 DATE_TITLES = [
-    *["1/1/25", "Price 1-1-2025", "2.1.25", "3/1/25", "Before 12/16/24", "Before 12/16/24 "],
-    *["1/2/68", "1/2/69", "2/30/25", "2/30/25 or 4-1-25", "2/30/25 to 5/1/25", "6.1.25 (was 7/1/25)"],
-    *["v1.2.25", "é1/2/25", "1/2/25_", "2025-04-20", "1/2/202", "1/2/0000", "1/2/1500", "a,\n8/1/25"],
+    "1/1/25", "Price 1-1-2025", "2.1.25", "3/1/25", "Before 12/16/24", "Before 12/16/24 ",
+    "1/2/68", "1/2/69", "2/30/25", "2/30/25 or 4-1-25", "2/30/25 to 5/1/25", "6.1.25 (was 7/1/25)",
+    "v1.2.25", "é1/2/25", "1/2/25_", "2025-04-20", "1/2/202", "1/2/0000", "1/2/1500", "a,\n8/1/25",
 ]
 MAPPING = [
     ("Record ID#", "Record #*"),
@@ -60,8 +66,8 @@ CELL_VALUES = {
     **dict.fromkeys(DATE_TITLES, PRICES * 3 + NOT_NUMBERS),
 }
 TAGS = [
-    *["GP1.T1.power", "GP1.T1.wind_speed", "GP1.T1.oil", "GP2.T1.vibration", "GP1.T1.POWER"],
-    *["power", ".power", "GP1.T1.", 'a,"b".power', " GP1.T1.power"],
+    "GP1.T1.power", "GP1.T1.wind_speed", "GP1.T1.oil", "GP2.T1.vibration", "GP1.T1.POWER",
+    "power", ".power", "GP1.T1.", 'a,"b".power', " GP1.T1.power",
 ]
 MILLIS = int(JULY.timestamp() * 1000)
 INSTANTS = [MILLIS + minutes * 60_000 for minutes in (-4000, -20, 0, 5, 10, 200, 2000, 90_000)]
@@ -83,10 +89,13 @@ RECORD_VALUES = {
     "42": [1730419200000] * 3 + [1738368000000] * 3 + [1730419199999, "soon", None],
 }
 TIMES = [
-    *["2024-07-01T00:00:00Z", "2024-07-01T05:30:00+05:30", "2024-07-01T00:10:00", "2024-06-30T23:50:00Z"],
-    *["2024-07-01T00:20:00.000Z", "2024-07-01T00:25:00Z", "2024-09-30T18:50:00-05:00"],
-    *["2024-10-01T00:00:00Z", "2024-02-30T00:00:00Z", "2024", "now", "", None],
+    "2024-07-01T00:00:00Z", "2024-07-01T05:30:00+05:30", "2024-07-01T00:10:00",
+    "2024-06-30T23:50:00Z", "2024-07-01T00:20:00.000Z", "2024-07-01T00:25:00Z",
+    "2024-09-30T18:50:00-05:00", "2024-10-01T00:00:00Z", "2024-02-30T00:00:00Z",
+    "2024", "now", "", None,
 ]
+SECONDS = [-0.000001, 0, 0, 0.5, 120, 599.999999, 600, 1200, 3600, 4800, 8400.000001]
+LINKS = [{"url": "https://example.com"}, {"url": None}, None, None]
 
 
 def tables(seed: int) -> dict[str, list]:
@@ -109,8 +118,8 @@ def tables(seed: int) -> dict[str, list]:
         "field_mapping": [(number, *entry) for number, entry in enumerate(MAPPING)][::-1],
         "write_acks": feed(_ack, 5000),
         "turbine_tags": [
-            (line_id, draw.choice(["b.csv", "a 1%.csv", "7"]), draw.choice([*TAGS, "", None, "tag"]))
-            for line_id in range(40)
+            (line_id, draw.choice(["b.csv", "a 1%.csv", "7", "_x/y=z.csv", ""]), tag)
+            for line_id, tag in enumerate([*draw.choices(TAGS, k=30), *TEXTS, "  ", "tag"])
         ],
         "tag_lookups": feed(_lookup, 25),
         "summary_responses": feed(_response, 50),
@@ -158,16 +167,19 @@ def _snapshots(draw: Random) -> list[dict]:
 
 
 def _rows(draw: Random, columns: dict[int, str], count: int) -> list[dict]:
+    def value_for(title: str) -> str | None:
+        return draw.choice(CELL_VALUES.get(title, TEXTS))
+
     row_ids = draw.sample(range(9_100_000_000_000_001, 9_100_000_000_000_004 + count), count)
     rows = []
     for position, row_id in enumerate(row_ids):
         cells = [
             {
                 "column_id": column_id,
-                "raw_value": draw.choice(CELL_VALUES.get(title, TEXTS)),
-                "display_value": draw.choice([draw.choice(CELL_VALUES.get(title, TEXTS)), None, None]),
+                "raw_value": value_for(title),
+                "display_value": draw.choice([value_for(title), None, None]),
                 "formula": draw.choice(["=A1", "", None, None]),
-                "hyperlink": draw.choice([{"url": "https://example.com"}, {"url": None}, None, None]),
+                "hyperlink": draw.choice(LINKS),
             }
             for column_id, title in columns.items()
             if draw.random() < 0.9
@@ -206,7 +218,8 @@ def _damaged(draw: Random, document: object) -> str | None:
     if draw.random() < 0.88:
         return text
     cut = text[: draw.randrange(len(text))]
-    return draw.choice([None, "", cut, text + "}", text + text, f"[{text}]", "null", "<html>", "{'3':1}"])
+    replaced = [None, "", "null", "<html>", "{'3':1}"]
+    return draw.choice([cut, text + "}", text + text, f"[{text}]", *replaced])
 
 
 def _some(draw: Random, members: dict, share: float = 0.95) -> dict:
@@ -249,12 +262,14 @@ def _ack(draw: Random, ack_id: int) -> tuple:
 
 
 def _lookup(draw: Random, lookup_id: int) -> tuple:
-    matches = [[{"WebId": f"W{lookup_id}"}, {"WebId": "second"}], [{}, {"WebId": "second"}], [], None]
+    second = {"WebId": "second"}
+    matches = [[{"WebId": f"W{lookup_id}"}, second], [{}, second], [], None]
     body = {
         tag: _some(draw, {"Status": 404, "Content": {"Items": draw.choice(matches)}})
         for tag in draw.sample(TAGS, 4)
     }
-    return lookup_id, draw.choice(RUNS), draw.choice([200, 200, 207, 500, None]), _damaged(draw, body)
+    status = draw.choice([200, 200, 207, 500, None])
+    return lookup_id, draw.choice(RUNS), status, _damaged(draw, body)
 
 
 def _response(draw: Random, response_id: int) -> tuple:
@@ -278,9 +293,8 @@ def _response(draw: Random, response_id: int) -> tuple:
 def _sample(draw: Random, sample_id: int) -> tuple:
     tag = draw.choice([*TAGS, "before.1970"])
     origin = datetime(1970, 1, 1, tzinfo=UTC) if tag == "before.1970" else JULY
-    days = draw.choice([-35, -1, 0, 0, 0, 0, 0, 1, 2, 4, 62, 93] if tag in TAGS[:2] else [-1, 0, 0, 0])
-    seconds = draw.choice([-0.000001, 0, 0, 0.5, 120, 599.999999, 600, 1200, 3600, 4800, 8400.000001])
-    ts = origin + timedelta(days=days, seconds=seconds)
+    days = [-35, -1, 0, 0, 0, 0, 0, 1, 2, 4, 62, 93] if tag in TAGS[:2] else [-1, 0, 0, 0]
+    ts = origin + timedelta(days=draw.choice(days), seconds=draw.choice(SECONDS))
     reading = draw.choice([draw.uniform(-50, 50)] * 8 + [0.1, 0.1, nan, inf, None])
     return sample_id, tag, ts, reading, JULY + timedelta(days=draw.choice([0, 30, 60, 90, 120]))
 

@@ -89,7 +89,9 @@ def sheet(
     }
 
 
-def eligible_record(fetch_id: int, claim_id: str, portfolio_id: int = 1, site: str = "Mesa") -> tuple:
+def eligible_record(
+    fetch_id: int, claim_id: str, portfolio_id: int = 1, site: str = "Mesa"
+) -> tuple:
     """An insured wind outage of 2025 whose cost makes it a claim."""
     values = {3: claim_id, 7: site, 16: "Wind", 27: 300000, 41: "yes", 42: 1738368000000}
     record = json.dumps({field_id: {"value": value} for field_id, value in values.items()})
@@ -98,10 +100,8 @@ def eligible_record(fetch_id: int, claim_id: str, portfolio_id: int = 1, site: s
 
 def samples(tag: str, *points: tuple[float, float | None], first_id: int = 1) -> list[tuple]:
     """Samples from (seconds after 1 July 2024, reading), received at once and numbered in order."""
-    return [
-        (sample_id, tag, JULY + timedelta(seconds=second), reading, JULY + timedelta(seconds=second))
-        for sample_id, (second, reading) in enumerate(points, first_id)
-    ]
+    timed = ((JULY + timedelta(seconds=second), reading) for second, reading in points)
+    return [(no, tag, ts, reading, ts) for no, (ts, reading) in enumerate(timed, first_id)]
 
 
 def next_run(settings: Settings) -> Settings:

@@ -21,7 +21,8 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
         for name in SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
-                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(name)
+                files = path / "*.parquet" if path.is_dir() else path
+                database.read_parquet(str(files)).to_view(name)
         return database.sql(sql).to_arrow_table()
 
 

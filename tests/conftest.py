@@ -10,11 +10,13 @@ from wattledger import Settings, build_session
 
 pytest.register_assert_rewrite("tests.compare")
 
+# Hundreds of short queries never repay the time of the JVM's optimizing compiler.
+JAVA_OPTIONS = "-Xmx6g -XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
-    # Hundreds of short queries never repay the optimizing compiler's time.
-    os.environ.setdefault("_JAVA_OPTIONS", "-Xmx6g -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+    os.environ.setdefault("_JAVA_OPTIONS", JAVA_OPTIONS)
     session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8"})
     session.sparkContext.setLogLevel("OFF")
     yield session

@@ -105,7 +105,9 @@ def test_fields_are_normalized_for_the_tracker(spark, tmp_path, settings):
     assert tuples_of(stamps) == [(settings.run_at,)]
 
 
-@pytest.mark.parametrize("job", [outages.record_field_schema, outages.claim_details, claims.claim_sync])
+@pytest.mark.parametrize(
+    "job", [outages.record_field_schema, outages.claim_details, claims.claim_sync]
+)
 @pytest.mark.parametrize("mapping", [{}, {"field_mapping": []}])
 def test_nothing_is_written_without_a_field_mapping(spark, tmp_path, settings, job, mapping):
     tables = {name: rows for name, rows in portfolio().items() if name != "field_mapping"}
@@ -132,7 +134,7 @@ def test_the_older_rules_fill_every_mapped_title_of_the_last_row(spark, tmp_path
     ]
 
 
-def test_the_stored_tracker_through_a_stop_a_later_run_and_a_new_snapshot(spark, tmp_path, settings):
+def test_the_tracker_through_a_stop_a_later_run_and_a_new_snapshot(spark, tmp_path, settings):
     def row_keys():
         tracker = stored(spark, settings, "claim_tracker").read()
         return [row.row_key for row in tracker.orderBy("portfolio_id", "row_order").collect()]

@@ -23,7 +23,8 @@ def test_a_job_runs_with_thresholds_from_a_settings_file(spark, tmp_path):
     path = tmp_path / "settings.toml"
     path.write_text("[eligibility]\ncost_above = {Wind = 300000}\n")
     result = str(tmp_path / "result")
-    main(["run", "open_claims", "--data-dir", data_dir, "--settings", str(path), "--save-to", result])
+    options = ["--data-dir", data_dir, "--settings", str(path), "--save-to", result]
+    main(["run", "open_claims", *options])
     assert tuples_of(spark.read.parquet(result)) == [(1, "7", "manual", 1)]
 
 

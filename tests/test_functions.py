@@ -75,7 +75,7 @@ def test_dates_in_titles(check):
             "6.1.25 (was 7/1/25)": date(2025, 7, 1),
             "2/30/25 or 4-1-25": date(2025, 4, 1),
             **dict.fromkeys(["2/30/25 to 5/1/25", "v1.2.25", "é1/2/25", "1/2/25_", "2025-04-20"]),
-            **dict.fromkeys(["1/2/202", "1/2/0000", "١/٢/٢٥", "Notes"]),
+            **dict.fromkeys(["1/2/202", "1/2/0000", "١/٢/٢٥", "𠀀1/2/25", "1/2/25𠀀", "Notes"]),
         },
     )
 

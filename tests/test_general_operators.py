@@ -60,7 +60,8 @@ def test_blocks_cover_an_interval_exactly_and_are_few(spark):
     draw = Random(3)
     starts = [draw.randrange(-9000, 9000) for _ in range(60)] + [0, 16, 4096]
     spans = {(start, start + draw.choice([-5, 0, 1, 15, 16, 300, 12_000])) for start in starts}
-    blocks = intervals.blocks_covering(frame(spark, "a bigint, b bigint", [*spans]), "a", "b").collect()
+    table = frame(spark, "a bigint, b bigint", list(spans))
+    blocks = intervals.blocks_covering(table, "a", "b").collect()
     for span in spans:
         own = [(row.block_start, row.block_size) for row in blocks if (row.a, row.b) == span]
         covered = sorted(n for start, size in own for n in range(start, start + size))

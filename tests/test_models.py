@@ -16,7 +16,8 @@ def test_power_curves_beat_the_mean_on_held_out_hours(spark, fleet_dir):
     rows = estimates.power_curve_model(spark, fleet_dir).toArrow().to_pandas()
     held = rows[rows.held_out]
     means = held.turbine.map(rows[~rows.held_out].groupby("turbine").power.mean())
-    assert (held.expected_power - held.power).abs().mean() <= 0.35 * (means - held.power).abs().mean()
+    error = (held.expected_power - held.power).abs().mean()
+    assert error <= 0.35 * (means - held.power).abs().mean()
     for _, own in rows.sort_values("wind_speed").groupby("turbine"):
         assert own.expected_power.is_monotonic_increasing
 
@@ -33,9 +34,10 @@ def test_power_curves_cover_the_turbines_with_enough_to_learn_from(spark, awkwar
 
 def test_a_falling_stretch_of_a_curve_is_levelled_by_weight(spark):
     schema = "turbine string, wind_speed double, power double"
-    learning = [("a", 4, 100)] * 10 + [("a", 6, 500)] * 30 + [("a", 8, 100)] * 10 + [("b", 5, 1)] * 29
-    asked = frame(spark, schema, [(turbine, wind, 0) for turbine in "ab" for wind in (-3, 5, 7, 900)])
-    scored = power_curve.with_expected_power(asked, power_curve.fit_curves(frame(spark, schema, learning)))
+    learning = [("a", 4, 100)] * 10 + [("a", 6, 500)] * 30 + [("a", 8, 100)] * 10
+    curves = power_curve.fit_curves(frame(spark, schema, learning + [("b", 5, 1)] * 29))
+    asked = [(turbine, wind, 0) for turbine in "ab" for wind in (-3, 5, 7, 900)]
+    scored = power_curve.with_expected_power(frame(spark, schema, asked), curves)
     assert tuples_of(scored, "turbine", "int(wind_speed)", "expected_power") == [
         ("a", -3, 100),
         ("a", 5, 250),
@@ -49,12 +51,13 @@ def test_vibration_is_flagged_only_where_load_does_not_explain_it(spark):
     rows = [("still", n, 0.0, 0.0, 3.0) for n in range(40)]
     for n in range(300):
         power, speed = draw.uniform(0, 3000), draw.uniform(5, 15)
-        fault = 5 if n in (17, 200) else 0
-        rows.append(("busy", n, power, speed, power / 100 + speed + draw.uniform(-0.5, 0.5) + fault))
+        excess = draw.uniform(-0.5, 0.5) + (5 if n in (17, 200) else 0)
+        rows.append(("busy", n, power, speed, power / 100 + speed + excess))
     schema = "turbine string, n int, power double, rotor_speed double, vibration double"
+    faults = [("busy", 17), ("busy", 200)]
     scored = vibration.score_periods(frame(spark, schema, rows))
     assert scored.where("NOT isnan(score)").count() == len(rows)
-    assert tuples_of(scored.where("needs_inspection"), "turbine", "n") == [("busy", 17), ("busy", 200)]
+    assert tuples_of(scored.where("needs_inspection"), "turbine", "n") == faults
 
 
 def test_few_of_the_fleets_periods_need_an_inspection(spark, fleet_dir):

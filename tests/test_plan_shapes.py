@@ -52,7 +52,7 @@ def test_joins_are_by_key_and_nothing_is_broadcast_unmeasured(spark, awkward_dir
 
 def test_versions_of_a_claim_are_thinned_before_the_shuffle(spark, awkward_dir, plan_of):
     plan = plan_of(JOBS["eligible_claims"](spark, awkward_dir))
-    assert re.search(r"Exchange hashpartitioning\(portfolio_id.*\n.*WindowGroupLimit.*Partial", plan)
+    assert re.search(r"hashpartitioning\(portfolio_id.*\n.*WindowGroupLimit.*Partial", plan)
     assert plan.count("from_json") == 1
     assert "root_cause" not in plan
 
@@ -84,9 +84,10 @@ def test_a_hot_key_is_split_even_against_a_side_grouped_by_it(spark, conf, plan_
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
         }
     )
-    facts = spark.range(0, 200_000, 1, 8).selectExpr("nullif(IF(id % 2 = 0, 0, id % 97), 1) key", "id")
-    totals = facts.groupBy("key").count()
-    assert "skew=true" in plan_of(match(facts, totals, ["key"]).selectExpr("sum(id + count)"), run=True)
+    key = "nullif(IF(id % 2 = 0, 0, id % 97), 1) AS key"
+    facts = spark.range(0, 200_000, 1, 8).selectExpr(key, "id")
+    joined = match(facts, facts.groupBy("key").count(), ["key"])
+    assert "skew=true" in plan_of(joined.selectExpr("sum(id + count)"), run=True)
 
 
 def test_batches_of_a_stream_are_planned_adaptively(spark, tmp_path, settings):

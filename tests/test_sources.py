@@ -20,7 +20,7 @@ def test_only_one_complete_object_parses(spark):
     damaged += ['[{"a": 1}]', "{'a': 1}", '{"a": NaN}', '{"a": 01}', "null", "12", '""', "", None]
     texts = frame(spark, "text string", [(text,) for text in whole + damaged])
     parsed = with_parsed_object(texts, "text", "map<string, variant>", "body")
-    assert {row.text for row in parsed.where("body IS NOT NULL").select("text").collect()} == {*whole}
+    assert tuples_of(parsed.where("body IS NOT NULL"), "text") == sorted(zip(whole))
 
 
 def test_a_missing_table_is_an_input_error(spark, tmp_path):
@@ -29,7 +29,8 @@ def test_a_missing_table_is_an_input_error(spark, tmp_path):
 
 
 def test_schema_problems_name_the_column(spark, tmp_path):
-    pq.write_table(pa.table({"portfolio_id": ["1"], "extra": [1]}), tmp_path / "manual_claims.parquet")
+    unfit = pa.table({"portfolio_id": ["1"], "extra": [1]})
+    pq.write_table(unfit, tmp_path / "manual_claims.parquet")
     assert Landing(spark, str(tmp_path)).schema_problems("manual_claims") == [
         "manual_claims.portfolio_id is string, expected bigint",
         "manual_claims.claim_id is missing, expected string",

@@ -32,12 +32,13 @@ DAY = 86_400
         ("stream_write_ledger", "write_states", True),
     ],
 )
-def test_a_stream_resumes_from_the_middle_of_a_batch(spark, awkward_dir, settings, job, table, after):
+def test_a_stream_resumes_in_mid_batch(spark, awkward_dir, settings, job, table, after):
     settings = replace(settings, streams=StreamOptions(replay_deliveries=2))
     with stop_at(table, after=after, label="batch_1"):
         with pytest.raises(StreamingQueryException, match="Stopped"):
             JOBS[job](spark, awkward_dir, settings)
-    assert_matches_sql(JOBS[job](spark, awkward_dir, settings), plain_sql.statement(job), awkward_dir)
+    resumed = JOBS[job](spark, awkward_dir, settings)
+    assert_matches_sql(resumed, plain_sql.statement(job), awkward_dir)
 
 
 def appended_sheet_by_sheet(spark, data_dir):
@@ -46,7 +47,8 @@ def appended_sheet_by_sheet(spark, data_dir):
     prices = rows_of(schedule.accepted(schedule.price_cells(snapshots, run.settings.sheets)))
     history = sorted(landed_rows(data_dir, "price_history"), key=lambda entry: entry["entry_id"])
     latest, appended = {}, []
-    for snapshot_id, portfolio_id, at in tuples_of(snapshots, "snapshot_id", "portfolio_id", "fetched_at"):
+    headers = tuples_of(snapshots, "snapshot_id", "portfolio_id", "fetched_at")
+    for snapshot_id, portfolio_id, at in headers:
         if portfolio_id not in latest or at > latest[portfolio_id]:
             latest[portfolio_id] = at
             own = [price for price in prices if price["snapshot_id"] == snapshot_id]
@@ -85,7 +87,8 @@ def test_a_late_null_empties_stored_buckets_and_far_days_are_left_alone(spark, t
 
 def test_a_late_sample_joins_two_sessions(spark, tmp_path, settings):
     stream = SessionStream(Run(spark, str(tmp_path), settings))
-    stream.apply(frame(spark, "sensor_samples", samples("t", (0, 1), (7200, 1), (10801, 1))), "first")
+    apart = samples("t", (0, 1), (7200, 1), (10801, 1))
+    stream.apply(frame(spark, "sensor_samples", apart), "first")
     assert tuples_of(stream.result(), "instant_count") == [(1,), (1,), (1,)]
     stream.apply(frame(spark, "sensor_samples", samples("t", (3600, None), (0, 2))), "second")
     assert tuples_of(stream.result(), "hour(first_ts)", "instant_count") == [(0, 3), (3, 1)]
@@ -98,6 +101,7 @@ def test_what_is_delivered_twice_is_quarantined_once(spark, awkward_dir, setting
         responses.apply(run.landed.table("summary_responses"), label)
         records.apply(run.landed.table("outage_records"), label)
 
-    assert_matches_sql(responses.rejects.read(), plain_sql.statement("summary_rejects"), awkward_dir)
-    unusable = [tuple(row.values()) for row in sql_rows("claim_rejects", awkward_dir) if row["fetch_id"]]
-    assert_same_rows(tuples_of(records.rejects.read()), unusable)
+    lost = sql_rows("summary_rejects", awkward_dir)
+    unusable = [row for row in sql_rows("claim_rejects", awkward_dir) if row["fetch_id"]]
+    for stream, expected in [(responses, lost), (records, unusable)]:
+        assert_same_rows(tuples_of(stream.rejects.read()), (tuple(r.values()) for r in expected))

@@ -17,7 +17,8 @@ DAY = 86_400
 
 def summaries(spark, *points, **options):
     """The (minute, average, minimum, maximum, seconds covered) of one tag's samples."""
-    summary = time_weighting.summarize(frame(spark, "sensor_samples", samples("t", *points)), **options)
+    raw = frame(spark, "sensor_samples", samples("t", *points))
+    summary = time_weighting.summarize(raw, **options)
     return tuples_of(summary, "minute(bucket_start)", *time_weighting.FIGURES, "covered_seconds")
 
 
@@ -103,8 +104,8 @@ def test_percentiles_are_readings_within_a_hundredth_of_their_rank(spark, data,
         assert row["reading_count"] == len(readings)
         for share, estimate in {0.05: row["p05"], 0.5: row["p50"], 0.95: row["p95"]}.items():
             assert estimate in readings
-            assert sum(reading < estimate for reading in readings) <= (share + 0.01) * len(readings)
-            assert sum(reading <= estimate for reading in readings) >= (share - 0.01) * len(readings)
+            assert sum(value < estimate for value in readings) <= (share + 0.01) * len(readings)
+            assert sum(value <= estimate for value in readings) >= (share - 0.01) * len(readings)
 
 
 @pytest.mark.parametrize("data", ["fleet_dir", "awkward_dir"])

@@ -70,6 +70,6 @@ def _parser() -> argparse.ArgumentParser:
     follow = commands.add_parser("follow", parents=[shared], help="stream newly landed files")
     follow.add_argument("stream", choices=STREAMS)
     follow.add_argument("--inbox", required=True, help="folder that the Parquet files land in")
-    follow.add_argument("--every", help="interval such as '5 minutes'; by default, catch up and end")
+    follow.add_argument("--every", help="such as '5 minutes'; by default, catch up and end")
     follow.set_defaults(command=_follow)
     return parser

@@ -39,7 +39,7 @@ def title_date(title: str, overrides: Mapping[str, date]) -> str:
     Each separator gets one try, at its leftmost match. Titles in `overrides` are not searched.
     """
     matches = array(
-        f"regexp_extract({title}, {literal(_title_pattern(separator))}, 0)"
+        f"regexp_extract({title}, {literal(_title_pattern(separator))}, 1)"
         for separator in TITLE_SEPARATORS
     )
     year = f"""CASE length(part[2])
@@ -54,9 +54,9 @@ def title_date(title: str, overrides: Mapping[str, date]) -> str:
 
 
 def _title_pattern(separator: str) -> str:
-    word = r"[\p{L}\p{N}_]"
+    word = r"\p{L}\p{N}_"
     digits = f"[{separator}]".join(("[0-9]{1,2}", "[0-9]{1,2}", "[0-9]{2,4}"))
-    return f"(?<!{word}){digits}(?!{word})"
+    return f"(?:^|[^{word}])({digits})(?![{word}])"
 
 
 def epoch_instant(milliseconds: str) -> str:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml import Pipeline
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Observation
@@ -26,7 +27,7 @@ _FEATURES = (
 
 
 def with_data_split(outages: DataFrame) -> DataFrame:
-    """Add `data_split`: 'unlabelled' without a positive cost, else 'test' or 'train' by claim id."""
+    """Add `data_split`: 'unlabelled' without a positive cost, else 'test' or 'train' by id."""
     return outages.selectExpr(
         "*",
         """CASE
@@ -58,7 +59,7 @@ def with_predicted_cost(outages: DataFrame, keep: list[str]) -> DataFrame:
     assembler = VectorAssembler(
         inputCols=["has_term", "log_downtime", "downtime_unknown"], outputCol="features"
     )
-    featured = assembler.transform(terms.fit(prepared.where("label IS NOT NULL")).transform(prepared))
-    model = LinearRegression(solver="normal", regParam=RIDGE).fit(featured.where("label IS NOT NULL"))
+    regression = LinearRegression(solver="normal", regParam=RIDGE)
+    model = Pipeline(stages=[terms, assembler, regression]).fit(prepared.where("label IS NOT NULL"))
     bounded = f"least(greatest(prediction, {literal(low)}), {literal(high)})"
-    return model.transform(featured).selectExpr(*keep, f"exp({bounded}) AS predicted_cost")
+    return model.transform(prepared).selectExpr(*keep, f"exp({bounded}) AS predicted_cost")

@@ -92,10 +92,10 @@ def rows_to_resend(acks: DataFrame) -> DataFrame:
     """The subtasks that last failed in a batch with others, numbered for sending one at a time."""
     subtasks = acks.where(IS_SUBTASK)
     write = "struct(claim_id, template_idx)"
-    shared_batches = (
-        subtasks.groupBy(BATCH).agg(*exprs(f"min({write}) != max({write}) AS shared")).where("shared")
+    batches = subtasks.groupBy(BATCH).agg(*exprs(f"min({write}) != max({write}) AS shared"))
+    failed = match(
+        final_answers(subtasks).where("NOT succeeded"), batches.where("shared"), BATCH, "left_semi"
     )
-    failed = match(final_answers(subtasks).where("NOT succeeded"), shared_batches, BATCH, "left_semi")
     order = ["claim_id", "template_idx IS NULL", "template_idx", "write_kind"]
     numbered = number_rows(failed.select(*WRITE, "batch_no", "error_msg"), RUN, order, "retry_no")
     return numbered.selectExpr(*WRITE, "retry_no", "batch_no AS failed_batch_no", "error_msg")

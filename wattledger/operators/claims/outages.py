@@ -47,7 +47,7 @@ def work_list(
 
     A listed claim stays even if no record has its id; its `fetch_id` is then null.
     """
-    is_manual = "manual_mentions IS NOT NULL" if rules.manual_origin_wins else "eligible IS NOT TRUE"
+    is_manual = "manual_mentions > 0" if rules.manual_origin_wins else "eligible IS NOT TRUE"
     return (
         with_eligibility(outages, limits)
         .join(manual_mentions(manual), CLAIM, "full")
@@ -72,7 +72,7 @@ def claims_not_found(claims: DataFrame) -> DataFrame:
 
 
 def revisions(decoded: DataFrame, limits: Eligibility) -> DataFrame:
-    """One row per claim and run, numbered in fetch order, with what changed since the one before."""
+    """One row per claim and run, numbered in fetch order, beside the version before it."""
     versions = keep_first(
         with_eligibility(decoded.where("claim_id IS NOT NULL"), limits).select(
             *CLAIM, "fetched_at", "fetch_id", "repair_cost", "downtime_hours", "eligible"

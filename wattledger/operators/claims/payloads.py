@@ -21,7 +21,7 @@ def with_cells(
     layout: SheetLayout,
     rules: ClaimRules,
 ) -> DataFrame:
-    """Replace each planned claim's `details` by the `cells` to send, under its tracker's column ids.
+    """Replace each planned claim's `details` by the `cells` to send to its tracker.
 
     Titles that the tracker lacks are dropped. An add also gets the name formula.
     """

@@ -61,7 +61,7 @@ def not_ready(portfolios: DataFrame, claims: DataFrame) -> DataFrame:
 
 
 def locate_claims(keys: DataFrame, rules: ClaimRules) -> DataFrame:
-    """Per claim on any sheet: the `sheet_row_id` that stands for it, and whether it is `archived`."""
+    """Per claim on any sheet: its `sheet_row_id` on the tracker, and whether it is `archived`."""
     row = "last_row_id" if rules.last_row_wins else "first_row_id"
     return keys.groupBy(CLAIM).agg(
         *exprs(

@@ -75,81 +75,69 @@ def funnel(decided: DataFrame, acks: DataFrame) -> DataFrame:
         WHEN write_kind = 'update' THEN 'updated'
         ELSE 'added'
     END"""
+    open_claims = "sum(claim_count) OVER (PARTITION BY portfolio_id)"
     return (
         settle(decided.withColumnRenamed("action", "write_kind"), acks)
         .groupBy("portfolio_id", "origin", *exprs(f"{fate} AS fate"))
         .agg(*exprs("count(*) AS claim_count"))
-        .selectExpr(
-            "*", "claim_count / sum(claim_count) OVER (PARTITION BY portfolio_id) AS portfolio_share"
-        )
+        .selectExpr("*", f"claim_count / {open_claims} AS portfolio_share")
     )
 
 
 def summarize_run(
-    ready_portfolios: DataFrame,
-    claims: DataFrame,
-    keys: DataFrame,
-    settled: DataFrame,
-    subtask_ledger: DataFrame,
+    ready: DataFrame, claims: DataFrame, keys: DataFrame, settled: DataFrame, subtasks: DataFrame
 ) -> DataFrame:
-    """One row of totals per ready portfolio. Whatever an input lacks counts as 0.
-
-    The inputs are stacked and counted in one aggregation, which takes the place of a join each.
-    """
-    parents = subtask_ledger.join(settled.where(SUCCESSFUL_ADD), [*RUN, "claim_id"], "left_semi")
+    """One row of totals per `ready` portfolio, from the write ledger and the subtask ledger."""
+    parents = subtasks.join(settled.where(SUCCESSFUL_ADD), [*RUN, "claim_id"], "left_semi")
     facts = [
-        ready_portfolios.select(RUN),
         claims.select("portfolio_id", "fetch_id"),
         keys.select("portfolio_id", "sheet_role"),
         settled.select("portfolio_id", "write_kind", "status"),
         settled.selectExpr("portfolio_id", "write_kind AS batch_kind", "batch_no").distinct(),
         parents.select("portfolio_id", "subtasks_added"),
     ]
-    return (
-        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), facts)
-        .groupBy("portfolio_id")
-        .agg(
-            *exprs(
-                "max(run_at) AS run_at",
-                "count(fetch_id) AS source_claims",
-                "count_if(sheet_role = 'archive') AS archived_claims",
-                "count_if(write_kind = 'update') AS updates",
-                "count_if(write_kind = 'add') AS adds",
-                "count_if(write_kind = 'update' AND status = 'success') AS successful_updates",
-                "count_if(write_kind = 'update' AND status = 'failed') AS failed_updates",
-                "count_if(write_kind = 'add' AND status = 'success') AS successful_adds",
-                "count_if(write_kind = 'add' AND status = 'failed') AS failed_adds",
-                "count(IF(batch_kind = 'update', batch_no, NULL)) AS update_batches",
-                "count(IF(batch_kind = 'add', batch_no, NULL)) AS add_batches",
-                "coalesce(sum(subtasks_added), 0) AS subtasks_added",
-                "count_if(subtasks_added > 0) AS parents_with_subtasks",
-            )
-        )
-        .where("run_at IS NOT NULL")
+    return _totals(
+        ready,
+        facts,
+        "count(fetch_id) AS source_claims",
+        "count_if(sheet_role = 'archive') AS archived_claims",
+        "count_if(write_kind = 'update') AS updates",
+        "count_if(write_kind = 'add') AS adds",
+        "count_if(write_kind = 'update' AND status = 'success') AS successful_updates",
+        "count_if(write_kind = 'update' AND status = 'failed') AS failed_updates",
+        "count_if(write_kind = 'add' AND status = 'success') AS successful_adds",
+        "count_if(write_kind = 'add' AND status = 'failed') AS failed_adds",
+        "count(IF(batch_kind = 'update', batch_no, NULL)) AS update_batches",
+        "count(IF(batch_kind = 'add', batch_no, NULL)) AS add_batches",
+        "coalesce(sum(subtasks_added), 0) AS subtasks_added",
+        "count_if(subtasks_added > 0) AS parents_with_subtasks",
     )
 
 
-def summarize_writes(ready_portfolios: DataFrame, decided: DataFrame, subtasks: DataFrame) -> DataFrame:
-    """One row of totals per ready portfolio, for a run whose writes all succeed."""
+def summarize_writes(ready: DataFrame, decided: DataFrame, subtasks: DataFrame) -> DataFrame:
+    """One row of totals per `ready` portfolio, for a run whose writes all succeed."""
     facts = [
-        ready_portfolios.select(RUN),
         decided.select("portfolio_id", "fetch_id", "action"),
         subtasks.select("portfolio_id", "template_idx"),
     ]
+    return _totals(
+        ready,
+        facts,
+        "count(fetch_id) AS source_claims",
+        "count_if(action = 'not_found') AS claims_not_found",
+        "count_if(action = 'archived') AS skipped_as_archived",
+        "count_if(action = 'update') AS updates",
+        "count_if(action = 'add') AS adds",
+        "count(template_idx) AS subtasks_added",
+    ).selectExpr("*", "coalesce(try_divide(subtasks_added, adds), 0) AS subtasks_per_add")
+
+
+def _totals(ready: DataFrame, facts: list[DataFrame], *aggregates: str) -> DataFrame:
+    """Stack tables with different columns and aggregate them at once, in place of a join each."""
+    stack = partial(DataFrame.unionByName, allowMissingColumns=True)
     return (
-        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), facts)
+        reduce(stack, facts, ready.select(RUN))
         .groupBy("portfolio_id")
-        .agg(
-            *exprs(
-                "max(run_at) AS run_at",
-                "count(fetch_id) AS source_claims",
-                "count_if(action = 'not_found') AS claims_not_found",
-                "count_if(action = 'archived') AS skipped_as_archived",
-                "count_if(action = 'update') AS updates",
-                "count_if(action = 'add') AS adds",
-                "count(template_idx) AS subtasks_added",
-            )
-        )
+        .agg(*exprs("max(run_at) AS run_at", *aggregates))
         .where("run_at IS NOT NULL")
-        .selectExpr("*", "coalesce(try_divide(subtasks_added, adds), 0) AS subtasks_per_add")
     )

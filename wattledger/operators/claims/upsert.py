@@ -38,7 +38,7 @@ def tracker_table(trackers: DataFrame) -> DataFrame:
 
 
 def refresh_trackers(stored: DataFrame, trackers: DataFrame) -> DataFrame:
-    """The stored trackers, each replaced by its current snapshot unless it was made from that one."""
+    """The stored trackers, each replaced by its current snapshot unless made from that one."""
     fresh = trackers.join(stored.select("snapshot_id").distinct(), "snapshot_id", "left_anti")
     kept = match(stored, fresh.select("portfolio_id"), ["portfolio_id"], "left_anti")
     return kept.unionByName(tracker_table(fresh))
@@ -108,7 +108,9 @@ def filled_cells(tracker: DataFrame) -> DataFrame:
 def changed_cells(payloads: DataFrame, trackers: DataFrame) -> DataFrame:
     """The cells of the planned updates that differ from what the tracker snapshots hold."""
     rows = row_table(trackers).selectExpr(
-        "portfolio_id", "row_id AS sheet_row_id", "arrays_zip(cells.column_id, cells.raw_value) held"
+        "portfolio_id",
+        "row_id AS sheet_row_id",
+        "arrays_zip(cells.column_id, cells.raw_value) AS held",
     )
     is_close = f"abs(number_value - {number('old_value')}) <= {literal(NUMBER_TOLERANCE)}"
     return (

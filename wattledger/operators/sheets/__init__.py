@@ -1 +1 @@
-"""Sheets as such: finding and checking them, their edits, and the tracker's and template's outlines."""
+"""Finding and checking sheets, their edits, and the outlines of tracker and template."""

@@ -42,13 +42,14 @@ def resolve_sheets(snapshots: DataFrame, layout: SheetLayout) -> DataFrame:
 
 
 def missing_sheets(snapshots: DataFrame, names: Iterable[str]) -> DataFrame:
-    """One row per portfolio and `wanted_name` that none of its snapshots bears."""
+    """One row per portfolio and wanted `sheet_name` that none of its snapshots bears."""
     names = list(names)
     present = f"collect_set(IF({is_in('sheet_name', names)}, sheet_name, NULL)) AS present"
+    absent = f"array_except({literal(names)}, present)"
     return (
         snapshots.groupBy("portfolio_id")
         .agg(*exprs(present))
-        .selectExpr("portfolio_id", f"explode(array_except({literal(names)}, present)) wanted_name")
+        .selectExpr("portfolio_id", f"explode({absent}) AS sheet_name")
     )
 
 
@@ -130,7 +131,7 @@ def layout_problems(
 
     absent = missing_sheets(snapshots, layout.roles.values())
     problems = [
-        problem(absent.withColumnRenamed("wanted_name", "sheet_name"), "missing_sheet", "sheet_name"),
+        problem(absent, "missing_sheet", "sheet_name"),
         problem(missing_columns(sheets, required), "missing_column", "title"),
         problem(stray_cells, "unknown_column", "column_id"),
         problem(absent_parents, "missing_parent", "row_id", "children"),

@@ -30,7 +30,7 @@ def cell_edits(snapshots: DataFrame) -> DataFrame:
             snapshots.selectExpr(f"snapshot_id AS {snapshot}", "sheet_rows")
             .join(pairs, snapshot)
             .selectExpr(*pairs.columns, "explode(sheet_rows) AS sheet_row")
-            .selectExpr(*pairs.columns, "sheet_row.row_id", f"coalesce({values}, array()) AS {cells}")
+            .selectExpr(*pairs.columns, "sheet_row.row_id", f"{values} AS {cells}")
         )
 
     def titles_of(snapshot: str, title: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The summaries that the historian computed: one row per tag and time, and what is amiss in them."""
+"""The historian's own summaries: one row per tag and time, and what is amiss in them."""
 
 from __future__ import annotations
 
@@ -116,7 +116,7 @@ def missing_ranges(figures: DataFrame, tags: DataFrame, months: Sequence[Month])
 
 
 def audit(figures: DataFrame, recomputed: DataFrame) -> DataFrame:
-    """Per tag, how far the landed averages are from recomputed ones, and how many rows are unsound."""
+    """Per tag, how far the landed averages are from recomputed ones, and the unsound rows."""
     complete = " AND ".join(f"{name} IS NOT NULL" for name in SUMMARY_TYPES)
     ordered = "avg_reading BETWEEN min_reading AND max_reading"
     own = recomputed.selectExpr("tag", "bucket_start", "avg_reading AS own_average")

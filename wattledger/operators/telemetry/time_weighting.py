@@ -58,16 +58,25 @@ def summarize(
 
 
 def sampled_buckets(samples: DataFrame, *, linear: bool = False) -> DataFrame:
-    """One row per tag and `bucket` with samples: its inside, its end samples and their neighbours."""
+    """One row per tag and `bucket` that has samples.
+
+    It sums up the time between the bucket's first and last sample, and carries those two and the
+    samples that come just before and after them.
+    """
     points = samples.selectExpr(
-        "tag", HOUR_OF_SAMPLE, "unix_micros(ts) AS at", "sample_id", f"{finite('reading')} AS reading"
+        "tag",
+        HOUR_OF_SAMPLE,
+        "unix_micros(ts) AS at",
+        "sample_id",
+        f"{finite('reading')} AS reading",
     )
     onward = "OVER (PARTITION BY hour, tag ORDER BY at, sample_id)"
     inside = _piece("at", "reading", "until", "target", "at", "until", linear)
     buckets = (
         _merge_crowds(points)
-        .selectExpr("*", f"lead(at) {onward} AS until", f"{floor_to('at', BUCKET_MICROS)} AS bucket")
+        .selectExpr("*", f"lead(at) {onward} AS until")
         .where("NOT until <=> at")
+        .selectExpr("*", f"{floor_to('at', BUCKET_MICROS)} AS bucket")
         .selectExpr(
             "* EXCEPT (until)",
             f"IF(until < bucket + {BUCKET_MICROS}L, until, NULL) AS until",
@@ -165,7 +174,8 @@ def _piece(
 
     def value_at(time: str) -> str:
         share = f"(({time} - {at}) / ({until} - {at}))"
-        return f"IF({target} != {reading}, {reading} * (1 - {share}) + {target} * {share}, {reading})"
+        on_line = f"{reading} * (1 - {share}) + {target} * {share}"
+        return f"IF({target} != {reading}, {on_line}, {reading})"
 
     mean = low = high = reading
     if linear:

@@ -13,7 +13,7 @@ from wattledger.sources.records import decode_records
 
 
 def mapping_table(run: Run) -> DataFrame:
-    """The field mapping, from the configured file or else the landed table. Fails if it is absent."""
+    """The field mapping, from the configured file or else the landed table. It must exist."""
     if run.settings.field_mapping_file:
         return read_field_mapping(run.spark, run.settings.field_mapping_file)
     return run.landed.table("field_mapping")

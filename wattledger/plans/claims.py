@@ -1,4 +1,4 @@
-"""The claim sync: plan updates and adds, and either queue them or apply them to a stored tracker."""
+"""The claim sync: plan updates and adds, and queue them or apply them to a stored tracker."""
 
 from __future__ import annotations
 
@@ -93,7 +93,7 @@ def claim_sync_legacy(
 ) -> DataFrame:
     """Store the claim, phase and task rows that a sync writes under the older rules.
 
-    A repeated claim's last row is the one updated, a listing by hand outranks eligibility, the third
+    A repeated claim's last row is the one updated, a listing by hand outranks eligibility, the last
     phase starts a row later, and a template with a column that the tracker lacks is not copied.
     """
     rules = settings.claims.legacy()
@@ -112,8 +112,12 @@ def claim_sync_legacy(
         "origin",
         "coalesce(phase_idx, 0) AS parent_idx",
     )
-    claim_rows = plan.selectExpr(*CLAIM, "0 AS template_idx", "write_kind", "origin", "sheet_row_id")
-    rows = run.store("legacy_claim_plan", claim_rows.unionByName(subtasks, allowMissingColumns=True))
+    rows = run.store(
+        "legacy_claim_plan",
+        plan.selectExpr(
+            *CLAIM, "0 AS template_idx", "write_kind", "origin", "sheet_row_id"
+        ).unionByName(subtasks, allowMissingColumns=True),
+    )
     summary = settlement.summarize_writes(
         planning.ready(portfolios), decided, rows.where("template_idx > 0")
     )
@@ -169,11 +173,11 @@ class ClaimOutputs:
 
 
 def sync_claims(run: Run) -> ClaimOutputs:
-    """The steps of `claim_sync`. The mapping and the sheets are checked before the tracker is written."""
-    rules = run.settings.claims
+    """The steps of `claim_sync`. Mapping and sheets are checked before the tracker is written."""
+    rules, layout = run.settings.claims, run.settings.sheets
     mapping = claim_inputs.field_mapping(run)
-    if run.settings.sheets.claim_id not in mapping.sources_by_title(run.settings.sheets, rules):
-        log.warning("No field is mapped to the claim id column; added claims will not be recognized")
+    if layout.claim_id not in mapping.sources_by_title(layout, rules):
+        log.warning("No field is mapped to %r, so added claims will show no id", layout.claim_id)
     extract, portfolios, keys, _ = run.together(
         lambda run: extract_claims(run, mapping),
         store_portfolios,
@@ -190,11 +194,12 @@ def sync_claims(run: Run) -> ClaimOutputs:
     plan = planning.planned_writes(decided)
     adds = plan.where("write_kind = 'add'").select(*CLAIM, "snapshot_id")
     subtasks = templates.expand_under(adds, claim_inputs.template_rows(run), rules)
+    summary = settlement.summarize_writes(ready, decided, subtasks)
     tracker, stored_plan, _ = in_parallel(
         run.spark,
         lambda: _upsert_tracker(run, _with_cells(run, plan, ready, mapping), subtasks),
         lambda: run.store("claim_plan", plan.select(*PLAN_COLUMNS)),
-        lambda: run.store("claim_sync_summary", settlement.summarize_writes(ready, decided, subtasks)),
+        lambda: run.store("claim_sync_summary", summary),
     )
     synced = match(tracker, ready.select("portfolio_id"), ["portfolio_id"], "left_semi")
     return ClaimOutputs(details, stored_plan, upsert.filled_cells(synced))
@@ -220,7 +225,9 @@ def _payloads(run: Run) -> DataFrame:
     return _with_cells(run, detailed, claim_inputs.portfolios(run), mapping)
 
 
-def _with_cells(run: Run, plan: DataFrame, portfolios: DataFrame, mapping: FieldMapping) -> DataFrame:
+def _with_cells(
+    run: Run, plan: DataFrame, portfolios: DataFrame, mapping: FieldMapping
+) -> DataFrame:
     return payloads.with_cells(plan, portfolios, mapping, run.settings.sheets, run.settings.claims)
 
 

@@ -131,7 +131,7 @@ def _store_write_ledgers(run: Run, plan: DataFrame) -> DataFrame:
     writes = plan.select(*CLAIM, "run_at", "write_kind", "sheet_row_id")
     settled = checkpoint(settlement.settle(writes, run.landed.table("write_acks")))
 
-    def store_kind(kind: str) -> DataFrame:
+    def store(kind: str) -> DataFrame:
         return run.store(
             f"{kind}_ledger",
             settled.where(f"write_kind = '{kind}'"),
@@ -139,7 +139,7 @@ def _store_write_ledgers(run: Run, plan: DataFrame) -> DataFrame:
             failed="count_if(status = 'failed')",
         )
 
-    updates, adds = in_parallel(run.spark, partial(store_kind, "update"), partial(store_kind, "add"))
+    updates, adds = in_parallel(run.spark, partial(store, "update"), partial(store, "add"))
     return updates.union(adds)
 
 

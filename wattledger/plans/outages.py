@@ -90,7 +90,7 @@ def claim_details(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 
 def record_id_scan(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Store how the ids that the record service lists compare with the records that were fetched."""
+    """Store how the ids that the record service lists compare with the fetched records."""
     run = Run(spark, data_dir, settings)
     listed = records.listed_ids(run.landed.table("record_id_pages"))
     scan = run.store(

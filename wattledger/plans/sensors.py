@@ -39,9 +39,10 @@ def turbine_wide(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 def outage_telemetry(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """What each of a turbine's sensors showed while it was reported down, as evidence for a claim."""
+    """What a turbine's sensors showed while it was reported down, as evidence for the claim."""
     run = Run(spark, data_dir, settings)
-    return grid.during_outages(claim_inputs.current_outages(run), run.landed.table("sensor_samples"))
+    outages = claim_inputs.current_outages(run)
+    return grid.during_outages(outages, run.landed.table("sensor_samples"))
 
 
 def sample_quality(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

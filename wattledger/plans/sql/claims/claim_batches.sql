@@ -1,7 +1,7 @@
 -- The requests of the outbox job, without their JSON text.
 WITH ranked AS (
-    SELECT *, row_number() OVER (
-                  PARTITION BY portfolio_id, write_kind ORDER BY origin DESC, claim_id) - 1 AS place,
+    SELECT *, row_number() OVER (PARTITION BY portfolio_id, write_kind
+                                 ORDER BY origin DESC, claim_id) - 1 AS place,
            (SELECT count(*) FROM claim_payloads c
             WHERE c.portfolio_id = p.portfolio_id AND c.claim_id = p.claim_id) AS cells
     FROM claim_plan p

@@ -7,7 +7,8 @@ SELECT portfolio_id, claim_id, field_label AS source_field, origin,
        CASE WHEN field_label LIKE '%Date' THEN coalesce(
                 strftime(timezone('UTC', instant), '%Y-%m-%dT%H:%M:%SZ'),
                 as_written, '2000-01-01T00:00:00Z')
-            WHEN as_written IS NULL THEN if(field_label = 'Unit Number', 'Multiple Units', 'NO_DATA')
+            WHEN as_written IS NULL
+                THEN if(field_label = 'Unit Number', 'Multiple Units', 'NO_DATA')
             WHEN field_label IN ('Latitude', 'Longitude', 'Total Downtime') THEN NULL
             WHEN field_label = 'Estimated Cost' THEN '$' || format('{:,.2f}', coalesce(number, 0))
             ELSE text END AS text_value,

@@ -2,7 +2,8 @@
 WITH members AS (
     SELECT fetch_id, field_id, json_extract(body, '/' || field_id) AS member
     FROM (SELECT *, unnest(json_keys(body)) AS field_id
-          FROM (SELECT DISTINCT fetch_id, try_cast(record_json AS JSON) AS body FROM outage_records))
+          FROM (SELECT DISTINCT fetch_id, try_cast(record_json AS JSON) AS body
+                FROM outage_records))
 ), unwrapped AS (
     SELECT fetch_id, field_id,
            if(json_type(member) = 'OBJECT', json_extract(member, '/value'), member) AS value

@@ -1,5 +1,6 @@
 WITH attempts AS (
-    SELECT portfolio_id, column_id, title, unnest(['/', '-', '\.']) AS mark, unnest([1, 2, 3]) AS turn
+    SELECT portfolio_id, column_id, title,
+           unnest(['/', '-', '\.']) AS mark, unnest([1, 2, 3]) AS turn
     FROM snapshot_columns WHERE is_current AND sheet_name = 'Price Thresholds'
 ), runs AS (
     SELECT *, regexp_split_to_array(regexp_extract(title,

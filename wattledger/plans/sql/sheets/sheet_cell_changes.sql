@@ -12,7 +12,8 @@ WITH pairs AS (
     JOIN snapshot_cells c ON c.snapshot_id = p.side
     GROUP BY ALL
 )
-SELECT c.* EXCLUDE (old_value, new_value), coalesce(n.title, o.title) AS title, old_value, new_value,
+SELECT c.* EXCLUDE (old_value, new_value), coalesce(n.title, o.title) AS title,
+       old_value, new_value,
        CASE WHEN old_value IS NULL THEN 'set' WHEN new_value IS NULL THEN 'cleared'
             ELSE 'edited' END AS change_kind
 FROM compared c

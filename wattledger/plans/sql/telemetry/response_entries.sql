@@ -4,7 +4,8 @@ WITH members AS (
            json_extract_string(item, '$.Value.Timestamp') AS time_text,
            json_extract_string(item, '$.Value.Value') AS figure_text,
            json_exists(item, '$.Value.Value') AS has_figure
-    FROM (SELECT response_id, tag, generate_subscripts(items, 1)::INT AS item_no, unnest(items) AS item
+    FROM (SELECT response_id, tag,
+                 generate_subscripts(items, 1)::INT AS item_no, unnest(items) AS item
           FROM response_tags WHERE reason IS NULL)
 )
 SELECT *,

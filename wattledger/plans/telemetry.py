@@ -1,4 +1,4 @@
-"""The telemetry extraction: resolve the listed tags and store their 10-minute summaries by month."""
+"""The telemetry extraction: resolve the listed tags and store their summaries by month."""
 
 from __future__ import annotations
 
@@ -141,7 +141,8 @@ def extract_months(run: Run) -> DataFrame:
         summary = time_weighting.summarize(wanted, months=months)
     else:
         # Joining by shuffle is far cheaper once a tag has at most one row per bucket.
-        summary = time_weighting.summarize(samples, months=months).join(resolved, "tag", "left_semi")
+        summary = time_weighting.summarize(samples, months=months)
+        summary = summary.join(resolved, "tag", "left_semi")
     return _store_months(run, "telemetry_monthly", _by_month(summary))
 
 

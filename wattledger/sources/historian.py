@@ -13,6 +13,8 @@ from wattledger.sources.json_text import with_parsed_object
 _ANSWERED = "coalesce(http_status IN (200, 207), false)"
 _ANSWER_TEXT = f"IF({_ANSWERED}, response_json, NULL)"
 
+_RESPONSE = ("response_id", "range_start", "fetched_at")
+
 _LOOKUP_BODY = "map<string, struct<Content: struct<Items: array<struct<WebId: string>>>>>"
 
 # The figure is a variant because only that tells an explicit null from an absent member.
@@ -39,47 +41,9 @@ def summary_entries(responses: DataFrame) -> DataFrame:
     `reason` is the first thing wrong with the row, or null. Repeats are looked for within a
     response, in the partitioning that dropping the redelivered responses has already made.
     """
-    parsed = with_parsed_object(
-        responses.dropDuplicates(["response_id"]), _ANSWER_TEXT, _SUMMARY_BODY, "body"
-    )
-    response = ("response_id", "range_start", "fetched_at")
-    tags = parsed.selectExpr(
-        *response,
-        "body",
-        f"""CASE
-            WHEN NOT {_ANSWERED} THEN 'http_error'
-            WHEN body IS NULL THEN 'bad_json'
-        END AS reason""",
-    ).selectExpr(*response, "reason", "explode_outer(body) AS (tag, answer)")
-    items = (
-        tags.where("tag IS NOT NULL OR reason IS NOT NULL")
-        .selectExpr(
-            *response,
-            "tag",
-            "answer.Content.Items AS items",
-            f"""CASE
-                WHEN reason IS NOT NULL THEN reason
-                WHEN NOT {number('answer.Status')} <=> 200 THEN 'tag_error'
-                WHEN coalesce(array_size(answer.Content.Items), 0) = 0 THEN 'no_items'
-            END AS reason""",
-        )
-        .selectExpr("* EXCEPT (items)", "posexplode_outer(IF(reason IS NULL, items, NULL))")
-        .selectExpr(
-            *response,
-            "tag",
-            "pos + 1 AS item_no",
-            "col.Type AS summary_type",
-            "col.Value.Timestamp AS time_text",
-            "string(col.Value.Value) AS figure_text",
-            """CASE
-                WHEN reason IS NOT NULL THEN reason
-                WHEN col.Type IS NULL OR col.Value.Timestamp IS NULL OR col.Value.Value IS NULL
-                    THEN 'incomplete'
-            END AS reason""",
-        )
-    )
-    timed = computed_once(items, bucket_start=f"IF(reason IS NULL, {iso_instant('time_text')}, NULL)")
-    return timed.selectExpr("*", f"{number('figure_text')} AS figure").selectExpr(
+    entries = _entry_rows(_tag_rows(responses.dropDuplicates(["response_id"])))
+    instant = f"IF(reason IS NULL, {iso_instant('time_text')}, NULL)"
+    return computed_once(entries, bucket_start=instant, figure=number("figure_text")).selectExpr(
         "* EXCEPT (reason, time_text, figure_text)",
         """CASE
             WHEN reason IS NOT NULL THEN reason
@@ -106,3 +70,46 @@ def rejected_entries(entries: DataFrame) -> DataFrame:
         .count()
         .withColumnRenamed("count", "occurrences")
     )
+
+
+def _tag_rows(responses: DataFrame) -> DataFrame:
+    """One row per tag with its `items`, or one without a tag for a rejected response."""
+    response_reason = f"""CASE
+        WHEN NOT {_ANSWERED} THEN 'http_error'
+        WHEN body IS NULL THEN 'bad_json'
+    END"""
+    return (
+        with_parsed_object(responses, _ANSWER_TEXT, _SUMMARY_BODY, "body")
+        .selectExpr(*_RESPONSE, "body", f"{response_reason} AS reason")
+        .selectExpr(*_RESPONSE, "reason", "explode_outer(body) AS (tag, answer)")
+        .where("tag IS NOT NULL OR reason IS NOT NULL")
+        .selectExpr(
+            *_RESPONSE,
+            "tag",
+            "answer.Content.Items AS items",
+            f"""CASE
+                WHEN reason IS NOT NULL THEN reason
+                WHEN NOT {number('answer.Status')} <=> 200 THEN 'tag_error'
+                WHEN coalesce(array_size(answer.Content.Items), 0) = 0 THEN 'no_items'
+            END AS reason""",
+        )
+    )
+
+
+def _entry_rows(tags: DataFrame) -> DataFrame:
+    """One row per entry with its members as text, or one without an entry for a rejected tag."""
+    return tags.selectExpr(
+        "* EXCEPT (items)", "posexplode_outer(IF(reason IS NULL, items, NULL)) AS (place, item)"
+    ).selectExpr(
+        *_RESPONSE,
+        "tag",
+        "place + 1 AS item_no",
+        "item.Type AS summary_type",
+        "item.Value.Timestamp AS time_text",
+        "string(item.Value.Value) AS figure_text",
+        """CASE
+            WHEN reason IS NOT NULL THEN reason
+            WHEN item.Type IS NULL OR item.Value.Timestamp IS NULL OR item.Value.Value IS NULL
+                THEN 'incomplete'
+        END AS reason""",
+    )

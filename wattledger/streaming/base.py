@@ -17,6 +17,8 @@ from wattledger.run import Run
 from wattledger.sinks.tables import AppendTable
 from wattledger.sources.landing import SCHEMAS
 
+_MAX_LISTED_DAYS = 1000
+
 
 class Stream(ABC):
     """A stream of one landed table, merged batch by batch into tables under the run's output.
@@ -55,7 +57,7 @@ class Stream(ABC):
         )
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            rows.writeStream.foreachBatch(lambda batch, number: self.apply(batch, f"batch_{number}"))
+            rows.writeStream.foreachBatch(lambda batch, no: self.apply(batch, f"batch_{no}"))
             .option("checkpointLocation", (self.folder / "checkpoint").path)
             .trigger(**trigger)
             .start()
@@ -90,9 +92,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def on_days_of(stored: DataFrame, rows: DataFrame) -> DataFrame:
-    """The `stored` rows on the days that `rows` have; both have a date column `day`.
+    """Narrow `stored` to the days that `rows` have, ahead of a join; both have a date `day`.
 
-    The days are as few as the calendar has, and as literals they let the scan skip all others.
+    As literals, the days let the scan skip all others. If they are too many, nothing is skipped.
     """
-    days = [row.day for row in rows.select("day").distinct().collect()]
-    return stored.where(is_in("day", days))
+    days = [row.day for row in rows.select("day").distinct().take(_MAX_LISTED_DAYS + 1)]
+    return stored.where(is_in("day", days)) if len(days) <= _MAX_LISTED_DAYS else stored

@@ -61,11 +61,11 @@ class SummaryStream(Stream):
         return time_weighting.covered(self.buckets.read(self._BUCKETS))
 
     def _near_new_days(self, days: DataFrame) -> DataFrame:
-        """The tag-days to `redo`, and one more on each side to supply their neighbouring samples."""
+        """The tag-days to `redo`, and one more on each side for their neighbouring samples."""
 
         def new_within(steps: int) -> str:
-            return f"""any(is_new) OVER (
-                PARTITION BY tag ORDER BY day ROWS BETWEEN {steps} PRECEDING AND {steps} FOLLOWING)"""
+            around = f"ROWS BETWEEN {steps} PRECEDING AND {steps} FOLLOWING"
+            return f"any(is_new) OVER (PARTITION BY tag ORDER BY day {around})"
 
         return checkpoint(
             days.groupBy(self._TAG_DAY)
@@ -106,7 +106,7 @@ class SessionStream(Stream):
 
 
 class LandedSummaryStream(Stream):
-    """Merges the historian's figures into a table laid out by month. A later fetch wins per type."""
+    """Merges the historian's figures into a table by month. A later fetch wins, per type."""
 
     name = "landed_summary_stream"
     source = "summary_responses"
