@@ -198,9 +198,6 @@ def test_a_failed_middle_batch_marks_only_its_own_rows(spark, tmp_path, settings
     assert [batch["row_count"] for batch in batches] == [100, 100, 50]
     assert batches[0]["claim_ids"][:3] == ["10", "100", "101"]
 
-    claims.outbox_batches(spark, data_dir, next_run(settings))
-    assert stored(spark, settings, "claim_outbox", Outbox).read().count() == 3
-
     acks = [
         ack(int(claim_id), claim_id, "add", outcome, batch_no=batch["batch_no"])
         for batch, outcome in zip(batches, ["success", "failed", "success"])
@@ -213,6 +210,21 @@ def test_a_failed_middle_batch_marks_only_its_own_rows(spark, tmp_path, settings
     assert "status" in stored(spark, settings, "update_ledger").read().columns
 
 
+def test_a_rerun_queues_nothing_twice_even_if_the_batches_shift(spark, tmp_path, settings):
+    claims.outbox_batches(spark, land(tmp_path / "first", **portfolio()), settings)
+    records = [*portfolio()["outage_records"], eligible_record(9, "0")]
+    grown = land(tmp_path / "grown", **portfolio(outage_records=records))
+
+    batches = claims.outbox_batches(spark, grown, next_run(settings))
+    assert tuples_of(batches, "write_kind", "claim_ids") == [("add", ["0", "3"]), ("update", ["1"])]
+    queued = stored(spark, settings, "claim_outbox", Outbox).read()
+    assert tuples_of(queued, "write_kind", "claim_ids") == [
+        ("add", ["0"]),
+        ("add", ["3"]),
+        ("update", ["1"]),
+    ]
+
+
 def test_tasks_are_queued_once_and_only_under_confirmed_phases(spark, tmp_path, settings):
     def queued(level):
         outbox = stored(spark, settings, f"{level}_outbox", Outbox)

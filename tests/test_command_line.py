@@ -1,5 +1,4 @@
 from datetime import date
-from types import SimpleNamespace
 
 import pytest
 
@@ -8,7 +7,6 @@ from tests.compare import tuples_of
 from wattledger import Settings
 from wattledger.cli import main
 from wattledger.jobs import JOBS
-from wattledger.session import checkpoint_folder
 
 
 def test_every_job_is_listed_with_what_it_does(capsys):
@@ -55,9 +53,3 @@ def test_mistakes_in_a_settings_file_are_refused(tmp_path, line):
     path.write_text(line)
     with pytest.raises((TypeError, ValueError)):
         Settings.from_toml(path)
-
-
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        checkpoint_folder(SimpleNamespace(sparkContext=context, conf={}))

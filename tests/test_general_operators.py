@@ -1,14 +1,14 @@
 """The operators that stand in for plain windows and range joins give what those would."""
 
+from datetime import date
 from random import Random
 
 import pytest
 
 from tests.builders import frame
 from tests.compare import tuples_of
-from wattledger.operators import intervals, ordered
+from wattledger.operators import intervals, keyed, ordered
 from wattledger.operators.hierarchy import resolve_paths
-from wattledger.operators.keyed import match
 
 NODES = "sheet int, row_id bigint, parent_id bigint"
 
@@ -53,7 +53,17 @@ def test_running_max_across_blocks(rows):
 def test_nulls_match_only_nulls(spark):
     left = frame(spark, "key string", [("a",), ("",), (None,)])
     right = frame(spark, "key string, value int", [(None, 1), ("a", 2)])
-    assert tuples_of(match(left, right, ["key"], "left")) == [(None, 1), ("", None), ("a", 2)]
+    assert tuples_of(keyed.match(left, right, ["key"], "left")) == [(None, 1), ("", None), ("a", 2)]
+
+
+@pytest.mark.parametrize("limit", [0, keyed.MAX_BROADCAST_KEY_BYTES])
+def test_narrowing_gives_the_same_rows_with_and_without_a_broadcast(spark, monkeypatch, limit):
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_KEY_BYTES", limit)
+    pairs = [(tag, date(2024, 7, day)) for tag in ("a", None) for day in (1, 2, 3)]
+    stored = frame(spark, "tag string, day date", pairs)
+    wanted = frame(spark, "tag string, day date", [pairs[0], pairs[0], pairs[4]])
+    narrowed = keyed.only_matching(stored, wanted, ["tag", "day"], day="day")
+    assert tuples_of(narrowed) == [pairs[4], pairs[0]]
 
 
 def test_blocks_cover_an_interval_exactly_and_are_few(spark):

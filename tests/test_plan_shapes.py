@@ -57,10 +57,11 @@ def test_versions_of_a_claim_are_thinned_before_the_shuffle(spark, awkward_dir,
     assert "root_cause" not in plan
 
 
-def test_current_sheets_are_chosen_without_reading_their_rows(spark, awkward_dir, plan_of):
+def test_sheet_scans_read_only_the_wanted_sheets_and_fields(spark, awkward_dir, plan_of):
     scans = re.findall(r"FileScan.*", plan_of(JOBS["claim_names"](spark, awkward_dir)))
     assert all("EqualTo(sheet_name,Claim Tracker)" in scan for scan in scans)
     assert ["sheet_rows" in scan for scan in scans] == [True, False]
+    assert "display_value" in scans[0] and "hyperlink" not in scans[0]
 
 
 def test_samples_are_shuffled_once_and_never_by_tag_alone(spark, awkward_dir, plan_of):

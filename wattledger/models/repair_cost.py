@@ -7,10 +7,10 @@ import math
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 
-from wattledger.functions.sql import exprs, literal
-from wattledger.session import checkpoint
+from wattledger.functions.sql import literal
+from wattledger.session import checkpoint_observing
 
 # Spark solves a regression in one pass over the data for up to 4096 features.
 VOCABULARY_SIZE = 2000
@@ -45,13 +45,13 @@ def with_predicted_cost(outages: DataFrame, keep: list[str]) -> DataFrame:
     the cause, the technology and the log of the downtime. Estimates stay within the costs seen.
     With nothing to learn from, every estimate is one dollar.
     """
-    seen = Observation()
-    prepared = checkpoint(
-        outages.selectExpr(
-            *keep, "IF(data_split = 'train', ln(repair_cost), NULL) AS label", *_FEATURES
-        ).observe(seen, *exprs("coalesce(min(label), 0) AS low", "coalesce(max(label), 0) AS high"))
+    label = "IF(data_split = 'train', ln(repair_cost), NULL) AS label"
+    prepared, seen = checkpoint_observing(
+        outages.selectExpr(*keep, label, *_FEATURES),
+        low="coalesce(min(label), 0)",
+        high="coalesce(max(label), 0)",
     )
-    low, high = seen.get["low"], seen.get["high"]
+    low, high = seen["low"], seen["high"]
     if low == high:
         return prepared.selectExpr(*keep, f"{literal(math.exp(low))} AS predicted_cost")
 

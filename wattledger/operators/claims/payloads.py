@@ -86,6 +86,13 @@ def claim_requests(payloads: DataFrame, rules: ClaimRules) -> DataFrame:
     )
 
 
+def without_queued_adds(payloads: DataFrame, queued: DataFrame) -> DataFrame:
+    """Drop the adds that `queued` requests already hold; sending one again would double its row."""
+    write = ["portfolio_id", "run_at", "write_kind"]
+    adds = queued.where("write_kind = 'add'").selectExpr(*write, "explode(claim_ids) AS claim_id")
+    return payloads.join(adds, [*write, "claim_id"], "left_anti")
+
+
 def subtask_requests(subtasks: DataFrame) -> DataFrame:
     """One request per parent row, holding the phases or tasks to add under it in template order."""
     cell = """struct(

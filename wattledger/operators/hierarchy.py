@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 
-from wattledger.functions.sql import exprs
-from wattledger.session import checkpoint
+from wattledger.session import checkpoint, checkpoint_observing
 
 _HOPS_PER_PASS = 3
 
@@ -32,21 +31,15 @@ def resolve_paths(nodes: DataFrame, scope: str) -> DataFrame:
     )
     finished: list[DataFrame] = []
     while True:
-        climbing = _climb(climbing, reduce(DataFrame.union, finished, climbing), scope)
-        progress = Observation()
-        climbed = checkpoint(
-            climbing.observe(
-                progress,
-                *exprs(
-                    "count(next_id) AS unfinished",
-                    "count_if(array_contains(row_path, next_id)) AS circling",
-                ),
-            )
+        climbed, progress = checkpoint_observing(
+            _climb(climbing, reduce(DataFrame.union, finished, climbing), scope),
+            unfinished="count(next_id)",
+            circling="count_if(array_contains(row_path, next_id))",
         )
-        if progress.get["circling"]:
+        if progress["circling"]:
             raise ValueError("Parent links form a cycle")
         finished.append(climbed.where("next_id IS NULL"))
-        if not progress.get["unfinished"]:
+        if not progress["unfinished"]:
             return reduce(DataFrame.union, finished).drop("next_id")
         climbing = climbed.where("next_id IS NOT NULL")
 

@@ -3,10 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.functions.sql import is_in
+from wattledger.session import checkpoint_observing
+
+# About a million tags.
+MAX_BROADCAST_KEY_BYTES = 64 * 1024 * 1024
+_MAX_LISTED_DAYS = 1000
+
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """One row per key: the first by the SQL ordering `order`.
@@ -29,3 +37,25 @@ def match(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "in
     condition = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
     joined = left.join(right.withColumnsRenamed(renamed), F.expr(condition), how)
     return joined.drop(*renamed.values())
+
+
+def only_matching(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], day: str | None = None
+) -> DataFrame:
+    """The `rows` whose `keys` occur in `wanted`, for a large table and keys that are usually few.
+
+    A plain join would shuffle `rows` before it learns that the other side is small. So the keys
+    are computed and measured first, and broadcast if they fit. If `day` names a date among the
+    keys, its values also become a filter, by which the scan can skip the other days.
+    """
+    key_bytes = f"octet_length(string(struct({', '.join(keys)}))) + 32"
+    distinct, found = checkpoint_observing(
+        wanted.select(*keys).distinct(),
+        size=f"coalesce(sum({key_bytes}), 0)",
+        days=f"array_join(collect_set(string({day or 'NULL'})), ' ')",
+    )
+    days = [date.fromisoformat(text) for text in found["days"].split()]
+    if day and len(days) <= _MAX_LISTED_DAYS:
+        rows = rows.where(is_in(day, days))
+    fits = found["size"] <= MAX_BROADCAST_KEY_BYTES
+    return match(rows, F.broadcast(distinct) if fits else distinct, keys, "left_semi")

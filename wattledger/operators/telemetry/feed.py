@@ -8,7 +8,7 @@ from wattledger.functions.dates import BUCKET_MICROS, MICROS_PER_SECOND
 from wattledger.functions.numbers import finite, floor_to
 from wattledger.functions.sql import exprs
 from wattledger.operators.ordered import EARLIER_ROWS
-from wattledger.operators.telemetry.time_weighting import HOUR_OF_SAMPLE, TAG_HOUR
+from wattledger.operators.telemetry.time_weighting import HOUR_OF_SAMPLE, TAG_HOUR, standing_points
 
 # A quantile's rank is off by at most a thousandth of the group.
 PERCENTILE_ACCURACY = 1000
@@ -71,10 +71,9 @@ def feed_quality(samples: DataFrame) -> DataFrame:
 def monthly_percentiles(samples: DataFrame) -> DataFrame:
     """The 5th, 50th and 95th percentile of each tag's standing readings per month, by sketch."""
     return (
-        samples.groupBy("tag", "ts")
-        .agg(*exprs(f"max_by({finite('reading')}, sample_id) AS reading"))
+        standing_points(samples)
         .where("reading IS NOT NULL")
-        .groupBy("tag", *exprs("trunc(ts, 'month') AS month_start"))
+        .groupBy("tag", *exprs("trunc(timestamp_micros(at), 'month') AS month_start"))
         .agg(
             *exprs(
                 "count(*) AS reading_count",

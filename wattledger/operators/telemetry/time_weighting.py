@@ -35,9 +35,11 @@ SUMMARY_COLUMNS = ("tag", "bucket_start", *FIGURES, "covered_seconds")
 
 TAG_HOUR = ["hour", "tag"]
 HOUR_OF_SAMPLE = f"{floor_to('unix_micros(ts)', HOUR_MICROS)} AS hour"
+_ONWARD = "OVER (PARTITION BY hour, tag ORDER BY at, sample_id)"
 
 # A tag-hour with more rows than this has its copies merged before it is sent to one task.
 CROWDED_ROWS = 100_000
+# Bounds the broadcast list of such hours. Any beyond it take the ordinary way, with equal results.
 _MOST_CROWDED_HOURS = 100_000
 
 
@@ -57,11 +59,10 @@ def summarize(
     return covered(buckets)
 
 
-def sampled_buckets(samples: DataFrame, *, linear: bool = False) -> DataFrame:
-    """One row per tag and `bucket` that has samples.
+def standing_points(samples: DataFrame) -> DataFrame:
+    """One row per tag and instant `at`: that of the highest sample id, with a finite or no reading.
 
-    It sums up the time between the bucket's first and last sample, and carries those two and the
-    samples that come just before and after them.
+    `until` is the tag's next instant within the same `hour`.
     """
     points = samples.selectExpr(
         "tag",
@@ -70,17 +71,24 @@ def sampled_buckets(samples: DataFrame, *, linear: bool = False) -> DataFrame:
         "sample_id",
         f"{finite('reading')} AS reading",
     )
-    onward = "OVER (PARTITION BY hour, tag ORDER BY at, sample_id)"
+    lined_up = _merge_crowds(points).selectExpr("*", f"lead(at) {_ONWARD} AS until")
+    return lined_up.where("NOT until <=> at")
+
+
+def sampled_buckets(samples: DataFrame, *, linear: bool = False) -> DataFrame:
+    """One row per tag and `bucket` that has samples.
+
+    It sums up the time between the bucket's first and last sample, and carries those two and the
+    samples that come just before and after them.
+    """
     inside = _piece("at", "reading", "until", "target", "at", "until", linear)
     buckets = (
-        _merge_crowds(points)
-        .selectExpr("*", f"lead(at) {onward} AS until")
-        .where("NOT until <=> at")
+        standing_points(samples)
         .selectExpr("*", f"{floor_to('at', BUCKET_MICROS)} AS bucket")
         .selectExpr(
             "* EXCEPT (until)",
             f"IF(until < bucket + {BUCKET_MICROS}L, until, NULL) AS until",
-            f"lead(reading) {onward} AS target",
+            f"lead(reading) {_ONWARD} AS target",
         )
         .groupBy(*TAG_HOUR, "bucket")
         .agg(

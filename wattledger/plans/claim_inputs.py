@@ -10,6 +10,7 @@ from wattledger.operators.sheets import templates, trackers
 from wattledger.run import Run
 from wattledger.sources.files import read_field_mapping
 from wattledger.sources.records import decode_records
+from wattledger.sources.sheets import SHOWN_FIELDS
 
 
 def mapping_table(run: Run) -> DataFrame:
@@ -51,7 +52,7 @@ def portfolios(run: Run) -> DataFrame:
 
 def claim_keys(run: Run) -> DataFrame:
     """The claim ids on the current trackers and archives."""
-    sheets = trackers.claim_sheets(run.landed.table("sheet_snapshots"), run.settings.sheets)
+    sheets = trackers.claim_sheets(run.landed.snapshots(*SHOWN_FIELDS), run.settings.sheets)
     return trackers.claim_keys(sheets, run.settings.sheets)
 
 

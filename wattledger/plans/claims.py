@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wattledger.operators.claims import fields, outages, payloads, planning, settlement, upsert
 from wattledger.operators.claims.mapping import FieldMapping
 from wattledger.operators.claims.outages import CLAIM
-from wattledger.operators.keyed import match
+from wattledger.operators.keyed import only_matching
 from wattledger.operators.sheets import templates, trackers
 from wattledger.plans import claim_inputs
 from wattledger.plans.outages import (
@@ -18,10 +18,12 @@ from wattledger.plans.outages import (
     store_details,
     store_open_claims,
 )
-from wattledger.plans.trackers import current_trackers, store_claim_keys
+from wattledger.plans.trackers import store_claim_keys
 from wattledger.run import Run, log
 from wattledger.session import checkpoint, in_parallel
 from wattledger.settings import DEFAULTS, Settings
+from wattledger.sinks.outbox import Outbox
+from wattledger.sources.sheets import SHOWN_FIELDS, current_sheets
 
 PLAN_COLUMNS = (*CLAIM, "origin", "write_kind", "sheet_row_id")
 
@@ -69,14 +71,24 @@ def claim_cell_changes(
 ) -> DataFrame:
     """A dry run: the tracker cells whose content the planned updates would really change."""
     run = Run(spark, data_dir, settings)
-    return upsert.changed_cells(_payloads(run), current_trackers(run))
+    sheets = current_sheets(run.landed.snapshots("raw_value"), settings.sheets.tracker_sheet)
+    return upsert.changed_cells(_payloads(run), sheets)
 
 
 def outbox_batches(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Pack the planned writes into requests, and queue those that the outbox does not hold yet."""
+    """Pack the planned writes into requests, and queue those that the outbox does not hold yet.
+
+    If the plan has changed since the tracker was fetched, a claim is still queued as an add only
+    once, whichever batch it now falls in.
+    """
     run = Run(spark, data_dir, settings)
-    requests = run.store("claim_requests", payloads.claim_requests(_payloads(run), settings.claims))
-    run.enqueue("claim_outbox", requests, identity=["sheet_id", "batch_no", "request_json"])
+    writes = _payloads(run)
+    requests = run.store("claim_requests", payloads.claim_requests(writes, settings.claims))
+    outbox, to_queue = Outbox(run.output / "claim_outbox"), requests
+    if outbox.versions():
+        unqueued = payloads.without_queued_adds(writes, outbox.read(requests.schema))
+        to_queue = payloads.claim_requests(unqueued, settings.claims)
+    run.write(outbox, outbox.unqueued(to_queue, identity=["sheet_id", "claim_ids", "request_json"]))
     return requests.drop("run_at")
 
 
@@ -149,7 +161,7 @@ def stale_tracked_claims(
     """The tracker rows that a sync neither refreshes nor deletes, and why."""
     run = Run(spark, data_dir, settings)
     synced = planning.ready(claim_inputs.portfolios(run))
-    sheets = run.landed.table("sheet_snapshots").join(synced, "snapshot_id", "left_semi")
+    sheets = run.landed.snapshots(*SHOWN_FIELDS).join(synced, "snapshot_id", "left_semi")
     return planning.stale_rows(
         trackers.claim_rows(sheets, settings.sheets),
         planning.locate_claims(claim_inputs.claim_keys(run), settings.claims),
@@ -194,14 +206,14 @@ def sync_claims(run: Run) -> ClaimOutputs:
     plan = planning.planned_writes(decided)
     adds = plan.where("write_kind = 'add'").select(*CLAIM, "snapshot_id")
     subtasks = templates.expand_under(adds, claim_inputs.template_rows(run), rules)
-    summary = settlement.summarize_writes(ready, decided, subtasks)
-    tracker, stored_plan, _ = in_parallel(
+    claims = _with_cells(run, plan, ready, mapping)
+    tracker, stored_plan = in_parallel(
         run.spark,
-        lambda: _upsert_tracker(run, _with_cells(run, plan, ready, mapping), subtasks),
+        lambda: _upsert_tracker(run, portfolios, claims, subtasks),
         lambda: run.store("claim_plan", plan.select(*PLAN_COLUMNS)),
-        lambda: run.store("claim_sync_summary", summary),
     )
-    synced = match(tracker, ready.select("portfolio_id"), ["portfolio_id"], "left_semi")
+    run.store("claim_sync_summary", settlement.summarize_writes(ready, decided, subtasks))
+    synced = only_matching(tracker, ready, ["portfolio_id"])
     return ClaimOutputs(details, stored_plan, upsert.filled_cells(synced))
 
 
@@ -210,11 +222,15 @@ def store_portfolios(run: Run) -> DataFrame:
     return run.store("claim_portfolios", claim_inputs.portfolios(run), not_ready="count(problem)")
 
 
-def _upsert_tracker(run: Run, claims: DataFrame, subtasks: DataFrame) -> DataFrame:
+def _upsert_tracker(
+    run: Run, portfolios: DataFrame, claims: DataFrame, subtasks: DataFrame
+) -> DataFrame:
+    """Write to the very snapshots that the plan was made from, even if newer ones have landed."""
     table = run.table("claim_tracker")
-    before = upsert.tracker_table(current_trackers(run))
+    sheets = run.landed.table("sheet_snapshots").join(portfolios, "snapshot_id", "left_semi")
+    before = upsert.tracker_table(sheets)
     if table.versions():
-        before = upsert.refresh_trackers(table.read(before.schema), current_trackers(run))
+        before = upsert.refresh_trackers(table.read(before.schema), sheets)
     return run.store("claim_tracker", upsert.apply_writes(before, claims, subtasks, run.run_at))
 
 

@@ -16,6 +16,7 @@ from wattledger.plans.trackers import store_claim_keys
 from wattledger.run import Run
 from wattledger.session import checkpoint, in_parallel
 from wattledger.settings import DEFAULTS, Settings
+from wattledger.sinks.outbox import Outbox
 
 # The columns that the run summary needs of each stage table.
 _WRITE = "portfolio_id bigint, run_at timestamp, claim_id string"
@@ -80,8 +81,9 @@ def task_outbox(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 
     def queue_level(kind: str) -> None:
         ready = states.where(f"send_state = 'ready' AND write_kind = '{kind}'")
+        outbox = Outbox(run.output / f"{kind}_outbox")
         identity = ["claim_id", "phase_idx", "parent_row_id"]
-        run.enqueue(f"{kind}_outbox", payloads.subtask_requests(ready), identity)
+        run.write(outbox, outbox.unqueued(payloads.subtask_requests(ready), identity))
 
     in_parallel(spark, partial(queue_level, "phase"), partial(queue_level, "task"))
     return states.select(
@@ -93,7 +95,8 @@ def requeue_failed(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     """Queue the rows of failed subtask batches again, one per request, to isolate the bad ones."""
     run = Run(spark, data_dir, settings)
     retries = answers.rows_to_resend(run.landed.table("write_acks"))
-    run.enqueue("retry_outbox", retries, identity=["claim_id", "template_idx", "failed_batch_no"])
+    outbox = Outbox(run.output / "retry_outbox")
+    run.write(outbox, outbox.unqueued(retries, ["claim_id", "template_idx", "failed_batch_no"]))
     return retries
 
 

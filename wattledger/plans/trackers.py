@@ -8,13 +8,13 @@ from wattledger.operators.sheets import catalog, templates, trackers
 from wattledger.plans import claim_inputs
 from wattledger.run import Run
 from wattledger.settings import DEFAULTS, Settings
-from wattledger.sources.sheets import current_sheets
+from wattledger.sources.sheets import SHOWN_FIELDS, current_sheets
 
 
 def tracker_rows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the current trackers as one wide table of the text that their cells show."""
     run = Run(spark, data_dir, settings)
-    return run.store("tracker_rows", trackers.shown_rows(current_trackers(run), settings.sheets))
+    return run.store("tracker_rows", trackers.shown_rows(_trackers(run), settings.sheets))
 
 
 def sheet_claim_keys(
@@ -27,19 +27,19 @@ def sheet_claim_keys(
 
 def claim_names(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The name that each claim row should have, and whether the one it shows has gone stale."""
-    return trackers.check_names(current_trackers(Run(spark, data_dir, settings)), settings.sheets)
+    return trackers.check_names(_trackers(Run(spark, data_dir, settings)), settings.sheets)
 
 
 def tracker_tree(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every tracker row's claim, depth and path from the top of its outline."""
-    return trackers.row_tree(current_trackers(Run(spark, data_dir, settings)), settings.sheets)
+    return trackers.row_tree(_trackers(Run(spark, data_dir, settings)), settings.sheets)
 
 
 def claim_task_progress(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """How far each claim, phase and task has come, by the status of the rows at the bottom."""
-    return trackers.task_progress(current_trackers(Run(spark, data_dir, settings)), settings.sheets)
+    return trackers.task_progress(_trackers(Run(spark, data_dir, settings)), settings.sheets)
 
 
 def template_outline(
@@ -69,12 +69,7 @@ def missing_subtasks(
 ) -> DataFrame:
     """The phases and tasks that tracked claims lack, which no later sync will add."""
     run = Run(spark, data_dir, settings)
-    return trackers.lacking_subtasks(current_trackers(run), _outline(run), settings.sheets)
-
-
-def current_trackers(run: Run) -> DataFrame:
-    """Each portfolio's current tracker snapshot."""
-    return current_sheets(run.landed.table("sheet_snapshots"), run.settings.sheets.tracker_sheet)
+    return trackers.lacking_subtasks(_trackers(run), _outline(run), settings.sheets)
 
 
 def store_claim_keys(run: Run) -> DataFrame:
@@ -95,7 +90,11 @@ def _report_keyless_sheets(run: Run) -> None:
     run.report("sheets_without_key_column", keyless, "sheets lack the claim id column")
 
 
+def _trackers(run: Run) -> DataFrame:
+    return current_sheets(run.landed.snapshots(*SHOWN_FIELDS), run.settings.sheets.tracker_sheet)
+
+
 def _outline(run: Run) -> DataFrame:
     layout = run.settings.sheets
-    sheets = current_sheets(run.landed.table("sheet_snapshots"), layout.template_sheet)
+    sheets = current_sheets(run.landed.snapshots("raw_value"), layout.template_sheet)
     return templates.outline(sheets, layout, run.settings.claims)

@@ -9,15 +9,19 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
+from wattledger.functions.sql import exprs
+
+# Results depend on these: days, months and times without a zone are all UTC.
 REQUIRED_CONF = {
-    # Days, months and times without a zone are all UTC.
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
+# Only speed depends on these, so a session that has its own value keeps it.
+TUNING_CONF = {
     # Joins count on the partition of a hot key being split, even where that costs a shuffle.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM interprets longer methods, and decoding a whole record can generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
@@ -48,6 +52,8 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings that the operators rely on to a session started elsewhere."""
     for key, value in REQUIRED_CONF.items():
         spark.conf.set(key, value)
+    for key, value in TUNING_CONF.items():
+        spark.conf.set(key, spark.conf.get(key, value))
     _broadcast_only_measured_sides(spark)
     return spark
 
@@ -78,6 +84,13 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def checkpoint_observing(frame: DataFrame, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
+    """`checkpoint`, and the values of the named SQL aggregates over its rows, at no extra pass."""
+    observation = Observation()
+    aggregates = exprs(*(f"{sql} AS {name}" for name, sql in metrics.items()))
+    return checkpoint(frame.observe(observation, *aggregates)), observation.get
+
+
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps as concurrent Spark jobs and return their results in order.
 

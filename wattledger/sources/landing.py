@@ -2,15 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.errors import InputError
 from wattledger.folders import Location
 
-# The first column of a feed is its landing id. Rows that share one are copies of each other.
-SCHEMAS = {
-    "sheet_snapshots": """
+_CELL_FIELDS = {
+    "raw_value": "string",
+    "display_value": "string",
+    "formula": "string",
+    "hyperlink": "struct<url: string>",
+}
+
+
+def _snapshot_schema(cell_fields: Iterable[str]) -> str:
+    cell = "".join(f", {name}: {_CELL_FIELDS[name]}" for name in cell_fields)
+    return f"""
         snapshot_id bigint, portfolio_id bigint, sheet_id bigint, sheet_name string,
         fetched_at timestamp,
         sheet_columns array<struct<
@@ -18,9 +28,12 @@ SCHEMAS = {
             formula: string>>,
         sheet_rows array<struct<
             row_id: bigint, row_no: int, parent_id: bigint, sibling_id: bigint, indent: int,
-            cells: array<struct<
-                column_id: bigint, raw_value: string, display_value: string, formula: string,
-                hyperlink: struct<url: string>>>>>""",
+            cells: array<struct<column_id: bigint{cell}>>>>"""
+
+
+# The first column of a feed is its landing id. Rows that share one are copies of each other.
+SCHEMAS = {
+    "sheet_snapshots": _snapshot_schema(_CELL_FIELDS),
     "price_history": """
         entry_id bigint, portfolio_id bigint, element_code string, plant_name string,
         global_plant_code string, plant_code string, subplant bigint,
@@ -58,11 +71,14 @@ class Landing:
 
     def table(self, name: str) -> DataFrame:
         """The table with its declared schema. Raises `InputError` if it has not landed."""
-        location = self._location(name)
-        try:
-            return self._spark.read.schema(SCHEMAS[name]).parquet(location.pattern)
-        except AnalysisException as error:
-            raise InputError(f"Table {name} is missing at {location.path}") from error
+        return self._read(name, SCHEMAS[name])
+
+    def snapshots(self, *cell_fields: str) -> DataFrame:
+        """`sheet_snapshots` with only the column id and `cell_fields` of each cell.
+
+        Spark does not prune the fields of nested lists once they are exploded, so this does.
+        """
+        return self._read("sheet_snapshots", _snapshot_schema(cell_fields))
 
     def documents(self, name: str) -> DataFrame:
         """A feed of JSON documents, spread over the cores if its scan is too small to use them."""
@@ -84,5 +100,11 @@ class Landing:
             if found.get(column) != wanted
         ]
 
+    def _read(self, name: str, schema: str) -> DataFrame:
+        location = self._location(name)
+        if not location.exists():
+            raise InputError(f"Table {name} is missing at {location.path}")
+        return self._spark.read.schema(schema).parquet(location.pattern)
+
     def _location(self, name: str) -> Location:
         return self._folder / f"{name}.parquet"

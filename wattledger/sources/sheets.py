@@ -13,6 +13,9 @@ from wattledger.functions.sql import computed_once, exprs, is_in, literal
 # Greater is more current: the latest fetch, then the snapshot that was listed first.
 CURRENCY = "struct(fetched_at, ~snapshot_id)"
 
+# The cell fields that `shown_text` needs.
+SHOWN_FIELDS = ("raw_value", "display_value")
+
 _ROW_FIELDS = ("row_id", "row_no", "parent_id", "sibling_id", "indent", "cells")
 
 

@@ -12,13 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from wattledger.folders import Location
-from wattledger.functions.sql import is_in
 from wattledger.run import Run
 from wattledger.sinks.tables import AppendTable
 from wattledger.sources.landing import SCHEMAS
 
-_MAX_LISTED_DAYS = 1000
-
 
 class Stream(ABC):
     """A stream of one landed table, merged batch by batch into tables under the run's output.
@@ -89,12 +86,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
-
-
-def on_days_of(stored: DataFrame, rows: DataFrame) -> DataFrame:
-    """Narrow `stored` to the days that `rows` have, ahead of a join; both have a date `day`.
-
-    As literals, the days let the scan skip all others. If they are too many, nothing is skipped.
-    """
-    days = [row.day for row in rows.select("day").distinct().take(_MAX_LISTED_DAYS + 1)]
-    return stored.where(is_in("day", days)) if len(days) <= _MAX_LISTED_DAYS else stored

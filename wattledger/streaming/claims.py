@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.operators.claims import answers, outages, planning
 from wattledger.operators.claims.outages import CLAIM, MOST_CURRENT_FIRST
-from wattledger.operators.keyed import keep_first, match
+from wattledger.operators.keyed import keep_first, match, only_matching
 from wattledger.plans import claim_inputs
 from wattledger.plans.claims import store_portfolios
 from wattledger.run import Run
@@ -14,7 +14,7 @@ from wattledger.session import in_parallel
 from wattledger.settings import DEFAULTS, Settings
 from wattledger.sinks.tables import AppendTable, KeyedTable
 from wattledger.sources.records import decode_records, unusable_records
-from wattledger.streaming.base import Stream, on_days_of
+from wattledger.streaming.base import Stream
 
 
 class ClaimStream(Stream):
@@ -95,8 +95,8 @@ class WriteLedgerStream(Stream):
         states = answers.write_states(batch).selectExpr("*", "date(run_at) AS day")
         self.states.write(states, label)
         touched = batch.selectExpr(*self._GROUP, "date(run_at) AS day")
-        stored = on_days_of(self.states.read(states.schema), touched)
-        affected = match(stored, touched.drop("day").distinct(), self._GROUP, "left_semi")
+        stored = self.states.read(states.schema)
+        affected = only_matching(stored, touched, touched.columns, day="day")
         self.counts.upsert(answers.count_writes(answers.merge_states(affected)), label)
 
     def result(self) -> DataFrame:

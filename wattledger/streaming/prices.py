@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.functions.sql import exprs, literal
+from wattledger.operators.keyed import only_matching
 from wattledger.operators.ordered import EARLIER_ROWS
 from wattledger.operators.prices import changes, schedule
 from wattledger.plans.prices import stored_history
@@ -66,8 +67,8 @@ class PriceStream(Stream):
 
     def _append(self, prices: DataFrame, label: str) -> None:
         if not self.history.version_of(label):
-            tolerance = self.run.settings.price_tolerance
-            delta = changes.sync_in_turn(prices, self.history.entries(), tolerance)
+            entries = only_matching(self.history.entries(), prices, ["portfolio_id"])
+            delta = changes.sync_in_turn(prices, entries, self.run.settings.price_tolerance)
             self.history.write(self.history.as_rows(delta), label)
 
 

@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.functions.dates import month_columns
 from wattledger.functions.sql import exprs
-from wattledger.operators.keyed import keep_first
+from wattledger.operators.keyed import keep_first, only_matching
 from wattledger.operators.telemetry import feed, landed, time_weighting
 from wattledger.run import Run
 from wattledger.session import checkpoint, in_parallel
 from wattledger.settings import DEFAULTS, Settings
 from wattledger.sinks.tables import MONTH, AppendTable, KeyedTable
 from wattledger.sources import historian
-from wattledger.streaming.base import Stream, cached, on_days_of
+from wattledger.streaming.base import Stream, cached
+
+_TAG_DAY = ["tag", "day"]
 
 
 class SummaryStream(Stream):
@@ -28,7 +30,6 @@ class SummaryStream(Stream):
     source = "sensor_samples"
     arrival = "unix_micros(received_at)"
 
-    _TAG_DAY = ["tag", "day"]
     _BUCKETS = """
         tag string, day date, bucket_start timestamp, avg_reading double, min_reading double,
         max_reading double, covered_seconds double"""
@@ -37,22 +38,22 @@ class SummaryStream(Stream):
         super().__init__(run)
         self.samples = AppendTable(self.folder / "samples")
         self.reporting_days = AppendTable(self.folder / "reporting_days")
-        self.buckets = KeyedTable(self.folder / "buckets", self._TAG_DAY)
+        self.buckets = KeyedTable(self.folder / "buckets", _TAG_DAY)
 
     def apply(self, batch: DataFrame, label: str) -> None:
         samples = batch.selectExpr("* EXCEPT (received_at)", "date(ts) AS day")
-        days = samples.select(self._TAG_DAY).distinct()
+        days = samples.select(_TAG_DAY).distinct()
         in_parallel(
             self.run.spark,
             lambda: self.samples.write(samples.sortWithinPartitions("day"), label),
             lambda: self.reporting_days.write(days, label),
         )
         nearby = self._near_new_days(self.reporting_days.read_marking(label, "is_new", days.schema))
-        context = on_days_of(self.samples.read(samples.schema), nearby)
+        context = only_matching(self.samples.read(samples.schema), nearby, _TAG_DAY, day="day")
         sampled = (
-            time_weighting.sampled_buckets(context.join(nearby, self._TAG_DAY, "left_semi"))
+            time_weighting.sampled_buckets(context)
             .selectExpr("*", "date(timestamp_micros(bucket)) AS day")
-            .join(nearby.where("redo"), self._TAG_DAY)
+            .join(nearby.where("redo"), _TAG_DAY)
         )
         buckets = time_weighting.all_buckets(sampled)
         self.buckets.upsert(buckets.selectExpr("*", "date(sampled_start) AS day"), label)
@@ -68,9 +69,9 @@ class SummaryStream(Stream):
             return f"any(is_new) OVER (PARTITION BY tag ORDER BY day {around})"
 
         return checkpoint(
-            days.groupBy(self._TAG_DAY)
+            days.groupBy(_TAG_DAY)
             .agg(*exprs("any(is_new) AS is_new"))
-            .selectExpr(*self._TAG_DAY, f"{new_within(1)} AS redo", f"{new_within(2)} AS needed")
+            .selectExpr(*_TAG_DAY, f"{new_within(1)} AS redo", f"{new_within(2)} AS needed")
             .where("needed")
         )
 
@@ -92,7 +93,7 @@ class SessionStream(Stream):
     def apply(self, batch: DataFrame, label: str) -> None:
         gap = self.run.settings.telemetry.session_gap_seconds
         arrived = batch.selectExpr("tag", "ts", "date(ts) AS day")
-        seen = on_days_of(self.instants.read(arrived.schema), arrived)
+        seen = only_matching(self.instants.read(arrived.schema), arrived, _TAG_DAY, day="day")
         unseen = arrived.distinct().join(seen, arrived.columns, "left_anti")
         self.instants.write(unseen.sortWithinPartitions("day"), label)
 
