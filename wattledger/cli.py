@@ -32,11 +32,14 @@ def _run_job(options: argparse.Namespace) -> None:
     if options.save_to:
         result.write.parquet(options.save_to)
     else:
-        result.show()
+        result.show(truncate=60)
 
 
 def _follow(options: argparse.Namespace) -> None:
-    run = Run(build_session(options.master), options.data_dir, _settings(options))
+    settings = _settings(options)
+    if not settings.output_dir:
+        raise SystemExit("A stream needs --output-dir, where it remembers how far it has come")
+    run = Run(build_session(options.master), options.data_dir, settings)
     STREAMS[options.stream](run).start(options.inbox, options.every).awaitTermination()
 
 

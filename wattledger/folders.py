@@ -27,10 +27,11 @@ class Location:
         system, path = self._resolve(self.path)
         return system.exists(path)
 
-    def size(self) -> int:
-        """The number of bytes in the file, or in all files under the folder."""
+    def usage(self) -> tuple[int, int]:
+        """The number of files at or under this path, and of the bytes in them."""
         system, path = self._resolve(self.path)
-        return system.getContentSummary(path).getLength()
+        summary = system.getContentSummary(path)
+        return summary.getFileCount(), summary.getLength()
 
     def find(self, pattern: str) -> list[str]:
         """The sorted paths under this folder that match a wildcard pattern, relative to it."""

@@ -32,11 +32,12 @@ class Run:
         self.spark = configure(spark)
         self.settings = settings
         self.landed = Landing(spark, data_dir)
-        self.output = Location(spark, settings.output_dir or new_shared_folder(spark))
+        self.output = Location(spark, str(settings.output_dir or new_shared_folder(spark)))
         run_at = settings.run_at or datetime.now(UTC).replace(microsecond=0)
         self.run_at = run_at.astimezone(UTC) if run_at.tzinfo else run_at.replace(tzinfo=UTC)
         self.label = self.run_at.strftime("%Y%m%d_%H%M%S")
         self.figures: dict[str, dict[str, Any]] = {}
+        log.info("Run at %s, with output folder %s", self.run_at.isoformat(), self.output.path)
 
     def table(self, name: str) -> SnapshotTable:
         """The stored table `name`, which each run replaces."""

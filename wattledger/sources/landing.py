@@ -6,6 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from wattledger.errors import InputError
 from wattledger.folders import Location
@@ -58,6 +59,9 @@ SCHEMAS = {
         sample_id bigint, tag string, ts timestamp, reading double, received_at timestamp""",
 }
 
+# A stored type that Spark reads as the declared one without loss.
+_ALSO_READABLE = {"bigint": "int", "timestamp": "timestamp_ntz", "timestamp_ntz": "timestamp"}
+
 # Compressed JSON of this size keeps a core busy for seconds, yet Spark would not split it.
 _SMALL_BYTES_PER_CORE = 4 * 1024 * 1024
 
@@ -67,7 +71,7 @@ class Landing:
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self._spark = spark
-        self._folder = Location(spark, data_dir)
+        self._folder = Location(spark, str(data_dir))
 
     def table(self, name: str) -> DataFrame:
         """The table with its declared schema. Raises `InputError` if it has not landed."""
@@ -84,20 +88,22 @@ class Landing:
         """A feed of JSON documents, spread over the cores if its scan is too small to use them."""
         feed = self.table(name)
         cores = self._spark.sparkContext.defaultParallelism
-        if self._location(name).size() < cores * _SMALL_BYTES_PER_CORE:
+        files, size = self._location(name).usage()
+        if files < cores and size < cores * _SMALL_BYTES_PER_CORE:
             return feed.repartition(cores, feed.columns[0])
         return feed
 
     def schema_problems(self, name: str) -> list[str]:
-        """How the table's files depart from its declared schema. Extra columns are no problem."""
+        """How the table's files depart from its declared schema. Extra fields are no problem."""
         try:
-            found = dict(self._spark.read.parquet(self._location(name).pattern).dtypes)
+            schema = self._spark.read.parquet(self._location(name).pattern).schema
         except AnalysisException:
             return [f"{name} is missing"]
+        found = _leaf_types(name, schema)
         return [
-            f"{name}.{column} is {found.get(column, 'missing')}, expected {wanted}"
-            for column, wanted in self.table(name).dtypes
-            if found.get(column) != wanted
+            f"{path} is {found.get(path, 'missing')}, expected {wanted}"
+            for path, wanted in _leaf_types(name, self.table(name).schema).items()
+            if found.get(path) not in (wanted, _ALSO_READABLE.get(wanted, wanted))
         ]
 
     def _read(self, name: str, schema: str) -> DataFrame:
@@ -108,3 +114,13 @@ class Landing:
 
     def _location(self, name: str) -> Location:
         return self._folder / f"{name}.parquet"
+
+
+def _leaf_types(path: str, kind: DataType) -> dict[str, str]:
+    """The scalar types within a nested type, by paths like `table.list[].field`."""
+    if isinstance(kind, ArrayType):
+        return _leaf_types(f"{path}[]", kind.elementType)
+    if isinstance(kind, StructType):
+        fields = (_leaf_types(f"{path}.{field.name}", field.dataType) for field in kind)
+        return {leaf: name for leaves in fields for leaf, name in leaves.items()}
+    return {path: kind.simpleString()}
