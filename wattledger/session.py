@@ -23,6 +23,8 @@ REQUIRED_CONF = {
 TUNING_CONF = {
     # Joins count on the partition of a hot key being split, even where that costs a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Otherwise a small cached batch is written as hundreds of files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The JVM interprets longer methods, and decoding a whole record can generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
