@@ -1,12 +1,13 @@
 """Streams give the same result however their input is cut and wherever they are stopped."""
 
+import os
 from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import price_model
-from tests.builders import frame, land, landed_rows, samples, stop_at
+from tests.builders import frame, land, landed_rows, samples, sheet, stop_at
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, sql_rows, tuples_of
 from wattledger import plain_sql
 from wattledger.jobs import JOBS
@@ -15,7 +16,7 @@ from wattledger.operators.prices.changes import DELTA_COLUMNS
 from wattledger.run import Run
 from wattledger.settings import StreamOptions
 from wattledger.streaming.claims import ClaimStream
-from wattledger.streaming.prices import stream_price_sync
+from wattledger.streaming.prices import PriceStream, stream_price_sync
 from wattledger.streaming.telemetry import LandedSummaryStream, SessionStream, SummaryStream
 
 DAY = 86_400
@@ -69,6 +70,14 @@ def test_a_replayed_batch_of_price_sheets_appends_nothing_more(spark, close_pric
     assert_same_rows(tuples_of(appended), appended_sheet_by_sheet(spark, close_prices_dir))
 
 
+def test_a_sheet_that_is_delivered_twice_is_applied_once(spark, tmp_path, settings):
+    stream = PriceStream(Run(spark, land(tmp_path, price_history=[]), settings))
+    snapshot = sheet(1, "Price Thresholds", ["Subplant", "1/1/25"], [["1", "10"], ["1", "tbd"]])
+    stream.apply(frame(spark, "sheet_snapshots", [snapshot, snapshot]), "first")
+    assert tuples_of(stream.result(), "threshold_price") == [(10,)]
+    assert tuples_of(stream.rejects.read(), "reason") == [("bad_price",)]
+
+
 def test_a_late_null_empties_stored_buckets_and_far_days_are_left_alone(spark, tmp_path, settings):
     stream = SummaryStream(Run(spark, str(tmp_path), settings))
     inbox = tmp_path / "inbox"
@@ -78,6 +87,7 @@ def test_a_late_null_empties_stored_buckets_and_far_days_are_left_alone(spark, t
     assert stream.result().count() == 18 * 144
 
     land(inbox / "late", sensor_samples=samples("t", (9 * DAY, None), first_id=50))
+    os.utime(inbox / "late" / "sensor_samples.parquet", (DAY, DAY))
     stream.start(str(inbox)).awaitTermination()
     days = stream.result().selectExpr("day(bucket_start) - 1 AS day").groupBy("day").count()
     assert tuples_of(days) == [(day, 144) for day in range(18) if day != 9]

@@ -7,7 +7,7 @@ import pytest
 from tests.builders import JULY, Stopped, frame, land, landed_rows, next_run, samples, stop_at
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, tuples_of
 from wattledger import plain_sql
-from wattledger.operators.telemetry import landed, time_weighting
+from wattledger.operators.telemetry import hours, landed, time_weighting
 from wattledger.plans import sensors, telemetry
 from wattledger.run import Run
 from wattledger.settings import TelemetryRules
@@ -43,10 +43,10 @@ def test_huge_readings_do_not_overflow(spark):
     assert found == [(0, 0, -1.7e308, 1.7e308, 600)]
 
 
-def test_merging_crowded_hours_changes_no_result(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(time_weighting, "CROWDED_ROWS", 3)
-    summary = sensors.time_weighted_linear(spark, awkward_dir)
-    assert_matches_sql(summary, plain_sql.statement("time_weighted_linear"), awkward_dir)
+@pytest.mark.parametrize("job", [sensors.time_weighted_linear, sensors.sample_quality])
+def test_merging_crowded_hours_changes_no_result(spark, awkward_dir, monkeypatch, job):
+    monkeypatch.setattr(hours, "CROWDED_ROWS", 3)
+    assert_matches_sql(job(spark, awkward_dir), plain_sql.statement(job.__name__), awkward_dir)
 
 
 def test_chosen_months_use_their_neighbours_however_far_off(spark, awkward_dir):

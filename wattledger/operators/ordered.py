@@ -62,7 +62,7 @@ def with_neighbours(
     """
     others = [name for name in rows.columns if name not in (*keys, *order)]
     row = f"struct({', '.join([*order, *others])})"
-    blocked = _in_blocks(rows, keys, block)
+    blocked = _in_blocks(rows, block)
     edges = (
         blocked.groupBy(*keys, "_block")
         .agg(*exprs("count(*) AS size", f"min({row}) AS head", f"max({row}) AS tail"))
@@ -91,7 +91,7 @@ def with_running_max(
     `block` is as in `with_neighbours`. Where `value` is a struct that starts with the ordering
     time, and is null on the rows that only ask, this is an as-of join.
     """
-    blocked = _in_blocks(rows, keys, block)
+    blocked = _in_blocks(rows, block)
     carried = (
         blocked.groupBy(*keys, "_block")
         .agg(*exprs(f"max({value}) AS highest"))
@@ -103,7 +103,7 @@ def with_running_max(
     )
 
 
-def _in_blocks(rows: DataFrame, keys: Sequence[str], block: str) -> DataFrame:
+def _in_blocks(rows: DataFrame, block: str) -> DataFrame:
     """The rows with their `_block`, computed once for the two readers that follow."""
     return checkpoint(rows.selectExpr("*", f"{block} AS _block"))
 

@@ -52,7 +52,7 @@ def _name_columns(dated_sheets: DataFrame) -> DataFrame:
     words = r"array_join(regexp_extract_all(lower(listed.title), '[\\p{L}\\p{N}]+', 0), '_')"
     stems = f"""transform(sheet_columns, (listed, i) -> coalesce(
         concat('price_from_', date_format(column_dates[i], 'yyyy_MM_dd')),
-        nullif({words}, ''),
+        regexp_replace(nullif({words}, ''), '^(?=[0-9])', 'title_'),
         'untitled'))"""
     names = """transform(stems, (stem, i) -> IF(
         array_position(stems, stem) = i + 1,

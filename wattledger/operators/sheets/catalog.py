@@ -53,10 +53,10 @@ def missing_sheets(snapshots: DataFrame, names: Iterable[str]) -> DataFrame:
     )
 
 
-def with_available_names(missing: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Each of the `missing_sheets` once per name that its portfolio has; one may be misspelt."""
-    names = snapshots.selectExpr("portfolio_id", "sheet_name AS available_name").distinct()
-    return missing.join(names, "portfolio_id")
+def available_names(missing: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The sheet names that the portfolios with `missing_sheets` do have; one may be misspelt."""
+    names = snapshots.select("portfolio_id", "sheet_name").distinct()
+    return names.join(missing, "portfolio_id", "left_semi")
 
 
 def missing_columns(sheets: DataFrame, required: dict[str, Iterable[str]]) -> DataFrame:

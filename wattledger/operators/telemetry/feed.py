@@ -8,7 +8,8 @@ from wattledger.functions.dates import BUCKET_MICROS, MICROS_PER_SECOND
 from wattledger.functions.numbers import finite, floor_to
 from wattledger.functions.sql import exprs
 from wattledger.operators.ordered import EARLIER_ROWS
-from wattledger.operators.telemetry.time_weighting import HOUR_OF_SAMPLE, TAG_HOUR, standing_points
+from wattledger.operators.telemetry.hours import HOUR_OF_SAMPLE, TAG_HOUR, merge_crowds
+from wattledger.operators.telemetry.time_weighting import standing_points
 
 # A quantile's rank is off by at most a thousandth of the group.
 PERCENTILE_ACCURACY = 1000
@@ -29,6 +30,7 @@ def feed_quality(samples: DataFrame) -> DataFrame:
         "unix_micros(ts) AS at",
         "unix_micros(received_at) AS received",
         f"{finite('reading')} IS NULL AS is_bad",
+        "1L AS deliveries",
     )
     later_hours = "PARTITION BY tag ORDER BY hour DESC"
     stand_ins = (
@@ -41,15 +43,16 @@ def feed_quality(samples: DataFrame) -> DataFrame:
         )
         .where("at IS NOT NULL")
     )
+    sample = ["sample_id", "at", "received", "is_bad"]
     backwards = "PARTITION BY hour, tag ORDER BY at DESC"
     strictly_later = f"{backwards} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     return (
-        timed.groupBy(timed.columns)
-        .agg(*exprs("count(*) AS deliveries"))
+        merge_crowds(timed, sample, "sum(deliveries) AS deliveries")
         .unionByName(stand_ins, allowMissingColumns=True)
         .selectExpr(
             "*",
-            f"lag(at) OVER ({backwards}) - at AS silence",
+            f"lag(at) OVER ({backwards}, sample_id) - at AS silence",
+            f"NOT lag(sample_id) OVER ({backwards}, sample_id) <=> sample_id AS is_first_copy",
             f"min(received) OVER ({strictly_later}) < received AS out_of_order",
         )
         .where("deliveries IS NOT NULL")
@@ -57,10 +60,10 @@ def feed_quality(samples: DataFrame) -> DataFrame:
         .agg(
             *exprs(
                 "sum(deliveries) AS row_count",
-                "count(*) AS sample_count",
-                "count_if(silence = 0) AS superseded_count",
-                "count_if(is_bad) AS bad_count",
-                "count_if(out_of_order) AS out_of_order_count",
+                "count_if(is_first_copy) AS sample_count",
+                "count_if(is_first_copy AND silence = 0) AS superseded_count",
+                "count_if(is_first_copy AND is_bad) AS bad_count",
+                "count_if(is_first_copy AND out_of_order) AS out_of_order_count",
                 f"max(received - at) / {MICROS_PER_SECOND}D AS max_delay_seconds",
                 f"nullif(max(silence), 0) / {MICROS_PER_SECOND}D AS longest_silence_seconds",
             )

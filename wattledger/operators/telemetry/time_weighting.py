@@ -17,11 +17,9 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wattledger.functions.dates import (
     BUCKET_MICROS,
-    HOUR_MICROS,
     MICROS_PER_SECOND,
     Month,
     in_months,
@@ -29,19 +27,13 @@ from wattledger.functions.dates import (
 )
 from wattledger.functions.numbers import finite, floor_to
 from wattledger.functions.sql import array, exprs, literal
+from wattledger.operators.telemetry.hours import HOUR_OF_SAMPLE, TAG_HOUR, merge_crowds
 
 FIGURES = ("avg_reading", "min_reading", "max_reading")
 SUMMARY_COLUMNS = ("tag", "bucket_start", *FIGURES, "covered_seconds")
 
-TAG_HOUR = ["hour", "tag"]
-HOUR_OF_SAMPLE = f"{floor_to('unix_micros(ts)', HOUR_MICROS)} AS hour"
 _ONWARD = "OVER (PARTITION BY hour, tag ORDER BY at, sample_id)"
 
-# A tag-hour with more rows than this has its copies merged before it is sent to one task.
-CROWDED_ROWS = 100_000
-# Bounds the broadcast list of such hours. Any beyond it take the ordinary way, with equal results.
-_MOST_CROWDED_HOURS = 100_000
-
 
 def summarize(
     samples: DataFrame, *, linear: bool = False, months: Sequence[Month] | None = None
@@ -71,8 +63,12 @@ def standing_points(samples: DataFrame) -> DataFrame:
         "sample_id",
         f"{finite('reading')} AS reading",
     )
-    lined_up = _merge_crowds(points).selectExpr("*", f"lead(at) {_ONWARD} AS until")
-    return lined_up.where("NOT until <=> at")
+    standing = ("max(sample_id) AS sample_id", "max_by(reading, sample_id) AS reading")
+    return (
+        merge_crowds(points, ["at"], *standing)
+        .selectExpr("*", f"lead(at) {_ONWARD} AS until")
+        .where("NOT until <=> at")
+    )
 
 
 def sampled_buckets(samples: DataFrame, *, linear: bool = False) -> DataFrame:
@@ -104,6 +100,7 @@ def sampled_buckets(samples: DataFrame, *, linear: bool = False) -> DataFrame:
             )
         )
     )
+    # At most 144 rows per tag and day, however many samples the tag has.
     by_tag = "OVER (PARTITION BY tag ORDER BY bucket)"
     return buckets.selectExpr(
         "* EXCEPT (hour)",
@@ -196,28 +193,6 @@ def _piece(
     return _Piece(*(f"IF({holds}, {term}, NULL)" for term in terms))
 
 
-def _merge_crowds(points: DataFrame) -> DataFrame:
-    """Reduce the points of crowded tag-hours to one per instant, and pass the others through.
-
-    No result depends on this. It keeps a flood of copies or corrections out of a single task for
-    the price of a count, where merging everywhere would shuffle all samples a second time. Usually
-    no hour is crowded, and adaptive execution then drops both joins.
-    """
-    crowded = F.broadcast(
-        points.groupBy(TAG_HOUR)
-        .count()
-        .where(f"count > {CROWDED_ROWS}")
-        .orderBy(F.desc("count"), *TAG_HOUR)
-        .limit(_MOST_CROWDED_HOURS)
-    )
-    merged = (
-        points.join(crowded, TAG_HOUR, "left_semi")
-        .groupBy(*TAG_HOUR, "at")
-        .agg(*exprs("max(sample_id) AS sample_id", "max_by(reading, sample_id) AS reading"))
-    )
-    return points.join(crowded, TAG_HOUR, "left_anti").unionByName(merged)
-
-
 def _samples_for(samples: DataFrame, months: Sequence[Month]) -> DataFrame:
     """The samples of `months`, and of every other month only each tag's first and last."""
     sample = "struct(ts, sample_id, reading)"

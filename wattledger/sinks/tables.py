@@ -10,6 +10,7 @@ The four kinds of table differ only in which versions they read.
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -40,7 +41,7 @@ JSON_LINES = FileFormat(
 )
 
 
-class Table:
+class Table(ABC):
     """The versions of one table."""
 
     def __init__(
@@ -95,8 +96,9 @@ class Table:
         live = {folder.split("/")[0] for folder in self._live_folders()}
         return [(self.folder / name).path for name in versions if name not in live]
 
+    @abstractmethod
     def _live_folders(self) -> list[str]:
-        raise NotImplementedError
+        """The folders that make up the table now, relative to its own."""
 
     def _load(self, folders: Sequence[str], schema: Schema) -> DataFrame:
         reader = self.folder.spark.read.format(self._files.name).options(**self._files.options)

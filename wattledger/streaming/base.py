@@ -49,6 +49,8 @@ class Stream(ABC):
         rows = (
             self.run.spark.readStream.schema(SCHEMAS[self.source])
             .option("recursiveFileLookup", "true")
+            # By default a file that is dated a week before the newest one is silently skipped.
+            .option("maxFileAge", "36500d")
             .option("maxFilesPerTrigger", self.run.settings.streams.max_files_per_batch)
             .parquet(Location(self.run.spark, inbox).pattern)
         )

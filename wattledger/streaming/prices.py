@@ -55,7 +55,7 @@ class PriceStream(Stream):
         return appended.select("snapshot_id", *changes.DELTA_COLUMNS)
 
     def _newer(self, sheets: DataFrame) -> DataFrame:
-        """The window sees one header per sheet of this batch, after the stored latest fetch."""
+        """The sheets to apply, once each. The window sees only this batch's sheet headers."""
         before = f"PARTITION BY portfolio_id ORDER BY snapshot_id NULLS FIRST {EARLIER_ROWS}"
         newer = (
             sheets.select("portfolio_id", "fetched_at", "snapshot_id")
@@ -63,7 +63,7 @@ class PriceStream(Stream):
             .selectExpr("snapshot_id", f"fetched_at <= max(fetched_at) OVER ({before}) AS is_old")
             .where("is_old IS NOT TRUE")
         )
-        return sheets.join(newer, "snapshot_id", "left_semi")
+        return sheets.join(newer, "snapshot_id", "left_semi").dropDuplicates(["snapshot_id"])
 
     def _append(self, prices: DataFrame, label: str) -> None:
         if not self.history.version_of(label):
