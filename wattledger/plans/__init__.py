@@ -1,6 +1,6 @@
 """The batch jobs.
 
 Each is a function of `(spark, data_dir, settings=DEFAULTS)` that reads the landed tables in
-`data_dir` and returns its result. Jobs that store tables do so before they return; the others
-return a lazy DataFrame. Functions of a `Run` are steps that several jobs share.
+`data_dir` and returns its result. Whatever a job stores or checkpoints is written before it
+returns. Functions of a `Run` are steps that several jobs share.
 """

@@ -190,10 +190,11 @@ def sync_claims(run: Run) -> ClaimOutputs:
     mapping = claim_inputs.field_mapping(run)
     if layout.claim_id not in mapping.sources_by_title(layout, rules):
         log.warning("No field is mapped to %r, so added claims will show no id", layout.claim_id)
-    extract, portfolios, keys, _ = run.together(
+    extract, portfolios, keys, template_rows, _ = run.together(
         lambda run: extract_claims(run, mapping),
         store_portfolios,
         store_claim_keys,
+        lambda run: run.store("template_rows", claim_inputs.template_rows(run)),
         quarantine_records,
     )
     ready = planning.ready(portfolios)
@@ -205,7 +206,7 @@ def sync_claims(run: Run) -> ClaimOutputs:
     )
     plan = planning.planned_writes(decided)
     adds = plan.where("write_kind = 'add'").select(*CLAIM, "snapshot_id")
-    subtasks = templates.expand_under(adds, claim_inputs.template_rows(run), rules)
+    subtasks = templates.expand_under(adds, template_rows, rules)
     claims = _with_cells(run, plan, ready, mapping)
     tracker, stored_plan = in_parallel(
         run.spark,

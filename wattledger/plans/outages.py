@@ -27,6 +27,7 @@ def record_field_schema(
 ) -> DataFrame:
     """Store which record field ids feed which tracker columns. Fails without a field mapping."""
     run = Run(spark, data_dir, settings)
+    # Raises if the mapping is empty or incomplete.
     mapping.mapping_entries(claim_inputs.mapping_table(run))
     return _store_field_schema(run)
 
@@ -67,7 +68,7 @@ def open_claims(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 def claim_rejects(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the unreadable records, the records without an id, and the claims without a record."""
     run = Run(spark, data_dir, settings)
-    rejects = records.unusable_records(claim_inputs.records(run)).union(
+    rejects = records.unusable_records(run.landed.table("outage_records")).union(
         outages.claims_not_found(claim_inputs.work_list(run))
     )
     return run.report("claim_rejects", rejects, "records and claims cannot be used")
@@ -138,7 +139,7 @@ def store_open_claims(run: Run) -> DataFrame:
 
 def quarantine_records(run: Run) -> DataFrame:
     """Store the records that are unreadable or have no id, with their original text."""
-    unusable = records.unusable_records(claim_inputs.records(run))
+    unusable = records.unusable_records(run.landed.table("outage_records"))
     return run.report("record_rejects", unusable, "outage records cannot be used")
 
 

@@ -35,23 +35,14 @@ def decode_records(records: DataFrame) -> DataFrame:
     an unreadable record; `claim_id` is null for those and for records without an id. Columns that
     a query does not use are never computed.
     """
-
-    def value(field_id: int) -> str:
-        return unwrapped(f"fields['{field_id}']")
-
     numeric = {**EPOCH_FIELDS, **NUMBER_FIELDS}
     landed = [*records.columns, "fields", "claim_id"]
-    parsed = (
-        with_parsed_object(records, "record_json", "map<string, variant>", "fields")
-        .selectExpr("*", f"{value(CLAIM_ID_FIELD)} AS id_value")
-        .selectExpr("*", f"{as_text('id_value')} AS id_text")
-    )
     return (
-        computed_once(parsed, claim_id="nullif(id_text, '')")
+        _identified(records, "map<string, variant>")
         .selectExpr(
             *landed,
-            *(f"{value(field_id)} AS {name}" for name, field_id in TEXT_FIELDS.items()),
-            *(f"string({value(field_id)}) AS {name}" for name, field_id in numeric.items()),
+            *(f"{_value(field_id)} AS {name}" for name, field_id in TEXT_FIELDS.items()),
+            *(f"string({_value(field_id)}) AS {name}" for name, field_id in numeric.items()),
         )
         .selectExpr(
             *landed,
@@ -70,10 +61,14 @@ def decode_records(records: DataFrame) -> DataFrame:
     )
 
 
-def unusable_records(decoded: DataFrame) -> DataFrame:
-    """The decoded records that belong to no claim, once each, with reason and original text."""
+def unusable_records(records: DataFrame) -> DataFrame:
+    """The landed records that belong to no claim, once each, with reason and original text.
+
+    Only the id is decoded; the parser checks and skips the other members.
+    """
     return (
-        decoded.where("claim_id IS NULL")
+        _identified(records, f"struct<`{CLAIM_ID_FIELD}`: variant>")
+        .where("claim_id IS NULL")
         .selectExpr(
             "portfolio_id",
             "fetch_id",
@@ -96,3 +91,16 @@ def listed_ids(pages: DataFrame) -> DataFrame:
     return parsed.selectExpr("portfolio_id", "page_id", f"explode({ids}) AS claim_id").where(
         "claim_id != ''"
     )
+
+
+def _identified(records: DataFrame, fields_type: str) -> DataFrame:
+    parsed = (
+        with_parsed_object(records, "record_json", fields_type, "fields")
+        .selectExpr("*", f"{_value(CLAIM_ID_FIELD)} AS id_value")
+        .selectExpr("*", f"{as_text('id_value')} AS id_text")
+    )
+    return computed_once(parsed, claim_id="nullif(id_text, '')")
+
+
+def _value(field_id: int) -> str:
+    return unwrapped(f"fields['{field_id}']")

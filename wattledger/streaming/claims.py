@@ -41,19 +41,18 @@ class ClaimStream(Stream):
         self._ready = planning.ready(portfolios).select("portfolio_id")
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        decoded = decode_records(batch)
         in_parallel(
             self.run.spark,
-            lambda: self.claims.upsert(self._taken(decoded), label),
-            lambda: self.rejects.upsert(unusable_records(decoded), label),
+            lambda: self.claims.upsert(self._taken(batch), label),
+            lambda: self.rejects.upsert(unusable_records(batch), label),
         )
 
     def result(self) -> DataFrame:
         return self.claims.read(self._CLAIMS)
 
-    def _taken(self, decoded: DataFrame) -> DataFrame:
+    def _taken(self, batch: DataFrame) -> DataFrame:
         judged = outages.with_eligibility(
-            decoded.where("claim_id IS NOT NULL"), self.run.settings.eligibility
+            decode_records(batch).where("claim_id IS NOT NULL"), self.run.settings.eligibility
         )
         # Only a claim's latest eligible and latest other record can win, so only those are joined.
         taken = (

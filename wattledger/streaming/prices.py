@@ -20,6 +20,7 @@ class PriceStream(Stream):
     """Appends to the stored history what a sync of each price sheet would, in landing order.
 
     A sheet is skipped unless it was fetched later than all that its portfolio landed before it.
+    Setting up the stream imports the landed history, unless a stored one exists.
     """
 
     name = "price_stream"
