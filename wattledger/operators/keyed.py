@@ -39,6 +39,17 @@ def match(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "in
     return joined.drop(*renamed.values())
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once and measure them, and mark them for broadcast only if they fit.
+
+    This spares the other side of a join its shuffle. Larger `rows` are joined by shuffle as usual.
+    """
+    measured, found = checkpoint_observing(
+        rows, size="coalesce(sum(octet_length(string(struct(*))) + 32), 0)"
+    )
+    return F.broadcast(measured) if found["size"] <= MAX_BROADCAST_KEY_BYTES else measured
+
+
 def only_matching(
     rows: DataFrame, wanted: DataFrame, keys: Sequence[str], day: str | None = None
 ) -> DataFrame:
