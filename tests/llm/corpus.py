@@ -30,4 +30,4 @@ def text_of(seed: int, n_words: int) -> str:
 def table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
     """The rows over several partitions, with an extra column for each of the `CLASHING` names."""
     extras = (f"'extra' AS `{name}`" for name in CLASHING)
-    return frame(spark, schema, [tuple(row) for row in rows]).repartition(3).selectExpr("*", *extras)
+    return frame(spark, schema, list(rows)).repartition(3).selectExpr("*", *extras)

@@ -44,5 +44,6 @@ def test_empty_tables_give_empty_results(spark, tmp_path):
     for name, schema in SCHEMAS.items():
         pq.write_table(arrow_table(schema, []), tmp_path / f"{name}.parquet")
     with ThreadPoolExecutor(max_workers=6) as pool:
-        results = pool.map(lambda job: job(spark, str(tmp_path)).collect(), OTHER_JOBS + JOBS_WITH_SQL)
-        assert list(results) == [[]] * 11
+        every_job = OTHER_JOBS + JOBS_WITH_SQL
+        results = pool.map(lambda job: job(spark, str(tmp_path)).collect(), every_job)
+        assert list(results) == [[]] * len(every_job)

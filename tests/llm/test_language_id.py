@@ -1,6 +1,6 @@
 import math
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 import regex
@@ -22,17 +22,19 @@ def model(spark):
 
 def ngrams(text):
     padded = [f" {word} " for word in regex.findall(r"\p{L}+", text.lower())]
-    found = (word[i : i + n] for word in padded for n in range(1, 5) for i in range(len(word) - n + 1))
+    found = (w[i : i + n] for w in padded for n in range(1, 5) for i in range(len(w) - n + 1))
     return Counter(gram for gram in found if gram != " ")
 
 
 def posterior_by_brute_force(text):
-    counts = {lang: ngrams(" ".join(t for t, own in EXAMPLES if own == lang)) for _, lang in EXAMPLES}
+    counts = defaultdict(Counter)
+    for example, lang in EXAMPLES:
+        counts[lang] += ngrams(example)
     known = set().union(*counts.values())
     odds = {}
     for lang, seen in counts.items():
         total = seen.total() + 0.1 * len(known)
-        logs = (n * math.log((seen[g] + 0.1) / total) for g, n in ngrams(text).items() if g in known)
+        logs = (math.log((seen[g] + 0.1) / total) for g in ngrams(text).elements() if g in known)
         odds[lang] = math.exp(sum(logs) / 4) * sum(own == lang for _, own in EXAMPLES)
     return max(odds, key=odds.get), max(odds.values()) / sum(odds.values())
 

@@ -6,8 +6,8 @@ from wattledger.llm.line_dedup import remove_boilerplate, site_sketches, widespr
 def test_lines_go_by_the_number_of_sites_and_not_of_copies(spark, no_broadcasts):
     own_lines = [f"line {n}" for n in range(30_000)]
     cases = [
-        (1, "a", "menu\nfirst\n\n  menu\r\nrefrain\nshared by two", "first\n\nrefrain\nshared by two"),
-        (2, "b", "shared by two\n \nmenu\n", "shared by two\n \n"),
+        (1, "a", "menu\nfirst\n\n  menu\r\nrefrain\non two", "first\n\nrefrain\non two"),
+        (2, "b", "on two\n \nmenu\n", "on two\n \n"),
         (3, None, "menu", ""),
         (3, "c", "Menu\n\nsame id", "Menu\n\nsame id"),
         *[(4, "a", "refrain\nmenu\nrefrain", "refrain\nrefrain")] * 3,

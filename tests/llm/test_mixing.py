@@ -30,7 +30,7 @@ def targets_by_resharing(rows):
     targets = {}
     while True:
         level = (1.5 * sizes.total() - sum(targets.values())) / sum(open_weights.values())
-        full = {s: 2 * sizes[s] for s, weight in open_weights.items() if level * weight > 2 * sizes[s]}
+        full = {s: 2 * sizes[s] for s, w in open_weights.items() if level * w > 2 * sizes[s]}
         if not full:
             return sizes, targets | {s: level * weight for s, weight in open_weights.items()}
         targets |= full
@@ -49,7 +49,8 @@ def assert_meets_targets(plan, rows):
         slack = max(row["size"] for row in own) / 2
         assert abs(sum(row["taken"] for row in own) - targets[source]) <= slack
         epochs = targets[source] // max(sizes[source], 1)
-        assert {row["taken"] / row["size"] for row in own if row["size"]} <= {epochs, min(epochs + 1, 2)}
+        copies = {row["taken"] / row["size"] for row in own if row["size"]}
+        assert copies <= {epochs, min(epochs + 1, 2)}
 
 
 def test_sources_come_near_their_reshared_targets(spark, no_broadcasts):

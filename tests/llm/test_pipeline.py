@@ -22,7 +22,7 @@ def test_each_stage_drops_what_it_is_there_for(spark, tmp_path):
     pq.write_table(benchmark, tmp_path / "benchmark.parquet")
     texts = {doc_id: f"{text}\nAll rights reserved" for doc_id, text in CLEAN.items()}
     texts |= {doc_id: text for unwanted in UNWANTED.values() for doc_id, text in unwanted.items()}
-    rows = [(n, text, "en" if n else None, f"s{n % 12}" if n else None) for n, text in texts.items()]
+    rows = [(n, text, "en", f"s{n % 12}") if n else (n, text) for n, text in texts.items()]
     docs = table(spark, SCHEMAS["documents"], rows)
 
     types, left = docs.dtypes, set(texts)

@@ -25,7 +25,8 @@ TEXTS = [
     "",
     None,
 ]
-ROWS = [*enumerate(TEXTS), (-1, TEXTS[0]), (63, TEXTS[2]), (None, TEXTS[3]), (0, "x"), (1, TEXTS[1])]
+ROWS = [*enumerate(TEXTS), (-1, TEXTS[0]), (63, TEXTS[2]), (None, TEXTS[3])]
+ROWS += [(0, "the same id, but clean"), (1, TEXTS[1])]
 
 # The three basic kinds as plainly as they can be stated: pattern, group and least length.
 PLAIN_RULES = [

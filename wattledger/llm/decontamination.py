@@ -86,7 +86,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap
 def flag_contaminated(
     docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
 ) -> DataFrame:
-    """One row per row of `docs`: whether it is `contaminated`, and what `find_leaks` found in it."""
+    """One row per row of `docs`: whether it is `contaminated`, and what `find_leaks` found."""
     leaks = (
         find_leaks(docs, benchmark, overlap)
         .groupBy(*DOCUMENT_KEY)
@@ -147,7 +147,10 @@ def _shared_windows(suspects: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def _alignments(windows: DataFrame) -> DataFrame:
-    """Merge the windows that lay an item over a document at one shift. No list outgrows the item."""
+    """Merge the windows that lay an item over a document at one shift.
+
+    The lists hold places of the item, so its length bounds them.
+    """
     return windows.groupBy(*DOCUMENT_KEY, *_ITEM_KEY, "shift").agg(
         *exprs(
             f"{_union('places')} AS places",

@@ -87,7 +87,7 @@ class _Page:
         if len(words) > 6 and self._chance(0.25):
             end = self._random.randint(1, min(len(words) // 2, 12))
             text = f'<a href="/">{" ".join(words[:end])}</a> {" ".join(words[end:])}'
-        return f"{text}<br><br>" if style == "br" else f"<{style}>{text}</{style}>"
+        return f"{text}<br>" if style == "br" else f"<{style}>{text}</{style}>"
 
     def _rich_block(self) -> str:
         def several(tag: str, most_words: int) -> str:
@@ -97,7 +97,8 @@ class _Page:
             case "ul":
                 return f"<ul>{several('li', self._random.choice([4, 20, 60]))}</ul>"
             case "table":
-                return f"<table>{self._repeat(lambda: f'<tr>{several("td", 5)}</tr>', 1, 4)}</table>"
+                rows = self._repeat(lambda: f"<tr>{several('td', 5)}</tr>", 1, 4)
+                return f"<table>{rows}</table>"
             case "blockquote":
                 return f"<blockquote>{self._main('p', self._words(3, 60, 0.9))}</blockquote>"
             case tag:
@@ -140,7 +141,8 @@ class _Page:
             body = self._links(6) if self._chance(0.55) else self._short_prose(90)
             return self._wrap(self._some(self._heading) + body)
 
-        return self._part("sidebar", self._repeat(widget, 1, 3) + self._some(self._advert, share=0.3))
+        widgets = self._repeat(widget, 1, 3)
+        return self._part("sidebar", widgets + self._some(self._advert, share=0.3))
 
     def _comments(self) -> str:
         def comment() -> str:
@@ -157,16 +159,18 @@ class _Page:
         return self._part("comment", self._some(self._heading) + self._repeat(comment, 1, 7))
 
     def _footer(self) -> str:
-        return self._part("footer", self._some(lambda: self._links(2), share=0.5) + self._short_prose())
+        links = self._links(2) if self._chance(0.5) else ""
+        return self._part("footer", links + self._short_prose())
 
     def _part(self, purpose: str, inner: str, plain: bool = False) -> str:
         """`inner` in an element that says what it is for as clearly as this page's site does."""
         if purpose in _SEMANTIC_TAGS and not plain and self._chance(self._semantic_share):
             tag = self._random.choice(_SEMANTIC_TAGS[purpose])
             return f"<{tag}>{inner}</{tag}>"
-        name = self._random.choice(HINTS[purpose].split()) if self._chance(self._named_share) else ""
-        suffix = "-content" if name and self._chance(0.1) else ""
-        return f'<div class="{name}{suffix}">{inner}</div>'
+        if not self._chance(self._named_share):
+            return f"<div>{inner}</div>"
+        name = self._random.choice(HINTS[purpose].split()) + "-content" * self._chance(0.1)
+        return f'<div class="{name}">{inner}</div>'
 
     def _wrap(self, inner: str) -> str:
         while self._chance(0.4):

@@ -10,6 +10,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import batched
 
 # Elements that start a new block, by the family that the classifier knows them as.
 FAMILIES = {
@@ -30,7 +31,8 @@ FAMILIES = {
 # What tag names, and the words of class, id and role attributes, say about an element's purpose.
 HINTS = {
     "content": "article main content post entry story body text prose",
-    "menu": "nav navbar navigation menu menubar breadcrumb breadcrumbs crumbs pagination pager skip",
+    "menu": """nav navbar navigation menu menubar breadcrumb breadcrumbs crumbs pagination pager
+        skip""",
     "header": "header masthead topbar logo brand tagline",
     "footer": "footer foot contentinfo copyright legal colophon imprint",
     "sidebar": """aside sidebar side rail widget complementary related recommended popular trending
@@ -103,7 +105,7 @@ class Forest:
 class _PageReader:
     def __init__(self, forest: Forest) -> None:
         self._forest = forest
-        # The open blocks as (tag, marks, number of open inline elements), and those that have nodes.
+        # The open blocks as (tag, marks, number of open inline elements), and their nodes so far.
         self._blocks = [("", 0, 1)]
         self._nodes = [forest.add_node(None, _FAMILY_OF["div"], 0)]
         # The open inline elements as (tag, marks), each with the marks of those around it.
@@ -116,7 +118,7 @@ class _PageReader:
     def read(self, html: str) -> None:
         parts = _MARKUP.split(html)
         self._add_text(parts[0])
-        for slash, name, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
+        for _, slash, name, attributes, text in batched(parts[1:], _MARKUP.groups + 1):
             if name and (tag := name.lower()) not in _IGNORED:
                 if tag in ("br", "hr"):
                     self._add_break(tag)

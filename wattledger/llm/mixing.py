@@ -127,7 +127,10 @@ def _with_weights(
     sources: DataFrame, weights: Mapping[str | None, float] | Sequence[float]
 ) -> DataFrame:
     if isinstance(weights, Mapping):
-        named = (f"IF(source <=> {literal(k)}, {literal(float(w))}, NULL)" for k, w in weights.items())
+        named = (
+            f"IF(source <=> {literal(name)}, {literal(float(weight))}, NULL)"
+            for name, weight in weights.items()
+        )
         return sources.selectExpr("*", f"coalesce({', '.join([*named, '0D'])}) AS weight")
     ranked = number_rows(sources, [], ["source IS NULL", "source"], "rank")
     weight = f"{literal(map(float, weights))}[int(rank % {len(weights)})] AS weight"
@@ -135,7 +138,7 @@ def _with_weights(
 
 
 def _quotas(drawn: DataFrame, mix: Mix) -> DataFrame:
-    """Per source: `source_size`, `target`, whole `epochs`, and the `last_key` of the partial one."""
+    """Per source: `source_size`, `target`, whole `epochs`, and the `last_key` of a partial one."""
     sources = drawn.groupBy("source").agg(
         *exprs("sum(size) AS source_size", "count(*) AS n_docs", "avg(quality) AS mean_quality")
     )

@@ -1,7 +1,7 @@
 """Near-duplicate classes by weighted MinHash over TF-IDF shingles.
 
-Two texts are linked if their signatures agree in a band and their weighted Jaccard similarity, which
-is computed exactly, reaches the threshold. A class is a connected component of these links.
+Two texts are linked if their signatures agree in a band and their weighted Jaccard similarity,
+computed exactly, reaches the threshold. A class is a connected component of these links.
 
 Candidate pairs are never listed. The buckets that have the same least member form a neighbourhood,
 whose vectors meet in one task and leave it as a spanning forest. A neighbourhood that is too large

@@ -1,4 +1,4 @@
-"""Texts as numpy arrays of characters and word hashes, for the operators that run in Arrow tasks."""
+"""Texts as numpy arrays of characters and word hashes, for use within Arrow tasks."""
 
 from __future__ import annotations
 

@@ -8,9 +8,9 @@ by position, so one very large package is read by many.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import itertools
-import zlib
 from collections.abc import Iterator
 from operator import itemgetter
 
@@ -119,7 +119,7 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
 
 
 def _spread(files: DataFrame) -> DataFrame:
-    """Rows that name files are tiny but stand for much work, so Spark must not merge their tasks."""
+    """Rows that name files are tiny but stand for much work, so their tasks must not merge."""
     return files.repartition(files.sparkSession.sparkContext.defaultParallelism)
 
 
@@ -137,7 +137,7 @@ def _index_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         uri = member.pop("package")
         with open_package(uri) as package:
             for lines in member_lines(package, Member(**member)):
-                entries = [line for line in lines if line.strip() and not line.startswith(b"!meta ")]
+                entries = [line for line in lines if line.strip() and line[:6] != b"!meta "]
                 columns = [pa.repeat(uri, len(entries)), pa.array(entries, pa.string())]
                 yield pa.record_batch(columns, ["package", "line"])
 
@@ -149,7 +149,7 @@ def _fetch_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for uri, wanted in itertools.groupby(places, itemgetter("package")):
         with open_package(uri) as package:
             for data in _read_places(package, wanted):
-                record = zlib.decompress(data, zlib.MAX_WBITS | 16) if data[:2] == _GZIP_MARK else data
+                record = gzip.decompress(data) if data.startswith(_GZIP_MARK) else data
                 records.append(_parse_record(record))
                 size += len(record)
                 if size >= _BATCH_BYTES:
@@ -209,4 +209,5 @@ def _has_digest(payload: bytes, declared: str) -> bool:
     if algorithm not in ("sha1", "sha256"):
         return True
     digest = hashlib.new(algorithm, payload).digest()
-    return value.rstrip("=") in (digest.hex(), base64.b32encode(digest).decode().lower().rstrip("="))
+    in_base32 = base64.b32encode(digest).decode().lower()
+    return value.rstrip("=") in (digest.hex(), in_base32.rstrip("="))

@@ -112,8 +112,8 @@ def _fill(package: zipfile.ZipFile, pages: Iterator[dict], date: str, package_by
     index = "".join(sorted(lines)).encode()
     package.writestr(INDEX_MEMBER, index, zipfile.ZIP_DEFLATED)
     resources = [
-        {"name": path.rpartition("/")[2], "path": path, "bytes": n_bytes, "hash": f"sha256:{digest}"}
-        for path, n_bytes, digest in (
+        {"name": path.rpartition("/")[2], "path": path, "bytes": length, "hash": f"sha256:{digest}"}
+        for path, length, digest in (
             (ARCHIVE_MEMBER, size, checksum.hexdigest()),
             (INDEX_MEMBER, len(index), hashlib.sha256(index).hexdigest()),
         )
