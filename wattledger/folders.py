@@ -33,11 +33,18 @@ class Location:
         summary = system.getContentSummary(path)
         return summary.getFileCount(), summary.getLength()
 
-    def find(self, pattern: str) -> list[str]:
-        """The sorted paths under this folder that match a wildcard pattern, relative to it."""
+    def find(self, pattern: str, max_bytes: int | None = None) -> list[str]:
+        """The sorted paths under this folder that match a wildcard pattern, relative to it.
+
+        With `max_bytes`, longer files are left out.
+        """
         system, path = self._resolve(f"{self.pattern}/{pattern}")
         depth = pattern.count("/") + 1
-        found = (status.getPath().toString() for status in system.globStatus(path) or ())
+        found = (
+            status.getPath().toString()
+            for status in system.globStatus(path) or ()
+            if max_bytes is None or status.getLen() <= max_bytes
+        )
         return sorted("/".join(name.split("/")[-depth:]) for name in found)
 
     def write_text(self, text: str) -> None:

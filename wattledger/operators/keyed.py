@@ -13,7 +13,9 @@ from wattledger.session import checkpoint_observing
 
 # About a million tags.
 MAX_BROADCAST_KEY_BYTES = 64 * 1024 * 1024
-_MAX_LISTED_DAYS = 1000
+_MAX_LISTED_VALUES = 1000
+
+_SIZE = "coalesce(sum(octet_length(string(struct(*))) + 32), 0)"
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -44,29 +46,44 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
     This spares the other side of a join its shuffle. Larger `rows` are joined by shuffle as usual.
     """
-    measured, found = checkpoint_observing(
-        rows, size="coalesce(sum(octet_length(string(struct(*))) + 32), 0)"
-    )
+    measured, found = checkpoint_observing(rows, size=_SIZE)
     return F.broadcast(measured) if found["size"] <= MAX_BROADCAST_KEY_BYTES else measured
 
 
+class WantedKeys:
+    """The distinct `keys` of `wanted`, by which to pick from large tables. Usually they are few.
+
+    A plain join would shuffle a table before it learns that the other side is small. So the keys
+    are computed and measured first, and broadcast if they fit. Few enough values of the first key,
+    and of `day` if that names a date among them, also become filters that the scan can use.
+    """
+
+    def __init__(self, wanted: DataFrame, keys: Sequence[str], day: str | None = None) -> None:
+        self.keys, found = checkpoint_observing(
+            wanted.select(*keys).distinct(),
+            size=_SIZE,
+            n_leading=f"approx_count_distinct({keys[0]})",
+            days=f"array_join(collect_set(string({day or 'NULL'})), ' ')",
+        )
+        self._fits = found["size"] <= MAX_BROADCAST_KEY_BYTES
+        listed = {day: [date.fromisoformat(text) for text in found["days"].split()]} if day else {}
+        if self._fits and found["n_leading"] <= _MAX_LISTED_VALUES:
+            listed[keys[0]] = [row[0] for row in self.keys.select(keys[0]).distinct().collect()]
+        self._filters = [
+            is_in(key, values)
+            for key, values in listed.items()
+            if len(values) <= _MAX_LISTED_VALUES and None not in values
+        ]
+
+    def among(self, rows: DataFrame) -> DataFrame:
+        """The `rows` that have one of the keys."""
+        possible = rows.where(" AND ".join(self._filters) or "true")
+        keys = F.broadcast(self.keys) if self._fits else self.keys
+        return match(possible, keys, self.keys.columns, "left_semi")
+
+
 def only_matching(
     rows: DataFrame, wanted: DataFrame, keys: Sequence[str], day: str | None = None
 ) -> DataFrame:
-    """The `rows` whose `keys` occur in `wanted`, for a large table and keys that are usually few.
-
-    A plain join would shuffle `rows` before it learns that the other side is small. So the keys
-    are computed and measured first, and broadcast if they fit. If `day` names a date among the
-    keys, its values also become a filter, by which the scan can skip the other days.
-    """
-    key_bytes = f"octet_length(string(struct({', '.join(keys)}))) + 32"
-    distinct, found = checkpoint_observing(
-        wanted.select(*keys).distinct(),
-        size=f"coalesce(sum({key_bytes}), 0)",
-        days=f"array_join(collect_set(string({day or 'NULL'})), ' ')",
-    )
-    days = [date.fromisoformat(text) for text in found["days"].split()]
-    if day and len(days) <= _MAX_LISTED_DAYS:
-        rows = rows.where(is_in(day, days))
-    fits = found["size"] <= MAX_BROADCAST_KEY_BYTES
-    return match(rows, F.broadcast(distinct) if fits else distinct, keys, "left_semi")
+    """The `rows` whose `keys` occur in `wanted`; see `WantedKeys`."""
+    return WantedKeys(wanted, keys, day).among(rows)

@@ -5,7 +5,7 @@ put its `_SUCCESS` marker there. The label names the run or stream batch, and a
 has a version is not written again. That makes each write atomic and repeatable on any file system,
 and lets a job read a table while it replaces it. Old versions are never deleted here.
 
-The four kinds of table differ only in which versions they read.
+The kinds of table differ only in which versions they read.
 """
 
 from __future__ import annotations
@@ -35,6 +35,8 @@ class FileFormat:
 
 
 PARQUET = FileFormat("parquet")
+# A page is the least that a filter on the sort order has to read.
+_SEEKABLE_PARQUET = FileFormat("parquet", {"parquet.page.row.count.limit": "1000"})
 CSV = FileFormat("csv", {**CSV_DIALECT, "lineSep": "\n", "mode": "FAILFAST"})
 JSON_LINES = FileFormat(
     "json", {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "mode": "FAILFAST"}
@@ -147,17 +149,43 @@ class MonthlyTable(Table):
         return list(newest.values())
 
 
-class KeyedTable(Table):
-    """Each write is an upsert that costs only its own size; the rows are merged on reading.
+class LogTable(Table):
+    """Each write adds rows, sorted by `order` so that a reader can skip to those it wants.
 
-    Of the rows that share `keys`, those that come first by the SQL ordering `prefer` stand. By
-    default that is all rows of the latest write that mentions the key. Now and then the writes are
-    folded into one version, so that the merge does not grow with their number.
+    Now and then the writes are folded into one version, so that reading does not slow down with
+    their number.
     """
 
     MAX_MERGED_VERSIONS = 50
     _COMPACTED = "compacted_"
 
+    def __init__(
+        self, folder: Location, order: Sequence[str], partition_by: Sequence[str] = ()
+    ) -> None:
+        super().__init__(folder, _SEEKABLE_PARQUET, partition_by)
+        self._order = [*partition_by, *order]
+
+    def append(self, rows: DataFrame, label: str) -> None:
+        """Write `rows`, then fold the table into one version if it is made of too many."""
+        self.write(rows.sortWithinPartitions(self._order), label)
+        live = self._live_folders()
+        if len(live) > self.MAX_MERGED_VERSIONS:
+            folded = self.read(rows.schema).orderBy(self._order)
+            self.write(folded, f"{self._COMPACTED}{_number(live[-1])}")
+
+    def _live_folders(self) -> list[str]:
+        versions = self.versions()
+        folds = [i for i, name in enumerate(versions) if _label(name).startswith(self._COMPACTED)]
+        return versions[max(folds, default=0) :]
+
+
+class KeyedTable(LogTable):
+    """Each write is an upsert that costs only its own size; the rows are merged on reading.
+
+    Of the rows that share `keys`, those that come first by the SQL ordering `prefer` stand. By
+    default that is all rows of the latest write that mentions the key.
+    """
+
     def __init__(
         self,
         folder: Location,
@@ -165,7 +193,7 @@ class KeyedTable(Table):
         prefer: Sequence[str] = (),
         partition_by: Sequence[str] = (),
     ) -> None:
-        super().__init__(folder, partition_by=partition_by)
+        super().__init__(folder, keys, partition_by)
         self._merge = (
             f"PARTITION BY {', '.join([*keys, *partition_by])} "
             f"ORDER BY {', '.join([*prefer, 'version DESC'])}"
@@ -180,16 +208,8 @@ class KeyedTable(Table):
         return rows.drop("version", "merge_rank")
 
     def upsert(self, rows: DataFrame, label: str) -> None:
-        """Write `rows`, then fold the table into one version if too many are being merged."""
-        self.write(rows, label)
-        live = self._live_folders()
-        if len(live) > self.MAX_MERGED_VERSIONS:
-            self.write(self.read(rows.schema), f"{self._COMPACTED}{_number(live[-1])}")
-
-    def _live_folders(self) -> list[str]:
-        versions = self.versions()
-        folds = [i for i, name in enumerate(versions) if _label(name).startswith(self._COMPACTED)]
-        return versions[max(folds, default=0) :]
+        """Write `rows`, to stand in place of those that they are preferred to."""
+        self.append(rows, label)
 
 
 def _number(version: str) -> int:

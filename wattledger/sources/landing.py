@@ -88,11 +88,15 @@ class Landing:
         """A feed of JSON documents, spread over the cores if its scan is too small to use them."""
         feed = self.table(name)
         cores = self._spark.sparkContext.defaultParallelism
-        files, size = self._location(name).usage()
+        files, size = self.usage(name)
         if files < cores and size < cores * _SMALL_BYTES_PER_CORE:
             return feed.repartition(cores, feed.columns[0])
         return feed
 
+    def usage(self, name: str) -> tuple[int, int]:
+        """The number of the table's files, and of the bytes in them."""
+        return self._existing(name).usage()
+
     def schema_problems(self, name: str) -> list[str]:
         """How the table's files depart from its declared schema. Extra fields are no problem."""
         try:
@@ -107,10 +111,13 @@ class Landing:
         ]
 
     def _read(self, name: str, schema: str) -> DataFrame:
+        return self._spark.read.schema(schema).parquet(self._existing(name).pattern)
+
+    def _existing(self, name: str) -> Location:
         location = self._location(name)
         if not location.exists():
             raise InputError(f"Table {name} is missing at {location.path}")
-        return self._spark.read.schema(schema).parquet(location.pattern)
+        return location
 
     def _location(self, name: str) -> Location:
         return self._folder / f"{name}.parquet"
