@@ -18,6 +18,7 @@ def test_only_one_complete_object_parses(spark):
     # Damaged on purpose, and made up for this test.
     damaged = ['{"a": 1', '{"a": [', '{"a": 1}}', '{"a": 1} x', "{}{}", "{},{}", "{}]", '{},"b":2']
     damaged += ['[{"a": 1}]', "{'a': 1}", '{"a": NaN}', '{"a": 01}', "null", "12", '""', "", None]
+    damaged += ['{"a": 1}],"closed":true} junk', '{"a": 1}],"seal":0} junk']
     texts = frame(spark, "text string", [(text,) for text in whole + damaged])
     parsed = with_parsed_object(texts, "text", "map<string, variant>", "body")
     assert tuples_of(parsed.where("body IS NOT NULL"), "text") == sorted(zip(whole))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Callable
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from functools import partial
 from typing import Any
 
@@ -20,6 +20,8 @@ from wattledger.sources.landing import Landing
 
 log = logging.getLogger("wattledger")
 
+_LABEL = "%Y%m%d_%H%M%S"
+
 
 class Run:
     """What the steps of a job share.
@@ -33,9 +35,9 @@ class Run:
         self.settings = settings
         self.landed = Landing(spark, data_dir)
         self.output = Location(spark, str(settings.output_dir or new_shared_folder(spark)))
-        run_at = settings.run_at or datetime.now(UTC).replace(microsecond=0)
+        run_at = settings.run_at or self._unused_time()
         self.run_at = run_at.astimezone(UTC) if run_at.tzinfo else run_at.replace(tzinfo=UTC)
-        self.label = self.run_at.strftime("%Y%m%d_%H%M%S")
+        self.label = self.run_at.strftime(_LABEL)
         self.figures: dict[str, dict[str, Any]] = {}
         log.info("Run at %s, with output folder %s", self.run_at.isoformat(), self.output.path)
 
@@ -74,6 +76,7 @@ class Run:
         if table.write(rows.observe(observation, *aggregates), self.label):
             figures = observation.get
         else:
+            log.warning("Run %s has already written %s", self.label, table.folder.path)
             figures = table.read_label(self.label, rows.schema).agg(*aggregates).first().asDict()
         step = table.folder.path.rsplit("/", 1)[-1]
         self.record(step, **figures, column_count=len(rows.columns), columns=rows.columns)
@@ -88,3 +91,10 @@ class Run:
     def together(self, *steps: Callable[[Run], Any]) -> list[Any]:
         """Do independent steps of this run side by side and return their results in order."""
         return in_parallel(self.spark, *(partial(step, self) for step in steps))
+
+    def _unused_time(self) -> datetime:
+        """The present second, or the next one that no run in this output folder has taken."""
+        run_at = datetime.now(UTC).replace(microsecond=0)
+        while (self.output / "run_metrics").find(f"{run_at.strftime(_LABEL)}-*"):
+            run_at += timedelta(seconds=1)
+        return run_at

@@ -165,6 +165,10 @@ class Settings:
     telemetry: TelemetryRules = field(default_factory=TelemetryRules)
     streams: StreamOptions = field(default_factory=StreamOptions)
 
+    def __post_init__(self) -> None:
+        if self.run_at and self.run_at.microsecond:
+            raise ValueError("run_at must be a whole second, since runs are told apart by it")
+
     @classmethod
     def from_toml(cls, path: str | Path) -> Settings:
         """The defaults, overridden by a TOML file with one table per group of settings."""

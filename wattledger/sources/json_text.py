@@ -1,5 +1,7 @@
 """Strict parsing of the JSON documents that the services return."""
 
+import secrets
+
 from pyspark.sql import DataFrame
 
 from wattledger.functions.sql import computed_once, literal
@@ -9,6 +11,8 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damage",
 }
+# A value that no document can know, and so cannot close the envelope with.
+_SEAL = secrets.randbits(56)
 
 
 def with_parsed_object(frame: DataFrame, text: str, body_type: str, name: str) -> DataFrame:
@@ -18,9 +22,9 @@ def with_parsed_object(frame: DataFrame, text: str, body_type: str, name: str) -
     So the text is parsed inside an envelope, whose closing member is reached only if the document
     is whole.
     """
-    enveloped = f"""concat('{{"body":[', {text}, '],"closed":true}}')"""
-    envelope_type = f"body array<{body_type}>, closed boolean, damage string"
+    enveloped = f"""concat('{{"body":[', {text}, '],"seal":{_SEAL}}}')"""
+    envelope_type = f"body array<{body_type}>, seal bigint, damage string"
     parsed = f"from_json({enveloped}, {literal(envelope_type)}, {literal(_STRICT)})"
-    is_whole = "envelope.closed AND envelope.damage IS NULL AND size(envelope.body) = 1"
+    is_whole = f"envelope.seal = {_SEAL} AND envelope.damage IS NULL AND size(envelope.body) = 1"
     body = {name: f"IF({is_whole}, envelope.body[0], NULL)"}
     return computed_once(computed_once(frame, envelope=parsed), **body).drop("envelope")
