@@ -60,6 +60,15 @@ def test_vibration_is_flagged_only_where_load_does_not_explain_it(spark):
     assert tuples_of(scored.where("needs_inspection"), "turbine", "n") == faults
 
 
+def test_a_turbine_with_few_periods_is_held_to_the_fleet(spark):
+    rows = [("old", n, 10.0 * n, 8.0, n / 10 + n % 3 / 10) for n in range(300)]
+    rows += [("new", n, 500.0 * n, 8.0, 5.0 * n + (9 if n == 3 else 0)) for n in range(5)]
+    schema = "turbine string, n int, power double, rotor_speed double, vibration double"
+    scored = vibration.score_periods(frame(spark, schema, rows)).where("NOT has_own_fit")
+    found = tuples_of(scored, "turbine", "n", "needs_inspection")
+    assert found == [("new", n, n == 3) for n in range(5)]
+
+
 def test_few_of_the_fleets_periods_need_an_inspection(spark, fleet_dir):
     scored = estimates.vibration_anomalies(spark, fleet_dir)
     assert 0 < scored.selectExpr("avg(int(needs_inspection))").first()[0] < 0.05
@@ -90,6 +99,15 @@ def test_repair_costs_are_learned_from_training_rows_only_and_accept_anything(sp
     assert all(found[key][0] == "unlabelled" and 99 < found[key][1] < 100_001 for key in "678")
 
 
+def test_technology_counts_however_many_words_the_causes_have(spark):
+    cause = " ".join(f"word{n}" for n in range(2100))
+    rows = [(f"{n}1", "Hydro", 9.0, cause, 1e6) for n in range(10)]
+    rows += [(f"{n}2", "Solar", 9.0, cause, 1e2) for n in range(10)]
+    outages = repair_cost.with_data_split(frame(spark, OUTAGES, rows))
+    found = dict(tuples_of(repair_cost.with_predicted_cost(outages, ["technology"])))
+    assert found == pytest.approx({"Hydro": 1e6, "Solar": 1e2}, rel=0.05)
+
+
 def test_repair_costs_with_nothing_to_learn_from(spark):
     outages = repair_cost.with_data_split(frame(spark, OUTAGES, [("1", "Wind", 1.0, "x", None)]))
     assert tuples_of(repair_cost.with_predicted_cost(outages, ["claim_id"])) == [("1", 1.0)]

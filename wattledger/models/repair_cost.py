@@ -5,22 +5,24 @@ from __future__ import annotations
 import math
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
 from wattledger.functions.sql import literal
 from wattledger.session import checkpoint_observing
 
-# Spark solves a regression in one pass over the data for up to 4096 features.
-VOCABULARY_SIZE = 2000
+# Every word and technology is hashed to a feature, and the two never share one.
+WORD_FEATURES = 1 << 16
+TECHNOLOGY_FEATURES = 1 << 12
 RIDGE = 0.01
 
 _WORD = r"[\p{L}\p{N}]+"
 _TECHNOLOGY = "concat('technology=', coalesce(lower(trim(technology)), ''))"
 _CAUSE_WORDS = f"regexp_extract_all(lower(coalesce(root_cause, '')), {literal(_WORD)}, 0)"
 _FEATURES = (
-    f"array_union(array({_TECHNOLOGY}), {_CAUSE_WORDS}) AS terms",
+    f"array({_TECHNOLOGY}) AS kinds",
+    f"{_CAUSE_WORDS} AS words",
     "log1p(greatest(downtime_hours, 0)) AS log_downtime",
     "double(downtime_hours IS NULL) AS downtime_unknown",
 )
@@ -55,11 +57,13 @@ def with_predicted_cost(outages: DataFrame, keep: list[str]) -> DataFrame:
     if low == high:
         return prepared.selectExpr(*keep, f"{literal(math.exp(low))} AS predicted_cost")
 
-    terms = CountVectorizer(inputCol="terms", outputCol="has_term", vocabSize=VOCABULARY_SIZE)
-    assembler = VectorAssembler(
-        inputCols=["has_term", "log_downtime", "downtime_unknown"], outputCol="features"
-    )
-    regression = LinearRegression(solver="normal", regParam=RIDGE)
-    model = Pipeline(stages=[terms, assembler, regression]).fit(prepared.where("label IS NOT NULL"))
+    features = ["has_word", "is_kind", "log_downtime", "downtime_unknown"]
+    stages = [
+        HashingTF(inputCol="words", outputCol="has_word", numFeatures=WORD_FEATURES, binary=True),
+        HashingTF(inputCol="kinds", outputCol="is_kind", numFeatures=TECHNOLOGY_FEATURES),
+        VectorAssembler(inputCols=features, outputCol="features"),
+        LinearRegression(solver="l-bfgs", regParam=RIDGE, tol=1e-4),
+    ]
+    model = Pipeline(stages=stages).fit(prepared.where("label IS NOT NULL"))
     bounded = f"least(greatest(prediction, {literal(low)}), {literal(high)})"
     return model.transform(prepared).selectExpr(*keep, f"exp({bounded}) AS predicted_cost")

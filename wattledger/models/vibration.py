@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from wattledger.functions.sql import exprs
 from wattledger.operators.keyed import match
+from wattledger.session import checkpoint
 
 MIN_LEARNING_ROWS = 30
 # A period deserves an inspection when it is this many standard deviations above normal.
@@ -17,35 +18,43 @@ _LEAST_SPREAD = 0.001
 # Power and rotor speed rise together; this keeps the fit stable where they do so exactly.
 _RIDGE = 1.001
 
+_FITTED = "(base + per_power * power + per_speed * rotor_speed)"
+
 
 def score_periods(rows: DataFrame) -> DataFrame:
-    """Add `expected_vibration`, `score` and `needs_inspection`, for turbines with enough rows.
+    """Add `expected_vibration`, `score`, `needs_inspection` and `has_own_fit` to every row.
 
-    Normal is a plane over `power` and `rotor_speed`, fitted per turbine from its covariances. The
-    score is the excess in standard deviations, with centre and spread taken from the quartiles of
-    the residuals, so that the anomalies do not widen their own limit. `rows` is read three times.
+    Normal is a plane over `power` and `rotor_speed`, fitted per turbine from its covariances. A
+    turbine with too few rows to learn from is held to the plane of the whole fleet. The score is
+    the excess in standard deviations, with centre and spread taken from the quartiles of the
+    residuals, so that the anomalies do not widen their own limit. `rows` is read four times.
     """
-    fitted = match(rows, _fit_planes(rows), ["turbine"]).selectExpr(
-        *rows.columns, "base + per_power * power + per_speed * rotor_speed AS fitted"
-    )
-    spreads = fitted.groupBy("turbine").agg(
-        *exprs("percentile_approx(vibration - fitted, array(0.25, 0.5, 0.75)) AS quartiles")
+    # Each row teaches its turbine's model, and the fleet's, which is named by null.
+    examples = rows.selectExpr("*", "explode(array(turbine, NULL)) AS model")
+    planes = checkpoint(_fit_planes(examples))
+    spreads = (
+        match(examples, planes, ["model"])
+        .groupBy(planes.columns)
+        .agg(*exprs(f"percentile_approx(vibration - {_FITTED}, array(.25, .5, .75)) AS quartiles"))
     )
+    own = planes.selectExpr("model AS turbine", "model")
     spread = f"greatest((quartiles[2] - quartiles[0]) / {_QUARTILE_SPAN}D, {_LEAST_SPREAD}D)"
     return (
-        match(fitted, spreads, ["turbine"])
-        .selectExpr("*", "fitted + quartiles[1] AS expected_vibration")
+        match(match(rows, own, ["turbine"], "left"), spreads, ["model"])
+        .selectExpr("*", f"{_FITTED} + quartiles[1] AS expected_vibration")
+        .selectExpr("*", f"(vibration - expected_vibration) / {spread} AS score")
         .selectExpr(
             *rows.columns,
             "expected_vibration",
-            f"(vibration - expected_vibration) / {spread} AS score",
+            "score",
+            f"score > {ALARM_SCORE}D AS needs_inspection",
+            "model IS NOT NULL AS has_own_fit",
         )
-        .selectExpr("*", f"score > {ALARM_SCORE}D AS needs_inspection")
     )
 
 
 def _fit_planes(rows: DataFrame) -> DataFrame:
-    moments = rows.groupBy("turbine").agg(
+    moments = rows.groupBy("model").agg(
         *exprs(
             "count(*) AS rows",
             "avg(power) AS power",
@@ -62,10 +71,10 @@ def _fit_planes(rows: DataFrame) -> DataFrame:
     per_power = f"(power_vibration * speed_speed - speed_vibration * power_speed) / {determinant}"
     per_speed = f"(speed_vibration * power_power - power_vibration * power_speed) / {determinant}"
     return (
-        moments.where(f"rows >= {MIN_LEARNING_ROWS}")
+        moments.where(f"rows >= {MIN_LEARNING_ROWS} OR model IS NULL")
         .selectExpr("*", f"{per_power} AS per_power", f"{per_speed} AS per_speed")
         .selectExpr(
-            "turbine",
+            "model",
             "per_power",
             "per_speed",
             "vibration - per_power * power - per_speed * speed AS base",
