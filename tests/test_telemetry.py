@@ -1,5 +1,6 @@
 from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 from math import isfinite, nan
 
 import pytest
@@ -7,12 +8,16 @@ import pytest
 from tests.builders import JULY, Stopped, frame, land, landed_rows, next_run, samples, stop_at
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, tuples_of
 from wattledger import plain_sql
-from wattledger.operators.telemetry import hours, landed, time_weighting
+from wattledger.operators.telemetry import feed, landed, time_weighting
 from wattledger.plans import sensors, telemetry
 from wattledger.run import Run
 from wattledger.settings import TelemetryRules
 
 DAY = 86_400
+OPERATORS = {
+    "time_weighted_linear": partial(time_weighting.summarize, linear=True),
+    "sample_quality": feed.feed_quality,
+}
 
 
 def summaries(spark, *points, **options):
@@ -43,10 +48,25 @@ def test_huge_readings_do_not_overflow(spark):
     assert found == [(0, 0, -1.7e308, 1.7e308, 600)]
 
 
-@pytest.mark.parametrize("job", [sensors.time_weighted_linear, sensors.sample_quality])
-def test_merging_crowded_hours_changes_no_result(spark, awkward_dir, monkeypatch, job):
-    monkeypatch.setattr(hours, "CROWDED_ROWS", 3)
-    assert_matches_sql(job(spark, awkward_dir), plain_sql.statement(job.__name__), awkward_dir)
+@pytest.mark.parametrize("job", OPERATORS)
+def test_splitting_crowded_hours_changes_no_result(spark, awkward_dir, conf, job):
+    conf(
+        {
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "0",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
+        }
+    )
+    raw = Run(spark, awkward_dir).landed.table("sensor_samples").repartition(3)
+    assert_matches_sql(OPERATORS[job](raw), plain_sql.statement(job), awkward_dir)
+
+
+def test_a_silence_of_years_is_filled_by_many_tasks(spark):
+    raw = frame(spark, "sensor_samples", samples("t", (-1000 * DAY - 300, 5), (300, 7)))
+    shares = time_weighting.summarize(raw).selectExpr("*", "spark_partition_id() AS task")
+    totals = tuples_of(shares.groupBy("task").sum("covered_seconds"))
+    assert sum(seconds for _, seconds in totals) == 1000 * DAY + 600
+    assert max(seconds for _, seconds in totals) < 200 * DAY
 
 
 def test_chosen_months_use_their_neighbours_however_far_off(spark, awkward_dir):

@@ -8,7 +8,7 @@ from wattledger.functions.dates import BUCKET_MICROS, MICROS_PER_SECOND
 from wattledger.functions.numbers import finite, floor_to
 from wattledger.functions.sql import exprs
 from wattledger.operators.ordered import EARLIER_ROWS
-from wattledger.operators.telemetry.hours import HOUR_OF_SAMPLE, TAG_HOUR, merge_crowds
+from wattledger.operators.telemetry.hours import HOUR_OF_SAMPLE, TAG_HOUR, merge_by_hour
 from wattledger.operators.telemetry.time_weighting import standing_points
 
 # A quantile's rank is off by at most a thousandth of the group.
@@ -47,12 +47,11 @@ def feed_quality(samples: DataFrame) -> DataFrame:
     backwards = "PARTITION BY hour, tag ORDER BY at DESC"
     strictly_later = f"{backwards} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     return (
-        merge_crowds(timed, sample, "sum(deliveries) AS deliveries")
-        .unionByName(stand_ins, allowMissingColumns=True)
+        timed.unionByName(stand_ins, allowMissingColumns=True)
+        .transform(merge_by_hour, sample, "sum(deliveries) AS deliveries")
         .selectExpr(
             "*",
             f"lag(at) OVER ({backwards}, sample_id) - at AS silence",
-            f"NOT lag(sample_id) OVER ({backwards}, sample_id) <=> sample_id AS is_first_copy",
             f"min(received) OVER ({strictly_later}) < received AS out_of_order",
         )
         .where("deliveries IS NOT NULL")
@@ -60,10 +59,10 @@ def feed_quality(samples: DataFrame) -> DataFrame:
         .agg(
             *exprs(
                 "sum(deliveries) AS row_count",
-                "count_if(is_first_copy) AS sample_count",
-                "count_if(is_first_copy AND silence = 0) AS superseded_count",
-                "count_if(is_first_copy AND is_bad) AS bad_count",
-                "count_if(is_first_copy AND out_of_order) AS out_of_order_count",
+                "count(*) AS sample_count",
+                "count_if(silence = 0) AS superseded_count",
+                "count_if(is_bad) AS bad_count",
+                "count_if(out_of_order) AS out_of_order_count",
                 f"max(received - at) / {MICROS_PER_SECOND}D AS max_delay_seconds",
                 f"nullif(max(silence), 0) / {MICROS_PER_SECOND}D AS longest_silence_seconds",
             )

@@ -14,27 +14,21 @@ from wattledger.functions.sql import exprs
 TAG_HOUR = ["hour", "tag"]
 HOUR_OF_SAMPLE = f"{floor_to('unix_micros(ts)', HOUR_MICROS)} AS hour"
 
-# A tag-hour with more rows than this has its copies merged before it is sent to one task.
-CROWDED_ROWS = 10_000
-# Bounds the broadcast list of such hours. Any beyond it take the ordinary way, with equal results.
-_MOST_CROWDED_HOURS = 100_000
 
+def merge_by_hour(points: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
+    """Shuffle the points by tag-hour and aggregate them by `keys`, ready for a window per tag-hour.
 
-def merge_crowds(points: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
-    """Aggregate the points of crowded tag-hours by `keys`, and pass all others through.
-
-    The caller's result must not depend on which points are merged. This keeps a flood of copies or
-    corrections out of a single task for the price of a count, where merging everywhere would
-    shuffle all samples a second time. Usually no hour is crowded, and adaptive execution then drops
-    both joins.
+    The shuffle is that of a join in which nothing matches, because only at a join does adaptive
+    execution split an oversized partition. Usually the aggregate and the window then follow in
+    place. If a flood of copies or corrections shows in the measured sizes, Spark shares it out
+    among tasks and merges it there, and only that case pays for further shuffles.
     """
-    crowded = F.broadcast(
-        points.groupBy(TAG_HOUR)
-        .count()
-        .where(f"count > {CROWDED_ROWS}")
-        .orderBy(F.desc("count"), *TAG_HOUR)
-        .limit(_MOST_CROWDED_HOURS)
+    other = points.sparkSession.range(0, 1, 1, 1).toDF("zero").hint("shuffle_hash")
+    # Were these plain columns or constants, the optimizer would see through the join and drop it.
+    no_tag_hour = F.expr("hour = zero - 1 AND tag = hex(zero)")
+    return (
+        points.join(other, no_tag_hour, "left")
+        .where("zero IS NULL")
+        .groupBy(*TAG_HOUR, *keys)
+        .agg(*exprs(*aggregates))
     )
-    crowds = points.join(crowded, TAG_HOUR, "left_semi")
-    merged = crowds.groupBy(*TAG_HOUR, *keys).agg(*exprs(*aggregates))
-    return points.join(crowded, TAG_HOUR, "left_anti").unionByName(merged)

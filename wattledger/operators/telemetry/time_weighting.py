@@ -27,12 +27,14 @@ from wattledger.functions.dates import (
 )
 from wattledger.functions.numbers import finite, floor_to
 from wattledger.functions.sql import array, exprs, literal
-from wattledger.operators.telemetry.hours import HOUR_OF_SAMPLE, TAG_HOUR, merge_crowds
+from wattledger.operators.telemetry.hours import HOUR_OF_SAMPLE, TAG_HOUR, merge_by_hour
 
 FIGURES = ("avg_reading", "min_reading", "max_reading")
 SUMMARY_COLUMNS = ("tag", "bucket_start", *FIGURES, "covered_seconds")
 
-_ONWARD = "OVER (PARTITION BY hour, tag ORDER BY at, sample_id)"
+_ONWARD = "OVER (PARTITION BY hour, tag ORDER BY at)"
+# A longer silence is filled in pieces of this length, by many tasks.
+_STRETCH_MICROS = 144 * BUCKET_MICROS
 
 
 def summarize(
@@ -54,7 +56,7 @@ def summarize(
 def standing_points(samples: DataFrame) -> DataFrame:
     """One row per tag and instant `at`: that of the highest sample id, with a finite or no reading.
 
-    `until` is the tag's next instant within the same `hour`.
+    The rows are left partitioned by tag and `hour`.
     """
     points = samples.selectExpr(
         "tag",
@@ -64,11 +66,7 @@ def standing_points(samples: DataFrame) -> DataFrame:
         f"{finite('reading')} AS reading",
     )
     standing = ("max(sample_id) AS sample_id", "max_by(reading, sample_id) AS reading")
-    return (
-        merge_crowds(points, ["at"], *standing)
-        .selectExpr("*", f"lead(at) {_ONWARD} AS until")
-        .where("NOT until <=> at")
-    )
+    return merge_by_hour(points, ["at"], *standing)
 
 
 def sampled_buckets(samples: DataFrame, *, linear: bool = False) -> DataFrame:
@@ -80,6 +78,7 @@ def sampled_buckets(samples: DataFrame, *, linear: bool = False) -> DataFrame:
     inside = _piece("at", "reading", "until", "target", "at", "until", linear)
     buckets = (
         standing_points(samples)
+        .selectExpr("*", f"lead(at) {_ONWARD} AS until")
         .selectExpr("*", f"{floor_to('at', BUCKET_MICROS)} AS bucket")
         .selectExpr(
             "* EXCEPT (until)",
@@ -139,7 +138,8 @@ def all_buckets(
     micros, areas, lows, highs = zip(arriving, inside, leaving)
     mean = f"try_divide(area, micros / {BUCKET_MICROS}D)"
     return (
-        sampled.selectExpr("*", f"explode(sequence({first}, {last}, {BUCKET_MICROS}L)) AS start")
+        _in_stretches(sampled.selectExpr("*", f"{first} AS fill_from", f"{last} AS fill_to"))
+        .selectExpr("*", f"explode(sequence(fill_from, fill_to, {BUCKET_MICROS}L)) AS start")
         .selectExpr(
             "tag",
             "timestamp_micros(start) AS bucket_start",
@@ -162,6 +162,24 @@ def covered(buckets: DataFrame) -> DataFrame:
     return buckets.where("covered_seconds > 0").select(*SUMMARY_COLUMNS)
 
 
+def _in_stretches(sampled: DataFrame) -> DataFrame:
+    """Cut the long spans from `fill_from` to `fill_to` into days, and share those out."""
+    is_long = f"fill_to - fill_from >= {_STRETCH_MICROS}L"
+    # Spark would merge the tasks by their size, which says little of what they will make.
+    n_tasks = int(sampled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    stretches = (
+        sampled.where(is_long)
+        .selectExpr("*", f"explode(sequence(fill_from, fill_to, {_STRETCH_MICROS}L)) AS stretch")
+        .repartition(n_tasks, "tag", "stretch")
+        .selectExpr(
+            "* EXCEPT (fill_from, fill_to, stretch)",
+            "stretch AS fill_from",
+            f"least(fill_to, stretch + {_STRETCH_MICROS - 1}L) AS fill_to",
+        )
+    )
+    return sampled.where(f"NOT {is_long}").unionByName(stretches)
+
+
 class _Piece(NamedTuple):
     """SQL for what a part of the signal adds to its bucket; all null where there is no signal."""
 
