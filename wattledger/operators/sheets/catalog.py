@@ -69,30 +69,24 @@ def missing_columns(sheets: DataFrame, required: dict[str, Iterable[str]]) -> Da
     )
 
 
-def describe_columns(snapshots: DataFrame, targets: DataFrame, layout: SheetLayout) -> DataFrame:
-    """Every snapshot's columns, and which writes of the claim sync fill them.
-
-    `targets` holds the `target_title` of each mapped field.
-    """
-    mapped = targets.selectExpr("target_title AS title", "true AS is_mapped").distinct()
-    return (
-        column_table(snapshots)
-        .join(mapped, "title", "left")
-        .selectExpr(
-            "snapshot_id",
-            "column_id",
-            "portfolio_id",
-            "column_pos",
-            "title",
-            "column_type",
-            "column_index",
-            "coalesce(formula != '', false) AS has_formula",
-            f"""CASE
-                WHEN sheet_name != {literal(layout.tracker_sheet)} THEN NULL
-                WHEN title = {literal(layout.task_name)} THEN 'add'
-                WHEN is_mapped THEN 'both'
-            END AS written_by""",
-        )
+def describe_columns(
+    snapshots: DataFrame, mapped_titles: Iterable[str], layout: SheetLayout
+) -> DataFrame:
+    """Every snapshot's columns, and which writes of the claim sync fill them."""
+    return column_table(snapshots).selectExpr(
+        "snapshot_id",
+        "column_id",
+        "portfolio_id",
+        "column_pos",
+        "title",
+        "column_type",
+        "column_index",
+        "coalesce(formula != '', false) AS has_formula",
+        f"""CASE
+            WHEN sheet_name != {literal(layout.tracker_sheet)} THEN NULL
+            WHEN title = {literal(layout.task_name)} THEN 'add'
+            WHEN {is_in('title', mapped_titles)} THEN 'both'
+        END AS written_by""",
     )
 
 

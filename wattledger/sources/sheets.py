@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from wattledger.functions.sql import computed_once, exprs, is_in, literal
+from wattledger.operators.keyed import broadcast_if_small
 
 # Greater is more current: the latest fetch, then the snapshot that was listed first.
 CURRENCY = "struct(fetched_at, ~snapshot_id)"
@@ -22,13 +23,19 @@ _ROW_FIELDS = ("row_id", "row_no", "parent_id", "sibling_id", "indent", "cells")
 def current_sheets(snapshots: DataFrame, *names: str) -> DataFrame:
     """Each portfolio's current snapshot of each of the named sheets.
 
-    The choice is made on the narrow header columns, so no sheet body is sorted for it.
+    The choice is made on the narrow header columns, and the bodies stay where they are read.
     """
     named = snapshots.where(is_in("sheet_name", names))
     current = named.groupBy("portfolio_id", "sheet_name").agg(
         *exprs(f"max_by(snapshot_id, {CURRENCY}) AS snapshot_id")
     )
-    return named.join(current, "snapshot_id", "left_semi")
+    return chosen_sheets(named, current)
+
+
+def chosen_sheets(snapshots: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The snapshots whose id is `chosen`. They are shuffled only if the ids are very many."""
+    ids = broadcast_if_small(chosen.select("snapshot_id"))
+    return snapshots.join(ids, "snapshot_id", "left_semi")
 
 
 def column_id_of(title: str, columns: str = "sheet_columns") -> str:
