@@ -22,6 +22,7 @@ from wattledger.sinks.tables import SnapshotTable, Table
 from wattledger.sources.landing import SCHEMAS
 
 FETCHED = datetime(2025, 6, 4, 7, tzinfo=UTC)
+EARLIER, LATER = FETCHED - timedelta(days=1), FETCHED + timedelta(days=1)
 JULY = datetime(2024, 7, 1, tzinfo=UTC)
 
 FIELDS = [
@@ -70,6 +71,7 @@ def sheet(
     rows: Sequence[Sequence[str | None]] = (),
     portfolio_id: int = 1,
     fetched_at: datetime = FETCHED,
+    parents: dict[int, int] | None = None,
 ) -> dict:
     """A snapshot whose columns have the ids 1, 2, ... and whose rows have 101, 102, ..."""
     return {
@@ -82,6 +84,7 @@ def sheet(
         "sheet_rows": [
             {
                 "row_id": row_id,
+                "parent_id": (parents or {}).get(row_id),
                 "cells": [{"column_id": i, "raw_value": value} for i, value in enumerate(row, 1)],
             }
             for row_id, row in enumerate(rows, 101)
@@ -90,12 +93,36 @@ def sheet(
 
 
 def eligible_record(
-    fetch_id: int, claim_id: str, portfolio_id: int = 1, site: str = "Mesa"
+    fetch_id: int,
+    claim_id: str,
+    portfolio_id: int = 1,
+    site: str = "Mesa",
+    changes: dict | None = None,
+    fetched_at: datetime = FETCHED,
 ) -> tuple:
-    """An insured wind outage of 2025 whose cost makes it a claim."""
+    """An insured wind outage of February 2025 whose cost makes it a claim, but for `changes`."""
     values = {3: claim_id, 7: site, 16: "Wind", 27: 300000, 41: "yes", 42: 1738368000000}
+    values |= changes or {}
     record = json.dumps({field_id: {"value": value} for field_id, value in values.items()})
-    return fetch_id, portfolio_id, FETCHED, record
+    return fetch_id, portfolio_id, fetched_at, record
+
+
+def ack(ack_id, claim_id, kind, outcome="success", template_idx=None, batch_no=0, **more) -> dict:
+    """An answer of the sheet service. A successful one has made row 5000 + `ack_id`."""
+    return {
+        "ack_id": ack_id,
+        "portfolio_id": 1,
+        "run_at": FETCHED,
+        "claim_id": claim_id,
+        "write_kind": kind,
+        "template_idx": template_idx,
+        "batch_no": batch_no,
+        "attempt": 1,
+        "outcome": outcome,
+        "new_row_id": 5000 + ack_id if outcome == "success" else None,
+        "processed_at": FETCHED,
+        **more,
+    }
 
 
 def samples(tag: str, *points: tuple[float, float | None], first_id: int = 1) -> list[tuple]:

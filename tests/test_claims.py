@@ -7,7 +7,9 @@ import pytest
 from tests.builders import (
     FETCHED,
     FIELDS,
+    LATER,
     Stopped,
+    ack,
     eligible_record,
     figures,
     land,
@@ -45,22 +47,6 @@ def portfolio(**changes) -> dict:
     return tables | changes
 
 
-def ack(ack_id, claim_id, kind, outcome="success", template_idx=None, batch_no=0) -> dict:
-    return {
-        "ack_id": ack_id,
-        "portfolio_id": 1,
-        "run_at": FETCHED,
-        "claim_id": claim_id,
-        "write_kind": kind,
-        "template_idx": template_idx,
-        "batch_no": batch_no,
-        "attempt": 1,
-        "outcome": outcome,
-        "new_row_id": 5000 + ack_id if outcome == "success" else None,
-        "processed_at": FETCHED,
-    }
-
-
 def test_the_plan_updates_first_rows_skips_the_archive_and_adds_the_rest(spark, tmp_path, settings):
     records = [*portfolio()["outage_records"], eligible_record(9, "1", portfolio_id=2)]
     plan = claims.claim_plan(spark, land(tmp_path, **portfolio(outage_records=records)), settings)
@@ -170,6 +156,27 @@ def test_the_tracker_through_a_stop_a_later_run_and_a_new_snapshot(spark, tmp_pa
     assert row_keys() == ["101", "102", "101"]
 
 
+def test_a_portfolio_that_stops_being_ready_keeps_its_stored_tracker(spark, tmp_path, settings):
+    def tracker(portfolio_id):
+        rows = stored(spark, settings, "claim_tracker").read()
+        return rows_of(rows.where(f"portfolio_id = {portfolio_id}").orderBy("row_order"))
+
+    ours = portfolio()["sheet_snapshots"]
+    theirs = [own | {"portfolio_id": 2, "snapshot_id": 10 + own["snapshot_id"]} for own in ours]
+    first = land(tmp_path / "first", **portfolio(sheet_snapshots=ours + theirs))
+    claims.claim_sync(spark, first, settings)
+    before = tracker(1)
+
+    keyless = sheet(20, "Claim Tracker", ["Site*"], fetched_at=LATER)
+    tables = portfolio(
+        sheet_snapshots=[*ours, *theirs, keyless],
+        outage_records=[eligible_record(1, "1", site="Ridge"), eligible_record(2, "9", 2)],
+    )
+    claims.claim_sync(spark, land(tmp_path / "second", **tables), next_run(settings))
+    assert len(before) == 26 and tracker(1) == before
+    assert len(tracker(2)) == 26
+
+
 @pytest.mark.parametrize("data", ["fleet_dir", "awkward_dir"])
 def test_requests_carry_exactly_the_payload_cells(spark, data, request):
     data_dir = request.getfixturevalue(data)
@@ -210,19 +217,25 @@ def test_a_failed_middle_batch_marks_only_its_own_rows(spark, tmp_path, settings
     assert "status" in stored(spark, settings, "update_ledger").read().columns
 
 
-def test_a_rerun_queues_nothing_twice_even_if_the_batches_shift(spark, tmp_path, settings):
-    claims.outbox_batches(spark, land(tmp_path / "first", **portfolio()), settings)
-    records = [*portfolio()["outage_records"], eligible_record(9, "0")]
-    grown = land(tmp_path / "grown", **portfolio(outage_records=records))
+def test_a_rerun_queues_only_what_has_changed_even_if_the_batches_shift(spark, tmp_path, settings):
+    def queue(run, *records):
+        snapshots = [*portfolio()["sheet_snapshots"], sheet(4, "Claim Archive", [], [], 1, LATER)]
+        tables = portfolio(sheet_snapshots=snapshots, outage_records=records)
+        batches = claims.outbox_batches(spark, land(tmp_path / f"{run.run_at.day}", **tables), run)
+        queued = stored(spark, settings, "claim_outbox", Outbox).read()
+        columns = ["write_kind", "batch_no", "claim_ids"]
+        return [tuples_of(rows, *columns) for rows in (batches, queued)]
 
-    batches = claims.outbox_batches(spark, grown, next_run(settings))
-    assert tuples_of(batches, "write_kind", "claim_ids") == [("add", ["0", "3"]), ("update", ["1"])]
-    queued = stored(spark, settings, "claim_outbox", Outbox).read()
-    assert tuples_of(queued, "write_kind", "claim_ids") == [
-        ("add", ["0"]),
-        ("add", ["3"]),
-        ("update", ["1"]),
-    ]
+    _, first = queue(settings, eligible_record(2, "2"), eligible_record(3, "3"))
+    assert first == [("add", 0, ["3"]), ("update", 0, ["2"])]
+
+    batches, second = queue(next_run(settings), *(eligible_record(n, str(n)) for n in range(4)))
+    assert batches == [("add", 0, ["0", "3"]), ("update", 0, ["1", "2"])]
+    assert second == sorted([*first, ("add", 1, ["0"]), ("update", 1, ["1"])])
+
+    moved = [eligible_record(1, "1"), *(eligible_record(n, str(n), site="Ridge") for n in (2, 3))]
+    _, third = queue(next_run(next_run(settings)), *moved)
+    assert third == [*second, ("update", 2, ["2"])]
 
 
 def test_tasks_are_queued_once_and_only_under_confirmed_phases(spark, tmp_path, settings):
@@ -256,6 +269,38 @@ def test_a_row_that_failed_alone_is_not_queued_again(spark, tmp_path, settings):
     assert stored(spark, settings, "retry_outbox", Outbox).read().count() == 1
 
 
+def test_retries_are_queued_once_with_sheet_parent_and_cells(spark, tmp_path, settings):
+    acks = [ack(1, "3", "add"), ack(2, "3", "phase", template_idx=3)]
+    acks += [ack(10 + n, "3", "task", "failed", template_idx=n) for n in (5, 4, 14, 23)]
+    acks += [ack(50 + n, "3", "task", None, template_idx=n, run_at=LATER) for n in (6, 7)]
+    data_dir = land(tmp_path / "first", **portfolio(write_acks=acks))
+    requests = ledgers.retry_requests(spark, data_dir, settings)
+    assert tuples_of(requests, "template_idx", "retry_state", "sheet_id", "parent_row_id") == [
+        (4, "ready", 9001, 5002),
+        (5, "ready", 9001, 5002),
+        (6, "other_run", None, None),
+        (7, "other_run", None, None),
+        (14, "blocked", None, None),
+        (23, "unplanned", None, None),
+    ]
+
+    acks += [ack(70 + n, "3", "task", "failed", n, batch_no=1) for n in (5, 8)]
+    later = land(tmp_path / "later", **portfolio(write_acks=acks))
+    ledgers.retry_requests(spark, later, next_run(settings))
+    queued = stored(spark, settings, "retry_request_outbox", Outbox).read()
+    assert [json.loads(text) for _, text in tuples_of(queued, "template_idx", "request_json")] == [
+        [{"parentId": 5002, "toBottom": True, "cells": [{"columnId": 4, "value": f"step {n}"}]}]
+        for n in (4, 5, 8)
+    ]
+
+
+@pytest.mark.parametrize("data", ["fleet_dir", "awkward_dir"])
+def test_retries_match_their_sql(spark, data, request):
+    data_dir = request.getfixturevalue(data)
+    states = ledgers.retry_requests(spark, data_dir).drop("request_json")
+    assert_matches_sql(states, plain_sql.statement("retry_states"), data_dir)
+
+
 def test_the_run_summary_takes_missing_stages_as_empty(spark, tmp_path, settings):
     run = Run(spark, land(tmp_path, **portfolio()), settings)
     claims.store_portfolios(run)

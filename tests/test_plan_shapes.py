@@ -5,9 +5,10 @@ import re
 import pytest
 
 from tests.builders import land, samples
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, tuples_of
 from wattledger import plain_sql
 from wattledger.jobs import JOBS
+from wattledger.operators import keyed
 from wattledger.operators.keyed import match
 from wattledger.operators.telemetry import time_weighting
 from wattledger.plans import telemetry
@@ -47,7 +48,7 @@ def test_joins_are_by_key_and_nothing_is_broadcast_unmeasured(spark, awkward_dir
     assert not re.search("Cartesian|NestedLoop|Python|Pandas", plan)
     assert not re.search(r"Filter .*(from_json|regexp_extract)", plan)
     for broadcast in re.findall(r"BroadcastExchange.*\n(?:.*Filter.*\n)?(.*)", plan):
-        assert "TakeOrderedAndProject" in broadcast
+        assert "Scan ExistingRDD[snapshot_id" in broadcast
 
 
 def test_versions_of_a_claim_are_thinned_before_the_shuffle(spark, awkward_dir, plan_of):
@@ -58,19 +59,51 @@ def test_versions_of_a_claim_are_thinned_before_the_shuffle(spark, awkward_dir,
 
 
 def test_sheet_scans_read_only_the_wanted_sheets_and_fields(spark, awkward_dir, plan_of):
-    scans = re.findall(r"FileScan.*", plan_of(JOBS["claim_names"](spark, awkward_dir)))
-    assert all("EqualTo(sheet_name,Claim Tracker)" in scan for scan in scans)
-    assert ["sheet_rows" in scan for scan in scans] == [True, False]
-    assert "display_value" in scans[0] and "hyperlink" not in scans[0]
+    (scan,) = re.findall(r"FileScan.*", plan_of(JOBS["claim_names"](spark, awkward_dir)))
+    assert "EqualTo(sheet_name,Claim Tracker)" in scan
+    assert "display_value" in scan and "hyperlink" not in scan
 
 
-def test_samples_are_shuffled_once_and_never_by_tag_alone(spark, awkward_dir, plan_of):
-    plan = plan_of(JOBS["telemetry_rollup"](spark, awkward_dir), run=True)
+@pytest.mark.parametrize("job", ["claim_names", "sheet_column_catalog"])
+def test_sheet_bodies_are_not_shuffled(spark, awkward_dir, plan_of, job):
+    assert "partitioning" not in plan_of(JOBS[job](spark, awkward_dir))
+
+
+@pytest.mark.parametrize("job", ["claim_names", "claim_sync"])
+def test_too_many_keys_to_broadcast_are_joined(spark, awkward_dir, monkeypatch, plan_of, job):
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_KEY_BYTES", 0)
+    result = JOBS[job](spark, awkward_dir)
+    assert "Broadcast" not in plan_of(result)
+    assert_matches_sql(result, plain_sql.statement(job), awkward_dir)
+
+
+def test_samples_are_read_and_shuffled_once_and_never_by_tag_alone(spark, tmp_path, plan_of):
+    data_dir = land(tmp_path, sensor_samples=samples("t", (0, 1), (4000, 2)))
+    plan = plan_of(JOBS["time_weighted_summary"](spark, data_dir), run=True)
     keys = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", re.sub(r"#\d+L?", "", plan))
-    assert keys == ["tag", "hour, tag"]
+    assert keys == ["tag", "hour, tag", "(zero - 1), hex(zero)"]
+    assert plan.count("FileScan") == 1
     assert re.search(r"Exchange hashpartitioning\(tag.*\n.*HashAggregate", plan)
 
 
+def test_a_flood_of_copies_is_shared_out(spark, conf, plan_of):
+    conf(
+        {
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        }
+    )
+    flood = spark.range(0, 200_000, 1, 8).selectExpr(
+        "id % 1000 AS sample_id",
+        "string(id < 0) AS tag",
+        "timestamp_seconds(IF(id = 0, 60, 0)) AS ts",
+        "double(id % 1000) AS reading",
+    )
+    summary = time_weighting.summarize(flood)
+    assert "skew=true" in plan_of(summary, run=True)
+    assert tuples_of(summary, "avg_reading", "covered_seconds") == [(999, 60)]
+
+
 def test_chosen_months_reach_the_scan(spark, awkward_dir, plan_of):
     raw = Run(spark, awkward_dir).landed.table("sensor_samples")
     plan = plan_of(time_weighting.summarize(raw, months=[(2024, 8)]))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
-from wattledger.functions.sql import exprs, literal
+from wattledger.functions.sql import exprs, is_in, literal
 from wattledger.operators.keyed import keep_first
 from wattledger.operators.ordered import with_neighbours
 from wattledger.settings import ClaimRules, Eligibility
@@ -13,6 +15,23 @@ from wattledger.settings import ClaimRules, Eligibility
 CLAIM = ["portfolio_id", "claim_id"]
 MOST_CURRENT_FIRST = "fetched_at DESC, fetch_id"
 
+_ELIGIBILITY_INPUTS = ("insurable", "reported_at", "technology", "repair_cost", "downtime_hours")
+
+
+def essentials(decoded: DataFrame, field_ids: Iterable[str]) -> DataFrame:
+    """Decoded records cut down to what is needed to pick the open claims and the rejects.
+
+    Only `field_ids` stay in `fields`, and only a record without a claim keeps its text.
+    """
+    return decoded.selectExpr(
+        *CLAIM,
+        "fetch_id",
+        "fetched_at",
+        *_ELIGIBILITY_INPUTS,
+        f"map_filter(fields, (id, value) -> {is_in('id', field_ids)}) AS fields",
+        "IF(claim_id IS NULL, record_json, NULL) AS record_json",
+    )
+
 
 def current_outages(decoded: DataFrame) -> DataFrame:
     """The current record of each claim: the latest fetch, then the first to land."""

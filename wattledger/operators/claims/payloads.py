@@ -13,6 +13,15 @@ from wattledger.operators.ordered import assign_batches
 from wattledger.settings import ClaimRules, SheetLayout
 from wattledger.sources.sheets import column_id_of
 
+_SUBTASK_ROW = """to_json(struct(
+    parent_row_id AS parentId,
+    true AS toBottom,
+    transform(cells, cell -> struct(
+        cell.column_id AS columnId,
+        cell.text_value AS value,
+        cell.formula AS formula,
+        IF(cell.link_url IS NULL, NULL, struct(cell.link_url AS url)) AS hyperlink)) AS cells))"""
+
 
 def with_cells(
     plan: DataFrame,
@@ -49,16 +58,13 @@ def with_cells(
     return computed_once(placed, cells=cells).drop("details", "slots")
 
 
-def claim_requests(payloads: DataFrame, rules: ClaimRules) -> DataFrame:
-    """One row per request of up to `rules.batch_size` claims, for each tracker and write kind.
-
-    Eligible claims go first, then by id, so that the same plan always makes the same requests.
-    """
+def request_rows(payloads: DataFrame) -> DataFrame:
+    """Each claim's cells as the `json` that stands for its row in a request."""
     cell = """struct(
         cell.column_id AS columnId,
         coalesce(CAST(cell.number_value AS variant), CAST(cell.text_value AS variant)) AS value,
         cell.formula AS formula)"""
-    rows = payloads.selectExpr(
+    return payloads.selectExpr(
         *CLAIM,
         "write_kind",
         "sheet_id",
@@ -67,6 +73,13 @@ def claim_requests(payloads: DataFrame, rules: ClaimRules) -> DataFrame:
         "size(cells) AS cell_count",
         f"to_json(struct(sheet_row_id AS id, transform(cells, cell -> {cell}) AS cells)) AS json",
     )
+
+
+def claim_requests(rows: DataFrame, rules: ClaimRules) -> DataFrame:
+    """One row per request of up to `rules.batch_size` `request_rows`, per tracker and write kind.
+
+    Eligible claims go first, then by id, so that the same plan always makes the same requests.
+    """
     queue = ["portfolio_id", "write_kind"]
     return (
         assign_batches(rows, queue, ["is_manual", "claim_id"], rules.batch_size)
@@ -81,33 +94,67 @@ def claim_requests(payloads: DataFrame, rules: ClaimRules) -> DataFrame:
         .selectExpr(
             "* EXCEPT (members)",
             "members.claim_id AS claim_ids",
+            "transform(members.json, json -> md5(json)) AS row_digests",
             "concat('[', array_join(members.json, ','), ']') AS request_json",
         )
     )
 
 
-def without_queued_adds(payloads: DataFrame, queued: DataFrame) -> DataFrame:
-    """Drop the adds that `queued` requests already hold; sending one again would double its row."""
-    write = ["portfolio_id", "run_at", "write_kind"]
-    adds = queued.where("write_kind = 'add'").selectExpr(*write, "explode(claim_ids) AS claim_id")
-    return payloads.join(adds, [*write, "claim_id"], "left_anti")
+def further_requests(rows: DataFrame, queued: DataFrame, rules: ClaimRules) -> DataFrame:
+    """Requests, numbered after those `queued`, for the `request_rows` that are still to be sent.
+
+    A queued add is never sent again, since that would double its row. An update is if it differs
+    from the last one queued for its claim.
+    """
+    queue = ["portfolio_id", "run_at", "write_kind"]
+    sent = (
+        queued.selectExpr(*queue, "batch_no", "inline(arrays_zip(claim_ids, row_digests))")
+        .groupBy(*queue, *exprs("claim_ids AS claim_id"))
+        .agg(*exprs("max_by(row_digests, batch_no) AS last_digest"))
+    )
+    due = rows.join(sent, [*queue, "claim_id"], "left").where(
+        "last_digest IS NULL OR write_kind = 'update' AND last_digest != md5(json)"
+    )
+    taken = queued.groupBy(queue).agg(*exprs("max(batch_no) + 1 AS first_free"))
+    return match(claim_requests(due, rules), taken, queue, "left").selectExpr(
+        "* EXCEPT (batch_no, first_free)", "batch_no + coalesce(first_free, 0) AS batch_no"
+    )
 
 
 def subtask_requests(subtasks: DataFrame) -> DataFrame:
     """One request per parent row, holding the phases or tasks to add under it in template order."""
-    cell = """struct(
-        cell.column_id AS columnId,
-        cell.text_value AS value,
-        cell.formula AS formula,
-        IF(cell.link_url IS NULL, NULL, struct(cell.link_url AS url)) AS hyperlink)"""
-    row = f"""to_json(struct(
-        parent_row_id AS parentId, true AS toBottom, transform(cells, cell -> {cell}) AS cells))"""
+    member = f"struct(template_idx, {_SUBTASK_ROW} AS json)"
     return (
         subtasks.groupBy(*CLAIM, "sheet_id", "run_at", "write_kind", "phase_idx", "parent_row_id")
-        .agg(*exprs(f"sort_array(collect_list(struct(template_idx, {row} AS json))) AS members"))
+        .agg(*exprs(f"sort_array(collect_list({member})) AS members"))
         .selectExpr(
             "* EXCEPT (members)",
             "members.template_idx AS template_idxs",
             "concat('[', array_join(members.json, ','), ']') AS request_json",
         )
     )
+
+
+def one_row_requests(retries: DataFrame, portfolios: DataFrame, subtasks: DataFrame) -> DataFrame:
+    """Give each of the `retries` its `retry_state` and, if that is 'ready', what it must send.
+
+    Only a write of the current tracker's run can be sent, and only if it is among the planned
+    `subtasks` and its parent row exists.
+    """
+    run, subtask = ["portfolio_id", "run_at"], ["write_kind", "claim_id", "template_idx"]
+    current = portfolios.selectExpr(*run, "true AS is_current")
+    planned = subtasks.select(*run, *subtask, "sheet_id", "parent_row_id", "cells")
+    state = """CASE
+        WHEN is_current IS NULL THEN 'other_run'
+        WHEN sheet_id IS NULL THEN 'unplanned'
+        WHEN parent_row_id IS NULL THEN 'blocked'
+        ELSE 'ready'
+    END"""
+    request = f"""struct(sheet_id, parent_row_id, size(cells) AS cell_count,
+        concat('[', {_SUBTASK_ROW}, ']') AS request_json)"""
+    return (
+        match(retries.join(planned, [*run, *subtask], "left"), current, run, "left")
+        .selectExpr("*", f"{state} AS retry_state")
+        .selectExpr("*", f"IF(retry_state = 'ready', {request}, NULL) AS request")
+        .select(*run, *subtask, "retry_no", "retry_state", "request.*")
+    )

@@ -13,9 +13,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from wattledger.functions.numbers import number
-from wattledger.functions.sql import literal
+from wattledger.functions.sql import exprs, literal
 from wattledger.operators.claims.outages import CLAIM
-from wattledger.operators.keyed import match
+from wattledger.operators.keyed import broadcast_if_small, match
+from wattledger.session import checkpoint
 from wattledger.sources.sheets import row_table, with_column_id
 
 # A number that is written back this close to the cell's own is no change.
@@ -37,11 +38,19 @@ def tracker_table(trackers: DataFrame) -> DataFrame:
     )
 
 
-def refresh_trackers(stored: DataFrame, trackers: DataFrame) -> DataFrame:
-    """The stored trackers, each replaced by its current snapshot unless made from that one."""
-    fresh = trackers.join(stored.select("snapshot_id").distinct(), "snapshot_id", "left_anti")
-    kept = match(stored, fresh.select("portfolio_id"), ["portfolio_id"], "left_anti")
-    return kept.unionByName(tracker_table(fresh))
+def refresh_trackers(stored: DataFrame, snapshots: DataFrame, portfolios: DataFrame) -> DataFrame:
+    """The stored trackers, each replaced by its current snapshot unless made from that one.
+
+    The stored rows of a portfolio that has a `problem` stay as they are, whatever has landed.
+    """
+    made_from = stored.groupBy("portfolio_id").agg(*exprs("max(snapshot_id) AS stored_id"))
+    fresh = broadcast_if_small(
+        portfolios.join(made_from, "portfolio_id", "left")
+        .where("stored_id IS NULL OR problem IS NULL AND stored_id != snapshot_id")
+        .select("portfolio_id", "snapshot_id")
+    )
+    kept = match(stored, fresh, ["portfolio_id"], "left_anti")
+    return kept.unionByName(tracker_table(snapshots.join(fresh, "snapshot_id", "left_semi")))
 
 
 def apply_writes(
@@ -70,29 +79,18 @@ def apply_writes(
         )
 
     claim_key = f"coalesce(string(sheet_row_id), {new_key('0')})"
-    writes = as_writes(
-        payloads, claim_key, "string(NULL)", "0", _cells(figure="cell.number_value")
-    ).union(
-        as_writes(
-            subtasks,
-            new_key("template_idx"),
-            new_key("coalesce(phase_idx, 0)"),
-            "template_idx",
-            _cells(link="cell.link_url"),
-        )
+    claims = checkpoint(
+        as_writes(payloads, claim_key, "string(NULL)", "0", _cells(figure="cell.number_value"))
     )
-    untouched = "filter(cells, cell -> NOT array_contains(written.cells.column_id, cell.column_id))"
-    return tracker.join(writes, _ROW_KEY, "full").selectExpr(
-        *_ROW_KEY,
-        "coalesce(snapshot_id, written.snapshot_id) AS snapshot_id",
-        "IF(row_order IS NULL, written.parent_key, parent_key) AS parent_key",
-        "coalesce(row_order, written.row_order) AS row_order",
-        f"""CASE
-            WHEN row_order IS NULL THEN written.cells
-            WHEN written IS NULL OR written.parent_key IS NOT NULL THEN cells
-            ELSE concat({untouched}, written.cells)
-        END AS cells""",
+    copies = as_writes(
+        subtasks,
+        new_key("template_idx"),
+        new_key("coalesce(phase_idx, 0)"),
+        "template_idx",
+        _cells(link="cell.link_url"),
     )
+    inserted = copies.join(tracker.where("startswith(row_key, 'new/')"), _ROW_KEY, "left_anti")
+    return _write_claims(tracker, claims).unionByName(inserted.select(*_ROW_KEY, "written.*"))
 
 
 def filled_cells(tracker: DataFrame) -> DataFrame:
@@ -131,6 +129,20 @@ def changed_cells(payloads: DataFrame, trackers: DataFrame) -> DataFrame:
     )
 
 
+def _write_claims(tracker: DataFrame, claims: DataFrame) -> DataFrame:
+    """Only the rows that are written to meet their payloads; the others pass straight through."""
+    keys = broadcast_if_small(claims.select(_ROW_KEY))
+    untouched = "filter(cells, cell -> NOT array_contains(written.cells.column_id, cell.column_id))"
+    written = claims.join(match(tracker, keys, _ROW_KEY, "left_semi"), _ROW_KEY, "left").selectExpr(
+        *_ROW_KEY,
+        "coalesce(snapshot_id, written.snapshot_id) AS snapshot_id",
+        "parent_key",
+        "coalesce(row_order, written.row_order) AS row_order",
+        f"concat(coalesce({untouched}, array()), written.cells) AS cells",
+    )
+    return match(tracker, keys, _ROW_KEY, "left_anti").unionByName(written)
+
+
 def _cells(text: str = "cell.text_value", figure: str = "NULL", link: str = "NULL") -> str:
     return f"""transform(cells, cell -> struct(
         cell.column_id AS column_id,

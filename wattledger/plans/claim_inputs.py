@@ -35,10 +35,10 @@ def current_outages(run: Run) -> DataFrame:
     return outages.current_outages(records(run))
 
 
-def work_list(run: Run) -> DataFrame:
-    """The open claims, with their records."""
+def work_list(run: Run, decoded: DataFrame | None = None) -> DataFrame:
+    """The open claims with their records, which are decoded here unless they are given."""
     return outages.work_list(
-        current_outages(run),
+        outages.current_outages(records(run) if decoded is None else decoded),
         run.landed.table("manual_claims"),
         run.settings.eligibility,
         run.settings.claims,

@@ -9,21 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from wattledger.operators.claims import fields, outages, payloads, planning, settlement, upsert
 from wattledger.operators.claims.mapping import FieldMapping
 from wattledger.operators.claims.outages import CLAIM
-from wattledger.operators.keyed import only_matching
+from wattledger.operators.keyed import broadcast_if_small, match
 from wattledger.operators.sheets import templates, trackers
 from wattledger.plans import claim_inputs
-from wattledger.plans.outages import (
-    extract_claims,
-    quarantine_records,
-    store_details,
-    store_open_claims,
-)
+from wattledger.plans.outages import extract_and_quarantine, store_details, store_open_claims
 from wattledger.plans.trackers import store_claim_keys
 from wattledger.run import Run, log
 from wattledger.session import checkpoint, in_parallel
 from wattledger.settings import DEFAULTS, Settings
 from wattledger.sinks.outbox import Outbox
-from wattledger.sources.sheets import SHOWN_FIELDS, current_sheets
+from wattledger.sources.sheets import SHOWN_FIELDS, chosen_sheets, current_sheets
 
 PLAN_COLUMNS = (*CLAIM, "origin", "write_kind", "sheet_row_id")
 
@@ -79,17 +74,17 @@ def outbox_batches(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     """Pack the planned writes into requests, and queue those that the outbox does not hold yet.
 
     If the plan has changed since the tracker was fetched, a claim is still queued as an add only
-    once, whichever batch it now falls in.
+    once, and as an update only if its cells have changed. Such requests are numbered after those
+    that are queued.
     """
     run = Run(spark, data_dir, settings)
-    writes = _payloads(run)
-    requests = run.store("claim_requests", payloads.claim_requests(writes, settings.claims))
+    rows = checkpoint(payloads.request_rows(_payloads(run)))
+    requests = run.store("claim_requests", payloads.claim_requests(rows, settings.claims))
     outbox, to_queue = Outbox(run.output / "claim_outbox"), requests
     if outbox.versions():
-        unqueued = payloads.without_queued_adds(writes, outbox.read(requests.schema))
-        to_queue = payloads.claim_requests(unqueued, settings.claims)
-    run.write(outbox, outbox.unqueued(to_queue, identity=["sheet_id", "claim_ids", "request_json"]))
-    return requests.drop("run_at")
+        to_queue = payloads.further_requests(rows, outbox.read(requests.schema), settings.claims)
+    run.write(outbox, outbox.unqueued(to_queue, ["sheet_id", "batch_no"]))
+    return requests.drop("run_at", "row_digests")
 
 
 def claim_sync(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -161,7 +156,7 @@ def stale_tracked_claims(
     """The tracker rows that a sync neither refreshes nor deletes, and why."""
     run = Run(spark, data_dir, settings)
     synced = planning.ready(claim_inputs.portfolios(run))
-    sheets = run.landed.snapshots(*SHOWN_FIELDS).join(synced, "snapshot_id", "left_semi")
+    sheets = chosen_sheets(run.landed.snapshots(*SHOWN_FIELDS), synced)
     return planning.stale_rows(
         trackers.claim_rows(sheets, settings.sheets),
         planning.locate_claims(claim_inputs.claim_keys(run), settings.claims),
@@ -190,12 +185,11 @@ def sync_claims(run: Run) -> ClaimOutputs:
     mapping = claim_inputs.field_mapping(run)
     if layout.claim_id not in mapping.sources_by_title(layout, rules):
         log.warning("No field is mapped to %r, so added claims will show no id", layout.claim_id)
-    extract, portfolios, keys, template_rows, _ = run.together(
-        lambda run: extract_claims(run, mapping),
+    extract, portfolios, keys, template_rows = run.together(
+        lambda run: extract_and_quarantine(run, mapping),
         store_portfolios,
         store_claim_keys,
         lambda run: run.store("template_rows", claim_inputs.template_rows(run)),
-        quarantine_records,
     )
     ready = planning.ready(portfolios)
     decided, details, _ = in_parallel(
@@ -208,13 +202,15 @@ def sync_claims(run: Run) -> ClaimOutputs:
     adds = plan.where("write_kind = 'add'").select(*CLAIM, "snapshot_id")
     subtasks = templates.expand_under(adds, template_rows, rules)
     claims = _with_cells(run, plan, ready, mapping)
-    tracker, stored_plan = in_parallel(
+    summary = settlement.summarize_writes(ready, decided, subtasks)
+    tracker, stored_plan, ready_ids = in_parallel(
         run.spark,
         lambda: _upsert_tracker(run, portfolios, claims, subtasks),
         lambda: run.store("claim_plan", plan.select(*PLAN_COLUMNS)),
+        lambda: broadcast_if_small(ready.select("portfolio_id")),
     )
-    run.store("claim_sync_summary", settlement.summarize_writes(ready, decided, subtasks))
-    synced = only_matching(tracker, ready, ["portfolio_id"])
+    run.store("claim_sync_summary", summary)
+    synced = match(tracker, ready_ids, ["portfolio_id"], "left_semi")
     return ClaimOutputs(details, stored_plan, upsert.filled_cells(synced))
 
 
@@ -227,11 +223,11 @@ def _upsert_tracker(
     run: Run, portfolios: DataFrame, claims: DataFrame, subtasks: DataFrame
 ) -> DataFrame:
     """Write to the very snapshots that the plan was made from, even if newer ones have landed."""
-    table = run.table("claim_tracker")
-    sheets = run.landed.table("sheet_snapshots").join(portfolios, "snapshot_id", "left_semi")
-    before = upsert.tracker_table(sheets)
+    table, snapshots = run.table("claim_tracker"), run.landed.table("sheet_snapshots")
     if table.versions():
-        before = upsert.refresh_trackers(table.read(before.schema), sheets)
+        before = upsert.refresh_trackers(table.read(), snapshots, portfolios)
+    else:
+        before = upsert.tracker_table(chosen_sheets(snapshots, portfolios))
     return run.store("claim_tracker", upsert.apply_writes(before, claims, subtasks, run.run_at))
 
 

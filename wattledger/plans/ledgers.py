@@ -100,6 +100,27 @@ def requeue_failed(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return retries
 
 
+def retry_requests(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Queue the failed subtasks as one-row requests that can be sent, and say why others cannot.
+
+    A parent's requests lie together in template order. No write is ever queued twice.
+    """
+    run = Run(spark, data_dir, settings)
+    acks = run.landed.table("write_acks")
+    retries, subtasks = in_parallel(
+        spark,
+        lambda: answers.rows_to_resend(acks),
+        lambda: settlement.with_send_state(_subtasks(run), acks),
+    )
+    requests = run.store(
+        "retry_requests", payloads.one_row_requests(retries, claim_inputs.portfolios(run), subtasks)
+    )
+    outbox = Outbox(run.output / "retry_request_outbox")
+    ready = requests.where("retry_state = 'ready'").drop("retry_state")
+    run.write(outbox, outbox.unqueued(ready, ["sheet_id", "claim_id", "template_idx"]))
+    return requests
+
+
 def subtask_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store how many phases and tasks were created, and how many failed, under each added claim."""
     return _store_subtask_ledger(Run(spark, data_dir, settings))

@@ -45,7 +45,10 @@ def outage_table(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
         "latitude",
         "longitude",
     )
-    stored, _ = run.together(lambda run: run.store("outages", typed), quarantine_records)
+    unusable = records.unusable_records(run.landed.table("outage_records"))
+    stored, _ = in_parallel(
+        spark, lambda: run.store("outages", typed), lambda: _quarantine(run, unusable)
+    )
     return stored
 
 
@@ -81,7 +84,10 @@ def claim_details(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     """
     run = Run(spark, data_dir, settings)
     field_mapping = claim_inputs.field_mapping(run)
-    extract, _ = run.together(lambda run: extract_claims(run, field_mapping), _store_field_schema)
+    decoded = outages.essentials(claim_inputs.records(run), field_mapping.field_ids.values())
+    extract, _ = run.together(
+        lambda run: _extract_claims(run, decoded, field_mapping), _store_field_schema
+    )
     details, _ = in_parallel(
         spark,
         lambda: store_details(run, extract),
@@ -137,22 +143,16 @@ def store_open_claims(run: Run) -> DataFrame:
     return run.store("open_claims", claims, **_BY_ORIGIN)
 
 
-def quarantine_records(run: Run) -> DataFrame:
-    """Store the records that are unreadable or have no id, with their original text."""
-    unusable = records.unusable_records(run.landed.table("outage_records"))
-    return run.report("record_rejects", unusable, "outage records cannot be used")
-
-
-def extract_claims(run: Run, field_mapping: mapping.FieldMapping) -> DataFrame:
-    """Store the work list with each claim's `details`, so that later steps parse no JSON."""
-    claims = claim_inputs.work_list(run).select(*OPEN_CLAIM_COLUMNS, "fields")
-    return run.store(
-        "claim_extract",
-        fields.with_details(claims, field_mapping, run.settings.fields, run.settings.claims),
-        successful_claims="count(fetch_id)",
-        failed_claims="count_if(fetch_id IS NULL)",
-        success_rate=ratio("100 * count(fetch_id)", "count(*)", places=1),
+def extract_and_quarantine(run: Run, field_mapping: mapping.FieldMapping) -> DataFrame:
+    """Decode the records once, store the unusable ones, and store and return the claim extract."""
+    field_ids = field_mapping.field_ids.values()
+    decoded = checkpoint(outages.essentials(claim_inputs.records(run), field_ids))
+    extract, _ = in_parallel(
+        run.spark,
+        lambda: _extract_claims(run, decoded, field_mapping),
+        lambda: _quarantine(run, records.rejected_records(decoded)),
     )
+    return extract
 
 
 def store_details(run: Run, extract: DataFrame) -> DataFrame:
@@ -169,6 +169,22 @@ def store_details(run: Run, extract: DataFrame) -> DataFrame:
     return stored
 
 
+def _quarantine(run: Run, unusable: DataFrame) -> None:
+    run.report("record_rejects", unusable, "outage records cannot be used")
+
+
+def _extract_claims(run: Run, decoded: DataFrame, field_mapping: mapping.FieldMapping) -> DataFrame:
+    """Store the work list with each claim's `details`, so that later steps parse no JSON."""
+    claims = claim_inputs.work_list(run, decoded).select(*OPEN_CLAIM_COLUMNS, "fields")
+    return run.store(
+        "claim_extract",
+        fields.with_details(claims, field_mapping, run.settings.fields, run.settings.claims),
+        successful_claims="count(fetch_id)",
+        failed_claims="count_if(fetch_id IS NULL)",
+        success_rate=ratio("100 * count(fetch_id)", "count(*)", places=1),
+    )
+
+
 def _store_field_schema(run: Run) -> DataFrame:
     schema = mapping.field_schema(
         run.landed.table("record_fields"), claim_inputs.mapping_table(run), run.settings.fields

@@ -20,8 +20,9 @@ class Outbox(AppendTable):
         """The requests that are not in the outbox yet, with a sheet's requests kept together.
 
         Two requests are the same if they agree in portfolio, run, kind and the `identity` columns.
+        These also give their order, so the sheet should come first among them if it is known.
         """
         parts = ", ".join(["portfolio_id", "unix_micros(run_at)", "write_kind", *identity])
         identified = requests.selectExpr(f"sha2(to_json(struct({parts})), 256) AS request_id", "*")
         new = self.unstored(identified, "request_id")
-        return new.sortWithinPartitions("write_kind", "portfolio_id")
+        return new.orderBy("write_kind", "portfolio_id", *identity)

@@ -66,9 +66,13 @@ def unusable_records(records: DataFrame) -> DataFrame:
 
     Only the id is decoded; the parser checks and skips the other members.
     """
+    return rejected_records(_identified(records, f"struct<`{CLAIM_ID_FIELD}`: variant>"))
+
+
+def rejected_records(decoded: DataFrame) -> DataFrame:
+    """`unusable_records` for records that have been decoded already."""
     return (
-        _identified(records, f"struct<`{CLAIM_ID_FIELD}`: variant>")
-        .where("claim_id IS NULL")
+        decoded.where("claim_id IS NULL")
         .selectExpr(
             "portfolio_id",
             "fetch_id",
