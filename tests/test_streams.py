@@ -2,19 +2,33 @@
 
 import os
 from dataclasses import replace
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import price_model
-from tests.builders import frame, land, landed_rows, samples, sheet, stop_at
+from tests.builders import (
+    EARLIER,
+    FETCHED,
+    LATER,
+    eligible_record,
+    frame,
+    land,
+    landed_rows,
+    samples,
+    sheet,
+    stop_at,
+)
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, sql_rows, tuples_of
 from wattledger import plain_sql
 from wattledger.jobs import JOBS
+from wattledger.operators.keyed import WantedKeys
 from wattledger.operators.prices import schedule
 from wattledger.operators.prices.changes import DELTA_COLUMNS
 from wattledger.run import Run
 from wattledger.settings import StreamOptions
+from wattledger.streaming.claim_plan import ClaimPlanStream
 from wattledger.streaming.claims import ClaimStream
 from wattledger.streaming.prices import PriceStream, stream_price_sync
 from wattledger.streaming.telemetry import LandedSummaryStream, SessionStream, SummaryStream
@@ -22,6 +36,15 @@ from wattledger.streaming.telemetry import LandedSummaryStream, SessionStream, S
 DAY = 86_400
 
 
+def rows_scanned(rows):
+    """Compute `rows`, and give the number of rows that this took out of Parquet files."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(n) for n in range(leaves.size()))
+    files = (scan for scan in scans if scan.nodeName().startswith("Scan parquet"))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in files)
+
+
 @pytest.mark.parametrize(
     ("job", "table", "after"),
     [
@@ -30,6 +53,7 @@ DAY = 86_400
         ("stream_tag_sessions", "sessions", True),
         ("stream_landed_summaries", "figures", True),
         ("stream_claim_sync", "claims", True),
+        ("stream_claim_plan", "plan", False),
         ("stream_write_ledger", "write_states", True),
     ],
 )
@@ -78,6 +102,104 @@ def test_a_sheet_that_is_delivered_twice_is_applied_once(spark, tmp_path, settin
     assert tuples_of(stream.rejects.read(), "reason") == [("bad_price",)]
 
 
+def price_sheets(*ids):
+    """Each sheet is fetched a day after the one before, and has a new price for its own month."""
+    return [
+        sheet(n, "Price Thresholds", ["Subplant", f"{n}/1/25"], [["1", str(n)]])
+        | {"fetched_at": FETCHED + timedelta(days=n)}
+        for n in ids
+    ]
+
+
+@pytest.mark.parametrize("most_files", [1, 1000])
+def test_no_sheet_is_lost_where_the_ids_of_files_interleave(spark, tmp_path, settings, most_files):
+    data_dir = land(tmp_path / "in", price_history=[])
+    inbox = f"{data_dir}/sheet_snapshots.parquet"
+    for ids in [(2, 4), (1, 3)]:
+        sheets = frame(spark, "sheet_snapshots", price_sheets(*ids))
+        sheets.coalesce(1).write.parquet(inbox, "append")
+    settings = replace(settings, streams=StreamOptions(most_files, replay_deliveries=1))
+    followed = PriceStream(Run(spark, data_dir, replace(settings, output_dir=None)))
+    followed.start(inbox).awaitTermination()
+    for appended in (followed.result(), stream_price_sync(spark, data_dir, settings)):
+        assert tuples_of(appended, "snapshot_id") == [(1,), (2,), (3,), (4,)]
+
+
+def test_a_sheet_that_lands_after_its_turn_is_reported(spark, tmp_path, settings, caplog):
+    stream = PriceStream(Run(spark, land(tmp_path, price_history=[]), settings))
+    for snapshot_id in (2, 1):
+        stream.apply(frame(spark, "sheet_snapshots", price_sheets(snapshot_id)), f"b{snapshot_id}")
+    assert tuples_of(stream.out_of_order.read(), "snapshot_id", "after_snapshot_id") == [(1, 2)]
+    assert "1 price sheets landed out of order" in caplog.text
+
+
+CLAIM_SHEETS = [
+    sheet(1, "Claim Tracker", ["Record #*"]),
+    sheet(2, "Claim Archive", ["Record #*"]),
+    sheet(3, "Task Template", []),
+]
+
+
+def test_the_claim_stream_takes_up_a_new_archive(spark, tmp_path, settings):
+    data_dir = land(tmp_path, sheet_snapshots=CLAIM_SHEETS, manual_claims=[])
+    stream = ClaimStream(Run(spark, data_dir, settings))
+    archive = sheet(4, "Claim Archive", ["Record #*"], ["7"], fetched_at=LATER)
+    land(tmp_path, sheet_snapshots=[*CLAIM_SHEETS, archive])
+    records = [eligible_record(1, "7"), eligible_record(2, "8")]
+    stream.apply(frame(spark, "outage_records", records), "first")
+    assert tuples_of(stream.result(), "claim_id") == [("8",)]
+
+
+def test_the_plan_follows_records_and_sheets_in_any_order(spark, tmp_path, settings):
+    stream = ClaimPlanStream(Run(spark, land(tmp_path, manual_claims=[(1, "3")]), settings))
+
+    def deliver(name, records=(), sheets=()):
+        land(tmp_path / "inbox" / "outage_records" / name, outage_records=records)
+        land(tmp_path / "inbox" / "sheet_snapshots" / name, sheet_snapshots=sheets)
+        stream.start(str(tmp_path / "inbox")).awaitTermination()
+        plan = tuples_of(stream.result(), "concat_ws(' ', claim_id, origin, write_kind)")
+        return [row for (row,) in plan + tuples_of(stream.not_ready(), "problem")]
+
+    assert deliver("records", [eligible_record(n, str(n)) for n in range(1, 5)]) == ["no_sheets"]
+    assert deliver("sheets", sheets=CLAIM_SHEETS) == [f"{n} query add" for n in range(1, 5)]
+    keyless = sheet(5, "Claim Tracker", [], fetched_at=LATER)
+    assert deliver("keyless", sheets=[keyless]) == ["no_key_column"]
+
+    records = [
+        eligible_record(10 + n, str(n), changes={41: "no"}, fetched_at=at)
+        for n, at in [(1, EARLIER), (2, LATER), (3, LATER)]
+    ]
+    sheets = [
+        sheet(4, "Claim Tracker", ["Site*", "Record #*"], ["31"], fetched_at=LATER),
+        sheet(6, "Claim Archive", ["Record #*"], ["4"], fetched_at=LATER),
+    ]
+    assert deliver("newer", records, sheets) == ["1 query update", "3 manual add"]
+
+
+@pytest.mark.parametrize("kind", [SummaryStream, SessionStream])
+def test_a_batch_reads_only_the_pages_that_hold_its_tag(spark, tmp_path, monkeypatch, conf, kind):
+    history = spark.range(100_000).selectExpr(
+        "id AS sample_id",
+        "'t' || (id DIV 10) AS tag",
+        "timestamp_seconds(id % 10) AS ts",
+        "1D AS reading",
+        "timestamp_seconds(10) AS received_at",
+    )
+    stream = kind(Run(spark, str(tmp_path)))
+    stream.apply(history, "history")
+
+    among, state_reads = WantedKeys.among, []
+
+    def recording(keys, rows):
+        state_reads.append(among(keys, rows))
+        return state_reads[-1]
+
+    monkeypatch.setattr(WantedKeys, "among", recording)
+    stream.apply(history.where("tag = 't7'"), "one")
+    conf({"spark.sql.adaptive.enabled": "false"})
+    assert [0 < rows_scanned(rows.select("*")) <= 8000 for rows in state_reads] == [True, True]
+
+
 def test_a_late_null_empties_stored_buckets_and_far_days_are_left_alone(spark, tmp_path, settings):
     stream = SummaryStream(Run(spark, str(tmp_path), settings))
     inbox = tmp_path / "inbox"

@@ -18,7 +18,7 @@ class StoredHistory(AppendTable):
 
     def import_once(self, landed: DataFrame) -> None:
         """Start the table from the landed history, unless that has been done."""
-        self.write(landed, "imported")
+        self.write(landed.sortWithinPartitions("portfolio_id"), "imported")
 
     def rows(self) -> DataFrame:
         """All rows as stored."""

@@ -2,32 +2,37 @@
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from functools import partial, reduce
 from itertools import pairwise
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from wattledger.folders import Location
-from wattledger.run import Run
+from wattledger.run import Run, log
 from wattledger.sinks.tables import AppendTable
 from wattledger.sources.landing import SCHEMAS
 
 
 class Stream(ABC):
-    """A stream of one landed table, merged batch by batch into tables under the run's output.
+    """A stream of landed rows, merged batch by batch into tables under the run's output.
 
     Spark's checkpoint decides which files make up which batch, and every table is written once per
     batch label. A batch that is replayed after a stop therefore completes only what it had left.
     """
 
     name: ClassVar[str]
-    # The landed table whose rows arrive, and an integer expression for the order they came in.
-    source: ClassVar[str]
-    arrival: ClassVar[str]
+    # The landed tables whose rows arrive, each with an integer expression for their order.
+    feeds: ClassVar[Mapping[str, str]]
+    # Whether the result depends on that order. Files do not follow it, so a batch of such a stream
+    # takes all that are waiting.
+    is_ordered: ClassVar[bool] = False
 
     def __init__(self, run: Run) -> None:
         self.run = run
@@ -45,15 +50,10 @@ class Stream(ABC):
         """Follow the Parquet files that land under `inbox`, from where the stream last stopped.
 
         With an `interval` such as '5 minutes' it keeps running; without, it ends once caught up.
+        A stream of several tables finds each in a subfolder of its name.
         """
-        rows = (
-            self.run.spark.readStream.schema(SCHEMAS[self.source])
-            .option("recursiveFileLookup", "true")
-            # By default a file that is dated a week before the newest one is silently skipped.
-            .option("maxFileAge", "36500d")
-            .option("maxFilesPerTrigger", self.run.settings.streams.max_files_per_batch)
-            .parquet(Location(self.run.spark, inbox).pattern)
-        )
+        stack = partial(DataFrame.unionByName, allowMissingColumns=True)
+        rows = reduce(stack, (self._follow(inbox, table) for table in self.feeds))
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             rows.writeStream.foreachBatch(lambda batch, no: self.apply(batch, f"batch_{no}"))
@@ -63,22 +63,58 @@ class Stream(ABC):
         )
 
     def replay(self) -> DataFrame:
-        """Deliver the whole landed table in its order of arrival, and return the `result`.
+        """Deliver the whole landed tables in their order of arrival, and return the `result`.
 
         The stream catches up, and stops, after each delivery. This starts a stream from history.
         """
-        landed = self.run.landed.table(self.source)
-        inbox = AppendTable(self.folder / "inbox")
-        first, last = landed.selectExpr(f"min({self.arrival})", f"max({self.arrival})").first()
-        if first is not None:
-            parts = self.run.settings.streams.replay_deliveries
-            cuts = [first + (last + 1 - first) * part // parts for part in range(parts + 1)]
-            for number, (start, end) in enumerate(pairwise(cuts)):
-                delivery = landed.where(f"{self.arrival} BETWEEN {start} AND {end - 1}")
-                inbox.write(delivery, f"delivery_{number}")
-                self.start(inbox.folder.path).awaitTermination()
+        inbox, options = (self.folder / "inbox").path, self.run.settings.streams
+        parts = options.replay_deliveries
+        if self.is_ordered:
+            n_files = sum(self.run.landed.usage(table)[0] for table in self.feeds)
+            parts = max(parts, math.ceil(n_files / options.max_files_per_batch))
+        deliveries = zip(*(self._deliveries(table, parts) for table in self.feeds))
+        for number, delivery in enumerate(deliveries):
+            for table, rows in zip(self.feeds, delivery):
+                AppendTable(self._inbox_of(inbox, table)).write(rows, f"delivery_{number}")
+            self.start(inbox).awaitTermination()
         return self.result()
 
+    @staticmethod
+    def rows_of(batch: DataFrame, table: str) -> DataFrame:
+        """The rows of one landed table in a batch of several."""
+        columns = StructType.fromDDL(SCHEMAS[table]).names
+        return batch.where(f"{columns[0]} IS NOT NULL").select(columns)
+
+    def warn(self, stored: DataFrame, column: str, what: str) -> None:
+        """Log how many of the `stored` rows have a `column`, unless none has."""
+        if count := stored.dropna(subset=[column]).count():
+            log.warning("%d %s; see %s", count, what, self.folder.path)
+
+    def _inbox_of(self, inbox: str, table: str) -> Location:
+        folder = Location(self.run.spark, inbox)
+        return folder / table if len(self.feeds) > 1 else folder
+
+    def _follow(self, inbox: str, table: str) -> DataFrame:
+        reader = (
+            self.run.spark.readStream.schema(SCHEMAS[table])
+            .option("recursiveFileLookup", "true")
+            # By default a file that is dated a week before the newest one is silently skipped.
+            .option("maxFileAge", "36500d")
+        )
+        if not self.is_ordered:
+            reader.option("maxFilesPerTrigger", self.run.settings.streams.max_files_per_batch)
+        return reader.parquet(self._inbox_of(inbox, table).pattern)
+
+    def _deliveries(self, table: str, parts: int) -> list[DataFrame]:
+        """A landed table cut into consecutive ranges of arrival."""
+        landed, arrival = self.run.landed.table(table), self.feeds[table]
+        first, last = landed.selectExpr(f"min({arrival})", f"max({arrival})").first()
+        if first is None:
+            return [landed] * parts
+        cuts = [first + (last + 1 - first) * part // parts for part in range(parts + 1)]
+        ranges = (f"{arrival} BETWEEN {start} AND {end - 1}" for start, end in pairwise(cuts))
+        return list(map(landed.where, ranges))
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:

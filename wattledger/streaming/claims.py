@@ -8,11 +8,10 @@ from wattledger.operators.claims import answers, outages, planning
 from wattledger.operators.claims.outages import CLAIM, MOST_CURRENT_FIRST
 from wattledger.operators.keyed import keep_first, match, only_matching
 from wattledger.plans import claim_inputs
-from wattledger.plans.claims import store_portfolios
 from wattledger.run import Run
-from wattledger.session import in_parallel
+from wattledger.session import checkpoint, in_parallel
 from wattledger.settings import DEFAULTS, Settings
-from wattledger.sinks.tables import AppendTable, KeyedTable
+from wattledger.sinks.tables import KeyedTable, LogTable
 from wattledger.sources.records import decode_records, unusable_records
 from wattledger.streaming.base import Stream
 
@@ -20,12 +19,11 @@ from wattledger.streaming.base import Stream
 class ClaimStream(Stream):
     """Upserts each claim's latest record that is, by itself, eligible or listed by hand.
 
-    The sheets and the hand-kept list are read once, when the stream is set up.
+    The sheets and the hand-kept list are read again whenever their landed files have changed.
     """
 
     name = "claim_stream"
-    source = "outage_records"
-    arrival = "fetch_id"
+    feeds = {"outage_records": "fetch_id"}
 
     _SHOWN = ("plant_name", "technology", "started_at", "repair_cost", "downtime_hours")
     _CLAIMS = """
@@ -37,10 +35,11 @@ class ClaimStream(Stream):
         super().__init__(run)
         self.claims = KeyedTable(self.folder / "claims", CLAIM, prefer=[MOST_CURRENT_FIRST])
         self.rejects = KeyedTable(self.folder / "rejects", ["fetch_id"])
-        self._known_claims, portfolios = run.together(self._store_known_claims, store_portfolios)
-        self._ready = planning.ready(portfolios).select("portfolio_id")
+        self._read_sheets()
 
     def apply(self, batch: DataFrame, label: str) -> None:
+        if self._sheet_files() != self._files_read:
+            self._read_sheets()
         in_parallel(
             self.run.spark,
             lambda: self.claims.upsert(self._taken(batch), label),
@@ -65,19 +64,25 @@ class ClaimStream(Stream):
             *CLAIM, "fetch_id", "fetched_at", "sheet_row_id", *self._SHOWN
         )
 
-    @staticmethod
-    def _store_known_claims(run: Run) -> DataFrame:
+    def _sheet_files(self) -> list[tuple[int, int]]:
+        return [self.run.landed.usage(table) for table in ("sheet_snapshots", "manual_claims")]
+
+    def _read_sheets(self) -> None:
+        run, self._files_read = self.run, self._sheet_files()
         located = planning.locate_claims(claim_inputs.claim_keys(run), run.settings.claims)
         listed = outages.manual_mentions(run.landed.table("manual_claims"))
-        return run.store("known_claims", located.join(listed, CLAIM, "full"))
+        self._known_claims, self._ready = in_parallel(
+            run.spark,
+            lambda: checkpoint(located.join(listed, CLAIM, "full")),
+            lambda: checkpoint(planning.ready(claim_inputs.portfolios(run)).select("portfolio_id")),
+        )
 
 
 class WriteLedgerStream(Stream):
     """Recounts, after each batch of answers, the runs that the batch has answers for."""
 
     name = "write_ledger_stream"
-    source = "write_acks"
-    arrival = "ack_id"
+    feeds = {"write_acks": "ack_id"}
 
     _GROUP = (*answers.RUN, "write_kind")
     _COUNTS = """
@@ -87,12 +92,12 @@ class WriteLedgerStream(Stream):
 
     def __init__(self, run: Run) -> None:
         super().__init__(run)
-        self.states = AppendTable(self.folder / "write_states", partition_by=["day"])
+        self.states = LogTable(self.folder / "write_states", self._GROUP, partition_by=["day"])
         self.counts = KeyedTable(self.folder / "counts", self._GROUP)
 
     def apply(self, batch: DataFrame, label: str) -> None:
         states = answers.write_states(batch).selectExpr("*", "date(run_at) AS day")
-        self.states.write(states, label)
+        self.states.append(states, label)
         touched = batch.selectExpr(*self._GROUP, "date(run_at) AS day")
         stored = self.states.read(states.schema)
         affected = only_matching(stored, touched, touched.columns, day="day")

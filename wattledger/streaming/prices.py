@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.functions.sql import exprs, literal
-from wattledger.operators.keyed import only_matching
+from wattledger.operators.keyed import WantedKeys, match
 from wattledger.operators.ordered import EARLIER_ROWS
 from wattledger.operators.prices import changes, schedule
 from wattledger.plans.prices import stored_history
 from wattledger.run import Run
-from wattledger.session import in_parallel
+from wattledger.session import checkpoint, in_parallel
 from wattledger.settings import DEFAULTS, Settings
 from wattledger.sinks.tables import AppendTable, KeyedTable
 from wattledger.streaming.base import Stream, cached
@@ -19,56 +19,58 @@ from wattledger.streaming.base import Stream, cached
 class PriceStream(Stream):
     """Appends to the stored history what a sync of each price sheet would, in landing order.
 
-    A sheet is skipped unless it was fetched later than all that its portfolio landed before it.
+    A sheet is skipped unless it was fetched later than all that its portfolio landed before it. One
+    that arrives in a later batch than a higher id of its portfolio cannot take its turn any more;
+    it is judged as if it had landed last, and is listed in `out_of_order`.
     Setting up the stream imports the landed history, unless a stored one exists.
     """
 
     name = "price_stream"
-    source = "sheet_snapshots"
-    arrival = "snapshot_id"
+    feeds = {"sheet_snapshots": "snapshot_id"}
+    is_ordered = True
 
-    _LATEST_FETCH = "portfolio_id bigint, fetched_at timestamp"
+    _HEADER = "portfolio_id bigint, fetched_at timestamp, snapshot_id bigint"
 
     def __init__(self, run: Run) -> None:
         super().__init__(run)
         self.history = stored_history(run)
         self.rejects = AppendTable(self.folder / "rejects")
-        self.latest_fetches = KeyedTable(
-            self.folder / "latest_fetches", ["portfolio_id"], prefer=["fetched_at DESC"]
-        )
+        self.out_of_order = AppendTable(self.folder / "out_of_order")
+        self.latest_fetches = KeyedTable(self.folder / "latest_fetches", ["portfolio_id"])
         self.history.import_once(run.landed.table("price_history"))
 
     def apply(self, batch: DataFrame, label: str) -> None:
         layout = self.run.settings.sheets
         sheets = batch.where(f"sheet_name = {literal(layout.price_sheet)}")
-        with cached(schedule.price_cells(self._newer(sheets), layout)) as cells:
+        portfolios = WantedKeys(sheets, ["portfolio_id"])
+        latest = checkpoint(portfolios.among(self.latest_fetches.read(self._HEADER)))
+        headers = sheets.select(latest.columns)
+        with cached(schedule.price_cells(_newer(sheets, latest), layout)) as cells:
             in_parallel(
                 self.run.spark,
-                lambda: self._append(schedule.accepted(cells), label),
+                lambda: self._append(schedule.accepted(cells), portfolios, label),
                 lambda: self.rejects.write(schedule.rejected(cells), label),
+                lambda: self._report_out_of_order(headers, latest, label),
             )
         # Last, so that a batch that is replayed finds its own sheets still new.
-        fetches = sheets.groupBy("portfolio_id").agg(*exprs("max(fetched_at) AS fetched_at"))
-        self.latest_fetches.upsert(fetches, label)
+        highest = exprs("max(fetched_at) AS fetched_at", "max(snapshot_id) AS snapshot_id")
+        seen = headers.union(latest).groupBy("portfolio_id").agg(*highest)
+        self.latest_fetches.upsert(seen, label)
 
     def result(self) -> DataFrame:
         appended = self.history.rows().where("snapshot_id IS NOT NULL")
         return appended.select("snapshot_id", *changes.DELTA_COLUMNS)
 
-    def _newer(self, sheets: DataFrame) -> DataFrame:
-        """The sheets to apply, once each. The window sees only this batch's sheet headers."""
-        before = f"PARTITION BY portfolio_id ORDER BY snapshot_id NULLS FIRST {EARLIER_ROWS}"
-        newer = (
-            sheets.select("portfolio_id", "fetched_at", "snapshot_id")
-            .unionByName(self.latest_fetches.read(self._LATEST_FETCH), allowMissingColumns=True)
-            .selectExpr("snapshot_id", f"fetched_at <= max(fetched_at) OVER ({before}) AS is_old")
-            .where("is_old IS NOT TRUE")
-        )
-        return sheets.join(newer, "snapshot_id", "left_semi").dropDuplicates(["snapshot_id"])
-
-    def _append(self, prices: DataFrame, label: str) -> None:
+    def _report_out_of_order(self, headers: DataFrame, latest: DataFrame, label: str) -> None:
+        highest = latest.selectExpr("portfolio_id", "snapshot_id AS after_snapshot_id")
+        late = match(headers, highest, ["portfolio_id"]).where("snapshot_id < after_snapshot_id")
+        self.out_of_order.write(late.distinct(), label)
+        stored = self.out_of_order.read_label(label, late.schema)
+        self.warn(stored, "snapshot_id", "price sheets landed out of order")
+
+    def _append(self, prices: DataFrame, portfolios: WantedKeys, label: str) -> None:
         if not self.history.version_of(label):
-            entries = only_matching(self.history.entries(), prices, ["portfolio_id"])
+            entries = portfolios.among(self.history.entries())
             delta = changes.sync_in_turn(prices, entries, self.run.settings.price_tolerance)
             self.history.write(self.history.as_rows(delta), label)
 
@@ -78,3 +80,15 @@ def stream_price_sync(
 ) -> DataFrame:
     """Stream the landed sheets into the price history; return what each snapshot appended."""
     return PriceStream(Run(spark, data_dir, settings)).replay()
+
+
+def _newer(sheets: DataFrame, latest: DataFrame) -> DataFrame:
+    """The sheets to apply, once each. The window sees only this batch's sheet headers."""
+    before = f"PARTITION BY portfolio_id ORDER BY snapshot_id NULLS FIRST {EARLIER_ROWS}"
+    newer = (
+        sheets.select(latest.columns)
+        .unionByName(latest.drop("snapshot_id"), allowMissingColumns=True)
+        .selectExpr("snapshot_id", f"fetched_at <= max(fetched_at) OVER ({before}) AS is_old")
+        .where("is_old IS NOT TRUE")
+    )
+    return sheets.join(newer, "snapshot_id", "left_semi").dropDuplicates(["snapshot_id"])

@@ -11,7 +11,7 @@ from wattledger.operators.telemetry import feed, landed, time_weighting
 from wattledger.run import Run
 from wattledger.session import checkpoint, in_parallel
 from wattledger.settings import DEFAULTS, Settings
-from wattledger.sinks.tables import MONTH, AppendTable, KeyedTable
+from wattledger.sinks.tables import MONTH, KeyedTable, LogTable
 from wattledger.sources import historian
 from wattledger.streaming.base import Stream, cached
 
@@ -27,8 +27,7 @@ class SummaryStream(Stream):
     """
 
     name = "summary_stream"
-    source = "sensor_samples"
-    arrival = "unix_micros(received_at)"
+    feeds = {"sensor_samples": "unix_micros(received_at)"}
 
     _BUCKETS = """
         tag string, day date, bucket_start timestamp, avg_reading double, min_reading double,
@@ -36,19 +35,17 @@ class SummaryStream(Stream):
 
     def __init__(self, run: Run) -> None:
         super().__init__(run)
-        self.samples = AppendTable(self.folder / "samples")
-        self.reporting_days = AppendTable(self.folder / "reporting_days")
+        self.samples = LogTable(self.folder / "samples", _TAG_DAY)
+        self.reporting_days = LogTable(self.folder / "reporting_days", _TAG_DAY)
         self.buckets = KeyedTable(self.folder / "buckets", _TAG_DAY)
 
     def apply(self, batch: DataFrame, label: str) -> None:
         samples = batch.selectExpr("* EXCEPT (received_at)", "date(ts) AS day")
-        days = samples.select(_TAG_DAY).distinct()
-        in_parallel(
+        nearby, _ = in_parallel(
             self.run.spark,
-            lambda: self.samples.write(samples.sortWithinPartitions("day"), label),
-            lambda: self.reporting_days.write(days, label),
+            lambda: self._near_new_days(samples.select(_TAG_DAY).distinct(), label),
+            lambda: self.samples.append(samples, label),
         )
-        nearby = self._near_new_days(self.reporting_days.read_marking(label, "is_new", days.schema))
         context = only_matching(self.samples.read(samples.schema), nearby, _TAG_DAY, day="day")
         sampled = (
             time_weighting.sampled_buckets(context)
@@ -61,15 +58,20 @@ class SummaryStream(Stream):
     def result(self) -> DataFrame:
         return time_weighting.covered(self.buckets.read(self._BUCKETS))
 
-    def _near_new_days(self, days: DataFrame) -> DataFrame:
+    def _near_new_days(self, days: DataFrame, label: str) -> DataFrame:
         """The tag-days to `redo`, and one more on each side for their neighbouring samples."""
 
         def new_within(steps: int) -> str:
             around = f"ROWS BETWEEN {steps} PRECEDING AND {steps} FOLLOWING"
             return f"any(is_new) OVER (PARTITION BY tag ORDER BY day {around})"
 
+        self.reporting_days.append(days, label)
+        new = self.reporting_days.read_label(label, days.schema)
+        known = only_matching(self.reporting_days.read(days.schema), new, ["tag"])
         return checkpoint(
-            days.groupBy(_TAG_DAY)
+            known.selectExpr("*", "false AS is_new")
+            .union(new.selectExpr("*", "true"))
+            .groupBy(_TAG_DAY)
             .agg(*exprs("any(is_new) AS is_new"))
             .selectExpr(*_TAG_DAY, f"{new_within(1)} AS redo", f"{new_within(2)} AS needed")
             .where("needed")
@@ -80,14 +82,13 @@ class SessionStream(Stream):
     """Merges each batch's unseen instants into the stored sessions of their tags."""
 
     name = "session_stream"
-    source = "sensor_samples"
-    arrival = "unix_micros(received_at)"
+    feeds = {"sensor_samples": "unix_micros(received_at)"}
 
     _SESSIONS = "tag string, first_ts timestamp, last_ts timestamp, instant_count bigint"
 
     def __init__(self, run: Run) -> None:
         super().__init__(run)
-        self.instants = AppendTable(self.folder / "instants")
+        self.instants = LogTable(self.folder / "instants", _TAG_DAY)
         self.sessions = KeyedTable(self.folder / "sessions", ["tag"])
 
     def apply(self, batch: DataFrame, label: str) -> None:
@@ -95,12 +96,12 @@ class SessionStream(Stream):
         arrived = batch.selectExpr("tag", "ts", "date(ts) AS day")
         seen = only_matching(self.instants.read(arrived.schema), arrived, _TAG_DAY, day="day")
         unseen = arrived.distinct().join(seen, arrived.columns, "left_anti")
-        self.instants.write(unseen.sortWithinPartitions("day"), label)
+        self.instants.append(unseen, label)
 
-        spans = feed.unbroken_spans(self.instants.read_label(label, arrived.schema), gap)
-        tags = spans.select("tag").distinct()
-        earlier = self.sessions.read(self._SESSIONS).join(tags, "tag", "left_semi")
-        self.sessions.upsert(feed.merge_sessions(earlier.union(spans), gap), label)
+        new = self.instants.read_label(label, arrived.schema)
+        earlier = only_matching(self.sessions.read(self._SESSIONS), new, ["tag"])
+        spans = earlier.union(feed.unbroken_spans(new, gap))
+        self.sessions.upsert(feed.merge_sessions(spans, gap), label)
 
     def result(self) -> DataFrame:
         return self.sessions.read(self._SESSIONS)
@@ -110,8 +111,7 @@ class LandedSummaryStream(Stream):
     """Merges the historian's figures into a table by month. A later fetch wins, per type."""
 
     name = "landed_summary_stream"
-    source = "summary_responses"
-    arrival = "response_id"
+    feeds = {"summary_responses": "response_id"}
 
     _FIGURE = ("tag", "bucket_start", "summary_type")
     _LATEST_FIRST = "fetched_at DESC, response_id"
