@@ -13,6 +13,7 @@ from wattledger.plans import (
     fleet,
     ledgers,
     outages,
+    price_documents,
     price_reports,
     prices,
     sensors,
@@ -20,6 +21,7 @@ from wattledger.plans import (
     telemetry,
     trackers,
 )
+from wattledger.streaming import claim_plan as plan_streams
 from wattledger.streaming import claims as claim_streams
 from wattledger.streaming import prices as price_streams
 from wattledger.streaming import telemetry as telemetry_streams
@@ -28,6 +30,7 @@ from wattledger.streaming.base import Stream
 _MODULES = (
     fleet,
     prices,
+    price_documents,
     price_reports,
     outages,
     claims,
@@ -39,6 +42,7 @@ _MODULES = (
     estimates,
     price_streams,
     claim_streams,
+    plan_streams,
     telemetry_streams,
 )
 

@@ -2,61 +2,82 @@
 
 from __future__ import annotations
 
+import hashlib
+import re
+from collections import Counter
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wattledger.functions.sql import computed_once, is_in, literal
+from wattledger.errors import InputError
+from wattledger.functions.sql import computed_once
 from wattledger.sources.sheets import row_table
 
-MAX_TITLE_COLUMNS = 400
-_OWN_COLUMNS = ("portfolio_id", "row_id", "row_pos", "other_cells")
+# Spark cannot plan a much wider table.
+MAX_TITLES = 10_000
+
+_ROW_COLUMNS = ("portfolio_id", "row_id", "row_pos")
+_OTHER_CELLS = "other_cells"
+# A column's key is its date in one form, or else its exact title after a mark.
+_DATE_PREFIX, _TITLE_MARK = "price_from_", ":"
+
 
+def wide_sheets(dated_sheets: DataFrame) -> DataFrame:
+    """One row per sheet row and one column of raw values per exact title, over all the sheets.
 
-def wide_sheets(dated_sheets: DataFrame, max_columns: int = MAX_TITLE_COLUMNS) -> DataFrame:
-    """One row per sheet row and one column of raw values per title, over all the sheets.
+    Every way of writing a date gives a name like `price_from_2025_01_15`, with `__2` and so on for
+    a date that a sheet has again. Other titles become plain names, 'Plant Code' being `plant_code`,
+    and keep the title as their comment. Titles that would share a name each get a hash after it.
+    Cells of columns that a sheet does not list are kept in `other_cells` as a JSON object.
 
-    Titles become plain names: 'Plant Code' is `plant_code`, and every way of writing a date is
-    like `price_from_2025_01_15`. A name that a sheet uses again gets `__2`, `__3` and so on. The
-    `max_columns` most common names become columns. The values of all others, and of columns that a
-    sheet does not list, are kept in `other_cells` as a JSON object.
+    Raises `InputError` if the sheets have more than `MAX_TITLES` different titles.
     """
-    named = _name_columns(dated_sheets)
-    common = (
-        named.selectExpr("explode(names) AS name")
-        .where(f"NOT {is_in('name', _OWN_COLUMNS)}")
-        .groupBy("name")
-        .count()
-        .orderBy(["count", "name"], ascending=[False, True])
-        .take(max_columns)
+    keyed = _with_keys(dated_sheets)
+    keys = keyed.selectExpr("explode(keys) AS key").distinct().orderBy("key").take(MAX_TITLES + 1)
+    if len(keys) > MAX_TITLES:
+        raise InputError(f"The price sheets have more than {MAX_TITLES} different titles")
+
+    def values(wanted: str, key: str) -> str:
+        return f"""map_from_entries(transform(
+            filter(cells, cell -> cell.raw_value IS NOT NULL AND {wanted}),
+            cell -> struct({key}, cell.raw_value)))"""
+
+    place = "int(array_position(column_ids, cell.column_id))"
+    rows = computed_once(
+        row_table(keyed),
+        listed=values(f"{place} > 0", f"keys[{place} - 1]"),
+        unlisted=values(f"coalesce({place}, 0) = 0", "concat('Column_', cell.column_id)"),
     )
-    names = sorted((row.name for row in common), key=lambda n: (n.startswith("price_from_"), n))
-    values = """map_from_entries(transform(
-        filter(cells, cell -> cell.raw_value IS NOT NULL),
-        cell -> struct(
-            coalesce(
-                get(names, int(array_position(column_ids, cell.column_id)) - 1),
-                concat('Column_', cell.column_id)),
-            cell.raw_value)))"""
-    others = f"map_filter(by_name, (name, value) -> NOT {is_in('name', names)})"
-    return (
-        row_table(named)
-        .selectExpr("portfolio_id", "row_id", "row_pos", f"{values} AS by_name")
-        .selectExpr(
-            "* EXCEPT (by_name)",
-            *(f"by_name[{literal(name)}] AS `{name}`" for name in names),
-            f"nullif(to_json({others}), '{{}}') AS other_cells",
-        )
+    columns = (
+        F.col("listed")[key].alias(name, metadata={"comment": key.removeprefix(_TITLE_MARK)})
+        for key, name in _column_names([row.key for row in keys]).items()
     )
+    others = F.expr("nullif(to_json(unlisted), '{}')").alias(_OTHER_CELLS)
+    return rows.select(*_ROW_COLUMNS, *columns, others)
 
 
-def _name_columns(dated_sheets: DataFrame) -> DataFrame:
-    words = r"array_join(regexp_extract_all(lower(listed.title), '[\\p{L}\\p{N}]+', 0), '_')"
+def _with_keys(dated_sheets: DataFrame) -> DataFrame:
     stems = f"""transform(sheet_columns, (listed, i) -> coalesce(
-        concat('price_from_', date_format(column_dates[i], 'yyyy_MM_dd')),
-        regexp_replace(nullif({words}, ''), '^(?=[0-9])', 'title_'),
-        'untitled'))"""
-    names = """transform(stems, (stem, i) -> IF(
+        concat('{_DATE_PREFIX}', date_format(column_dates[i], 'yyyy_MM_dd')),
+        concat('{_TITLE_MARK}', listed.title)))"""
+    keys = """transform(stems, (stem, i) -> IF(
         array_position(stems, stem) = i + 1,
         stem,
         concat(stem, '__', size(filter(slice(stems, 1, i + 1), other -> other = stem)))))"""
     stemmed = computed_once(dated_sheets, stems=stems, column_ids="sheet_columns.column_id")
-    return computed_once(stemmed, names=names)
+    return computed_once(stemmed, keys=keys)
+
+
+def _column_names(keys: Sequence[str]) -> dict[str, str]:
+    plain = {key: _plain_name(key) for key in keys if key.startswith(_TITLE_MARK)}
+    uses = Counter([*keys, *plain.values(), *_ROW_COLUMNS, _OTHER_CELLS])
+    for key, name in plain.items():
+        if uses[name] > 1:
+            plain[key] = f"{name}__{hashlib.sha256(key.encode()).hexdigest()[:8]}"
+    return {key: plain.get(key, key) for key in keys}
+
+
+def _plain_name(title: str) -> str:
+    name = "_".join(re.findall(r"[^\W_]+", title.casefold())) or "untitled"
+    return f"title_{name}" if name[0].isdigit() else name
