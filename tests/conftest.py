@@ -6,9 +6,9 @@ import pytest
 
 from tests import awkward
 from tests.builders import land
+from tests.compare import tuples_of
 from wattledger import Settings, build_session
-
-pytest.register_assert_rewrite("tests.compare")
+from wattledger.jobs import JOBS
 
 # Hundreds of short queries never repay the time of the JVM's optimizing compiler.
 JAVA_OPTIONS = "-Xmx6g -XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
@@ -47,6 +47,17 @@ def settings(tmp_path):
     return Settings(output_dir=str(tmp_path / "out"), run_at=datetime(2025, 6, 4, 8, tzinfo=UTC))
 
 
+@pytest.fixture
+def run_job(spark, tmp_path_factory):
+    """Runs a job on the given tables, and gives its rows, or some columns, as sorted tuples."""
+
+    def run(name, *columns, **tables):
+        data_dir = land(tmp_path_factory.mktemp(name), **tables)
+        return tuples_of(JOBS[name](spark, data_dir), *columns)
+
+    return run
+
+
 @pytest.fixture
 def conf(spark):
     """Sets Spark options for the length of one test."""
