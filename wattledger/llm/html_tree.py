@@ -1,7 +1,7 @@
 """Pages as trees of block elements, whose leaves are the blocks of visible text.
 
 Markup is read leniently and in one pass: end tags may be missing or stray, and a page may stop
-anywhere. Inline elements make no nodes, but mark the text within them.
+anywhere. A line break ends a block. Inline elements make no nodes, but mark the text within them.
 """
 
 from __future__ import annotations
@@ -112,7 +112,6 @@ class _PageReader:
         self._inline = [("", 0)]
         self._n_open: Counter[str] = Counter()
         self._run: list[tuple[str, int]] = []
-        self._after_break = False
         forest.roots.append(self._nodes[0])
 
     def read(self, html: str) -> None:
@@ -121,7 +120,7 @@ class _PageReader:
         for _, slash, name, attributes, text in batched(parts[1:], _MARKUP.groups + 1):
             if name and (tag := name.lower()) not in _IGNORED:
                 if tag in ("br", "hr"):
-                    self._add_break(tag)
+                    self._end_run()
                 elif not slash:
                     self._open(tag, attributes)
                 elif self._n_open[tag]:
@@ -136,14 +135,6 @@ class _PageReader:
         marks = self._inline[-1][1]
         if not (marks | self._blocks[-1][1]) & _HIDDEN:
             self._run.append((unescape(text), marks))
-            self._after_break = self._after_break and text.isspace()
-
-    def _add_break(self, tag: str) -> None:
-        """One line break is white space. Two in a row, or a rule, end the block."""
-        if self._after_break or tag == "hr":
-            self._end_run()
-        self._add_text(" ")
-        self._after_break = True
 
     def _open(self, tag: str, attributes: str) -> None:
         marks = _HINT_OF.get(tag, 0) | (_attribute_marks(attributes) if attributes else 0)
