@@ -52,10 +52,15 @@ def holds(query, text):
     return (all if query.operator == "&" else any)(holds(term, text) for term in query.terms)
 
 
-@pytest.mark.parametrize("has_full_index", [False, True])
-def test_the_index_loses_no_match(spark, has_full_index, no_broadcasts):
-    docs = table(spark, DOCS, ROWS)
-    scanned = find_secrets(docs, index=trigram_index(docs) if has_full_index else None)
+def test_the_index_holds_every_trigram_of_a_long_text(spark):
+    text = "".join(map(chr, range(0x20000, 0x2A000))) + "\nEnd"
+    index = trigram_index(table(spark, DOCS, [(65, text)]))
+    trigrams = {text[start : start + 3].lower() for start in range(len(text) - 2)}
+    assert set(tuples_of(index)) == {(trigram, 1, 0b10) for trigram in trigrams}
+
+
+def test_the_index_loses_no_match(spark, no_broadcasts):
+    scanned = find_secrets(table(spark, DOCS, ROWS))
     found = [
         (row["doc_id"], ",".join("{kind}:{start}:{end}".format(**span) for span in row["secrets"]))
         for row in rows_of(scanned)
