@@ -12,6 +12,7 @@ from tests.builders import arrow_table
 from tests.compare import assert_same_table
 from wattledger import plain_sql
 from wattledger.llm import jobs
+from wattledger.llm.__main__ import main
 from wattledger.llm.tables import SCHEMAS
 
 JOBS_WITH_SQL = [
@@ -40,6 +41,11 @@ def test_job_matches_its_sql(spark, fleet_dir, job):
     assert_same_table(job(spark, fleet_dir).toArrow(), expected)
 
 
+def test_a_job_runs_from_the_command_line(spark, fleet_dir, tmp_path):
+    main(["url_verdicts", "--data-dir", fleet_dir, "--save-to", str(tmp_path / "verdicts")])
+    assert set(pq.read_table(tmp_path / "verdicts")["verdict"].to_pylist()) == {"allow", "block"}
+
+
 def test_empty_tables_give_empty_results(spark, tmp_path):
     for name, schema in SCHEMAS.items():
         pq.write_table(arrow_table(schema, []), tmp_path / f"{name}.parquet")
