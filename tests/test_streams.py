@@ -195,7 +195,7 @@ def test_a_batch_reads_only_the_pages_that_hold_its_tag(spark, tmp_path, monkeyp
         return state_reads[-1]
 
     monkeypatch.setattr(WantedKeys, "among", recording)
-    stream.apply(history.where("tag = 't7'"), "one")
+    stream.apply(history.where("tag = 't7'").withColumn("ts", history.received_at), "one")
     conf({"spark.sql.adaptive.enabled": "false"})
     assert [0 < rows_scanned(rows.select("*")) <= 8000 for rows in state_reads] == [True, True]
 
