@@ -27,7 +27,7 @@ from wattledger.llm.text_arrays import as_lists
 from wattledger.session import checkpoint, new_shared_folder
 
 _LABELLED = "html binary, main_text binary"
-_TRAINING_TASKS = 4
+_TRAINING_TASKS = 6
 
 
 @dataclass(frozen=True)
@@ -54,7 +54,7 @@ class NodeModel:
         return total
 
 
-def training_pages(pages: DataFrame, sample_size: int = 300, n_layouts: int = 1500) -> DataFrame:
+def training_pages(pages: DataFrame, sample_size: int = 300, n_layouts: int = 2500) -> DataFrame:
     """Labelled pages (html, main_text) for a crawl that has no labels.
 
     These are `n_layouts` made-up pages, and those among `sample_size` of the `pages` that mark
@@ -67,7 +67,7 @@ def training_pages(pages: DataFrame, sample_size: int = 300, n_layouts: int = 15
 
 
 def fit_extractor(
-    labelled: DataFrame, model_dir: str | None = None, n_trees: int = 20, depth: int = 7
+    labelled: DataFrame, model_dir: str | None = None, n_trees: int = 36, depth: int = 6
 ) -> NodeModel:
     """Train on `labelled` pages (html, main_text), and save the model in a new `model_dir`.
 
@@ -82,9 +82,9 @@ def fit_extractor(
     trainer = GBTClassifier(
         maxIter=n_trees,
         maxDepth=depth,
-        stepSize=0.4,
-        minInstancesPerNode=5,
-        featureSubsetStrategy="0.6",
+        stepSize=0.3,
+        minInstancesPerNode=30,
+        featureSubsetStrategy="0.5",
         seed=0,
     )
     model_dir = model_dir or new_shared_folder(spark)

@@ -114,8 +114,7 @@ def _purpose_features(nodes: Nodes, chars: np.ndarray, own_prose: np.ndarray) ->
     # A wrapper may be named after the sidebar that it makes room for, but then holds the title.
     to_margin = nodes.levels_to(is_marginal & ~has_title)
     free_prose = own_prose * (to_margin == _NEVER)
-    held = nodes.child_sum(free_prose)
-    is_densest = (held > 0) & (held == nodes.group_max(nodes.roots, held))
+    is_densest = _holds_most(nodes, free_prose)
     has_densest = nodes.subtree_sum(is_densest) > 0
     free_share = nodes.subtree_sum(free_prose) / np.maximum(
         nodes.subtree_sum(free_prose)[nodes.roots], 1
@@ -138,9 +137,18 @@ def _purpose_features(nodes: Nodes, chars: np.ndarray, own_prose: np.ndarray) ->
         nodes.levels_to(is_densest),
         nodes.levels_to(has_densest),
         nodes.sum_before(is_densest),
+        nodes.levels_to(_holds_most(nodes, own_prose)),
+        nodes.subtree_sum(free_prose)[nodes.roots] / chars[nodes.roots],
+        nodes.hints[nodes.nearest(is_marginal)] & HINT_BITS["content"],
     ]
 
 
+def _holds_most(nodes: Nodes, own_chars: np.ndarray) -> np.ndarray:
+    """Whether a node's children have more of these characters than any other's on its page."""
+    held = nodes.child_sum(own_chars)
+    return (held > 0) & (held == nodes.group_max(nodes.roots, held))
+
+
 def _follow(pointers: np.ndarray) -> np.ndarray:
     """Where each chain of pointers ends, found by doubling."""
     while not np.array_equal(onward := pointers[pointers], pointers):

@@ -21,7 +21,8 @@ _SEMANTIC_TAGS = {
     "form": ("form",),
 }
 # Names of boxes that only arrange other boxes, some of them misleading.
-_WRAPPER_NAMES = ("", "", "page", "container", "row", "content", "main", "layout has-sidebar")
+_WRAPPER_NAMES = ("", "", "page", "container", "row", "content", "main", "sidebar-layout")
+_STRAY_NAMES = ("comments-open", "ad-supported", "author-admin", "sidebar-right")
 _FILLER = "lorem ipsum dolor sit amet elit sed do eiusmod tempor ut labore et magna aliqua".split()
 
 
@@ -46,6 +47,8 @@ class _Page:
         body = self._body()
         if self._chance(0.25):
             body = self._part("content", body, plain=True)
+        elif self._chance(0.05):
+            body = f'<div class="entry {self._random.choice(_STRAY_NAMES)}">{body}</div>'
         closing = self._some(self._meta, self._related, self._form, self._comments, share=0.12)
         article = self._part("content", ("" if is_title_apart else title) + body + closing)
         after = self._some(self._advert, self._related, self._comments, self._form, share=0.35)
@@ -58,13 +61,13 @@ class _Page:
         return self._wrap(top + self._wrap("".join(columns)) + bottom)
 
     def _title(self) -> str:
-        title = self._main(self._random.choice(["h1"] * 6 + ["h2"]), self._words(1, 12, stop=0.4))
+        title = self._main(self._random.choice(["h1"] * 4 + ["h2"]), self._words(1, 12, stop=0.4))
         if self._chance(0.2):
             return f"<header>{title}{self._some(self._meta)}</header>"
         return title + self._some(self._meta, share=0.15)
 
     def _body(self) -> str:
-        style = self._random.choice(["p"] * 7 + ["div", "div", "br"])
+        style = self._random.choice(["p"] * 7 + ["div", "div", "br", "li"])
         is_rich = self._chance(0.5)
         blocks = []
         for _ in range(self._random.choice([1, 1, 2, 3, 4, 6, 8, 12, 20, 40])):
@@ -74,8 +77,9 @@ class _Page:
             if self._chance(0.07):
                 inserts = [self._advert, self._advert, self._related, self._form, self._notice]
                 blocks.append(self._random.choice(inserts)())
-        if self._chance(0.15):
-            tag, step = self._random.choice(["section", "div"]), self._random.randint(1, 5)
+        if style == "li" or self._chance(0.2):
+            tag = "ul" if style == "li" else self._random.choice(["section", "div"])
+            step = self._random.choice([1, 2, 3, 5, 20])
             groups = ("".join(blocks[i : i + step]) for i in range(0, len(blocks), step))
             blocks = [f"<{tag}>{group}</{tag}>" for group in groups]
         return "".join(blocks)
@@ -105,7 +109,7 @@ class _Page:
                 return self._main(tag, self._words(1, 50 if tag == "pre" else 9, stop=0.3))
 
     def _header(self) -> str:
-        tag = self._random.choice(["div", "div", "p", "h1", "h2"])
+        tag = self._random.choice(["div", "div", "p", "h1", "h1", "h2"])
         name = self._link(3) if self._chance(0.6) else self._words(1, 3)
         extras = self._some(self._short_prose, self._menu, self._form, share=0.4)
         return self._part("header", f"<{tag}>{name}</{tag}>{extras}")
@@ -145,10 +149,12 @@ class _Page:
         return self._part("sidebar", widgets + self._some(self._advert, share=0.3))
 
     def _comments(self) -> str:
+        def remark() -> str:
+            return f"<p>{self._words(2, most_words, stop=0.8)}</p>"
+
         def comment() -> str:
             author = self._link(2) if has_links else f"<b>{self._words(1, 3)}</b>"
-            text = f"<p>{self._words(2, most_words, stop=0.8)}</p>"
-            text = self._part("content", text, plain=True) if is_boxed else text
+            text = self._part("content", remark(), plain=True) if is_boxed else remark()
             head = self._part("meta", author) if has_authors else ""
             return f"<{tag}{name}>{head}{text}{self._link(1) if has_links else ''}</{tag}>"
 
@@ -156,7 +162,8 @@ class _Page:
         tag = self._random.choice(["div", "div", "li", "article"])
         name = ' class="comment"' if self._chance(0.7 * self._named_share) else ""
         most_words = self._random.choice([20, 60, 200])
-        return self._part("comment", self._some(self._heading) + self._repeat(comment, 1, 7))
+        entries = self._repeat(remark if self._chance(0.2) else comment, 1, 7)
+        return self._part("comment", self._some(self._heading) + entries)
 
     def _footer(self) -> str:
         links = self._links(2) if self._chance(0.5) else ""

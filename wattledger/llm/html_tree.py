@@ -72,6 +72,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*"|'[^']*'|\S*))?""")
 _NAMING_ATTRIBUTES = frozenset({"class", "id", "role", "itemprop"})
+# Class names that tell of a state or a topic, and not of what the element is.
+_MODIFIER = re.compile(r"(?<![\w-])(?:has|with|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -193,7 +195,7 @@ def _attribute_marks(attributes: str) -> int:
     for spelled, value in _ATTRIBUTE.findall(attributes):
         name = spelled.lower()
         if name in _NAMING_ATTRIBUTES:
-            for word in _NAME_WORD.findall(value):
+            for word in _NAME_WORD.findall(_MODIFIER.sub("", value)):
                 marks |= _HINT_OF.get(word.lower(), 0)
         elif name == "hidden" or (name == "style" and _INVISIBLE_STYLE.search(value)):
             marks |= _HIDDEN
