@@ -72,9 +72,9 @@ def test_small_tiles_and_blocks_lose_no_link(spark, monkeypatch, no_broadcasts):
 def test_one_row_of_each_class_stays_whatever_the_rows_look_like(spark):
     long = prose(1, 50_000)
     kept = [(1, None), (3, "?!"), (4, "..."), (5, "Two words"), (7, "two more words")]
-    kept += [(8, " ".join(long)), (8, text_of(2, 30)), (None, text_of(3, 30)), *[(10, "again")] * 2]
+    kept += [(8, " ".join(long)), (8, text_of(2, 30)), (None, text_of(3, 30)), (10, "again")]
     dropped = [(2, ""), (6, "two, WORDS!"), (9, " ".join(edited(long, 4, 200))), (None, "again")]
-    docs = table(spark, DOCS, kept + dropped)
+    docs = table(spark, DOCS, kept + dropped + kept[-2:])
     left = drop_near_duplicates(docs)
     assert left.columns == docs.columns
     assert_same_rows(tuples_of(left, "doc_id", "text"), kept)

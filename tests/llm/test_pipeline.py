@@ -37,3 +37,12 @@ def test_each_stage_drops_what_it_is_there_for(spark, tmp_path):
     mixed = tuples_of(mixing(spark, docs, str(tmp_path)), "doc_id", "epoch")
     assert len(set(mixed)) == len(mixed) and {epoch for _, epoch in mixed} == {0, 1}
     assert abs(len(mixed) - 1.5 * len(CLEAN)) <= 3
+
+
+def test_odd_rows_go_through_the_whole_pipeline(spark, tmp_path):
+    long, short = text_of(1, 80_000), text_of(2, 3)
+    rows = [*[(1, long, "en", "a")] * 2, (None, short), (2, ""), (3, None, "en"), ()]
+    for name, own in {"documents": rows, "benchmark": [(None, None)]}.items():
+        pq.write_table(arrow_table(SCHEMAS[name], own), tmp_path / f"{name}.parquet")
+    mixed = corpus_pipeline.run(spark, str(tmp_path))
+    assert tuples_of(mixed.where("epoch = 0"), "doc_id", "text") == [(None, short), (1, long)]

@@ -56,7 +56,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap
 
     It has the document's key, item_id, `matched_words` and `item_words`, and whether any slot was
     `reparameterized`. Null and empty texts leak nothing and cannot be leaked. Repeated rows count
-    once, null is an id like any other, and other columns are ignored.
+    once, null is an id like any other, and other columns are ignored. Texts of any length are
+    searched whole. If either table is empty, so is the result.
     """
     items, found = checkpoint_observing(
         _texts(benchmark, "item_id").mapInArrow(partial(_item_windows, overlap), _WINDOWS),
@@ -86,7 +87,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap
 def flag_contaminated(
     docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
 ) -> DataFrame:
-    """One row per row of `docs`: whether it is `contaminated`, and what `find_leaks` found."""
+    """One row per row of `docs`: whether it is `contaminated`, and what `find_leaks` found.
+
+    `item_id` is the item with the most matched words, and of several the smallest.
+    """
     leaks = (
         find_leaks(docs, benchmark, overlap)
         .groupBy(*DOCUMENT_KEY)

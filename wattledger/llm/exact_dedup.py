@@ -52,7 +52,8 @@ def exact_duplicates(
 
     Texts are equal if they are identical once each run of ASCII white space is one space; null is
     the empty text. The smallest id of equal texts is kept. A null id is kept only if its text has
-    no other, and a repeated row counts and is returned each time. Other columns are ignored.
+    no other, and a repeated row counts and is returned each time. Texts of any length are
+    compared whole, other columns are ignored, and an empty table gives no rows.
 
     The index is left in `directory` and `entries` under `index_dir`, or under a new shared folder.
     """

@@ -119,7 +119,8 @@ def extract_main_text(pages: DataFrame, model: NodeModel) -> DataFrame:
 
     The text is the kept blocks of the whole page in order, one to a line, with character references
     decoded and white space collapsed. It is empty if the html is null or has no main text. Each row
-    is treated by itself whatever its id, and other columns are ignored.
+    is treated by itself whatever its id and length, other columns are ignored, and an empty table
+    gives no rows.
     """
     htmls = pages.selectExpr("bigint(page_id) AS page_id", "url", f"{utf8('html')} AS html")
     texts = htmls.mapInArrow(partial(_extract, model), "page_id bigint, url string, text string")

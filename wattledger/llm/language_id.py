@@ -106,7 +106,10 @@ def language_of(spark: SparkSession, model: LanguageModel, text: str = "text") -
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """One row per row of `docs`, whatever its id: doc_id and the fields of `language_of`."""
+    """One row per row of `docs`, whatever its id: doc_id and the fields of `language_of`.
+
+    Other columns are ignored, and an empty table gives no rows.
+    """
     found = language_of(docs.sparkSession, model).alias("found")
     return docs.select("doc_id", found).select("doc_id", "found.*")
 

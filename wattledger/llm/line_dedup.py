@@ -32,7 +32,8 @@ def remove_boilerplate(
     `site` is a SQL expression over `docs`, and null is a site like any other. Lines end at a line
     feed and are compared without the blanks around them; blank lines always stay. Only `text`
     changes: every row and column is returned, a null text stays null, and one that was all
-    boilerplate becomes empty. Null and repeated ids make no difference.
+    boilerplate becomes empty. Null ids, repeated rows and the length of a text make no difference,
+    and an empty table gives no rows.
     """
     lines = stored(hashed_lines(docs, site))
     common = broadcast_if_small(widespread_lines(lines, min_sites, precision))

@@ -53,7 +53,8 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     `size` counts its words, `source_size` and `target` are its source's, and `taken` is `size`
     times `copies`. Documents are taken whole, so a source misses its target by at most half of one.
     A text that is null or has no word is never taken. A null source is a source. Rows that agree in
-    id, text and source draw the same key and are taken together. Other columns are ignored.
+    id, text and source draw the same key and are taken together. Other columns are ignored, and an
+    empty table gives no rows.
     """
     drawn = stored(_with_keys(docs, mix).drop("row"))
     return match(drawn, _quotas(drawn, mix), ["source"]).selectExpr(

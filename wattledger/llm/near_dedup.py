@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame
 from wattledger.functions.sql import computed_once, exprs
 from wattledger.llm.components import connected_components
 from wattledger.llm.shingle_weights import VECTORS, Weighting, shared_vectors
-from wattledger.llm.tables import TEXT_KEY, stored, utf8, without
+from wattledger.llm.tables import DOCUMENT_KEY, TEXT_KEY, packed, stored, utf8, without
 from wattledger.llm.text_arrays import as_lists, from_lists
 from wattledger.llm.weighted_minhash import band_keys, merge_similar, signature
-from wattledger.operators.keyed import broadcast_if_small, match
+from wattledger.operators.keyed import broadcast_if_small, keep_first, match
 from wattledger.session import checkpoint, checkpoint_observing
 
 # Lets a similarity of exactly the threshold count, whichever way its sums were rounded.
@@ -54,15 +54,23 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     A class is named by its smallest id, and that document is kept. Words are runs of letters and
     digits in any case. Copies of a text count once in the weights and are always in one class. Null
     is the empty text, and a text without words is near no other. A null id ranks last, and a tie in
-    id goes by a hash of the text. A repeated row is returned each time, with the same result. Other
-    columns are ignored.
+    id goes by a hash of the text. A repeated row is returned each time, with the same result. Texts
+    of any length count whole, other columns are ignored, and an empty table gives no rows.
     """
     return _classified(docs, similarity).drop("text_key")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows of `docs`, with all their columns, that `near_duplicate_classes` keeps."""
-    return without(docs, _classified(docs, similarity).where("NOT kept"))
+    """One row of `docs`, with all its columns, for each of the `near_duplicate_classes`.
+
+    If the kept id and text come in several rows, the one that sorts first as text stays.
+    """
+    tally = _classified(docs, similarity).groupBy(*DOCUMENT_KEY, "kept").count()
+    surplus = checkpoint(tally.where("NOT kept OR count > 1"))
+    repeated = broadcast_if_small(surplus.where("kept"))
+    copies = match(packed(docs, "doc_id", TEXT_KEY), repeated, DOCUMENT_KEY, "left_semi")
+    firsts = keep_first(copies, DOCUMENT_KEY, "string(row)").select("row.*")
+    return without(docs, surplus).union(firsts)
 
 
 def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:

@@ -50,7 +50,8 @@ def judge_urls(
     their keys; a blocklist too long for one cascade is applied part by part.
 
     A null URL, or one without `://`, has an empty host and path and is allowed. Null keys and other
-    columns are ignored, and each row is judged by itself whatever its id.
+    columns are ignored, and each row is judged by itself, whatever its id and however long its URL.
+    An empty table gives no rows.
     """
     host = f"regexp_extract(coalesce(url, ''), {_HOST_AND_PATH}, 1)"
     judged = pages.selectExpr(

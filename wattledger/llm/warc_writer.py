@@ -49,10 +49,11 @@ def write_packages(
 ) -> DataFrame:
     """Write a record per row of `pages` (page_id, url, html) and return the packages' manifest.
 
-    The payload is the html in UTF-8, and empty for null. Of equal payloads of `min_revisit_bytes`
-    or more, the one with the largest id is a response and the others revisit it; a null id ranks
-    lowest, and a repeated row is written each time. A null URL is written as `about:invalid`, and
-    what a header cannot hold is percent-encoded. Other columns are ignored; no rows, no packages.
+    The payload is the whole html in UTF-8, and empty for null. Of equal payloads of at least
+    `min_revisit_bytes`, the one with the largest id is a response and the others revisit it; a null
+    id ranks lowest, and a repeated row is written each time. A null URL is written as
+    `about:invalid`, and what a header cannot hold is percent-encoded. Other columns are ignored,
+    and an empty table gives no packages.
 
     The manifest (package, n_records) is stored in `folder/manifest`. It lists only the packages of
     tasks that finished, so whatever a lost executor left behind is never read.
