@@ -1,7 +1,8 @@
 """From raw documents to a training mix, in five stages.
 
 Each stage takes the session, what the stage before it kept, and the folder of the corpus tables.
-All but the last return the columns of `documents`.
+All but the last return the columns of `documents`. Every stage works on whole texts of any length,
+passes further columns through whatever their names, and gives no rows for an empty table.
 """
 
 from __future__ import annotations
@@ -20,31 +21,48 @@ from wattledger.session import new_shared_folder
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop those not clearly in any one."""
+    """Learn the languages from the labelled documents, and drop those not clearly in any one.
+
+    A text that is null, has no letter or is as likely in two languages goes. A null `lang` only
+    keeps a document from being learned from, but without any label nothing is identified. Repeated
+    rows are judged alike.
+    """
     configure_for_text(spark)
     return keep_identified(docs, fit_languages(docs))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines that many sources share, and drop the documents that have no others."""
+    """Cut the lines that many sources share, and drop the documents that have no others.
+
+    Null and blank texts go too. A null source is a source, and repeated rows all stay.
+    """
     configure_for_text(spark)
     cleaned = remove_boilerplate(docs).where(F.col("text").rlike(r"\S"))
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of exact and near copies."""
+    """Keep the document with the smallest id of each class of exact and near copies.
+
+    A null id ranks last, null and empty texts are one class, and a repeated row stays once.
+    """
     configure_for_text(spark)
     return drop_near_duplicates(docs)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that give away an item of the table `benchmark`."""
+    """Drop the documents that give away an item of the table `benchmark`.
+
+    Null and empty texts stay, and repeated rows are judged alike.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and sample the sources to their weights: a row for each `epoch` of a document."""
+    """Repeat and sample the sources to their weights: a row for each `epoch` of a document.
+
+    Texts without words go. A null source is a source, and repeated rows are taken together.
+    """
     configure_for_text(spark)
     return mixed_corpus(docs, TRAINING_MIX)
 
