@@ -31,6 +31,7 @@ from wattledger.llm.zip_directory import (
 from wattledger.operators.keyed import broadcast_if_small, match
 from wattledger.session import checkpoint
 
+_TASK_BYTES = 32 << 20
 _BATCH_BYTES = 4 << 20
 _GZIP_MARK = b"\x1f\x8b"
 _BLANK_LINE = b"\r\n\r\n"
@@ -86,9 +87,12 @@ def fetch_records(index: DataFrame) -> DataFrame:
     """
     schema = ", ".join(f"{name} {kind}" for name, kind in _RECORD_FIELDS.items())
     page_id, url = exprs("try_cast(page_id AS bigint)", f"nullif(url, {literal(NO_URL)})")
+    # Tasks are sized by the bytes that they fetch. Spark sees only those of the index.
+    (n_bytes,) = index.selectExpr("coalesce(sum(length), 0)").first()
+    n_tasks = max(index.sparkSession.sparkContext.defaultParallelism, n_bytes // _TASK_BYTES)
     return (
         index.select("package", "offset", "length")
-        .repartitionByRange("package", "offset")
+        .repartitionByRange(n_tasks, "package", "offset")
         .sortWithinPartitions("package", "offset")
         .mapInArrow(_fetch_task, schema)
         .withColumns({"page_id": page_id, "url": url})
