@@ -65,7 +65,7 @@ def entry(name, code, month, price):
 
 
 def land_documents(folder: Path, texts: dict[int, str]) -> str:
-    """Portfolios 1 to 3 have the same sheet, and 4 has none."""
+    """Portfolios 1 to 3 have the same sheet, and the others have none."""
     titles = ["Plant Code", "Subplant", "3/1/25", "2/1/25"]
     rows = [["GP1", "1", "12", "10"], ["GP2", "1", "7", "8"]]
     for portfolio_id, text in texts.items():
@@ -79,7 +79,8 @@ def land_documents(folder: Path, texts: dict[int, str]) -> str:
 def test_new_prices_follow_the_untouched_rows_once_despite_a_stop(spark, tmp_path, settings):
     old = [entry("Ridge", "GP1", 1, 9) | {"Note": "kept"}, entry("Mesa", "GP1", 1, 10)]
     document = json.dumps({"Rows": old, "Columns": {"b": 1, "a": [2]}}, indent=2)
-    data_dir = land_documents(tmp_path / "in", {1: document, 2: '{"Rows": null}', 4: document})
+    texts = {1: document, 2: '{"Columns": "open"}', 4: document, 5: '{"Rows": null}'}
+    data_dir = land_documents(tmp_path / "in", texts)
     with stop_at("published_price_documents", after=True), pytest.raises(Stopped):
         publish_price_documents(spark, data_dir, settings)
     published = stored_documents(settings, "published_price_documents")
@@ -91,7 +92,7 @@ def test_new_prices_follow_the_untouched_rows_once_despite_a_stop(spark, tmp_pat
     fresh = [entry(None, "GP1", 3, 12), march, entry(None, "GP1", 2, 10), february]
     assert stored_documents(settings, "published_price_documents") == {
         1: {"Columns": {"b": 1, "a": [2]}, "Rows": old + added},
-        2: {"Columns": {}, "Rows": fresh},
+        2: {"Columns": "open", "Rows": fresh},
         3: {"Columns": {}, "Rows": fresh},
     }
     kept = tuples_of(entries.where("NOT is_new"), "portfolio_id", "row_pos", "plant_name")

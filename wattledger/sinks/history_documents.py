@@ -121,8 +121,15 @@ def split_documents(documents: DataFrame) -> DataFrame:
         documents, "document", "struct<Columns: string, Rows: array<string>>", "body"
     )
     failure = "raise_error('The price document of portfolio ' || portfolio_id || ' is unreadable')"
-    parts = f"""IF(body IS NULL OR exists(body.Rows, text -> NOT left(text, 1) <=> '{{'), {failure},
-        array(coalesce(body.Columns, '{{}}')) || coalesce(body.Rows, array()))"""
+    has_stray_row = "exists(body.Rows, text -> NOT left(text, 1) <=> '{')"
+    # Read as a string, an object or list keeps its spelling, but JSON text loses its quotes.
+    columns = """CASE
+        WHEN body.Columns IS NULL THEN '{}'
+        WHEN left(body.Columns, 1) IN ('{', '[') THEN body.Columns
+        ELSE to_json(from_json(document, 'Columns variant').Columns)
+    END"""
+    parts = f"""IF(body IS NULL OR {has_stray_row}, {failure},
+        array({columns}) || coalesce(body.Rows, array()))"""
     return parsed.selectExpr("portfolio_id", f"posexplode({parts})").selectExpr(
         "portfolio_id", "bigint(pos) AS row_pos", r"regexp_replace(col, '[\r\n]', ' ') AS json"
     )
