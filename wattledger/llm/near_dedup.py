@@ -10,7 +10,6 @@ for a task is cut into tiles, and what the tiles leave apart is then compared ac
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from wattledger.functions.sql import computed_once, exprs
 from wattledger.llm.components import connected_components
-from wattledger.llm.shingle_weights import VECTORS, Weighting, shared_vectors
+from wattledger.llm.shingle_weights import Weighting, shared_vectors
 from wattledger.llm.tables import DOCUMENT_KEY, TEXT_KEY, packed, stored, utf8, without
 from wattledger.llm.text_arrays import as_lists, from_lists
 from wattledger.llm.weighted_minhash import band_keys, merge_similar, signature
@@ -111,9 +110,9 @@ def _signed_vectors(texts: DataFrame, members: DataFrame, similarity: Similarity
         found["n_bytes"],
         similarity.weighting,
         min_shared=similarity.threshold - _ROUNDING,
+        sign=partial(_bands, similarity),
     )
-    sign = partial(_with_bands, similarity.n_bands, similarity.band_size)
-    return checkpoint(vectors.mapInArrow(sign, f"{VECTORS}, bands array<bigint>"))
+    return checkpoint(vectors)
 
 
 def _link_texts(vectors: DataFrame, similarity: Similarity) -> DataFrame:
@@ -202,24 +201,19 @@ def _with_labels(texts: DataFrame, roots: DataFrame) -> DataFrame:
     return found.selectExpr(*texts.columns, "coalesce(other, fingerprint) AS label")
 
 
-def _with_bands(
-    n_bands: int, band_size: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _bands(similarity: Similarity, vectors: pa.Table) -> pa.Array:
     """Sign each vector. Its unlisted shingles are one feature of its own, of their total weight."""
-    for batch in batches:
-        vectors = pa.table(batch)
-        shingles, offsets = from_lists(vectors["shingles"])
-        weights, totals = from_lists(vectors["weights"])[0], vectors["total"].to_numpy()
-        bands = np.empty((len(batch), n_bands), np.uint64)
-        for row, fingerprint in enumerate(batch["fingerprint"].to_pylist()):
-            own = slice(offsets[row], offsets[row + 1])
-            features = np.append(shingles[own], np.frombuffer(fingerprint, np.int64, 1))
-            private_weight = max(totals[row] - weights[own].sum(), _ROUNDING)
-            samples = signature(
-                features.view(np.uint64),
-                np.append(weights[own], private_weight),
-                n_bands * band_size,
-            )
-            bands[row] = band_keys(samples, band_size)
-        offsets = np.arange(len(batch) + 1) * n_bands
-        yield batch.append_column("bands", as_lists(bands.ravel(), offsets))
+    shingles, offsets = from_lists(vectors["shingles"])
+    weights, totals = from_lists(vectors["weights"])[0], vectors["total"].to_numpy()
+    bands = np.empty((len(vectors), similarity.n_bands), np.uint64)
+    for row, fingerprint in enumerate(vectors["fingerprint"].to_pylist()):
+        own = slice(offsets[row], offsets[row + 1])
+        features = np.append(shingles[own], np.frombuffer(fingerprint, np.int64, 1))
+        private_weight = max(totals[row] - weights[own].sum(), _ROUNDING)
+        samples = signature(
+            features.view(np.uint64),
+            np.append(weights[own], private_weight),
+            similarity.n_bands * similarity.band_size,
+        )
+        bands[row] = band_keys(samples, similarity.band_size)
+    return as_lists(bands.ravel(), np.arange(len(vectors) + 1) * similarity.n_bands)

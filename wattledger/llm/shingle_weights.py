@@ -14,7 +14,7 @@ one text alone can be in no intersection, so only the total weight of those is k
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -44,7 +44,9 @@ _TEXT_MASK = (1 << _TEXT_BITS) - 1
 # occurrence of a shingle after the first. Only a ledger has `texts`, and its shard is negative.
 _PARCELS = """
     shard bigint, block bigint, entries array<bigint>, counts array<bigint>, texts array<binary>"""
-VECTORS = "fingerprint binary, total double, shingles array<bigint>, weights array<double>"
+VECTORS = """
+    fingerprint binary, total double, shingles array<bigint>, weights array<double>,
+    bands array<bigint>"""
 
 
 @dataclass(frozen=True)
@@ -63,20 +65,29 @@ class Weighting:
 
 
 def shared_vectors(
-    texts: DataFrame, n_texts: int, n_bytes: int, weighting: Weighting, min_shared: float
+    texts: DataFrame,
+    n_texts: int,
+    n_bytes: int,
+    weighting: Weighting,
+    min_shared: float,
+    sign: Callable[[pa.Table], pa.Array],
 ) -> DataFrame:
     """The `VECTORS` of those distinct `texts` (fingerprint, text) that could have a near copy.
 
     A vector lists the shingles that some other text holds too, and the `total` weight of all. It is
     returned if the listed ones weigh at least `min_shared` of that, since no weighted Jaccard
     similarity can exceed this share. A text with too few words for a shingle is one shingle.
+
+    `sign` gives the vectors their `bands` in the task that makes them, which spares every task a
+    second Python process.
     """
     cores = texts.sparkSession.sparkContext.defaultParallelism
     n_shards = max(cores, math.ceil(n_bytes / SHARD_BYTES))
     send = partial(_send_blocks, weighting.shingle_words, n_shards, BLOCK_BYTES)
 
     def weigh(parcels: pa.Table) -> pa.Table:
-        return _weigh_block(parcels, n_texts, weighting, min_shared)
+        vectors = _weigh_block(parcels, n_texts, weighting, min_shared)
+        return vectors.append_column("bands", sign(vectors))
 
     # Sorted, so that a task that is run again forms the same blocks.
     return (
