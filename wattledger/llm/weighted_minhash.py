@@ -2,25 +2,29 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 
 from wattledger.llm.text_arrays import from_lists, mix, ranges, window_hashes
 
 # Features sampled at a time, which keeps the random numbers of a long text in the CPU's cache.
-_CHUNK = 128
+_CHUNK = 64
 
 
 def signature(features: np.ndarray, weights: np.ndarray, n_samples: int) -> np.ndarray:
     """Samples that two vectors share with the probability of their weighted Jaccard similarity."""
-    seeds = mix(np.arange(1, 3 * n_samples + 1, dtype=np.uint64))
+    seeds = mix(np.arange(math.ceil(5 * n_samples / 4), dtype=np.uint64) + 1)
     columns = np.arange(n_samples)
     lowest, samples = np.full(n_samples, np.inf), np.zeros(n_samples, np.uint64)
     for start in range(0, len(features), _CHUNK):
         chunk = features[start : start + _CHUNK]
         log_weights = np.log(weights[start : start + _CHUNK, None]).astype(np.float32)
-        bits = mix(chunk[:, None] ^ seeds).view(np.uint32).reshape(len(chunk), 6, n_samples)
-        uniform = ((bits >> 9).astype(np.float32) + 0.5) / (1 << 23)
+        bits = mix(chunk[:, None] ^ seeds).view(np.uint16)[:, : 5 * n_samples]
+        uniform = bits.astype(np.float32).reshape(len(chunk), 5, n_samples)
+        uniform += 0.5
+        uniform *= 2**-16
         # Two Gamma(2, 1) variates and a uniform one, fixed by the feature and the sample's number.
         r = -np.log(uniform[:, 0] * uniform[:, 1])
         c = -np.log(uniform[:, 2] * uniform[:, 3])
