@@ -19,6 +19,9 @@ from wattledger.llm.near_dedup import drop_near_duplicates
 from wattledger.llm.tables import configure_for_text, read_table, stored
 from wattledger.session import new_shared_folder
 
+# A line of this length is taken for prose, and not for a menu or a footer.
+PARAGRAPH_CHARS = 100
+
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those not clearly in any one.
@@ -34,11 +37,13 @@ def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the lines that many sources share, and drop the documents that have no others.
 
-    Null and blank texts go too. A null source is a source, and repeated rows all stay.
+    A paragraph stays in the first document that holds it, so that a reprinted article is not lost.
+    Null and blank texts go. A null source is a source, and repeated rows are treated alike.
     """
     configure_for_text(spark)
-    cleaned = remove_boilerplate(docs).where(F.col("text").rlike(r"\S"))
-    return cleaned.withColumn("n_chars", F.length("text").cast("bigint"))
+    cleaned = remove_boilerplate(docs, paragraph_chars=PARAGRAPH_CHARS)
+    kept = cleaned.where(F.col("text").rlike(r"\S"))
+    return kept.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -23,6 +23,20 @@ def test_lines_go_by_the_number_of_sites_and_not_of_copies(spark, no_broadcasts)
     assert_same_rows(tuples_of(cleaned), [(i, text, site, *extras) for i, site, _, text in cases])
 
 
+def test_a_reprinted_paragraph_stays_in_its_first_document(spark, no_broadcasts):
+    paragraph, nearly = "é" * 20, "é" * 19
+    article = f"menu\n{paragraph}\n{nearly}"
+    cases = [
+        (None, "a", article, ""),
+        (1, "a", "menu\nits own", "its own"),
+        *[(2, "b", article, paragraph)] * 2,
+        (3, "c", f"{article}\na remark", "a remark"),
+    ]
+    docs = table(spark, DOCS, [(doc_id, text, site) for doc_id, site, text, _ in cases])
+    cleaned = remove_boilerplate(docs, min_sites=3, paragraph_chars=20)
+    assert_same_rows(tuples_of(cleaned, "doc_id", "text"), [(case[0], case[3]) for case in cases])
+
+
 def test_exact_counts_settle_what_the_sketches_get_wrong(spark):
     lines = spark.range(1, 400).selectExpr(
         "id AS line_hash", "explode(sequence(1000 * id, 1001 * id - 1)) AS site"

@@ -11,7 +11,7 @@ CLEAN = {n: text_of(n, 100) for n in range(24)}
 # The documents that each stage must drop.
 UNWANTED = {
     "language_id": {30: None, 31: "12 + 7 = 19"},
-    "line_dedup": {32: "All rights reserved"},
+    "line_dedup": {32: "All rights reserved", **dict.fromkeys(range(40, 52), CLEAN[3])},
     "near_dedup": {33: CLEAN[1], 34: f"{CLEAN[2]} and more"},
     "decontamination": {35: f"{text_of(35, 50)} {QUESTION}"},
 }

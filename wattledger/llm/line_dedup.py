@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.sql import computed_once, exprs, literal
 from wattledger.llm.tables import DOCUMENT_KEY, TEXT_KEY, packed, stored
-from wattledger.operators.keyed import broadcast_if_small, match
+from wattledger.operators.keyed import broadcast_if_small, keep_first, match
 from wattledger.session import checkpoint
 
 # Estimates within this many standard errors of the threshold are not trusted.
@@ -25,7 +25,11 @@ _PADDING = literal(" \t\r")
 
 
 def remove_boilerplate(
-    docs: DataFrame, site: str = "source", min_sites: int = 10, precision: int = 12
+    docs: DataFrame,
+    site: str = "source",
+    min_sites: int = 10,
+    precision: int = 12,
+    paragraph_chars: int | None = None,
 ) -> DataFrame:
     """`docs` (doc_id, text, ...) with every line found on `min_sites` or more sites cut out.
 
@@ -34,14 +38,17 @@ def remove_boilerplate(
     changes: every row and column is returned, a null text stays null, and one that was all
     boilerplate becomes empty. Null ids, repeated rows and the length of a text make no difference,
     and an empty table gives no rows.
+
+    An article that many sites reprint is as widespread as a menu, and would vanish from the corpus.
+    With `paragraph_chars`, a line of at least that length stays in the document with the smallest
+    id that holds it. A null id ranks last, and a tie goes by a hash of the text.
     """
     lines = stored(hashed_lines(docs, site))
     common = broadcast_if_small(widespread_lines(lines, min_sites, precision))
-    cuts = (
-        match(lines, common, ["line_hash"], "left_semi")
-        .groupBy(*DOCUMENT_KEY)
-        .agg(*exprs("collect_set(line_no) AS cut"))
-    )
+    unwanted = match(lines, common, ["line_hash"], "left_semi")
+    if paragraph_chars is not None:
+        unwanted = _without_first_prints(unwanted, paragraph_chars)
+    cuts = unwanted.groupBy(*DOCUMENT_KEY).agg(*exprs("collect_set(line_no) AS cut"))
     marked = match(packed(docs, "doc_id", TEXT_KEY), broadcast_if_small(cuts), DOCUMENT_KEY, "left")
     split = computed_once(marked, lines=r"IF(cut IS NULL, NULL, split(row.text, '\n'))")
     remaining = "transform(array_except(sequence(0, size(lines) - 1), cut), i -> lines[i])"
@@ -50,7 +57,7 @@ def remove_boilerplate(
 
 
 def hashed_lines(docs: DataFrame, site: str) -> DataFrame:
-    """A narrow row per line that is not blank: its document, `line_no`, `line_hash` and `site`."""
+    """A narrow row per line that is not blank: its document, line_no, line_hash, width and site."""
     return (
         computed_once(
             docs.selectExpr("doc_id", "text", f"xxhash64({site}) AS site"),
@@ -59,7 +66,9 @@ def hashed_lines(docs: DataFrame, site: str) -> DataFrame:
         .selectExpr("doc_id", "key.text_key", "site", f"posexplode({_LINES}) AS (line_no, line)")
         .withColumn("line", F.expr(f"btrim(line, {_PADDING})"))
         .where("line != ''")
-        .selectExpr(*DOCUMENT_KEY, "line_no", "xxhash64(line) AS line_hash", "site")
+        .selectExpr(
+            *DOCUMENT_KEY, "line_no", "xxhash64(line) AS line_hash", "length(line) AS width", "site"
+        )
     )
 
 
@@ -85,3 +94,10 @@ def widespread_lines(lines: DataFrame, min_sites: int, precision: int) -> DataFr
         .where(f"n_sites >= {min_sites}")
     )
     return contenders.where(is_certain).select("line_hash").union(confirmed.select("line_hash"))
+
+
+def _without_first_prints(lines: DataFrame, paragraph_chars: int) -> DataFrame:
+    """The `lines`, except for each paragraph in the first document that holds it."""
+    paragraphs = lines.where(f"width >= {paragraph_chars}").select("line_hash", *DOCUMENT_KEY)
+    firsts = keep_first(paragraphs, ["line_hash"], "doc_id NULLS LAST, text_key")
+    return match(lines, broadcast_if_small(firsts), paragraphs.columns, "left_anti")
