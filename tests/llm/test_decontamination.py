@@ -4,7 +4,13 @@ from tests.builders import landed_rows
 from tests.compare import assert_same_rows, tuples_of
 from tests.llm.corpus import DOCS, prose, table, text_of
 from wattledger.llm import jobs
-from wattledger.llm.decontamination import drop_contaminated, flag_contaminated
+from wattledger.llm.decontamination import (
+    Overlap,
+    drop_contaminated,
+    find_leaks,
+    flag_contaminated,
+    shared_windows,
+)
 
 # The questions are made up for the test.
 QUESTION = (
@@ -52,6 +58,22 @@ def test_only_the_leaking_rows_are_dropped(spark, no_broadcasts):
     assert_same_rows(tuples_of(clean, "doc_id", "text"), [c[:2] for c in CASES if c[3] is None])
 
 
+def test_a_stock_phrase_counts_toward_a_leak_but_pairs_no_document_with_every_item(spark):
+    opening = text_of(1000, 10)
+    items = [(n, f"{opening} {text_of(n, 20)}") for n in range(200)]
+    benchmark = table(spark, "item_id bigint, text string", items)
+    texts = {n: f"{opening} {text_of(500 + n, 5)}" for n in range(200)}
+    texts[200] = f"{opening} {text_of(7, 3)}"
+    texts[201] = f"{opening} {text_of(7, 2)}"
+    texts[202] = f"{opening} and later {' '.join(prose(9, 20)[-8:])}"
+    docs = table(spark, DOCS, texts.items())
+
+    leaks = tuples_of(find_leaks(docs, benchmark), "doc_id", "item_id", "matched_words")
+    assert leaks == [(200, 7, 13), (202, 9, 18)]
+    pairs = tuples_of(shared_windows(docs, benchmark, Overlap()), "doc_id", "item_id")
+    assert set(pairs) == {(200, 7), (201, 7), (202, 9)}
+
+
 def test_the_job_flags_the_documents_that_share_thirteen_words_with_an_item(spark, fleet_dir):
     def runs(text):
         words = re.findall(r"\w+", text.lower())

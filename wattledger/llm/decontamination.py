@@ -20,11 +20,11 @@ from pyspark.sql import DataFrame
 
 from wattledger.functions.sql import exprs
 from wattledger.llm.bits import bit_array
-from wattledger.llm.tables import DOCUMENT_KEY, TEXT_KEY, utf8, without
+from wattledger.llm.tables import DOCUMENT_KEY, TEXT_KEY, stored, utf8, without
 from wattledger.llm.templates import LITERAL, TemplateReader, Templates
 from wattledger.llm.text_arrays import as_lists, ranges, window_hashes
 from wattledger.operators.keyed import broadcast_if_small, match
-from wattledger.session import checkpoint_observing
+from wattledger.session import checkpoint, checkpoint_observing
 
 # The sieve sent to the tasks stops growing at 32 MB. A fuller one only leaves more to the join.
 _MAX_SIEVE_BITS = 1 << 28
@@ -59,15 +59,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap
     once, null is an id like any other, and other columns are ignored. Texts of any length are
     searched whole. If either table is empty, so is the result.
     """
-    items, found = checkpoint_observing(
-        _texts(benchmark, "item_id").mapInArrow(partial(_item_windows, overlap), _WINDOWS),
-        n_windows="count(*)",
-        widths="array_join(collect_set(size(words)), ' ')",
-    )
-    widths = [int(width) for width in found["widths"].split()]
-    sieve = docs.sparkSession.sparkContext.broadcast(_sieve(items, found["n_windows"]))
-    suspects = _texts(docs, "doc_id").mapInArrow(partial(_suspect_windows, widths, sieve), _WINDOWS)
-    alignments = _alignments(_shared_windows(suspects, items))
+    alignments = _alignments(shared_windows(docs, benchmark, overlap))
     is_consistent = f"{_consistency('slots')} >= {overlap.min_consistency}"
     return (
         alignments.selectExpr("*", f"{is_consistent} AS is_consistent")
@@ -122,32 +114,70 @@ def drop_contaminated(
     return without(docs, find_leaks(docs, benchmark, overlap))
 
 
+def shared_windows(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
+    """The windows that a document shares with an item, with the item's `places` and `slots`.
+
+    A stock phrase may open thousands of items and stand in a third of all documents. Such windows
+    are looked up only for the pairs that another window has brought together, which loses no leak.
+    """
+    items, found = checkpoint_observing(
+        _texts(benchmark, "item_id").mapInArrow(partial(_item_windows, overlap), _WINDOWS),
+        n_windows="count(*)",
+        widths="array_join(collect_set(size(words)), ' ')",
+    )
+    widths = [int(width) for width in found["widths"].split()]
+    sieve = docs.sparkSession.sparkContext.broadcast(_sieve(items, found["n_windows"]))
+    suspects = stored(
+        _texts(docs, "doc_id")
+        .mapInArrow(partial(_suspect_windows, widths, sieve), _WINDOWS)
+        .withColumnRenamed("id", "doc_id")
+    )
+    known = checkpoint(_known_windows(items, overlap.min_words))
+    specific = match(suspects, broadcast_if_small(known.where("NOT is_stock")), ["window"])
+    stock = broadcast_if_small(known.where("is_stock"))
+    wanted = match(specific.select(*DOCUMENT_KEY, *_ITEM_KEY).distinct(), stock, _ITEM_KEY)
+    slots = f"""array_compact(transform(old_types, (type, i) -> IF(type = {LITERAL}, NULL,
+        struct(place + i AS place, old_words[i] AS old, words[i] AS new))))"""
+    return specific.unionByName(match(suspects, wanted, [*DOCUMENT_KEY, "window"])).selectExpr(
+        *DOCUMENT_KEY,
+        *_ITEM_KEY,
+        "position - place AS shift",
+        "places",
+        "words = old_words AS is_verbatim",
+        f"{slots} AS slots",
+    )
+
+
 def _texts(rows: DataFrame, id_column: str) -> DataFrame:
     return rows.selectExpr(f"bigint({id_column}) AS id", TEXT_KEY, f"{utf8('text')} AS text")
 
 
-def _shared_windows(suspects: DataFrame, items: DataFrame) -> DataFrame:
-    """Each window of a document that is an item's, with the item's `places` and `slots` in it."""
+def _known_windows(items: DataFrame, min_words: int) -> DataFrame:
+    """The distinct windows of the `items`, and whether each `is_stock` for its item.
+
+    Those are the item's commonest windows in the benchmark, as far as they cover too few of its
+    words to make a leak by themselves.
+    """
     known = items.selectExpr(
         "window",
         "id AS item_id",
         "text_key AS item_key",
         "n_words AS item_words",
         "position AS place",
+        "sequence(position, position + size(words) - 1) AS places",
         "words AS old_words",
         "types AS old_types",
     ).distinct()
-    slots = f"""array_compact(transform(old_types, (type, i) -> IF(type = {LITERAL}, NULL,
-        struct(place + i AS place, old_words[i] AS old, words[i] AS new))))"""
-    return match(suspects, broadcast_if_small(known), ["window"]).selectExpr(
-        "id AS doc_id",
-        "text_key",
-        *_ITEM_KEY,
-        "position - place AS shift",
-        "sequence(place, place + size(words) - 1) AS places",
-        "words = old_words AS is_verbatim",
-        f"{slots} AS slots",
+    counted = match(known, known.groupBy("window").agg(*exprs("count(*) AS uses")), ["window"])
+    enough = f"int(least(item_words, {min_words}))"
+    bars = (
+        counted.selectExpr(*_ITEM_KEY, "uses", "explode(places) AS place")
+        .groupBy(*_ITEM_KEY, "place")
+        .agg(*exprs("max(uses) AS uses"))
+        .groupBy(*_ITEM_KEY)
+        .agg(*exprs(f"element_at(sort_array(collect_list(uses), false), {enough}) AS bar"))
     )
+    return match(counted, bars, _ITEM_KEY).selectExpr(*known.columns, "uses > bar AS is_stock")
 
 
 def _alignments(windows: DataFrame) -> DataFrame:
