@@ -94,3 +94,17 @@ def test_csv_keeps_text_unchanged_except_that_empty_becomes_null(spark, folder):
     table = SnapshotTable(folder, CSV)
     table.write(frame(spark, PAIRS, rows), "first")
     assert tuples_of(table.read(PAIRS)) == [(key, value or None) for key, value in rows]
+
+
+def test_a_row_count_reads_only_the_versions_that_it_has_not_seen(spark, tmp_path):
+    table = AppendTable(Location(spark, str(tmp_path)))
+    assert table.row_count() == 0
+    table.write(spark.range(3), "first")
+    table.write(spark.range(4), "second")
+    assert table.row_count() == table.read().count() == 7
+
+    # The counted files are spoiled on purpose, so that reading them again would fail.
+    for counted in tmp_path.glob("version=*/*.parquet"):
+        counted.write_bytes(b"spoiled")
+    table.write(spark.range(5), "third")
+    assert [table.row_count(), table.row_count()] == [12, 12]

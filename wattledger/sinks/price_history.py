@@ -24,6 +24,10 @@ class StoredHistory(AppendTable):
         """All rows as stored."""
         return self.read(_SCHEMA)
 
+    def size(self) -> int:
+        """The number of `rows`. Only those appended since it was last asked for are counted."""
+        return self.row_count(_SCHEMA)
+
     def entries(self) -> DataFrame:
         """All rows in the form that the price operators take.
 

@@ -123,9 +123,21 @@ class SnapshotTable(Table):
 class AppendTable(Table):
     """Each write adds rows and leaves the stored ones as they are."""
 
+    _TALLY = "_rows_so_far-"
+
     def _live_folders(self) -> list[str]:
         return self.versions()
 
+    def row_count(self, schema: Schema = None) -> int:
+        """The number of rows. It is noted in the newest version, so that none is counted twice."""
+        tallies = self.folder.find(f"version=*/{self._TALLY}*")
+        counted, so_far = tallies[-1].split(f"/{self._TALLY}") if tallies else ("", "0")
+        total = int(so_far)
+        if newer := [name for name in self.versions() if name > counted]:
+            total += self._load(newer, schema).count()
+            (self.folder / newer[-1] / f"{self._TALLY}{total}").write_text("")
+        return total
+
     def unstored(self, rows: DataFrame, key: str) -> DataFrame:
         """Those of `rows` whose `key` the table does not hold yet."""
         if not self.versions():
