@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from wattledger.llm.html_tree import BOILERPLATE, FAMILIES, HINT_BITS, Forest
+from wattledger.llm.html_tree import BOILERPLATE, FAMILIES, HINT_BITS, OUTRIGHT, Forest
 
 _FAMILY_NUMBER = {name: number for number, name in enumerate(FAMILIES)}
 _SENTENCE_ENDS = tuple(".!?。")
@@ -109,7 +109,8 @@ def _purpose_features(nodes: Nodes, chars: np.ndarray, own_prose: np.ndarray) ->
     """The hints on and above a node, and its place beside the title and the densest container."""
     is_marginal = nodes.hints & BOILERPLATE > 0
     is_content = (nodes.hints & HINT_BITS["content"] > 0) & ~is_marginal
-    is_title = nodes.is_a("title") & (own_prose > 0)
+    is_apart = _lies_apart(nodes)
+    is_title = nodes.is_a("title") & (own_prose > 0) & ~is_apart
     has_title = nodes.subtree_sum(is_title) > 0
     # A wrapper may be named after the sidebar that it makes room for, but then holds the title.
     to_margin = nodes.levels_to(is_marginal & ~has_title)
@@ -121,13 +122,19 @@ def _purpose_features(nodes: Nodes, chars: np.ndarray, own_prose: np.ndarray) ->
     )
     titled = nodes.nearest(has_title & (nodes.subtree_sum(free_prose * ~is_title) > 0))
     is_landmark = nodes.is_a("landmark") & (to_margin == _NEVER)
+    is_in_landmark = (is_landmark & has_densest)[nodes.nearest(is_landmark)] & (to_margin == _NEVER)
     return [
         *(nodes.hints & bit > 0 for bit in HINT_BITS.values()),
+        nodes.subtree_sum(nodes.own_chars * is_apart) / chars,
+        nodes.hints[nodes.nearest(is_marginal)] & OUTRIGHT > 0,
         to_margin,
         nodes.levels_to(is_marginal & ~has_densest),
         chars[nodes.nearest(is_marginal)] / chars[nodes.roots],
         nodes.levels_to(is_content),
         nodes.levels_to(is_landmark),
+        is_in_landmark,
+        is_in_landmark & has_densest[nodes.parents] & (nodes.is_a("paragraph") | is_title),
+        is_title & has_densest[nodes.parents],
         nodes.subtree_sum(is_landmark)[nodes.roots] > 0,
         nodes.subtree_sum(free_prose) / chars,
         free_share,
@@ -143,9 +150,26 @@ def _purpose_features(nodes: Nodes, chars: np.ndarray, own_prose: np.ndarray) ->
     ]
 
 
+def _lies_apart(nodes: Nodes) -> np.ndarray:
+    """Whether a node is in something that is outright a menu, sidebar, advert or the like.
+
+    A header may hold the article's title, and a form the whole page, so these do not count. Nor
+    does what holds all of the page's titled landmarks: it is misnamed, or was left unclosed.
+    """
+    is_titled = nodes.is_a("landmark") & (nodes.subtree_sum(nodes.is_a("title")) > 0)
+    n_titled = nodes.subtree_sum(is_titled)
+    holds_all = (n_titled > 0) & (n_titled == n_titled[nodes.roots])
+    kind = nodes.hints & (OUTRIGHT | HINT_BITS["header"] | HINT_BITS["form"])
+    return nodes.levels_to((kind == OUTRIGHT) & ~holds_all) != _NEVER
+
+
 def _holds_most(nodes: Nodes, own_chars: np.ndarray) -> np.ndarray:
-    """Whether a node's children have more of these characters than any other's on its page."""
-    held = nodes.child_sum(own_chars)
+    """Whether a node's children have more of these characters than any other's on its page.
+
+    A paragraph counts as one child, even if line breaks give it children of its own.
+    """
+    held, is_paragraph = nodes.child_sum(own_chars), nodes.is_a("paragraph")
+    held = held * ~is_paragraph + nodes.child_sum(held * is_paragraph)
     return (held > 0) & (held == nodes.group_max(nodes.roots, held))
 
 

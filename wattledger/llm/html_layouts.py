@@ -1,15 +1,15 @@
 """Labelled training pages, made by setting filler text in the layouts that sites commonly use.
 
 Crawls come without labels, and pages that mark their article teach nothing about those that do not.
-These pages come with semantic tags, with telling class names, or with neither. The classifier sees
-no words, so filler serves as well as prose.
+These pages come with semantic tags, with telling class names, or with neither, and some have no
+article at all. The classifier sees no words, so filler serves as well as prose.
 """
 
 from __future__ import annotations
 
 import random
 
-from wattledger.llm.html_tree import HINTS
+from wattledger.llm.html_tree import HINTS, NEUTRAL_WORDS
 
 # The elements that HTML has for some purposes.
 _SEMANTIC_TAGS = {
@@ -36,29 +36,42 @@ class _Page:
     def __init__(self, seed: int) -> None:
         self.main_blocks: list[str] = []
         self._random = random.Random(seed)
+        self._wordiness = self._random.choice([1, 1, 1, 1, 15])
         self._semantic_share, self._named_share = self._random.choice(
             [(1, 1), (1, 1), (0, 1), (0, 1), (0.5, 0.7), (1, 0), (0, 0)]
         )
 
     def html(self) -> str:
-        top = self._some(self._notice, self._header, self._menu, self._advert)
-        title = self._title() if self._chance(0.9) else ""
-        is_title_apart = self._chance(0.15)
-        body = self._body()
-        if self._chance(0.25):
-            body = self._part("content", body, plain=True)
-        elif self._chance(0.05):
-            body = f'<div class="entry {self._random.choice(_STRAY_NAMES)}">{body}</div>'
-        closing = self._some(self._meta, self._related, self._form, self._comments, share=0.12)
-        article = self._part("content", ("" if is_title_apart else title) + body + closing)
-        after = self._some(self._advert, self._related, self._comments, self._form, share=0.35)
-        columns = [self._wrap((title if is_title_apart else "") + article + after)]
-        for _ in range(self._random.choice([0, 0, 1, 1, 2])):
+        if self._chance(0.04):
+            return self._some(self._title, share=0.4) + self._body()
+        # Without names, nothing would tell the prose of a page without an article from one.
+        is_blank = self._named_share == 1 and self._chance(0.15)
+        share = self._random.choice([0.2, 0.7] if is_blank else [0.2, 0.7, 0.7, 0.7])
+        top = self._some(self._notice, self._header, self._menu, self._advert, share=share)
+        article = "" if is_blank else self._article()
+        after = self._some(self._advert, self._related, self._comments, self._form, share=share / 2)
+        columns = [self._wrap(article + after)]
+        for _ in range(self._random.choice([0, 1, 1, 2]) * self._chance(share)):
             columns.insert(self._random.choice([0, len(columns)]), self._sidebar())
         if self._chance(0.1):
             columns = ["<table><tr>", *(f"<td>{cell}</td>" for cell in columns), "</tr></table>"]
         bottom = self._some(self._advert, self._notice, share=0.2) + self._some(self._footer)
-        return self._wrap(top + self._wrap("".join(columns)) + bottom)
+        page = self._wrap(top + self._wrap("".join(columns)) + bottom)
+        return f"<form>{page}</form>" if self._chance(0.03) else page
+
+    def _article(self) -> str:
+        title = self._title() if self._chance(0.85) else ""
+        body = "" if title and self._named_share == 1 and self._chance(0.05) else self._body()
+        if self._chance(0.25):
+            body = self._part("content", body, plain=True)
+        elif self._chance(0.05):
+            body = f'<div class="entry {self._random.choice(_STRAY_NAMES)}">{body}</div>'
+        body += self._some(self._meta, self._related, self._form, self._comments, share=0.12)
+        if self._chance(0.15):
+            return title + self._part("content", body)
+        if self._chance(0.15):
+            return f"<div>{title}{body}</div>"
+        return self._part("content", title + body)
 
     def _title(self) -> str:
         title = self._main(self._random.choice(["h1"] * 4 + ["h2"]), self._words(1, 12, stop=0.4))
@@ -85,12 +98,15 @@ class _Page:
         return "".join(blocks)
 
     def _paragraph(self, style: str) -> str:
-        text = self._words(1, self._random.choice([4, 15, 60, 60, 150, 300]), stop=0.9)
+        most_words = self._random.choice([4, 15, 60, 60, 150, 300])
+        text = self._words(1, most_words * self._wordiness, stop=0.9)
         self.main_blocks.append(text)
         words = text.split()
         if len(words) > 6 and self._chance(0.25):
             end = self._random.randint(1, min(len(words) // 2, 12))
             text = f'<a href="/">{" ".join(words[:end])}</a> {" ".join(words[end:])}'
+        elif style == "p" and self._chance(0.03):
+            text = f'<a href="/">{text}</a>'
         return f"{text}<br>" if style == "br" else f"<{style}>{text}</{style}>"
 
     def _rich_block(self) -> str:
@@ -176,7 +192,10 @@ class _Page:
             return f"<{tag}>{inner}</{tag}>"
         if not self._chance(self._named_share):
             return f"<div>{inner}</div>"
-        name = self._random.choice(HINTS[purpose].split()) + "-content" * self._chance(0.1)
+        name = self._random.choice(HINTS[purpose].split())
+        if self._chance(0.4):
+            endings = self._random.choice([["content"], NEUTRAL_WORDS, _FILLER, _FILLER])
+            name += f"-{self._random.choice(endings)}"
         return f'<div class="{name}">{inner}</div>'
 
     def _wrap(self, inner: str) -> str:
@@ -190,7 +209,8 @@ class _Page:
         return f"<{tag}>{text}</{tag}>"
 
     def _heading(self) -> str:
-        return f"<h3>{self._words(1, 4)}</h3>"
+        tag = self._random.choice(["h1", "h2", "h2", *["h3"] * 9])
+        return f"<{tag}>{self._words(1, 4)}</{tag}>"
 
     def _short_prose(self, most_words: int = 25) -> str:
         text = self._words(2, most_words, stop=0.8)

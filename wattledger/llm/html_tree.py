@@ -10,7 +10,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
-from itertools import batched
+from itertools import batched, product
 
 # Elements that start a new block, by the family that the classifier knows them as.
 FAMILIES = {
@@ -45,10 +45,20 @@ HINTS = {
 }
 HINT_BITS = {name: 1 << bit for bit, name in enumerate(HINTS)}
 BOILERPLATE = sum(HINT_BITS.values()) - HINT_BITS["content"]
-_LINK, _HIDDEN = 1 << len(HINTS), 2 << len(HINTS)
+# An element is boilerplate `OUTRIGHT` if its tag or one of its names says so and says nothing else.
+OUTRIGHT, _LINK, _HIDDEN = (1 << len(HINTS) + bit for bit in range(3))
+# Words that change nothing in a name such as `site-footer` or `commentlist`.
+NEUTRAL_WORDS = "top bottom site user reader box bar list area slot block section links".split()
 
 _FAMILY_OF = {tag: n for n, tags in enumerate(FAMILIES.values()) for tag in tags.split()}
 _HINT_OF = {word: HINT_BITS[name] for name, words in HINTS.items() for word in words.split()}
+_KNOWN_WORDS = dict.fromkeys(NEUTRAL_WORDS, 0) | _HINT_OF
+# Names also run two words together.
+_NAME_HINTS = {
+    first + second: _KNOWN_WORDS[first] | _KNOWN_WORDS[second]
+    for first, second in product(_KNOWN_WORDS, repeat=2)
+} | _KNOWN_WORDS
+_TAG_MARKS = {tag: bit | OUTRIGHT if bit & BOILERPLATE else bit for tag, bit in _HINT_OF.items()}
 
 # Elements without content or without effect, and elements whose content is not text to read.
 _IGNORED = frozenset(
@@ -139,7 +149,7 @@ class _PageReader:
             self._run.append((unescape(text), marks))
 
     def _open(self, tag: str, attributes: str) -> None:
-        marks = _HINT_OF.get(tag, 0) | (_attribute_marks(attributes) if attributes else 0)
+        marks = _TAG_MARKS.get(tag, 0) | (_attribute_marks(attributes) if attributes else 0)
         if tag in _FAMILY_OF:
             while self._blocks[-1][0] in _ENDS.get(tag, ("p",)):
                 self._close_block()
@@ -195,8 +205,18 @@ def _attribute_marks(attributes: str) -> int:
     for spelled, value in _ATTRIBUTE.findall(attributes):
         name = spelled.lower()
         if name in _NAMING_ATTRIBUTES:
-            for word in _NAME_WORD.findall(_MODIFIER.sub("", value)):
-                marks |= _HINT_OF.get(word.lower(), 0)
+            for given_name in _MODIFIER.sub("", value).split():
+                marks |= _name_marks(given_name)
+        elif name == "aria-label":
+            marks |= _name_marks(value)
         elif name == "hidden" or (name == "style" and _INVISIBLE_STYLE.search(value)):
             marks |= _HIDDEN
     return marks
+
+
+def _name_marks(name: str) -> int:
+    marks, is_understood = 0, True
+    for word in map(str.lower, _NAME_WORD.findall(name)):
+        marks |= _NAME_HINTS.get(word, 0)
+        is_understood &= word in _NAME_HINTS
+    return marks | OUTRIGHT if marks and is_understood and not marks & ~BOILERPLATE else marks
