@@ -3,7 +3,7 @@ import re
 from tests.builders import landed_rows
 from tests.compare import assert_same_rows, tuples_of
 from tests.llm.corpus import DOCS, prose, table, text_of
-from wattledger.llm import jobs
+from wattledger.llm import jobs, text_arrays
 from wattledger.llm.decontamination import (
     Overlap,
     drop_contaminated,
@@ -11,6 +11,7 @@ from wattledger.llm.decontamination import (
     flag_contaminated,
     shared_windows,
 )
+from wattledger.llm.templates import LITERAL, NAME, NUMBER, UNIT, TemplateReader
 
 # The questions are made up for the test.
 QUESTION = (
@@ -51,6 +52,28 @@ def test_leaks_survive_changes_of_case_and_of_consistent_slots(spark):
     assert_same_rows(tuples_of(flagged, "doc_id", "contaminated", "item_id", "leak_kind"), expected)
 
 
+def test_values_may_change_their_length_and_take_their_pronouns_along(spark):
+    question = "{0} buys {1} figs from {2} and {3} eats {4} of them. How many can {5} give to {6}?"
+    short = question.format("Tom", "12", "Ann", "he", "3", "Tom", "Ann")
+    long = question.format("Mary Jo", "twenty-five", "O'Neil", "she", "3/5", "Mary Jo", "O'Neil")
+    muddled = question.format("Mary Jo", "two hundred", "Li Na", "she", "9", "Mary Li", "Na Li")
+    docs = table(spark, DOCS, [(1, f"Question {short}"), (2, long), (3, muddled)])
+    benchmark = table(spark, "item_id bigint, text string", [(1, short), (2, long)])
+    leaks = tuples_of(find_leaks(docs, benchmark), "doc_id", "item_id", "reparameterized")
+    assert leaks == [(1, 1, False), (1, 2, True), (2, 1, True), (2, 2, False)]
+
+
+def test_a_slot_ends_with_its_sentence_or_text_wherever_a_long_text_is_cut(monkeypatch):
+    texts = [b"", b"Mary Jo Lee ran two hundred km. Ann. Bo saw 3 4 Cy", b"", b"Di Eve", b""]
+    types = [NAME, LITERAL, NUMBER, UNIT, NAME, NAME, LITERAL, NUMBER, NUMBER, NAME, NAME]
+    _, whole = TemplateReader().read(texts)
+    for stretch_chars in range(1, 60):
+        monkeypatch.setattr(text_arrays, "STRETCH_CHARS", stretch_chars)
+        _, cut = TemplateReader().read(texts)
+        assert (cut.types.tolist(), cut.offsets.tolist()) == (types, [0, 0, 10, 10, 11, 11])
+        assert cut.values.tolist() == whole.values.tolist()
+
+
 def test_only_the_leaking_rows_are_dropped(spark, no_broadcasts):
     docs = table(spark, DOCS, [case[:2] for case in CASES])
     clean = drop_contaminated(docs, table(spark, "item_id bigint, text string", ITEMS))

@@ -4,7 +4,7 @@ Items and documents become templates, and their windows are joined by hash. The
 alignment then show which value the document puts in each of the item's slots. A re-parameterized
 question swaps values one for one; a text that only happens to be phrased alike does not.
 
-A window is also keyed by its words as they stand, since a change of case hides which are names.
+Texts are also matched word for word, since a change of case hides which words are names.
 """
 
 from __future__ import annotations
@@ -21,19 +21,20 @@ from pyspark.sql import DataFrame
 from wattledger.functions.sql import exprs
 from wattledger.llm.bits import bit_array
 from wattledger.llm.tables import DOCUMENT_KEY, TEXT_KEY, stored, utf8, without
-from wattledger.llm.templates import LITERAL, TemplateReader, Templates
+from wattledger.llm.templates import LITERAL, Reading, TemplateReader
 from wattledger.llm.text_arrays import as_lists, ranges, window_hashes
-from wattledger.operators.keyed import broadcast_if_small, match
+from wattledger.operators.keyed import broadcast_if_small, keep_first, match
 from wattledger.session import checkpoint, checkpoint_observing
 
 # The sieve sent to the tasks stops growing at 32 MB. A fuller one only leaves more to the join.
 _MAX_SIEVE_BITS = 1 << 28
 _SIEVE_BITS_PER_WINDOW = 256
 
-_ITEM_KEY = ("item_id", "item_key", "item_words")
+# An item is looked for twice: as a template, and word for word.
+_ITEM_KEY = ("item_id", "item_key", "is_template", "item_words")
 _WINDOWS = """
     id bigint, text_key bigint, n_words bigint, position bigint, window bigint,
-    words array<bigint>, types array<tinyint>"""
+    words array<bigint>, types array<tinyint>, is_template boolean"""
 
 
 @dataclass(frozen=True)
@@ -42,7 +43,8 @@ class Overlap:
 
     Words count if they lie in a shared run of `window` words. Items of fewer than `shortest_item`
     words are too unspecific to look for. `min_consistency` is the share of repeated slots that must
-    be filled consistently, unless the words are the item's own.
+    be filled consistently, unless the words are the item's own. In a template, a slot counts as one
+    word however many fill it.
     """
 
     window: int = 8
@@ -60,8 +62,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap
     searched whole. If either table is empty, so is the result.
     """
     alignments = _alignments(shared_windows(docs, benchmark, overlap))
-    is_consistent = f"{_consistency('slots')} >= {overlap.min_consistency}"
-    return (
+    # A slot that opens an item may have taken in the word before it, as in `Question Tom buys`.
+    later_slots = "filter(slots, slot -> slot.place > 0)"
+    is_consistent = f"{_consistency(later_slots)} >= {overlap.min_consistency}"
+    leaks = (
         alignments.selectExpr("*", f"{is_consistent} AS is_consistent")
         .groupBy(*DOCUMENT_KEY, *_ITEM_KEY)
         .agg(
@@ -72,8 +76,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap
             )
         )
         .where(f"matched_words >= least(item_words, {overlap.min_words})")
-        .drop("item_key")
     )
+    pair, fullest = [*DOCUMENT_KEY, "item_id", "item_key"], "matched_words / item_words DESC"
+    return keep_first(leaks, pair, f"{fullest}, is_template").drop("item_key", "is_template")
 
 
 def flag_contaminated(
@@ -131,6 +136,7 @@ def shared_windows(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> D
         _texts(docs, "doc_id")
         .mapInArrow(partial(_suspect_windows, widths, sieve), _WINDOWS)
         .withColumnRenamed("id", "doc_id")
+        .drop("n_words", "types", "is_template")
     )
     known = checkpoint(_known_windows(items, overlap.min_words))
     specific = match(suspects, broadcast_if_small(known.where("NOT is_stock")), ["window"])
@@ -156,12 +162,13 @@ def _known_windows(items: DataFrame, min_words: int) -> DataFrame:
     """The distinct windows of the `items`, and whether each `is_stock` for its item.
 
     Those are the item's commonest windows in the benchmark, as far as they cover too few of its
-    words to make a leak by themselves.
+    words to make a leak by themselves. If all its windows do, none of them is returned.
     """
     known = items.selectExpr(
         "window",
         "id AS item_id",
         "text_key AS item_key",
+        "is_template",
         "n_words AS item_words",
         "position AS place",
         "sequence(position, position + size(words) - 1) AS places",
@@ -175,7 +182,8 @@ def _known_windows(items: DataFrame, min_words: int) -> DataFrame:
         .groupBy(*_ITEM_KEY, "place")
         .agg(*exprs("max(uses) AS uses"))
         .groupBy(*_ITEM_KEY)
-        .agg(*exprs(f"element_at(sort_array(collect_list(uses), false), {enough}) AS bar"))
+        .agg(*exprs(f"try_element_at(sort_array(collect_list(uses), false), {enough}) AS bar"))
+        .where("bar IS NOT NULL")
     )
     return match(counted, bars, _ITEM_KEY).selectExpr(*known.columns, "uses > bar AS is_stock")
 
@@ -228,41 +236,41 @@ def _passing(sieve: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 
 def _item_windows(overlap: Overlap, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    reader = TemplateReader()
-    for batch in batches:
-        templates = reader.read(batch["text"].to_pylist())
-        lengths = np.diff(templates.offsets)
+    for batch, reading in _readings(batches):
+        lengths = np.diff(reading.offsets)
         widths = np.where(lengths >= overlap.shortest_item, np.minimum(lengths, overlap.window), 0)
         for width in np.unique(widths[widths > 0]).tolist():
             chosen = widths == width
-            starts = ranges(templates.offsets[:-1][chosen], lengths[chosen] - width + 1)
-            n_slots = (templates.types[starts[:, None] + np.arange(width)] != LITERAL).sum(axis=1)
+            starts = ranges(reading.offsets[:-1][chosen], lengths[chosen] - width + 1)
+            n_slots = (reading.types[starts[:, None] + np.arange(width)] != LITERAL).sum(axis=1)
             # A template that is mostly slots would fit any table of figures or list of names.
-            telling = starts[(n_slots > 0) & (2 * n_slots <= width)]
-            for tokens, kept in ((templates.values, starts), (templates.tokens, telling)):
-                hashes = window_hashes(tokens, width)
-                yield _window_rows(batch, templates, width, kept, hashes)
+            telling = starts[2 * n_slots <= width]
+            yield _window_rows(batch, reading, width, telling, window_hashes(reading.tokens, width))
 
 
 def _suspect_windows(
     widths: Sequence[int], sieve: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Every window of the documents that passes the sieve. The others cannot join."""
+    for batch, reading in _readings(batches):
+        for width in widths:
+            hashes = window_hashes(reading.tokens, width)
+            yield _window_rows(batch, reading, width, _passing(sieve.value, hashes), hashes)
+
+
+def _readings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Reading]]:
     reader = TemplateReader()
     for batch in batches:
-        templates = reader.read(batch["text"].to_pylist())
-        for width in widths:
-            for tokens in (templates.values, templates.tokens):
-                hashes = window_hashes(tokens, width)
-                yield _window_rows(batch, templates, width, _passing(sieve.value, hashes), hashes)
+        for reading in reader.read(batch["text"].to_pylist()):
+            yield batch, reading
 
 
 def _window_rows(
-    batch: pa.RecordBatch, templates: Templates, width: int, starts: np.ndarray, hashes: np.ndarray
+    batch: pa.RecordBatch, reading: Reading, width: int, starts: np.ndarray, hashes: np.ndarray
 ) -> pa.RecordBatch:
     """A row for each window from one of `starts` that ends within its own text."""
-    owners = np.searchsorted(templates.offsets, starts, side="right") - 1
-    is_whole = starts + width <= templates.offsets[owners + 1]
+    owners = np.searchsorted(reading.offsets, starts, side="right") - 1
+    is_whole = starts + width <= reading.offsets[owners + 1]
     starts, owners = starts[is_whole], owners[is_whole]
     members = (starts[:, None] + np.arange(width)).ravel()
     offsets = np.arange(len(starts) + 1) * width
@@ -270,10 +278,11 @@ def _window_rows(
         {
             "id": batch["id"].take(owners),
             "text_key": batch["text_key"].take(owners),
-            "n_words": np.diff(templates.offsets)[owners],
-            "position": starts - templates.offsets[owners],
+            "n_words": np.diff(reading.offsets)[owners],
+            "position": starts - reading.offsets[owners],
             "window": hashes[starts].view(np.int64),
-            "words": as_lists(templates.values[members], offsets),
-            "types": as_lists(templates.types[members].astype(np.int8), offsets),
+            "words": as_lists(reading.values[members], offsets),
+            "types": as_lists(reading.types[members].astype(np.int8), offsets),
+            "is_template": np.full(len(starts), reading.is_template),
         }
     )

@@ -1,7 +1,9 @@
 """Texts as templates: words, with typed placeholders where numbers, units and names stood.
 
 A word's type depends on nothing but the word, so a passage has the same template wherever it is
-quoted. Any capitalized word that is not a common function word counts as a name.
+quoted. Any capitalized word that is not a common function word counts as a name. A run of words
+of one type, such as `Mary Jane` or `twenty-five`, is one slot, so that a value may be swapped for a
+longer one.
 """
 
 from __future__ import annotations
@@ -11,9 +13,18 @@ from typing import NamedTuple
 
 import numpy as np
 
-from wattledger.llm.text_arrays import CAPITAL, DIGIT, TextReader, offsets_of
+from wattledger.llm.text_arrays import (
+    CAPITAL,
+    DIGIT,
+    SPACED,
+    TIED,
+    TextReader,
+    Words,
+    mix,
+    offsets_of,
+)
 
-LITERAL, NUMBER, UNIT, NAME = range(4)
+LITERAL, NUMBER, UNIT, NAME, _PRONOUN = range(5)
 
 # English words for numbers.
 _NUMBER_WORDS = """
@@ -47,14 +58,18 @@ _FUNCTION_WORDS = """
     find calculate compute determine solve suppose assume given let
 """.split()
 
+# English pronouns that change with a name. A template has one token for all of them.
+_PRONOUNS = "he she him her his hers himself herself".split()
 
-class Templates(NamedTuple):
-    """The words of several texts, in order."""
 
-    values: np.ndarray  # The hash of each word.
+class Reading(NamedTuple):
+    """The tokens of several texts, in order."""
+
+    values: np.ndarray  # The hash of each token's words.
     types: np.ndarray
-    tokens: np.ndarray  # The hash of a literal word, or the type of a slot.
+    tokens: np.ndarray  # What must be equal for a match: a literal word, or the type of a slot.
     offsets: np.ndarray  # Where each text starts, and where the last one ends.
+    is_template: bool
 
 
 class TemplateReader:
@@ -65,6 +80,7 @@ class TemplateReader:
         units = [*_REGULAR_UNITS, *(f"{unit}s" for unit in _REGULAR_UNITS), *_OTHER_UNITS]
         lexicon = (
             dict.fromkeys(_FUNCTION_WORDS, LITERAL)
+            | dict.fromkeys(_PRONOUNS, _PRONOUN)
             | dict.fromkeys(_NUMBER_WORDS, NUMBER)
             | dict.fromkeys(units, UNIT)
         )
@@ -75,8 +91,21 @@ class TemplateReader:
         self._endings = np.zeros(1 << 16, bool)
         self._endings[hashes.astype(np.uint16)] = True
 
-    def read(self, texts: Sequence[bytes]) -> Templates:
+    def read(self, texts: Sequence[bytes]) -> tuple[Reading, Reading]:
+        """The `texts` word for word, and as templates. The two readings share no token."""
         words = self._reader.words(texts, split_numbers=True)
+        offsets, types = offsets_of(words.counts), self._word_types(words)
+        verbatim = Reading(words.hashes, np.full_like(types, LITERAL), words.hashes, offsets, False)
+
+        goes_on = _continues_slot(words, types, offsets)
+        later = np.flatnonzero(goes_on)
+        values, types = words.hashes[~goes_on], types[~goes_on]
+        np.add.at(values, later - np.arange(len(later)) - 1, mix(words.hashes[later]))
+        tokens = np.where(types == LITERAL, ~values, types)
+        types[types == _PRONOUN] = LITERAL
+        return verbatim, Reading(values, types, tokens, offsets - later.searchsorted(offsets), True)
+
+    def _word_types(self, words: Words) -> np.ndarray:
         types = np.full(len(words.hashes), LITERAL, np.uint8)
         types[words.kinds == CAPITAL] = NAME
         types[words.kinds == DIGIT] = NUMBER
@@ -84,5 +113,12 @@ class TemplateReader:
         entries = np.searchsorted(self._hashes, words.hashes[maybe]) % len(self._hashes)
         is_listed = self._hashes[entries] == words.hashes[maybe]
         types[maybe[is_listed]] = self._types[entries[is_listed]]
-        tokens = np.where(types == LITERAL, words.hashes, types)
-        return Templates(words.hashes, types, tokens, offsets_of(words.counts))
+        return types
+
+
+def _continues_slot(words: Words, types: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Whether each word is of one value with the word before. `3 4` are two, but `3/4` is one."""
+    is_close = (words.joints == TIED) | (words.joints == SPACED) & (words.kinds != DIGIT)
+    goes_on = is_close & (types == np.roll(types, 1)) & (types != LITERAL) & (types != _PRONOUN)
+    goes_on[offsets[offsets < len(types)]] = False
+    return goes_on

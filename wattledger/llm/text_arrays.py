@@ -16,6 +16,10 @@ SEPARATOR, DIGIT, MARK, LETTER, CAPITAL, IDEOGRAPH = range(1, 7)
 _KIND_BITS = 3
 _IDEOGRAPHS = re.compile("[\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff]")
 
+# How a word follows the one before it: after punctuation, after a space, or tied to it.
+APART, SPACED, TIED = range(3)
+_TIES = [ord(character) for character in "-'’/:"]
+
 # Texts are worked on in stretches of about this many characters, whatever their length.
 STRETCH_CHARS = 1 << 17
 _SPACE = re.compile(r"\s")
@@ -38,6 +42,7 @@ class Words(NamedTuple):
 
     hashes: np.ndarray
     kinds: np.ndarray  # Of each word's first character.
+    joints: np.ndarray  # With the word before, even if that is of another text.
     counts: np.ndarray  # Per text.
 
 
@@ -70,14 +75,17 @@ class TextReader:
         With `split_numbers`, `1,250.5km` is the two words `1,250.5` and `km`.
         """
         hashes, kinds = [np.empty(0, np.uint64)], [np.empty(0, np.uint8)]
+        joints, followers = [np.empty(0, np.uint8)], np.zeros(1, np.uint32)
         counts = np.zeros(len(texts), np.int64)
         for stretch in self.stretches(texts):
             starts, ends = _word_bounds(stretch, split_numbers)
             hashes.append(_span_hashes(stretch.folded, starts, ends))
             kinds.append(stretch.kinds[starts])
+            followers = np.append(followers[-1], stretch.folded[ends])
+            joints.append(_joints(followers[:-1], stretch.folded[starts - 1]))
             firsts = np.searchsorted(starts, stretch.offsets)
             np.add.at(counts, stretch.owners, np.diff(firsts, append=len(starts)))
-        return Words(np.concatenate(hashes), np.concatenate(kinds), counts)
+        return Words(*map(np.concatenate, (hashes, kinds, joints)), counts)
 
     def _stretch(self, pieces: list[str], owners: list[int]) -> Stretch:
         points = np.frombuffer(f" {'  '.join(pieces)} ".encode("utf-32-le"), np.uint32)
@@ -164,6 +172,15 @@ def _word_bounds(stretch: Stretch, split_numbers: bool) -> tuple[np.ndarray, np.
     return breaks[is_inside[breaks]], breaks[is_inside[breaks - 1]]
 
 
+def _joints(firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+    """The kind of each gap between words, from its first and last character."""
+    joints = np.full(len(firsts), APART, np.uint8)
+    joints[firsts == ord(" ")] = SPACED
+    joints[np.isin(firsts, _TIES, kind="sort")] = TIED
+    joints[firsts != lasts] = APART
+    return joints
+
+
 def _span_hashes(points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Polynomial hashes from prefix sums, scaled so that a span's position drops out."""
     powers = np.cumprod(np.full(len(points), _GOLDEN, np.uint64))
