@@ -63,6 +63,50 @@ def test_values_may_change_their_length_and_take_their_pronouns_along(spark):
     assert leaks == [(1, 1, False), (1, 2, True), (2, 1, True), (2, 2, False)]
 
 
+def test_questions_that_are_mostly_slots_are_found_with_other_values(spark):
+    # The questions are made up for the test.
+    items = {
+        1: "Tom drives 60 miles in 2 hours. How far in 5 hours?",
+        2: "What is 15 percent of 200 dollars?",
+        3: "Al has 1 euro, Bo won 2 euros, Cy got 3 euros, Di has 4 euros, Ed owes 5 euros",
+    }
+    texts = {
+        1: "Ann drives 90 km in 3 hours. How far in 7 hours?",
+        2: "try this: What is 20 percent of 350 euros? Show your work.",
+        3: "Jo has 6 yen, Li won 7 pesos, Mo got 8 pesos, Pat has 9 pesos, Vi owes 10 pesos",
+        4: "Jo has 6 yen, Li won 7 pesos, Mo got 8 pesos, Pat has 9 pesos",
+        5: "Ann walks 90 km in 3 hours. How far in 7 hours?",
+        6: "That is 20 percent of 350 euros.",
+    }
+    docs = table(spark, DOCS, texts.items())
+    benchmark = table(spark, "item_id bigint, text string", items.items())
+    leaks = find_leaks(docs, benchmark)
+    found = tuples_of(leaks, "doc_id", "item_id", "matched_words", "reparameterized")
+    assert found == [(1, 1, 12, True), (2, 2, 7, True), (3, 3, 20, True), (4, 3, 16, True)]
+
+
+def test_a_list_of_figures_counts_only_with_the_words_beside_it(spark):
+    # The questions are made up for the test.
+    old, new = (" ".join(map(str, range(start, start + 20))) for start in (0, 100))
+    story = "{0} throws a die while {1} writes down the scores that {0} calls out to {1}: {2}"
+    items = {
+        1: f"Find the mean of {old}",
+        2: f"{old} and 20",
+        3: story.format("Tom", "Ann", "1 2 3 4 1 1 1 1 1 1 1 1"),
+    }
+    texts = {
+        1: f"Find the mean of {new}",
+        2: new,
+        3: story.format("Raj", "Kim", "6 5 4 3 2 1 2 3 4 5 6 5"),
+        4: f"Find the mean of 5 6 7 8 or else see this table: {new}",
+        5: "pages 31 32 33 34 35 36 37 38 39 40 41 42 and 43",
+    }
+    docs = table(spark, DOCS, texts.items())
+    benchmark = table(spark, "item_id bigint, text string", items.items())
+    assert tuples_of(find_leaks(docs, benchmark), "doc_id", "item_id") == [(1, 1), (3, 3)]
+    assert shared_windows(docs, benchmark, Overlap()).where("doc_id = 2").isEmpty()
+
+
 def test_a_slot_ends_with_its_sentence_or_text_wherever_a_long_text_is_cut(monkeypatch):
     texts = [b"", b"Mary Jo Lee ran two hundred km. Ann. Bo saw 3 4 Cy", b"", b"Di Eve", b""]
     types = [NAME, LITERAL, NUMBER, UNIT, NAME, NAME, LITERAL, NUMBER, NUMBER, NAME, NAME]

@@ -22,7 +22,7 @@ from wattledger.functions.sql import exprs
 from wattledger.llm.bits import bit_array
 from wattledger.llm.tables import DOCUMENT_KEY, TEXT_KEY, stored, utf8, without
 from wattledger.llm.templates import LITERAL, Reading, TemplateReader
-from wattledger.llm.text_arrays import as_lists, ranges, window_hashes
+from wattledger.llm.text_arrays import as_lists, offsets_of, ranges, window_hashes
 from wattledger.operators.keyed import broadcast_if_small, keep_first, match
 from wattledger.session import checkpoint, checkpoint_observing
 
@@ -44,7 +44,8 @@ class Overlap:
     Words count if they lie in a shared run of `window` words. Items of fewer than `shortest_item`
     words are too unspecific to look for. `min_consistency` is the share of repeated slots that must
     be filled consistently, unless the words are the item's own. In a template, a slot counts as one
-    word however many fill it.
+    word however many fill it. Slots alone would fit any table of figures or list of names, so a
+    whole template needs one literal word, and a partial match needs half a `window` of them.
     """
 
     window: int = 8
@@ -61,21 +62,33 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap
     once, null is an id like any other, and other columns are ignored. Texts of any length are
     searched whole. If either table is empty, so is the result.
     """
-    alignments = _alignments(shared_windows(docs, benchmark, overlap))
-    # A slot that opens an item may have taken in the word before it, as in `Question Tom buys`.
-    later_slots = "filter(slots, slot -> slot.place > 0)"
-    is_consistent = f"{_consistency(later_slots)} >= {overlap.min_consistency}"
+    alignments = _alignments(_beside_words(shared_windows(docs, benchmark, overlap)))
+    # Figures in a list may repeat by chance, which must not clear the prose around them.
+    counted = """CASE
+        WHEN is_consistent THEN places
+        WHEN is_prose_consistent THEN array_union(prose_places, verbatim_places)
+        ELSE verbatim_places
+    END"""
+    is_changed = "slot -> slot.old != slot.new"
     leaks = (
-        alignments.selectExpr("*", f"{is_consistent} AS is_consistent")
+        alignments.selectExpr(
+            "*",
+            f"{_consistency('slots')} >= {overlap.min_consistency} AS is_consistent",
+            f"{_consistency('prose_slots')} >= {overlap.min_consistency} AS is_prose_consistent",
+        )
         .groupBy(*DOCUMENT_KEY, *_ITEM_KEY)
         .agg(
             *exprs(
-                f"size({_union('IF(is_consistent, places, verbatim_places)')}) AS matched_words",
-                """bool_or(is_consistent AND exists(slots, slot -> slot.old != slot.new))
+                f"size({_union(counted)}) AS matched_words",
+                f"size({_union(f'array_except({counted}, slots.place)')}) AS literal_words",
+                f"""bool_or(is_consistent AND exists(slots, {is_changed})
+                    OR is_prose_consistent AND exists(prose_slots, {is_changed}))
                     AS reparameterized""",
             )
         )
         .where(f"matched_words >= least(item_words, {overlap.min_words})")
+        .where(f"matched_words = item_words OR 2 * literal_words >= {overlap.window}")
+        .drop("literal_words")
     )
     pair, fullest = [*DOCUMENT_KEY, "item_id", "item_key"], "matched_words / item_words DESC"
     return keep_first(leaks, pair, f"{fullest}, is_template").drop("item_key", "is_template")
@@ -124,6 +137,7 @@ def shared_windows(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> D
 
     A stock phrase may open thousands of items and stand in a third of all documents. Such windows
     are looked up only for the pairs that another window has brought together, which loses no leak.
+    So are windows of nothing but slots.
     """
     items, found = checkpoint_observing(
         _texts(benchmark, "item_id").mapInArrow(partial(_item_windows, overlap), _WINDOWS),
@@ -162,7 +176,8 @@ def _known_windows(items: DataFrame, min_words: int) -> DataFrame:
     """The distinct windows of the `items`, and whether each `is_stock` for its item.
 
     Those are the item's commonest windows in the benchmark, as far as they cover too few of its
-    words to make a leak by themselves. If all its windows do, none of them is returned.
+    words to make a leak by themselves. Windows of nothing but slots rank as the commonest of all,
+    and are always stock, since every leak has a window with a literal word.
     """
     known = items.selectExpr(
         "window",
@@ -177,27 +192,49 @@ def _known_windows(items: DataFrame, min_words: int) -> DataFrame:
     ).distinct()
     counted = match(known, known.groupBy("window").agg(*exprs("count(*) AS uses")), ["window"])
     enough = f"int(least(item_words, {min_words}))"
+    is_all_slots = f"NOT array_contains(old_types, {LITERAL})"
+    uses = f"IF({is_all_slots}, double('infinity'), uses) AS uses"
     bars = (
-        counted.selectExpr(*_ITEM_KEY, "uses", "explode(places) AS place")
+        counted.selectExpr(*_ITEM_KEY, uses, "explode(places) AS place")
         .groupBy(*_ITEM_KEY, "place")
         .agg(*exprs("max(uses) AS uses"))
         .groupBy(*_ITEM_KEY)
         .agg(*exprs(f"try_element_at(sort_array(collect_list(uses), false), {enough}) AS bar"))
-        .where("bar IS NOT NULL")
     )
-    return match(counted, bars, _ITEM_KEY).selectExpr(*known.columns, "uses > bar AS is_stock")
+    is_stock = f"{is_all_slots} OR uses > bar AS is_stock"
+    return match(counted, bars, _ITEM_KEY).selectExpr(*known.columns, is_stock)
+
+
+def _beside_words(windows: DataFrame) -> DataFrame:
+    """The `windows` that lie in an unbroken stretch of shared text with a literal word in it."""
+    alignment = f"PARTITION BY {', '.join([*DOCUMENT_KEY, *_ITEM_KEY])}, shift"
+    in_order = f"{alignment} ORDER BY place"
+    follows_gap = f"place > lag(place) OVER ({in_order}) + size(places)"
+    has_words = f"bool_or(size(slots) < size(places)) OVER ({alignment}, stretch)"
+    return (
+        windows.selectExpr("*", "places[0] AS place")
+        .selectExpr("*", f"{follows_gap} AS follows_gap")
+        .selectExpr("*", f"count_if(follows_gap) OVER ({in_order}) AS stretch")
+        .selectExpr("*", f"{has_words} AS has_words")
+        .where("has_words")
+        .select(*windows.columns)
+    )
 
 
 def _alignments(windows: DataFrame) -> DataFrame:
     """Merge the windows that lay an item over a document at one shift.
 
-    The lists hold places of the item, so its length bounds them.
+    The lists hold places of the item, so its length bounds them. Prose is what lies in windows
+    that are at most half slots.
     """
+    is_prose = "2 * size(slots) <= size(places)"
     return windows.groupBy(*DOCUMENT_KEY, *_ITEM_KEY, "shift").agg(
         *exprs(
             f"{_union('places')} AS places",
             f"{_union('IF(is_verbatim, places, NULL)')} AS verbatim_places",
             f"{_union('slots')} AS slots",
+            f"{_union(f'IF({is_prose}, places, NULL)')} AS prose_places",
+            f"{_union(f'IF({is_prose}, slots, NULL)')} AS prose_slots",
         )
     )
 
@@ -208,9 +245,11 @@ def _union(arrays: str) -> str:
 
 def _consistency(slots: str) -> str:
     """Of the slots that repeat a value on either side, the share that repeat it on both."""
+    # A slot that opens an item may have taken in the word before it, as in `Question Tom buys`.
+    later = f"filter({slots}, slot -> slot.place > 0)"
 
     def repeats(value: str) -> str:
-        return f"(size({slots}) - size(array_distinct(transform({slots}, slot -> {value}))))"
+        return f"(size({later}) - size(array_distinct(transform({later}, slot -> {value}))))"
 
     on_both = repeats("xxhash64(slot.old, slot.new)")
     return f"coalesce(try_divide(2 * {on_both}, {repeats('slot.old')} + {repeats('slot.new')}), 1)"
@@ -238,14 +277,13 @@ def _passing(sieve: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 def _item_windows(overlap: Overlap, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, reading in _readings(batches):
         lengths = np.diff(reading.offsets)
-        widths = np.where(lengths >= overlap.shortest_item, np.minimum(lengths, overlap.window), 0)
+        n_literals = np.diff(offsets_of(reading.types == LITERAL)[reading.offsets])
+        is_specific = (lengths >= overlap.shortest_item) & (n_literals > 0)
+        widths = np.where(is_specific, np.minimum(lengths, overlap.window), 0)
         for width in np.unique(widths[widths > 0]).tolist():
             chosen = widths == width
             starts = ranges(reading.offsets[:-1][chosen], lengths[chosen] - width + 1)
-            n_slots = (reading.types[starts[:, None] + np.arange(width)] != LITERAL).sum(axis=1)
-            # A template that is mostly slots would fit any table of figures or list of names.
-            telling = starts[2 * n_slots <= width]
-            yield _window_rows(batch, reading, width, telling, window_hashes(reading.tokens, width))
+            yield _window_rows(batch, reading, width, starts, window_hashes(reading.tokens, width))
 
 
 def _suspect_windows(
