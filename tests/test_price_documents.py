@@ -8,8 +8,14 @@ import pytest
 
 from tests.builders import Stopped, figures, land, landed_rows, sheet, stop_at
 from tests.compare import rows_of, tuples_of
+from wattledger.folders import Location
 from wattledger.plans.price_documents import price_history_export, publish_price_documents
-from wattledger.sinks.history_documents import HISTORY_MEMBERS
+from wattledger.sinks.history_documents import (
+    HISTORY_MEMBERS,
+    read_documents,
+    read_parts,
+    split_documents,
+)
 
 
 def stored_documents(settings, table: str) -> dict[int, dict]:
@@ -101,6 +107,48 @@ def test_new_prices_follow_the_untouched_rows_once_despite_a_stop(spark, tmp_pat
     assert (reported["rows_added"], reported["total_rows"], entries.count()) == (12, 16, 16)
 
 
+@pytest.mark.parametrize("separator", ["\n,", ",\r\n  "])
+def test_many_tasks_read_a_fetched_document(spark, tmp_path, settings, conf, separator):
+    conf({"spark.sql.files.maxPartitionBytes": "64k", "spark.sql.shuffle.partitions": "24"})
+    # Only a document as small as this one could be merged into one task, or broadcast.
+    conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    conf({"spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"})
+    rows = [json.dumps(entry("Ridge", "GP1", 1, n)) for n in range(3000)]
+    document = f'{{"Columns": {{}}, "Rows": [\n{separator.join(rows)}\n]}}\n'
+    publish_price_documents(spark, land_documents(tmp_path / "in", {4: document}), settings)
+    files = Path(settings.output_dir, "price_document_parts").glob("*/part-*")
+    parts = spark.read.parquet(*map(str, files))
+    assert tuples_of(parts, "row_pos", "json") == list(enumerate(["{}", *rows]))
+    assert parts.groupBy("_metadata.file_path").count().where("count > 1500").isEmpty()
+
+
+def test_the_parts_of_a_document_do_not_depend_on_how_it_is_read(spark, tmp_path):
+    texts = [
+        '{"Rows": [\n]}',
+        '\n{"Columns": "open", "Rows":[\n\n {"a": 1.50} \n, {"b": "]}"}\n]}\n\n',
+        '{"Rows": [\n{"a": 1}, {"a": 2}\n]}',
+        '{"Rows": [\n{"a": 1},\n{"a": 2}\n,{"a": 3}\n]}',
+        '{"Rows": [\n{"Rows": [\n{"a": 1}\n]}\n]}',
+        '{"Rows": [\n{"a": 1}\n], "Columns": [\n]}',
+        '{"Rows": [{"a": 1}]}',
+    ]
+    folder = Location(spark, land_documents(tmp_path, dict(enumerate(texts)))) / "price_documents"
+    parts, whole = tuples_of(read_parts(folder)), tuples_of(split_documents(read_documents(folder)))
+    for part, expected in zip(parts, whole, strict=True):
+        assert (part[:2], json.loads(part[2])) == (expected[:2], json.loads(expected[2]))
+    assert (1, 1, '{"a": 1.50}') in parts
+
+
+# Damaged on purpose, and made up for this test.
+@pytest.mark.parametrize(
+    "rest", ["{}", "{} {} ]}", ",{} ]}", "{}, ]}", "{}, ,{} ]}", "{ ]}", "null ]}", "{} ]} ,{}"]
+)
+def test_a_damaged_document_with_a_row_on_each_line_is_an_error(spark, tmp_path, rest):
+    data_dir = land_documents(tmp_path, {1: "\n".join(['{"Rows": [', *rest.split()])})
+    with pytest.raises(Exception, match="portfolio 1 is unreadable"):
+        read_parts(Location(spark, data_dir) / "price_documents").collect()
+
+
 # Damaged on purpose, and made up for this test.
 @pytest.mark.parametrize("text", ['{"Rows": [{}', "[]", '{"Rows": 3}', '{"Rows": [null]}', ""])
 def test_an_unreadable_document_is_never_an_empty_history(spark, tmp_path, settings, text):

@@ -37,7 +37,7 @@ def publish_price_documents(
     # Spark passes over an empty file, which would make a lost download look like an empty history.
     if empty := folder.find("portfolio_id=*/[^_.]*", max_bytes=0):
         raise InputError(f"The price document {empty[0]} is empty")
-    return publish_prices(Run(spark, data_dir, settings), documents.read_documents(folder))
+    return publish_prices(Run(spark, data_dir, settings), documents.read_parts(folder))
 
 
 def export_history(run: Run) -> documents.DocumentTable:
@@ -48,14 +48,14 @@ def export_history(run: Run) -> documents.DocumentTable:
     return table
 
 
-def publish_prices(run: Run, plain_documents: DataFrame) -> DataFrame:
-    """Run the price sync on `plain_documents` (portfolio_id, document); return all their entries.
+def publish_prices(run: Run, document_parts: DataFrame) -> DataFrame:
+    """Run the price sync on `document_parts` (portfolio_id, row_pos, json); return all entries.
 
     A portfolio with new prices gets its whole document, the old rows untouched, in the table
     `published_price_documents`. The others get nothing. What was read and what is new are stored
     first, so that a resumed run publishes the same rows even if the documents have moved on.
     """
-    parts = run.store("price_document_parts", documents.split_documents(plain_documents))
+    parts = run.store("price_document_parts", document_parts)
     old = parts.where("row_pos > 0").withColumnRenamed("json", "row_json")
     entries = documents.decode_rows(old).withColumnRenamed("row_pos", "entry_id")
     new = changes.new_prices(current_schedule(run), entries, run.settings.price_tolerance)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from wattledger.folders import Location
 from wattledger.functions.dates import ISO_SECONDS, time_text
 from wattledger.functions.numbers import finite
-from wattledger.functions.sql import computed_once, literal
+from wattledger.functions.sql import computed_once, exprs, is_in, literal
 from wattledger.operators.ordered import number_rows
 from wattledger.sinks.tables import FileFormat, SnapshotTable
 from wattledger.sources.json_text import with_parsed_object
@@ -34,6 +34,8 @@ _ROW = """struct<
 
 _TEXT_FILES = "value string, portfolio_id bigint"
 _OPENING, _ROWS_FOLLOW, _CLOSING = '{"Columns": ', ', "Rows": [', "]}"
+_OPENING_LINE = literal(r'^\{(.*,)?\s*"Rows"\s*:\s*\[$')
+_PADDING = literal(" \t")
 
 
 class DocumentTable(SnapshotTable):
@@ -105,6 +107,26 @@ def document_lines(headers: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
+def read_parts(folder: Location) -> DataFrame:
+    """What `split_documents` makes of the files in `portfolio_id=<id>` under `folder`.
+
+    A document that has a row on each line, between an opening and a closing line, is read by many
+    tasks and may have any size. Any other is parsed whole, which also reports a damaged one.
+    """
+    lines = _lines(folder)
+    listed = is_in("portfolio_id", _portfolios_by_line(lines))
+    lines = lines.where(listed)
+    rows = lines.where("kind = 'row'").select("portfolio_id", "file", "place", "json")
+    numbered = number_rows(rows, ["portfolio_id", "file"], ["place"], "n")
+    without_rows = lines.where("kind = 'opening'").selectExpr(
+        "portfolio_id", f"text || {literal(_CLOSING)} AS document"
+    )
+    others = read_documents(folder).where(f"{listed} IS NOT TRUE")
+    return split_documents(without_rows.union(others)).union(
+        numbered.selectExpr("portfolio_id", "n + 1", "json")
+    )
+
+
 def read_documents(folder: Location) -> DataFrame:
     """Each portfolio's whole `document`, from the file in `portfolio_id=<id>` under `folder`."""
     files = folder.spark.read.schema(_TEXT_FILES).text(folder.pattern, wholetext=True)
@@ -133,3 +155,58 @@ def split_documents(documents: DataFrame) -> DataFrame:
     return parsed.selectExpr("portfolio_id", f"posexplode({parts})").selectExpr(
         "portfolio_id", "bigint(pos) AS row_pos", r"regexp_replace(col, '[\r\n]', ' ') AS json"
     )
+
+
+def _lines(folder: Location) -> DataFrame:
+    """Each line's `file`, `place`, `text` and apparent `kind`, and its `json` without a comma."""
+    kind = f"""CASE
+        WHEN text = '' THEN 'blank'
+        WHEN text = {literal(_CLOSING)} THEN 'closing'
+        WHEN endswith(text, '[') AND text RLIKE {_OPENING_LINE} THEN 'opening'
+        ELSE 'row'
+    END"""
+    bare = """CASE
+        WHEN startswith(text, ',') THEN substr(text, 2)
+        WHEN endswith(text, ',') THEN left(text, length(text) - 1)
+        ELSE text
+    END"""
+    files = folder.spark.read.schema(_TEXT_FILES).text(folder.pattern)
+    return files.selectExpr(
+        "portfolio_id",
+        "xxhash64(_metadata.file_path) AS file",
+        "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place",
+        f"btrim(value, {_PADDING}) AS text",
+    ).selectExpr("*", f"{kind} AS kind", f"btrim({bare}, {_PADDING}) AS json")
+
+
+def _portfolios_by_line(lines: DataFrame) -> list[int]:
+    """The portfolios whose `lines` open, list one whole object each with commas between, and close.
+
+    The driver gets one id per folder that it has listed, so that each reader can skip the files
+    of the other.
+    """
+
+    def of_rows(aggregate: str, condition: str = "true") -> str:
+        return f"{aggregate} FILTER (WHERE kind = 'row' AND {condition})"
+
+    def commas_are(side: str, other_side: str, edge: str, other_edge: str) -> str:
+        """Whether all rows but the one at the `edge` have a comma, and on that `side` only."""
+        without_comma = of_rows(f"{other_edge}(place)", f"NOT {side}(text, ',')")
+        misplaced = of_rows("count(*)", f"{other_side}(text, ',')")
+        return f"{without_comma} <=> {of_rows(f'{edge}(place)')} AND {misplaced} = 0"
+
+    is_by_line = f"""count_if(kind = 'opening') = 1 AND count_if(kind = 'closing') = 1
+        AND min_by(kind, place) FILTER (WHERE kind != 'blank') = 'opening'
+        AND max_by(kind, place) FILTER (WHERE kind != 'blank') = 'closing'
+        AND count_if(kind = 'row' AND body IS NULL) = 0
+        AND ({commas_are('startswith', 'endswith', 'min', 'max')}
+            OR {commas_are('endswith', 'startswith', 'max', 'min')})"""
+    portfolios = (
+        with_parsed_object(lines, "json", "struct<ElementCode: string>", "body")
+        .groupBy("portfolio_id", "file")
+        .agg(*exprs(f"{is_by_line} AS is_by_line"))
+        .groupBy("portfolio_id")
+        .agg(*exprs("bool_and(is_by_line) AS is_by_line"))
+        .where("is_by_line")
+    )
+    return [row.portfolio_id for row in portfolios.collect()]
