@@ -20,7 +20,14 @@ from tests.builders import (
     sheet,
     stop_at,
 )
-from tests.compare import assert_matches_sql, assert_same_rows, rows_of, sql_rows, tuples_of
+from tests.compare import (
+    assert_matches_sql,
+    assert_same_rows,
+    rows_of,
+    rows_scanned,
+    sql_rows,
+    tuples_of,
+)
 from wattledger import plain_sql
 from wattledger.jobs import JOBS
 from wattledger.operators.keyed import WantedKeys
@@ -36,15 +43,6 @@ from wattledger.streaming.telemetry import LandedSummaryStream, SessionStream, S
 DAY = 86_400
 
 
-def rows_scanned(rows):
-    """Compute `rows`, and give the number of rows that this took out of Parquet files."""
-    rows.collect()
-    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
-    scans = (leaves.apply(n) for n in range(leaves.size()))
-    files = (scan for scan in scans if scan.nodeName().startswith("Scan parquet"))
-    return sum(scan.metrics().apply("numOutputRows").value() for scan in files)
-
-
 @pytest.mark.parametrize(
     ("job", "table", "after"),
     [
