@@ -56,3 +56,8 @@ def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 def utf8(column: str) -> str:
     """A text as bytes, null as empty. Tasks decode these themselves, and so survive bad UTF-8."""
     return f"binary(coalesce({column}, ''))"
+
+
+def valid_text(column: str) -> str:
+    """A text with bad UTF-8 replaced, null as empty."""
+    return f"make_valid_utf8(coalesce({column}, ''))"

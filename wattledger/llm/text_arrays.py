@@ -149,6 +149,20 @@ def from_lists(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return lists.flatten().to_numpy(), offsets_of(lists.value_lengths().to_numpy())
 
 
+def as_strings(data: np.ndarray, offsets: np.ndarray) -> pa.StringArray:
+    """An Arrow string per run of the bytes `data`, without a copy of them."""
+    buffers = pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)
+    return pa.StringArray.from_buffers(len(offsets) - 1, *buffers)
+
+
+def from_strings(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of Arrow strings, and the offsets of the strings among them."""
+    texts = texts.cast(pa.large_string())
+    _, bounds, data = texts.buffers()
+    offsets = np.frombuffer(bounds, np.int64, len(texts) + 1, 8 * texts.offset)
+    return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
 def _kind(character: str) -> int:
     if character.isalpha():
         if _IDEOGRAPHS.match(character):
