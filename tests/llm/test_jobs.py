@@ -20,6 +20,8 @@ JOBS_WITH_SQL = [
     jobs.exact_copies,
     jobs.url_verdicts,
     jobs.texts_without_boilerplate,
+    jobs.benchmark_matches,
+    jobs.word_forms,
 ]
 OTHER_JOBS = [
     corpus_pipeline.run,
@@ -29,6 +31,7 @@ OTHER_JOBS = [
     jobs.secret_spans,
     jobs.document_languages,
     jobs.source_mix,
+    jobs.token_checksums,
 ]
 
 

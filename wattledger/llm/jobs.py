@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.functions.sql import computed_once, is_in, literal
@@ -10,10 +13,13 @@ from wattledger.llm.decontamination import flag_contaminated
 from wattledger.llm.exact_dedup import exact_duplicates
 from wattledger.llm.html_extraction import extract_main_text, fit_extractor, training_pages
 from wattledger.llm.language_id import fit_languages, identify_languages
+from wattledger.llm.lexical_search import SearchIndex
 from wattledger.llm.line_dedup import remove_boilerplate
 from wattledger.llm.mixing import Mix, plan_mix
 from wattledger.llm.near_dedup import near_duplicate_classes
+from wattledger.llm.spelling import spelling_variants, words_of
 from wattledger.llm.tables import read_table
+from wattledger.llm.token_files import TokenFiles, ids_checksum
 from wattledger.llm.warc_reader import read_packages, resolve_revisits
 from wattledger.llm.warc_writer import write_packages
 from wattledger.session import new_shared_folder
@@ -34,6 +40,8 @@ BLOCKED_DOMAINS = tuple(
 
 TRAINING_MIX = Mix(weights=(3, 1, 2), budget=1.5, max_epochs=2)
 
+TOKENIZER_FILE, END_ID = "byte_bpe_50k.json", 2
+
 _IS_HELD_OUT = "crc32(binary(string(doc_id))) % 4 <=> 2"
 
 
@@ -117,3 +125,26 @@ def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the words that `TRAINING_MIX` takes of it."""
     return plan_mix(read_table(spark, data_dir, "documents"), TRAINING_MIX)
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every benchmark item, the ten documents that match it best."""
+    index = SearchIndex.build(read_table(spark, data_dir, "documents"))
+    return index.search(read_table(spark, data_dir, "benchmark"))
+
+
+def word_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every word of the documents, the commoner word that it is a misspelling of."""
+    return spelling_variants(words_of(read_table(spark, data_dir, "documents")))
+
+
+def token_checksums(
+    spark: SparkSession,
+    data_dir: str,
+    tokenizer_dir: str | None = None,
+    token_dir: str | None = None,
+) -> DataFrame:
+    """Write every document's token ids, and describe them as they are read back from the files."""
+    tokenizer = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    files = TokenFiles.write(read_table(spark, data_dir, "documents"), tokenizer, END_ID, token_dir)
+    return files.documents().withColumn("ids_crc32", ids_checksum("ids")).drop("ids")
