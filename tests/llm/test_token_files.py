@@ -14,15 +14,15 @@ from tokenizers import Tokenizer
 from tests.builders import landed_rows
 from tests.compare import rows_scanned, tuples_of
 from tests.llm.corpus import DOCS, table, text_of
-from wattledger.llm import jobs, token_encoding
+from wattledger.llm import jobs
 from wattledger.llm.token_encoding import PieceEncoder
 from wattledger.llm.token_files import Layout, TokenFiles
 
 BYTE_BPE = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 WORD_BPE = BYTE_BPE.with_name("word_bpe_49k.json")
-SMALL_PAGES = {"row_group_bytes": 40_000, "page_bytes": 2000, "page_rows": 10}
+SMALL_PAGES = {"shard_text_bytes": 300_000, "row_group_bytes": 40_000, "page_rows": 10}
 SPACES = "  \n\n\t\r\x0b\x1c\x85\xa0\N{LINE SEPARATOR}\N{IDEOGRAPHIC SPACE}"
-FRAGMENTS = [*SPACES, *"As'.,!?1éя語😀<\x00", "the", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*SPACES, *"As'.,!?1é×я語😀<\x00", "the", "'ll", "<|endoftext|>"]
 
 
 def whole(texts, tokenizer):
@@ -37,16 +37,15 @@ def tokenizer():
 @pytest.mark.parametrize(
     ("file", "as_text"), [(BYTE_BPE, False), (BYTE_BPE, True), (WORD_BPE, False)]
 )
-def test_pieces_give_the_ids_of_the_whole_text(monkeypatch, file, as_text):
-    monkeypatch.setattr(token_encoding, "MAX_MEMORY_BYTES", 20_000)
+def test_pieces_give_the_ids_of_the_whole_text(file, as_text):
     encoder, plain = PieceEncoder(file.read_text(), as_text), Tokenizer.from_file(str(file))
     plain.encode_special_tokens = as_text
 
     @settings(max_examples=400, deadline=None)
     @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=60).map("".join), min_size=1))
     def check(texts):
-        sliced = pa.array(["skipped", *texts])[1:]
-        assert encoder.encode(sliced, 2).to_pylist() == whole(texts, plain)
+        first, others = encoder.encode([pa.array(texts)[:1], pa.array(texts)[1:]], 2)
+        assert first.to_pylist() + others.to_pylist() == whole(texts, plain)
 
     check()
 
@@ -65,7 +64,7 @@ def test_odd_rows_come_back_in_id_order(spark, tokenizer, no_broadcasts):
     ("encoding", "stored_as"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")]
 )
 def test_readers_decode_only_their_pages(spark, tmp_path, conf, tokenizer, encoding, stored_as):
-    conf({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "3"})
+    conf({"spark.sql.adaptive.enabled": "false"})
     texts = [text_of(n % 5, 10 + n % 7) * 3 for n in range(3000)]
     docs, folder = table(spark, DOCS, enumerate(texts)), tmp_path / "out"
     TokenFiles.write(docs, BYTE_BPE, 2, str(folder), Layout(encoding, **SMALL_PAGES))

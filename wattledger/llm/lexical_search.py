@@ -25,7 +25,7 @@ from wattledger.folders import Location
 from wattledger.functions.sql import exprs, literal
 from wattledger.llm.postings import BLOCK_TYPE, Bm25, PostingList, best_documents, compress_lists
 from wattledger.llm.tables import valid_text
-from wattledger.llm.text_arrays import as_strings, from_strings, offsets_of
+from wattledger.llm.text_arrays import as_strings, from_strings, in_slabs, offsets_of
 from wattledger.operators.keyed import broadcast_if_small, match, only_matching
 from wattledger.session import checkpoint_observing, new_shared_folder
 
@@ -124,29 +124,13 @@ def _asked_terms(queries: DataFrame, block_terms: int) -> DataFrame:
 
 
 def _index_shards(shard_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for number, shard in enumerate(_cut_shards(shard_bytes, batches)):
+    for number, shard in enumerate(in_slabs(batches, shard_bytes)):
         rows = _index_rows(shard.sort_by("doc_id"))
         if rows is not None:
             name = pa.repeat(TaskContext.get().partitionId() << 32 | number, len(rows))
             yield from rows.add_column(0, "shard", name).to_batches()
 
 
-def _cut_shards(shard_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Consecutive documents, as far as the one with which their text reaches `shard_bytes`."""
-    waiting, room = [], shard_bytes
-    for batch in batches:
-        while len(batch):
-            sizes = np.cumsum(pc.binary_length(batch["text"]).to_numpy() + 1)
-            n_taken = min(int(sizes.searchsorted(room)) + 1, len(batch))
-            waiting.append(batch[:n_taken])
-            batch, room = batch[n_taken:], room - sizes[n_taken - 1]
-            if room <= 0:
-                yield pa.Table.from_batches(waiting)
-                waiting, room = [], shard_bytes
-    if waiting:
-        yield pa.Table.from_batches(waiting)
-
-
 def _index_rows(docs: pa.Table) -> pa.Table | None:
     """The rows of one shard, or None if it has no term."""
     terms, lengths = _split_terms(docs["text"].combine_chunks())

@@ -10,6 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Kinds of character. An ideograph is a word by itself, since its scripts use no spaces.
 SEPARATOR, DIGIT, MARK, LETTER, CAPITAL, IDEOGRAPH = range(1, 7)
@@ -163,6 +164,22 @@ def from_strings(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def in_slabs(batches: Iterator[pa.RecordBatch], n_bytes: int) -> Iterator[pa.Table]:
+    """Consecutive rows, as far as the one with which their `text` reaches `n_bytes`."""
+    waiting, room = [], n_bytes
+    for batch in batches:
+        while len(batch):
+            sizes = np.cumsum(pc.binary_length(batch["text"]).to_numpy() + 1)
+            n_taken = min(int(sizes.searchsorted(room)) + 1, len(batch))
+            waiting.append(batch[:n_taken])
+            batch, room = batch[n_taken:], room - sizes[n_taken - 1]
+            if room <= 0:
+                yield pa.Table.from_batches(waiting)
+                waiting, room = [], n_bytes
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
 def _kind(character: str) -> int:
     if character.isalpha():
         if _IDEOGRAPHS.match(character):

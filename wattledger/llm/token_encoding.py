@@ -2,29 +2,38 @@
 
 Byte-level BPE first splits a text by a fixed pattern, and no token spans two of its matches. So a
 text can be cut wherever that pattern is sure to split, and the pieces encoded one by one. Most of
-them are words that have been seen before. Other kinds of tokenizer get their texts whole.
+them are words that come again and again. Other kinds of tokenizer get their texts whole.
 """
 
 from __future__ import annotations
 
 import json
-from array import array
+from collections.abc import Iterator, Sequence
+from itertools import batched, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from wattledger.llm.text_arrays import as_lists, as_strings, from_strings, offsets_of, ranges
+from wattledger.llm.text_arrays import as_lists, as_strings, from_strings, offsets_of
 
-# What a task may spend on remembered pieces before it starts afresh, and the overhead of one.
-MAX_MEMORY_BYTES = 160 << 20
-_BYTES_PER_PIECE = 130
-_PIECES_PER_CALL = 2000
+_PIECES_PER_CALL = 100
+
+# Latin and Cyrillic letters after at most one space, which the pattern never splits.
+_WORD = r"^ ?[A-Za-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{24F}\x{400}-\x{481}]+$"
+# A byte-level model reads printable bytes as themselves, and the others as characters from 256 on.
+_IS_PRINTABLE = np.array([chr(byte).isprintable() and byte != ord(" ") for byte in range(256)])
+_CHARACTERS = np.where(_IS_PRINTABLE, range(256), 255 + (~_IS_PRINTABLE).cumsum()).astype("<u2")
+# No UTF-8 text has this byte, so no token is merged with it.
+_FENCE = 0xFF
 
 _ASCII_SPACES = b" \t\n\v\f\r"
 # Besides the controls, these bytes can start a white space character in UTF-8.
 _OTHER_SPACE_STARTS = b"\x20\xc2\xe1\xe2\xe3"
 _STOPS = b".,;:!?"
+# In UTF-8 this byte starts a Latin letter, unless the next makes it a times or division sign.
+_LATIN_LEAD, _LATIN_SIGNS = 0xC3, (0x97, 0xB7)
 _SPACE, _SOLID, _ALPHANUMERIC, _STOP = (1 << bit for bit in range(4))
 
 
@@ -36,22 +45,25 @@ class PieceEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = special_tokens_as_text
-        self._classes = _byte_classes(json.loads(tokenizer_json))
-        self._forget()
-
-    def encode(self, texts: pa.Array, end_id: int) -> pa.ListArray:
-        """The ids of each of the `texts`, none of which is null, followed by `end_id`."""
-        if self._memory > MAX_MEMORY_BYTES:
-            self._forget()
-        data, text_offsets = from_strings(texts)
-        cuts = self._cuts(data, text_offsets)
-        pieces = as_strings(data, cuts).dictionary_encode()
-        entries = self._entries(pieces.dictionary.to_numpy(zero_copy_only=False))
-        bounds, codes = np.frombuffer(self._bounds, np.int64), pieces.indices.to_numpy()
-        counts = (bounds[entries + 1] - bounds[entries])[codes]
-        ids = np.frombuffer(self._ids, np.int32)[ranges(bounds[entries][codes], counts)]
-        offsets = offsets_of(counts)[cuts.searchsorted(text_offsets)]
-        return as_lists(np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets)))
+        described = json.loads(tokenizer_json)
+        self._classes = _byte_classes(described)
+        self._model = Tokenizer(self._tokenizer.model)
+        self._fence_id = _fence_id(described["model"]) if any(self._classes) else None
+
+    def encode(self, batches: Sequence[pa.Array], end_id: int) -> Iterator[pa.ListArray]:
+        """For each batch of texts, none of which is null, their ids followed by `end_id`."""
+        pieces, firsts = [], []
+        for data, text_offsets in map(from_strings, batches):
+            cuts = self._cuts(data, text_offsets)
+            pieces.append(as_strings(data, cuts))
+            firsts.append(cuts.searchsorted(text_offsets))
+        coded = pa.chunked_array(pieces).dictionary_encode().combine_chunks()
+        known, codes = self._encode_distinct(coded.dictionary), coded.indices
+        for starts in firsts:
+            lists, codes = known.take(codes[: starts[-1]]), codes[starts[-1] :]
+            offsets = lists.offsets.to_numpy()[starts]
+            ids = np.insert(lists.flatten().to_numpy(), offsets[1:], end_id)
+            yield as_lists(ids, offsets + np.arange(len(offsets)))
 
     def _cuts(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
         """Where pieces start, and where the last one ends.
@@ -65,27 +77,49 @@ class PieceEncoder:
         is_last_space = (classes & _SPACE > 0) & (following & _SOLID > 0)
         is_cut = np.append(is_last_space, True)
         is_cut[1:] |= is_last_space & (data != ord(" "))
-        is_cut[1:] |= (classes & _ALPHANUMERIC > 0) & (following & _STOP > 0)
+        ends = np.flatnonzero(following & _STOP > 0)
+        is_accented = (data[ends - 1] == _LATIN_LEAD) & ~np.isin(data[ends], _LATIN_SIGNS)
+        is_cut[ends[is_accented | (classes[ends] & _ALPHANUMERIC > 0)] + 1] = True
         is_cut[text_offsets] = True
         return np.flatnonzero(is_cut)
 
-    def _entries(self, pieces: np.ndarray) -> np.ndarray:
-        """The number under which each of the distinct `pieces` is remembered, new or not."""
-        known, n_before = self._known, len(self._known)
-        entries = np.array([known.setdefault(piece, len(known)) for piece in pieces], np.int64)
-        unseen = pieces[entries >= n_before].tolist()
-        for start in range(0, len(unseen), _PIECES_PER_CALL):
-            some, n_ids = unseen[start : start + _PIECES_PER_CALL], len(self._ids)
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                self._ids.extend(encoding.ids)
-                self._bounds.append(len(self._ids))
-            self._memory += sum(map(len, some)) + 4 * (len(self._ids) - n_ids)
-        self._memory += _BYTES_PER_PIECE * len(unseen)
-        return entries
-
-    def _forget(self) -> None:
-        self._known: dict[str, int] = {}
-        self._ids, self._bounds, self._memory = array("i"), array("q", [0]), 0
+    def _encode_distinct(self, pieces: pa.Array) -> pa.ListArray:
+        if self._fence_id is None:
+            return self._encode_each(pieces)
+        is_word = pc.match_substring_regex(pieces, _WORD).to_numpy(zero_copy_only=False)
+        words, others = pieces.filter(is_word), pieces.filter(~is_word)
+        places = np.where(is_word, is_word.cumsum(), len(words) + (~is_word).cumsum()) - 1
+        return pa.concat_arrays([self._encode_words(words), self._encode_each(others)]).take(places)
+
+    def _encode_each(self, pieces: pa.Array) -> pa.ListArray:
+        ids, lengths = [np.empty(0, np.int32)], []
+        for some in batched(pieces.to_pylist(), _PIECES_PER_CALL):
+            encoded = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            ids.append(np.fromiter(chain.from_iterable(one.ids for one in encoded), np.int32))
+            lengths += map(len, encoded)
+        return as_lists(np.concatenate(ids), offsets_of(lengths))
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Words need no splitting, so the tokenizer's model takes many at once, between fences."""
+        data, offsets = from_strings(words)
+        fenced = _CHARACTERS[np.insert(data, offsets[1:], _FENCE)].tobytes().decode("utf-16-le")
+        starts = (offsets + np.arange(len(offsets)))[::_PIECES_PER_CALL]
+        parts = []
+        for start, end in pairwise([*starts, len(fenced)]):
+            (encoded,) = self._model.encode_batch_fast([fenced[start:end]])
+            parts.append(np.array(encoded.ids, np.int32))
+        ids = np.concatenate(parts)
+        fences = np.flatnonzero(ids == self._fence_id)
+        return as_lists(np.delete(ids, fences), np.append(0, fences - np.arange(len(fences))))
+
+
+def _fence_id(model: dict) -> int | None:
+    """The fence's id, if the model treats a word between fences just as it does by itself."""
+    options = ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix")
+    if model.get("type") != "BPE" or any(map(model.get, options)):
+        return None
+    fenced = [token for token in model["vocab"] if chr(_FENCE) in token]
+    return model["vocab"][chr(_FENCE)] if fenced == [chr(_FENCE)] else None
 
 
 def _byte_classes(tokenizer: dict) -> bytes:

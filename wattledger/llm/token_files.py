@@ -7,6 +7,7 @@ A manifest says where each shard starts in the whole stream of tokens.
 
 from __future__ import annotations
 
+import math
 import os
 import zlib
 from collections.abc import Iterator
@@ -23,11 +24,14 @@ from pyspark.sql import functions as F
 from wattledger.folders import Location
 from wattledger.functions.sql import exprs
 from wattledger.llm.tables import valid_text
-from wattledger.llm.text_arrays import offsets_of
+from wattledger.llm.text_arrays import in_slabs, offsets_of
 from wattledger.llm.token_encoding import PieceEncoder
 from wattledger.operators.keyed import broadcast_if_small
 from wattledger.session import new_shared_folder
 
+# The text that a task holds and encodes at a time.
+_SLAB_BYTES = 96 << 20
+
 _TOKENS = "doc_id bigint, shard int, first bigint, until bigint, ids array<int>"
 _MANIFEST = """
     shard int, first_doc_id bigint, last_doc_id bigint, n_docs bigint, n_tokens bigint,
@@ -36,9 +40,13 @@ _MANIFEST = """
 
 @dataclass(frozen=True)
 class Layout:
-    """How ids are encoded, 'dictionary' or 'delta', and the sizes by which a reader can skip."""
+    """How ids are encoded, 'dictionary' or 'delta', and the sizes by which a reader can skip.
+
+    A shard is one file, with the ids of about `shard_text_bytes` of text.
+    """
 
     encoding: str = "dictionary"
+    shard_text_bytes: int = 80 << 20
     row_group_bytes: int = 16 << 20
     page_bytes: int = 256 << 10
     page_rows: int = 256
@@ -93,9 +101,13 @@ class TokenFiles:
         spark = docs.sparkSession
         token_dir = token_dir or new_shared_folder(spark)
         tokenizer = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+        (n_bytes,) = docs.selectExpr("nvl(sum(nvl(octet_length(text), 0) + 1), 1)").first()
+        order = F.asc_nulls_last("doc_id"), F.xxhash64("text")
         (
-            docs.selectExpr("bigint(doc_id) AS doc_id", f"{valid_text('text')} AS text")
-            .orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
+            docs.selectExpr("bigint(doc_id) AS doc_id", "text")
+            .repartitionByRange(math.ceil(n_bytes / layout.shard_text_bytes), *order)
+            .sortWithinPartitions(*order)
+            .selectExpr("doc_id", f"{valid_text('text')} AS text")
             .mapInArrow(partial(_encode, tokenizer, end_id, special_tokens_as_text), _TOKENS)
             .write.options(**layout.options())
             .parquet(f"{token_dir}/tokens")
@@ -178,10 +190,10 @@ def _encode(
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     encoder, written = None, 0
     shard = pa.scalar(TaskContext.get().partitionId(), pa.int32())
-    for batch in filter(len, batches):
+    for slab in in_slabs(batches, _SLAB_BYTES):
         encoder = encoder or PieceEncoder(tokenizer.value, as_text)
-        ids = encoder.encode(batch["text"], end_id)
-        bounds = written + offsets_of(ids.value_lengths().to_numpy())
-        written = bounds[-1]
-        place = {"shard": pa.repeat(shard, len(ids)), "first": bounds[:-1], "until": bounds[1:]}
-        yield pa.record_batch({"doc_id": batch["doc_id"], **place, "ids": ids})
+        for doc_ids, ids in zip(slab["doc_id"].chunks, encoder.encode(slab["text"].chunks, end_id)):
+            bounds = written + offsets_of(ids.value_lengths().to_numpy())
+            written = bounds[-1]
+            place = {"shard": pa.repeat(shard, len(ids)), "first": bounds[:-1], "until": bounds[1:]}
+            yield pa.record_batch({"doc_id": doc_ids, **place, "ids": ids})
