@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wattledger import plain_sql
 from wattledger.sources.landing import SCHEMAS
@@ -51,6 +52,24 @@ def rows_scanned(rows):
     return sum(scan.metrics().apply("numOutputRows").value() for scan in files)
 
 
+class Work(NamedTuple):
+    jobs: int
+    rows_read: int
+
+
+def work_of(spark: SparkSession, action: Callable[[], object]) -> Work:
+    """The Spark jobs that `action` runs, and the rows that their tasks read."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    first_job = context.dagScheduler().numTotalJobs()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    jobs = range(first_job, context.dagScheduler().numTotalJobs())
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    kept = (stage for stage in stages if tracker.getStageInfo(stage))
+    attempts = map(context.statusStore().lastStageAttempt, kept)
+    return Work(len(jobs), sum(attempt.inputRecords() for attempt in attempts))
+
+
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str | Path) -> None:
     """Check that names, types and rows are those of the statement's result."""
     assert_same_table(frame.toArrow(), run_sql(sql, data_dir))

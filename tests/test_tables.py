@@ -7,7 +7,15 @@ from tests.builders import frame
 from tests.compare import tuples_of
 from wattledger.errors import MissingTableError
 from wattledger.folders import Location
-from wattledger.sinks.tables import CSV, AppendTable, KeyedTable, MonthlyTable, SnapshotTable
+from wattledger.sinks.tables import (
+    CSV,
+    AppendTable,
+    GroupedTable,
+    KeyedTable,
+    LogTable,
+    MonthlyTable,
+    SnapshotTable,
+)
 
 PAIRS = "key int, value string"
 MONTHS = "value string, data_year int, data_month int"
@@ -89,6 +97,26 @@ def test_a_preferred_row_outlasts_later_upserts_and_compaction(spark, folder):
     assert len(table.versions()) - len(table.superseded()) == 1
 
 
+def test_only_the_crowded_partitions_are_folded(spark, folder):
+    table = LogTable(folder, ["value"], partition_by=["key"])
+    table.MAX_MERGED_VERSIONS = 2
+    for number, value in enumerate("abc", 1):
+        table.append(frame(spark, PAIRS, [(0, value), (number, value)]), f"batch_{number}")
+
+    folded = [(0, "a"), (0, "b"), (0, "c")]
+    assert tuples_of(table.read_label("compacted_3"), "key", "value") == folded
+    assert tuples_of(table.read(), "key", "value") == [*folded, (1, "a"), (2, "b"), (3, "c")]
+
+
+def test_groups_are_replaced_without_a_window(spark, folder, capsys):
+    table = GroupedTable(folder, ["key"])
+    table.append(frame(spark, PAIRS, [(1, "a"), (1, "b"), (2, "c")]), "first")
+    table.append(frame(spark, PAIRS, [(1, "d"), (1, "e")]), "second")
+    assert tuples_of(table.read()) == [(1, "d"), (1, "e"), (2, "c")]
+    table.read().explain()
+    assert "Window" not in capsys.readouterr().out
+
+
 def test_csv_keeps_text_unchanged_except_that_empty_becomes_null(spark, folder):
     rows = list(enumerate([*TEXTS, "\r", "\n", '"', "nul\0byte", "x" * 100_000]))
     table = SnapshotTable(folder, CSV)

@@ -23,6 +23,11 @@ class Location:
         """The path for a reader, which would take brackets, braces and stars for wildcards."""
         return re.sub(r"([\\\[\]{}*?])", r"\\\1", self.path)
 
+    def qualified(self) -> str:
+        """The absolute path with its file system; a catalog would resolve a relative one itself."""
+        system, path = self._resolve(self.path)
+        return system.makeQualified(path).toString()
+
     def exists(self) -> bool:
         system, path = self._resolve(self.path)
         return system.exists(path)

@@ -58,21 +58,28 @@ class WantedKeys:
     and of `day` if that names a date among them, also become filters that the scan can use.
     """
 
-    def __init__(self, wanted: DataFrame, keys: Sequence[str], day: str | None = None) -> None:
+    def __init__(
+        self,
+        wanted: DataFrame,
+        keys: Sequence[str],
+        day: str | None = None,
+        max_listed: int = _MAX_LISTED_VALUES,
+    ) -> None:
         self.keys, found = checkpoint_observing(
             wanted.select(*keys).distinct(),
             size=_SIZE,
             n_leading=f"approx_count_distinct({keys[0]})",
             days=f"array_join(collect_set(string({day or 'NULL'})), ' ')",
         )
+        self.is_empty = not found["size"]
         self._fits = found["size"] <= MAX_BROADCAST_KEY_BYTES
         listed = {day: [date.fromisoformat(text) for text in found["days"].split()]} if day else {}
-        if self._fits and found["n_leading"] <= _MAX_LISTED_VALUES:
+        if self._fits and found["n_leading"] <= max_listed:
             listed[keys[0]] = [row[0] for row in self.keys.select(keys[0]).distinct().collect()]
         self._filters = [
             is_in(key, values)
             for key, values in listed.items()
-            if len(values) <= _MAX_LISTED_VALUES and None not in values
+            if len(values) <= max_listed and None not in values
         ]
 
     def among(self, rows: DataFrame) -> DataFrame:

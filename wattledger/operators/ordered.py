@@ -103,6 +103,23 @@ def with_running_max(
     )
 
 
+def with_running_sums(
+    rows: DataFrame, keys: Sequence[str], order: str, block: str, **terms: str
+) -> DataFrame:
+    """Add each of the named `terms`, summed within `keys` up to and with the row's own `order`.
+
+    `block` is as in `with_neighbours`, and no term is null. `rows` is read twice.
+    """
+    blocked = rows.selectExpr("*", f"{block} AS _block")
+    earlier = f"OVER ({_blocks(keys)} {EARLIER_ROWS})"
+    carried = blocked.groupBy(*keys, "_block").agg(
+        *exprs(*(f"nvl(sum(sum({term})) {earlier}, 0) AS _{name}" for name, term in terms.items()))
+    )
+    within = f"OVER ({_within_block(keys, [order])})"
+    sums = (f"_{name} + sum({term}) {within} AS {name}" for name, term in terms.items())
+    return blocked.join(carried, [*keys, "_block"]).selectExpr(*rows.columns, *sums)
+
+
 def _in_blocks(rows: DataFrame, block: str) -> DataFrame:
     """The rows with their `_block`, computed once for the two readers that follow."""
     return checkpoint(rows.selectExpr("*", f"{block} AS _block"))

@@ -10,15 +10,17 @@ The kinds of table differ only in which versions they read.
 
 from __future__ import annotations
 
+import hashlib
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.types import StructType
 
 from wattledger.errors import MissingTableError
 from wattledger.folders import Location
+from wattledger.functions.sql import exprs, literal
 from wattledger.sources.files import CSV_DIALECT
 
 Schema = StructType | str | None
@@ -66,13 +68,13 @@ class Table(ABC):
         if self.version_of(label):
             return False
         number = max(map(_number, self.folder.find("version=*")), default=0) + 1
-        (
+        writer = (
             rows.write.format(self._files.name)
             .options(**self._files.options)
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .partitionBy(self._partition_by)
-            .save((self.folder / f"version={number:09d}-{label}").path)
         )
+        self._save(writer, (self.folder / f"version={number:09d}-{label}").path)
         return True
 
     def read_label(self, label: str, schema: Schema = None) -> DataFrame:
@@ -102,6 +104,19 @@ class Table(ABC):
     def _live_folders(self) -> list[str]:
         """The folders that make up the table now, relative to its own."""
 
+    def _pieces(self, replaces: Callable[[str], bool]) -> list[list[str]]:
+        """Each partition's folders, from the last one whose label `replaces` those before it."""
+        complete, pieces = set(self.versions()), {}
+        for folder in self.folder.find("=*/".join(["version", *self._partition_by]) + "=*"):
+            version, _, partition = folder.partition("/")
+            if version in complete:
+                earlier = [] if replaces(_label(version)) else pieces.get(partition, [])
+                pieces[partition] = [*earlier, folder]
+        return list(pieces.values())
+
+    def _save(self, writer: DataFrameWriter, path: str) -> None:
+        writer.save(path)
+
     def _load(self, folders: Sequence[str], schema: Schema) -> DataFrame:
         reader = self.folder.spark.read.format(self._files.name).options(**self._files.options)
         if schema is not None:
@@ -124,6 +139,7 @@ class AppendTable(Table):
     """Each write adds rows and leaves the stored ones as they are."""
 
     _TALLY = "_rows_so_far-"
+    _THROUGH = "through_"
 
     def _live_folders(self) -> list[str]:
         return self.versions()
@@ -144,28 +160,79 @@ class AppendTable(Table):
             return rows
         return rows.join(self.read(rows.schema), key, "left_anti").select(rows.columns)
 
+    def bring_up(
+        self, derived: Table, write: Callable[[DataFrame, str], object], schema: Schema = None
+    ) -> None:
+        """Call `write` with the rows that `derived` has not seen, if any, and the label to use."""
+        labels = (_label(version).partition(self._THROUGH) for version in derived.versions())
+        seen = max((int(number) for _, found, number in labels if found), default=0)
+        if newer := [version for version in self.versions() if _number(version) > seen]:
+            write(self._load(newer, schema), f"{self._THROUGH}{_number(newer[-1])}")
 
-class MonthlyTable(Table):
-    """Each write replaces, whole, the months that it has rows for, and leaves the others alone."""
 
-    def __init__(self, folder: Location) -> None:
-        super().__init__(folder, partition_by=MONTH)
+class BucketedTable(AppendTable):
+    """Rows are added in sorted buckets by `key`, so that a join on it does not move them.
+
+    The first write fixes the number of buckets. Spark knows of buckets only through its catalog, so
+    the folder is entered there as an external table.
+    """
+
+    _BUCKETS = "_buckets-"
+
+    def __init__(self, folder: Location, columns: str, key: str, order: Sequence[str]) -> None:
+        super().__init__(folder, _SEEKABLE_PARQUET)
+        self._columns, self._key, self._order = columns, key, order
+
+    def append(self, rows: DataFrame, label: str, n_buckets: int) -> None:
+        """Write `rows`, to a table that gets `n_buckets` if it is new."""
+        if not self.folder.find(f"{self._BUCKETS}*"):
+            (self.folder / f"{self._BUCKETS}{n_buckets}").write_text("")
+        bucket = f"pmod(hash({self._key}), {self._bucket_count()})"
+        self.write(rows.repartition(*exprs(bucket)), label)
+
+    def bucketed(self) -> DataFrame:
+        """The rows of a table that has been written, with their buckets known to the planner."""
+        spark, name = self.folder.spark, _catalog_name(self.folder.path)
+        spark.sql(f"""
+            CREATE TABLE IF NOT EXISTS {name} ({self._columns}, version string) USING parquet
+            PARTITIONED BY (version) CLUSTERED BY ({self._key})
+            SORTED BY ({', '.join(self._order)}) INTO {self._bucket_count()} BUCKETS
+            LOCATION {literal(self.folder.qualified())}""")
+        names = (literal(version.removeprefix("version=")) for version in self.versions())
+        partitions = " ".join(f"PARTITION (version = {name})" for name in names)
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
+        return spark.table(name).drop("version")
+
+    def _bucket_count(self) -> int:
+        return int(self.folder.find(f"{self._BUCKETS}*")[0].removeprefix(self._BUCKETS))
+
+    def _save(self, writer: DataFrameWriter, path: str) -> None:
+        spark, name = self.folder.spark, _catalog_name(path)
+        bucketing = writer.bucketBy(self._bucket_count(), self._key).sortBy(*self._order)
+        bucketing.saveAsTable(name, path=Location(spark, path).qualified())
+        # The table is external, so this leaves its files.
+        spark.sql(f"DROP TABLE {name}")
+
+
+class PartitionedTable(Table):
+    """Each write replaces, whole, the partitions that it has rows for, and leaves the others."""
 
     def _live_folders(self) -> list[str]:
-        complete = set(self.versions())
-        newest = {}
-        for folder in self.folder.find("version=*/data_year=*/data_month=*"):
-            version, month = folder.split("/", 1)
-            if version in complete:
-                newest[month] = folder
-        return list(newest.values())
+        return [newest for (newest,) in self._pieces(lambda label: True)]
+
+
+class MonthlyTable(PartitionedTable):
+    """A `PartitionedTable` of calendar months."""
+
+    def __init__(self, folder: Location) -> None:
+        super().__init__(folder, partition_by=MONTH)
 
 
 class LogTable(Table):
     """Each write adds rows, sorted by `order` so that a reader can skip to those it wants.
 
-    Now and then the writes are folded into one version, so that reading does not slow down with
-    their number.
+    A partition that many writes have added to is folded into one piece, so that reading does not
+    slow down with their number. The other partitions are left alone.
     """
 
     MAX_MERGED_VERSIONS = 50
@@ -178,17 +245,31 @@ class LogTable(Table):
         self._order = [*partition_by, *order]
 
     def append(self, rows: DataFrame, label: str) -> None:
-        """Write `rows`, then fold the table into one version if it is made of too many."""
+        """Write `rows`, then fold the partitions that are made of too many pieces."""
         self.write(rows.sortWithinPartitions(self._order), label)
-        live = self._live_folders()
-        if len(live) > self.MAX_MERGED_VERSIONS:
-            folded = self.read(rows.schema).orderBy(self._order)
-            self.write(folded, f"{self._COMPACTED}{_number(live[-1])}")
+        crowded = (own for own in self._unfolded() if len(own) > self.MAX_MERGED_VERSIONS)
+        if folders := [folder for own in crowded for folder in own]:
+            folded = self._merged(folders, rows.schema).orderBy(self._order)
+            self.write(folded, f"{self._COMPACTED}{_number(self.versions()[-1])}")
+
+    def read(self, schema: Schema = None) -> DataFrame:
+        return self._merged(self._live_folders(), schema)
+
+    def _merged(self, folders: Sequence[str], schema: Schema) -> DataFrame:
+        rows = self._load(folders, schema)
+        if len({folder.split("/")[0] for folder in folders}) > 1 and "version" in rows.columns:
+            rows = self._standing(rows)
+        return rows.drop("version")
+
+    def _standing(self, rows: DataFrame) -> DataFrame:
+        """Those rows of several versions that count."""
+        return rows
+
+    def _unfolded(self) -> list[list[str]]:
+        return self._pieces(lambda label: label.startswith(self._COMPACTED))
 
     def _live_folders(self) -> list[str]:
-        versions = self.versions()
-        folds = [i for i, name in enumerate(versions) if _label(name).startswith(self._COMPACTED)]
-        return versions[max(folds, default=0) :]
+        return [folder for own in self._unfolded() for folder in own]
 
 
 class KeyedTable(LogTable):
@@ -211,18 +292,29 @@ class KeyedTable(LogTable):
             f"ORDER BY {', '.join([*prefer, 'version DESC'])}"
         )
 
-    def read(self, schema: Schema = None) -> DataFrame:
-        folders = self._live_folders()
-        rows = self._load(folders, schema)
-        if len(folders) > 1 and "version" in rows.columns:
-            ranked = rows.selectExpr("*", f"rank() OVER ({self._merge}) AS merge_rank")
-            rows = ranked.where("merge_rank = 1")
-        return rows.drop("version", "merge_rank")
-
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Write `rows`, to stand in place of those that they are preferred to."""
         self.append(rows, label)
 
+    def _standing(self, rows: DataFrame) -> DataFrame:
+        ranked = rows.selectExpr("*", f"rank() OVER ({self._merge}) AS merge_rank")
+        return ranked.where("merge_rank = 1").drop("merge_rank")
+
+
+class GroupedTable(LogTable):
+    """Each write replaces the groups of equal `order` that it has rows for, none of them null.
+
+    A group may be too large for one task, so its latest version is aggregated and joined back.
+    """
+
+    def _standing(self, rows: DataFrame) -> DataFrame:
+        latest = rows.groupBy(self._order).agg(*exprs("max(version) AS version"))
+        return rows.join(latest, latest.columns, "left_semi").select(rows.columns)
+
+
+def _catalog_name(path: str) -> str:
+    return f"wattledger_{hashlib.sha256(path.encode()).hexdigest()[:20]}"
+
 
 def _number(version: str) -> int:
     return int(version.removeprefix("version=").split("-", 1)[0])

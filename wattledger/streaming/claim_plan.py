@@ -12,7 +12,7 @@ from wattledger.operators.sheets import trackers
 from wattledger.run import Run
 from wattledger.session import checkpoint, in_parallel
 from wattledger.settings import DEFAULTS, Settings
-from wattledger.sinks.tables import KeyedTable
+from wattledger.sinks.tables import GroupedTable, KeyedTable
 from wattledger.sources.landing import SCHEMAS
 from wattledger.sources.records import decode_records, rejected_records
 from wattledger.sources.sheets import column_id_of
@@ -42,7 +42,7 @@ class ClaimPlanStream(Stream):
         self.records = KeyedTable(self.folder / "records", CLAIM, prefer=[MOST_CURRENT_FIRST])
         self.sheets = KeyedTable(self.folder / "sheets", _SHEET, prefer=[_CURRENT_SHEET_FIRST])
         self.rejects = KeyedTable(self.folder / "rejects", ["fetch_id"])
-        self.plan = KeyedTable(self.folder / "plan", ["portfolio_id"])
+        self.plan = GroupedTable(self.folder / "plan", ["portfolio_id"])
 
     def apply(self, batch: DataFrame, label: str) -> None:
         fetched = decode_records(self.rows_of(batch, "outage_records"))
@@ -61,7 +61,7 @@ class ClaimPlanStream(Stream):
             touched.among(self.records.read(records.schema)),
             checkpoint(touched.among(self.sheets.read(SCHEMAS["sheet_snapshots"]))),
         )
-        self.plan.upsert(plan, label)
+        self.plan.append(plan, label)
         self.warn(self.plan.read_label(label, self._PLAN), "problem", "portfolios cannot be synced")
 
     def result(self) -> DataFrame:
