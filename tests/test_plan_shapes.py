@@ -11,8 +11,9 @@ from wattledger.jobs import JOBS
 from wattledger.operators import keyed
 from wattledger.operators.keyed import match
 from wattledger.operators.telemetry import time_weighting
-from wattledger.plans import telemetry
+from wattledger.plans import prices, telemetry
 from wattledger.run import Run
+from wattledger.sinks.price_history import unstored_prices
 from wattledger.streaming.telemetry import SessionStream
 
 
@@ -110,6 +111,19 @@ def test_chosen_months_reach_the_scan(spark, awkward_dir, plan_of):
     assert re.search(r"GreaterThanOrEqual\(ts,2024-0[78].*LessThan\(ts,2024-0[89]", plan)
 
 
+def test_the_stored_history_is_joined_where_it_lies(spark, awkward_dir, plan_of):
+    run = Run(spark, awkward_dir)
+    history, schedule = prices.stored_history(run), prices.current_schedule(run).checkpoint()
+    history.import_once(run.landed.table("price_history"))
+    assert not unstored_prices(schedule, history.lookups()[0]).isEmpty()
+
+    history.write(schedule, "appended")
+    unstored = unstored_prices(schedule, history.lookups()[0])
+    sheet_side, history_side = plan_of(unstored).split("Scan ExistingRDD")
+    assert "Exchange" in sheet_side and "Exchange" not in history_side
+    assert "Bucketed: true" in history_side and unstored.isEmpty()
+
+
 def test_a_hot_key_is_split_even_against_a_side_grouped_by_it(spark, conf, plan_of):
     conf(
         {

@@ -1,8 +1,8 @@
 """Streams give the same result however their input is cut and wherever they are stopped."""
 
-import os
 from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -27,6 +27,7 @@ from tests.compare import (
     rows_scanned,
     sql_rows,
     tuples_of,
+    work_of,
 )
 from wattledger import plain_sql
 from wattledger.jobs import JOBS
@@ -35,18 +36,18 @@ from wattledger.operators.prices import schedule
 from wattledger.operators.prices.changes import DELTA_COLUMNS
 from wattledger.run import Run
 from wattledger.settings import StreamOptions
+from wattledger.streaming import prices as price_streams
 from wattledger.streaming.claim_plan import ClaimPlanStream
 from wattledger.streaming.claims import ClaimStream
 from wattledger.streaming.prices import PriceStream, stream_price_sync
-from wattledger.streaming.telemetry import LandedSummaryStream, SessionStream, SummaryStream
-
-DAY = 86_400
+from wattledger.streaming.telemetry import LandedSummaryStream, SessionStream
 
 
 @pytest.mark.parametrize(
     ("job", "table", "after"),
     [
         ("stream_summary", "buckets", False),
+        ("stream_summary", "last_edges", True),
         ("stream_tag_sessions", "instants", True),
         ("stream_tag_sessions", "sessions", True),
         ("stream_landed_summaries", "figures", True),
@@ -123,6 +124,43 @@ def test_no_sheet_is_lost_where_the_ids_of_files_interleave(spark, tmp_path, set
         assert tuples_of(appended, "snapshot_id") == [(1,), (2,), (3,), (4,)]
 
 
+def test_twelve_sheets_take_as_many_jobs_as_two(spark, tmp_path, conf):
+    # Adaptive execution runs a job per stage, and their number depends on which finishes first.
+    conf({"spark.sql.adaptive.enabled": "false"})
+
+    def jobs_for(n_sheets):
+        stream = PriceStream(Run(spark, land(tmp_path, price_history=[])))
+        batch = frame(spark, "sheet_snapshots", price_sheets(*range(1, n_sheets + 1)))
+        work = work_of(spark, lambda: stream.apply(batch, "only"))
+        assert stream.result().count() == n_sheets
+        return work.jobs
+
+    assert jobs_for(12) == jobs_for(2)
+
+
+def test_sheets_may_be_folded_a_few_at_a_time(spark, close_prices_dir, settings, monkeypatch):
+    in_laps = partial(price_streams.sync_in_turn, sheets_per_fold=2)
+    monkeypatch.setattr(price_streams, "sync_in_turn", in_laps)
+    settings = replace(settings, streams=StreamOptions(replay_deliveries=1))
+    appended = stream_price_sync(spark, close_prices_dir, settings)
+    assert_same_rows(tuples_of(appended), appended_sheet_by_sheet(spark, close_prices_dir))
+
+
+def test_a_replay_reads_the_landed_table_twice_however_many_deliveries(spark, tmp_path, settings):
+    batches = []
+
+    class Probe(SessionStream):
+        def apply(self, batch, label):
+            batches.append(sorted(row.sample_id for row in batch.collect()))
+
+    # One sample far ahead of the others must not put all those into one delivery.
+    landed = samples("t", *((second, 1) for second in [*range(599), 10**9]))
+    settings = replace(settings, streams=StreamOptions(replay_deliveries=6))
+    stream = Probe(Run(spark, land(tmp_path / "in", sensor_samples=landed[::-1]), settings))
+    assert work_of(spark, stream.replay).rows_read == 2 * 600 + sum(map(len, batches))
+    assert sum(batches, []) == list(range(1, 601)) and max(map(len, batches)) <= 101
+
+
 def test_a_sheet_that_lands_after_its_turn_is_reported(spark, tmp_path, settings, caplog):
     stream = PriceStream(Run(spark, land(tmp_path, price_history=[]), settings))
     for snapshot_id in (2, 1):
@@ -174,8 +212,7 @@ def test_the_plan_follows_records_and_sheets_in_any_order(spark, tmp_path, setti
     assert deliver("newer", records, sheets) == ["1 query update", "3 manual add"]
 
 
-@pytest.mark.parametrize("kind", [SummaryStream, SessionStream])
-def test_a_batch_reads_only_the_pages_that_hold_its_tag(spark, tmp_path, monkeypatch, conf, kind):
+def test_a_batch_reads_only_the_pages_that_hold_its_tag(spark, tmp_path, monkeypatch, conf):
     history = spark.range(100_000).selectExpr(
         "id AS sample_id",
         "'t' || (id DIV 10) AS tag",
@@ -183,7 +220,7 @@ def test_a_batch_reads_only_the_pages_that_hold_its_tag(spark, tmp_path, monkeyp
         "1D AS reading",
         "timestamp_seconds(10) AS received_at",
     )
-    stream = kind(Run(spark, str(tmp_path)))
+    stream = SessionStream(Run(spark, str(tmp_path)))
     stream.apply(history, "history")
 
     among, state_reads = WantedKeys.among, []
@@ -198,23 +235,6 @@ def test_a_batch_reads_only_the_pages_that_hold_its_tag(spark, tmp_path, monkeyp
     assert [0 < rows_scanned(rows.select("*")) <= 8000 for rows in state_reads] == [True, True]
 
 
-def test_a_late_null_empties_stored_buckets_and_far_days_are_left_alone(spark, tmp_path, settings):
-    stream = SummaryStream(Run(spark, str(tmp_path), settings))
-    inbox = tmp_path / "inbox"
-
-    land(inbox / "first", sensor_samples=samples("t", *((day * DAY, 1) for day in range(0, 20, 2))))
-    stream.start(str(inbox)).awaitTermination()
-    assert stream.result().count() == 18 * 144
-
-    land(inbox / "late", sensor_samples=samples("t", (9 * DAY, None), first_id=50))
-    os.utime(inbox / "late" / "sensor_samples.parquet", (DAY, DAY))
-    stream.start(str(inbox)).awaitTermination()
-    days = stream.result().selectExpr("day(bucket_start) - 1 AS day").groupBy("day").count()
-    assert tuples_of(days) == [(day, 144) for day in range(18) if day != 9]
-    redone = stream.buckets.read_label("batch_1").selectExpr("day(day) - 1").distinct()
-    assert tuples_of(redone) == [(8,), (9,), (10,)]
-
-
 def test_a_late_sample_joins_two_sessions(spark, tmp_path, settings):
     stream = SessionStream(Run(spark, str(tmp_path), settings))
     apart = samples("t", (0, 1), (7200, 1), (10801, 1))

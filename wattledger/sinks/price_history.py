@@ -4,22 +4,54 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from wattledger.folders import Location
+from wattledger.operators.keyed import keep_first
 from wattledger.operators.prices.changes import HISTORY_COLUMNS
-from wattledger.sinks.tables import AppendTable
+from wattledger.operators.prices.history import ENTRY, PLANT_NAMES, UNIT
+from wattledger.session import in_parallel
+from wattledger.sinks.tables import AppendTable, BucketedTable, KeyedTable
 from wattledger.sources.landing import SCHEMAS
 
 # Where an appended entry came from. Imported entries have an `entry_id` instead.
 _ORIGIN = ("snapshot_id", "row_id", "column_id", "cell_order")
 _SCHEMA = ", ".join([SCHEMAS["price_history"], *(f"{name} bigint" for name in _ORIGIN)])
 
+# A unit and date as one text that is never null, since a null-safe join cannot use buckets. The only
+# free text comes last, and leaves out its separator if it is null.
+_PRICE_KEY = """concat_ws('|', portfolio_id, nvl(string(subplant), ''),
+    nvl(string(price_start_date), ''), global_plant_code) AS price_key"""
+_BYTES_PER_BUCKET = 64 << 20
+_MIN_BUCKETS, _MAX_BUCKETS = 8, 65_536
+
 
 class StoredHistory(AppendTable):
-    """The landed history, imported once, and everything that syncs have appended since."""
+    """The landed history, imported once, and everything that syncs have appended since.
+
+    A sync does not read it, but two tables beside it that are kept up from what was appended: the
+    stored units and dates, in buckets, and each unit's latest entry under each of its names.
+    """
+
+    def __init__(self, folder: Location) -> None:
+        super().__init__(folder)
+        keys, latest = (Location(folder.spark, folder.path + end) for end in ("_keys", "_latest"))
+        self._keys = BucketedTable(
+            keys, "portfolio_id bigint, price_key string", "price_key", ["price_key"]
+        )
+        self._latest = KeyedTable(latest, [*UNIT, *PLANT_NAMES], prefer=[f"{ENTRY} DESC"])
 
     def import_once(self, landed: DataFrame) -> None:
         """Start the table from the landed history, unless that has been done."""
         self.write(landed.sortWithinPartitions("portfolio_id"), "imported")
 
+    def lookups(self) -> tuple[DataFrame, DataFrame]:
+        """The keys for `unstored_prices` and the latest entries, both brought up to date."""
+        in_parallel(
+            self.folder.spark,
+            lambda: self.bring_up(self._keys, self._add_keys, _SCHEMA),
+            lambda: self.bring_up(self._latest, self._add_latest, _SCHEMA),
+        )
+        return self._keys.bucketed(), self._latest.read(SCHEMAS["price_history"])
+
     def rows(self) -> DataFrame:
         """All rows as stored."""
         return self.read(_SCHEMA)
@@ -28,17 +60,27 @@ class StoredHistory(AppendTable):
         """The number of `rows`. Only those appended since it was last asked for are counted."""
         return self.row_count(_SCHEMA)
 
-    def entries(self) -> DataFrame:
-        """All rows in the form that the price operators take.
+    @staticmethod
+    def as_rows(delta: DataFrame) -> DataFrame:
+        """A sync's new prices, ready to be written."""
+        return delta.select("portfolio_id", *HISTORY_COLUMNS, *_ORIGIN)
+
+    def _add_keys(self, rows: DataFrame, label: str) -> None:
+        _, n_bytes = self.folder.usage()
+        n_buckets = min(max(n_bytes // _BYTES_PER_BUCKET, _MIN_BUCKETS), _MAX_BUCKETS)
+        self._keys.append(rows.selectExpr("portfolio_id", _PRICE_KEY).distinct(), label, n_buckets)
 
-        Those use `entry_id` only to order entries of one unit and date. A date is never appended
-        twice, so such entries come from one sheet, and their order in it serves.
+    def _add_latest(self, rows: DataFrame, label: str) -> None:
+        """`entry_id` only orders the entries of one unit and date. A date is never appended twice,
+        so such entries come from one sheet, and their order in it serves.
         """
-        return self.rows().selectExpr(
+        entries = rows.selectExpr(
             "coalesce(entry_id, cell_order) AS entry_id", "portfolio_id", *HISTORY_COLUMNS
         )
+        self._latest.upsert(keep_first(entries, [*UNIT, *PLANT_NAMES], f"{ENTRY} DESC"), label)
 
-    @staticmethod
-    def as_rows(delta: DataFrame) -> DataFrame:
-        """A sync's new prices, ready to be written."""
-        return delta.select("portfolio_id", *HISTORY_COLUMNS, *_ORIGIN)
+
+def unstored_prices(schedule: DataFrame, keys: DataFrame) -> DataFrame:
+    """The prices whose unit and date are not among the `keys` of a `StoredHistory`."""
+    keyed = schedule.selectExpr("*", _PRICE_KEY)
+    return keyed.join(keys, "price_key", "left_anti").drop("price_key")

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial, reduce
-from itertools import pairwise
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -15,10 +14,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from wattledger.folders import Location
+from wattledger.functions.sql import exprs
 from wattledger.run import Run, log
-from wattledger.sinks.tables import AppendTable
+from wattledger.session import in_parallel
+from wattledger.sinks.tables import SnapshotTable
 from wattledger.sources.landing import SCHEMAS
 
+_DELIVERY_FILE_BYTES = 128 << 20
+
 
 class Stream(ABC):
     """A stream of landed rows, merged batch by batch into tables under the run's output.
@@ -37,6 +40,7 @@ class Stream(ABC):
     def __init__(self, run: Run) -> None:
         self.run = run
         self.folder = run.output / self.name
+        self.checkpoint = self.folder / "checkpoint"
 
     @abstractmethod
     def apply(self, batch: DataFrame, label: str) -> None:
@@ -52,33 +56,32 @@ class Stream(ABC):
         With an `interval` such as '5 minutes' it keeps running; without, it ends once caught up.
         A stream of several tables finds each in a subfolder of its name.
         """
-        stack = partial(DataFrame.unionByName, allowMissingColumns=True)
-        rows = reduce(stack, (self._follow(inbox, table) for table in self.feeds))
-        trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
-            rows.writeStream.foreachBatch(lambda batch, no: self.apply(batch, f"batch_{no}"))
-            .option("checkpointLocation", (self.folder / "checkpoint").path)
-            .trigger(**trigger)
-            .start()
-        )
+        folder, is_shared = Location(self.run.spark, inbox), len(self.feeds) > 1
+        folders = [folder / table if is_shared else folder for table in self.feeds]
+        return self._start([own.pattern for own in folders], interval)
 
     def replay(self) -> DataFrame:
         """Deliver the whole landed tables in their order of arrival, and return the `result`.
 
-        The stream catches up, and stops, after each delivery. This starts a stream from history.
+        One write cuts a table into all its deliveries. The stream is shown one of their folders at
+        a time, and stops after each. This starts a stream from history.
         """
-        inbox, options = (self.folder / "inbox").path, self.run.settings.streams
+        options = self.run.settings.streams
         parts = options.replay_deliveries
         if self.is_ordered:
             n_files = sum(self.run.landed.usage(table)[0] for table in self.feeds)
             parts = max(parts, math.ceil(n_files / options.max_files_per_batch))
-        deliveries = zip(*(self._deliveries(table, parts) for table in self.feeds))
-        for number, delivery in enumerate(deliveries):
-            for table, rows in zip(self.feeds, delivery):
-                AppendTable(self._inbox_of(inbox, table)).write(rows, f"delivery_{number}")
-            self.start(inbox).awaitTermination()
+        cuts = (partial(self._write_deliveries, table, parts) for table in self.feeds)
+        folders = in_parallel(self.run.spark, *cuts)
+        for name in sorted({name for folder in folders for name in folder.find("delivery=*")}):
+            # As a wildcard, the name may match nothing for one of several tables.
+            self._start([f"{folder.pattern}/{name}*" for folder in folders]).awaitTermination()
         return self.result()
 
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        """What Spark makes of the streaming `rows` before `apply` gets them."""
+        return rows
+
     @staticmethod
     def rows_of(batch: DataFrame, table: str) -> DataFrame:
         """The rows of one landed table in a batch of several."""
@@ -90,11 +93,18 @@ class Stream(ABC):
         if count := stored.dropna(subset=[column]).count():
             log.warning("%d %s; see %s", count, what, self.folder.path)
 
-    def _inbox_of(self, inbox: str, table: str) -> Location:
-        folder = Location(self.run.spark, inbox)
-        return folder / table if len(self.feeds) > 1 else folder
+    def _start(self, patterns: Sequence[str], interval: str | None = None) -> StreamingQuery:
+        stack = partial(DataFrame.unionByName, allowMissingColumns=True)
+        rows = self.prepare(reduce(stack, map(self._follow, patterns, self.feeds)))
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        return (
+            rows.writeStream.foreachBatch(lambda batch, no: self.apply(batch, f"batch_{no}"))
+            .option("checkpointLocation", self.checkpoint.path)
+            .trigger(**trigger)
+            .start()
+        )
 
-    def _follow(self, inbox: str, table: str) -> DataFrame:
+    def _follow(self, pattern: str, table: str) -> DataFrame:
         reader = (
             self.run.spark.readStream.schema(SCHEMAS[table])
             .option("recursiveFileLookup", "true")
@@ -103,17 +113,19 @@ class Stream(ABC):
         )
         if not self.is_ordered:
             reader.option("maxFilesPerTrigger", self.run.settings.streams.max_files_per_batch)
-        return reader.parquet(self._inbox_of(inbox, table).pattern)
-
-    def _deliveries(self, table: str, parts: int) -> list[DataFrame]:
-        """A landed table cut into consecutive ranges of arrival."""
-        landed, arrival = self.run.landed.table(table), self.feeds[table]
-        first, last = landed.selectExpr(f"min({arrival})", f"max({arrival})").first()
-        if first is None:
-            return [landed] * parts
-        cuts = [first + (last + 1 - first) * part // parts for part in range(parts + 1)]
-        ranges = (f"{arrival} BETWEEN {start} AND {end - 1}" for start, end in pairwise(cuts))
-        return list(map(landed.where, ranges))
+        return reader.parquet(pattern)
+
+    def _write_deliveries(self, table: str, parts: int) -> Location:
+        """A folder with a landed table in up to `parts` even, consecutive ranges of arrival."""
+        _, n_bytes = self.run.landed.usage(table)
+        n_files = 1 + n_bytes // (parts * _DELIVERY_FILE_BYTES)
+        delivery = f"format_string('%09d', spark_partition_id() DIV {n_files}) AS delivery"
+        ranged = self.run.landed.table(table).repartitionByRange(
+            parts * n_files, *exprs(self.feeds[table])
+        )
+        inbox = SnapshotTable(self.folder / "inbox" / table, partition_by=["delivery"])
+        inbox.write(ranged.selectExpr("*", delivery), "replay")
+        return inbox.folder / inbox.version_of("replay")
 
 
 @contextmanager

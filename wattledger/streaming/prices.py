@@ -8,10 +8,12 @@ from wattledger.functions.sql import exprs, literal
 from wattledger.operators.keyed import WantedKeys, match
 from wattledger.operators.ordered import EARLIER_ROWS
 from wattledger.operators.prices import changes, schedule
+from wattledger.operators.prices.in_turn import sync_in_turn
 from wattledger.plans.prices import stored_history
 from wattledger.run import Run
 from wattledger.session import checkpoint, in_parallel
 from wattledger.settings import DEFAULTS, Settings
+from wattledger.sinks.price_history import unstored_prices
 from wattledger.sinks.tables import AppendTable, KeyedTable
 from wattledger.streaming.base import Stream, cached
 
@@ -70,8 +72,9 @@ class PriceStream(Stream):
 
     def _append(self, prices: DataFrame, portfolios: WantedKeys, label: str) -> None:
         if not self.history.version_of(label):
-            entries = portfolios.among(self.history.entries())
-            delta = changes.sync_in_turn(prices, entries, self.run.settings.price_tolerance)
+            keys, latest = map(portfolios.among, self.history.lookups())
+            unstored = unstored_prices(prices, keys)
+            delta = sync_in_turn(unstored, latest, self.run.settings.price_tolerance)
             self.history.write(self.history.as_rows(delta), label)
 
 
