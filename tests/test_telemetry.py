@@ -3,15 +3,28 @@ from datetime import timedelta
 from functools import partial
 from math import isfinite, nan
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import JULY, Stopped, frame, land, landed_rows, next_run, samples, stop_at
-from tests.compare import assert_matches_sql, assert_same_rows, rows_of, tuples_of
+from tests.builders import (
+    JULY,
+    Stopped,
+    arrow_table,
+    frame,
+    land,
+    landed_rows,
+    next_run,
+    samples,
+    stop_at,
+)
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of, tuples_of, work_of
 from wattledger import plain_sql
 from wattledger.operators.telemetry import feed, landed, time_weighting
+from wattledger.operators.telemetry.neighbours import samples_for
 from wattledger.plans import sensors, telemetry
 from wattledger.run import Run
 from wattledger.settings import TelemetryRules
+from wattledger.sources.landing import SCHEMAS
 
 DAY = 86_400
 OPERATORS = {
@@ -76,6 +89,30 @@ def test_chosen_months_use_their_neighbours_however_far_off(spark, awkward_dir):
     assert_same_rows(tuples_of(chosen), tuples_of(whole))
 
 
+@pytest.mark.parametrize("is_listed", [False, True])
+def test_old_history_is_not_read_but_a_neighbour_years_away_is(spark, tmp_path, is_listed):
+    def rows_read(days_before):
+        hours = range(-24 * days_before, 24 * 33)
+        rows = [
+            *samples("steady", *((hour * 3600, 1) for hour in hours)),
+            *samples("new", (9 * DAY, 2), (10 * DAY, 2)),
+            *samples("silent", (-3000 * DAY, 3), (35 * DAY, 3)),
+            *samples("retired", (-20 * DAY, 4)),
+        ]
+        by_date = arrow_table(SCHEMAS["sensor_samples"], sorted(rows, key=lambda row: row[2]))
+        pq.write_table(by_date, tmp_path / f"{days_before}.parquet", row_group_size=24)
+        raw = spark.read.parquet(str(tmp_path / f"{days_before}.parquet"))
+        tags = frame(spark, "tag string", [*{row[1:2] for row in rows}]) if is_listed else None
+        found = []
+        work = work_of(spark, lambda: found.extend(rows_of(samples_for(raw, [(2024, 7)], tags))))
+        days = sorted(((row["ts"] - JULY).days, row["tag"]) for row in found)
+        outside = [(day, tag) for day, tag in days if not 0 <= day < 31]
+        assert outside == [(-3000, "silent"), (-1, "steady"), (31, "steady"), (35, "silent")]
+        return work.rows_read
+
+    assert rows_read(days_before=600) <= 1.02 * rows_read(days_before=60)
+
+
 def test_a_backfill_replaces_only_requested_months_that_have_rows(spark, tmp_path, settings):
     def burst(day, reading, first_id):
         return samples("t", (day * DAY, reading), (day * DAY + 60, None), first_id=first_id)

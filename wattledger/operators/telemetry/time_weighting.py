@@ -18,16 +18,11 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from wattledger.functions.dates import (
-    BUCKET_MICROS,
-    MICROS_PER_SECOND,
-    Month,
-    in_months,
-    month_spans,
-)
+from wattledger.functions.dates import BUCKET_MICROS, MICROS_PER_SECOND, Month, month_spans
 from wattledger.functions.numbers import finite, floor_to
 from wattledger.functions.sql import array, exprs, literal
 from wattledger.operators.telemetry.hours import HOUR_OF_SAMPLE, TAG_HOUR, merge_by_hour
+from wattledger.operators.telemetry.neighbours import samples_for
 
 FIGURES = ("avg_reading", "min_reading", "max_reading")
 SUMMARY_COLUMNS = ("tag", "bucket_start", *FIGURES, "covered_seconds")
@@ -45,10 +40,17 @@ def summarize(
     Of the samples at one instant, the highest id stands. A reading holds until the tag's next
     sample, however far off, or with `linear` moves toward it in a straight line. The last sample
     holds for no time, and a null or non-finite reading starts a gap. With `months`, only their
-    buckets are made, and only their samples are shuffled.
+    buckets are made, and only their samples and the nearest around them are read.
     """
     if months is not None:
-        samples = _samples_for(samples, months)
+        samples = samples_for(samples, months)
+    return summarize_within(samples, months, linear=linear)
+
+
+def summarize_within(
+    samples: DataFrame, months: Sequence[Month] | None, *, linear: bool = False
+) -> DataFrame:
+    """`summarize` for samples that have been picked for the `months` already."""
     buckets = all_buckets(sampled_buckets(samples, linear=linear), linear=linear, months=months)
     return covered(buckets)
 
@@ -69,14 +71,10 @@ def standing_points(samples: DataFrame) -> DataFrame:
     return merge_by_hour(points, ["at"], *standing)
 
 
-def sampled_buckets(samples: DataFrame, *, linear: bool = False) -> DataFrame:
-    """One row per tag and `bucket` that has samples.
-
-    It sums up the time between the bucket's first and last sample, and carries those two and the
-    samples that come just before and after them.
-    """
+def bucket_sums(samples: DataFrame, *, linear: bool = False) -> DataFrame:
+    """Per tag and `bucket` that has samples: the first, the last, and the sums between them."""
     inside = _piece("at", "reading", "until", "target", "at", "until", linear)
-    buckets = (
+    return (
         standing_points(samples)
         .selectExpr("*", f"lead(at) {_ONWARD} AS until")
         .selectExpr("*", f"{floor_to('at', BUCKET_MICROS)} AS bucket")
@@ -98,11 +96,16 @@ def sampled_buckets(samples: DataFrame, *, linear: bool = False) -> DataFrame:
                 f"max({inside.high}) AS high",
             )
         )
+        .drop("hour")
     )
+
+
+def sampled_buckets(samples: DataFrame, *, linear: bool = False) -> DataFrame:
+    """The `bucket_sums`, each with the samples that come just before and after its own."""
     # At most 144 rows per tag and day, however many samples the tag has.
     by_tag = "OVER (PARTITION BY tag ORDER BY bucket)"
-    return buckets.selectExpr(
-        "* EXCEPT (hour)",
+    return bucket_sums(samples, linear=linear).selectExpr(
+        "*",
         f"lag(last_at) {by_tag} AS earlier_at",
         f"lag(last_reading) {by_tag} AS earlier_reading",
         f"lead(first_at) {by_tag} AS later_at",
@@ -111,12 +114,12 @@ def sampled_buckets(samples: DataFrame, *, linear: bool = False) -> DataFrame:
 
 
 def all_buckets(
-    sampled: DataFrame, *, linear: bool = False, months: Sequence[Month] | None = None
+    sampled: DataFrame, *carried: str, linear: bool = False, months: Sequence[Month] | None = None
 ) -> DataFrame:
     """The summary of each sampled bucket, and of the empty ones that its last reading runs through.
 
-    `sampled_start` is the sampled bucket that a row comes from. A sampled bucket in which nothing
-    holds is kept, with no `covered_seconds`.
+    A row has the `carried` columns of the sampled bucket that it comes from. A sampled bucket in
+    which nothing holds is kept, with no `covered_seconds`.
     """
     first = "bucket"
     last = f"""IF(last_reading IS NULL OR later_at IS NULL,
@@ -143,7 +146,7 @@ def all_buckets(
         .selectExpr(
             "tag",
             "timestamp_micros(start) AS bucket_start",
-            "timestamp_micros(bucket) AS sampled_start",
+            *carried,
             f"{' + '.join(f'coalesce({term}, 0)' for term in micros)} AS micros",
             f"{' + '.join(f'coalesce({term}, 0)' for term in areas)} AS area",
             f"least({', '.join(lows)}) AS min_reading",
@@ -209,16 +212,3 @@ def _piece(
     holds = f"{reading} IS NOT NULL AND {until} IS NOT NULL AND {micros} > 0"
     terms = (micros, f"{mean} * ({micros} / {BUCKET_MICROS}D)", low, high)
     return _Piece(*(f"IF({holds}, {term}, NULL)" for term in terms))
-
-
-def _samples_for(samples: DataFrame, months: Sequence[Month]) -> DataFrame:
-    """The samples of `months`, and of every other month only each tag's first and last."""
-    sample = "struct(ts, sample_id, reading)"
-    inside = in_months("ts", months)
-    neighbours = (
-        samples.where(f"NOT {inside}")
-        .groupBy("tag", *exprs("trunc(ts, 'month')"))
-        .agg(*exprs(f"array(min_by({sample}, struct(ts, ~sample_id)), max({sample})) AS ends"))
-        .selectExpr("tag", "inline(ends)")
-    )
-    return samples.where(inside).select(neighbours.columns).union(neighbours)

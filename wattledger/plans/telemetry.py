@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wattledger.functions.dates import month_columns
 from wattledger.functions.labels import percentage
 from wattledger.operators.telemetry import landed, tags, time_weighting
+from wattledger.operators.telemetry.neighbours import samples_for
 from wattledger.operators.telemetry.time_weighting import FIGURES
 from wattledger.run import Run
 from wattledger.session import in_parallel
@@ -135,13 +136,14 @@ def replace_months(run: Run, summary: DataFrame) -> DataFrame:
 def extract_months(run: Run) -> DataFrame:
     """The steps of `telemetry_monthly`."""
     resolved = tags.resolved(_store_tags(run)).select("tag")
-    samples, months = run.landed.table("sensor_samples"), run.settings.telemetry.months
+    months = run.settings.telemetry.months
+    samples = samples_for(run.landed.table("sensor_samples"), months, resolved)
     if run.figures["tag_web_ids"]["tag_bytes"] <= MAX_BROADCAST_TAG_BYTES:
         wanted = samples.join(F.broadcast(resolved), "tag", "left_semi")
-        summary = time_weighting.summarize(wanted, months=months)
+        summary = time_weighting.summarize_within(wanted, months)
     else:
         # Joining by shuffle is far cheaper once a tag has at most one row per bucket.
-        summary = time_weighting.summarize(samples, months=months)
+        summary = time_weighting.summarize_within(samples, months)
         summary = summary.join(resolved, "tag", "left_semi")
     return _store_months(run, "telemetry_monthly", _by_month(summary))
 

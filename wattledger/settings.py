@@ -135,11 +135,13 @@ class TelemetryRules:
 
 @dataclass(frozen=True)
 class StreamOptions:
-    """How much a stream takes at a time."""
+    """How much a stream takes at a time, and how long it waits."""
 
     max_files_per_batch: int = 1000
     # The number of deliveries that a landed table is cut into when it is replayed.
     replay_deliveries: int = 3
+    # How long after its end a day of samples stays open. Later samples still count, but cost more.
+    watermark_delay_seconds: int = 3600
 
 
 @dataclass(frozen=True)

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattledger.functions.dates import month_columns
+from wattledger.functions.dates import DAY_MICROS, MICROS_PER_SECOND, month_columns
+from wattledger.functions.numbers import floor_to
 from wattledger.functions.sql import exprs
 from wattledger.operators.keyed import keep_first, only_matching
-from wattledger.operators.telemetry import feed, landed, time_weighting
+from wattledger.operators.telemetry import feed, landed
 from wattledger.run import Run
-from wattledger.session import checkpoint, in_parallel
+from wattledger.session import checkpoint, checkpoint_observing, in_parallel
 from wattledger.settings import DEFAULTS, Settings
-from wattledger.sinks.tables import MONTH, KeyedTable, LogTable
+from wattledger.sinks.daily_summaries import SAMPLE_COLUMNS, DailySummaries
+from wattledger.sinks.tables import MONTH, KeyedTable, LogTable, SnapshotTable
 from wattledger.sources import historian
 from wattledger.streaming.base import Stream, cached
 
@@ -19,63 +21,56 @@ _TAG_DAY = ["tag", "day"]
 
 
 class SummaryStream(Stream):
-    """Summarizes again, for each tag, only the days that a batch can change, however late it is.
+    """Holds recent samples in Spark's state store, and stores a day when the watermark closes it.
 
-    A new sample changes its own day and can change the tag's reporting day on either side, even
-    weeks away. Buckets are stored under the day of the sample that they follow, so redoing a day
-    replaces all that it gave, including buckets that are now empty.
+    The state store turns away samples of a closed day, so all samples also pass it by, and the late
+    ones among them correct the stored days at once. The `result` includes the days still open.
     """
 
     name = "summary_stream"
     feeds = {"sensor_samples": "unix_micros(received_at)"}
 
-    _BUCKETS = """
-        tag string, day date, bucket_start timestamp, avg_reading double, min_reading double,
-        max_reading double, covered_seconds double"""
+    # A sensor whose clock is ahead must not close the days of all others.
+    _EVENT_TIME = "least(ts, received_at) AS event_time"
 
     def __init__(self, run: Run) -> None:
         super().__init__(run)
-        self.samples = LogTable(self.folder / "samples", _TAG_DAY)
-        self.reporting_days = LogTable(self.folder / "reporting_days", _TAG_DAY)
-        self.buckets = KeyedTable(self.folder / "buckets", _TAG_DAY)
+        self.summaries = DailySummaries(self.folder)
+        self._closed_until = SnapshotTable(self.folder / "closed_until")
+        self._delay = run.settings.streams.watermark_delay_seconds
+
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        """Every sample as it arrives, with its `event_at`, and without once its day is closed."""
+        timed = rows.selectExpr(*SAMPLE_COLUMNS, self._EVENT_TIME)
+        closed = (
+            timed.withWatermark("event_time", f"{self._delay} seconds")
+            .groupBy(*exprs("window(event_time, '1 day')"), *SAMPLE_COLUMNS)
+            .count()
+        )
+        arriving = timed.selectExpr(*SAMPLE_COLUMNS, "unix_micros(event_time) AS event_at")
+        return arriving.union(closed.selectExpr(*SAMPLE_COLUMNS, "NULL"))
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        samples = batch.selectExpr("* EXCEPT (received_at)", "date(ts) AS day")
-        nearby, _ = in_parallel(
-            self.run.spark,
-            lambda: self._near_new_days(samples.select(_TAG_DAY).distinct(), label),
-            lambda: self.samples.append(samples, label),
-        )
-        context = only_matching(self.samples.read(samples.schema), nearby, _TAG_DAY, day="day")
-        sampled = (
-            time_weighting.sampled_buckets(context)
-            .selectExpr("*", "date(timestamp_micros(bucket)) AS day")
-            .join(nearby.where("redo"), _TAG_DAY)
+        # This is never behind Spark's watermark, which starts at 0. A sample may take both ways.
+        (until,) = self._closed_until.read("until bigint").first() or (0,)
+        watermark = f"max(event_at) - {self._delay * MICROS_PER_SECOND}L"
+        is_due = f"event_at IS NULL OR event_at < {until}"
+        rows, found = checkpoint_observing(
+            batch, n_due=f"count_if({is_due})", until=f"nvl({floor_to(watermark, DAY_MICROS)}, 0)"
         )
-        buckets = time_weighting.all_buckets(sampled)
-        self.buckets.upsert(buckets.selectExpr("*", "date(sampled_start) AS day"), label)
+        spark = self.run.spark
+        if found["n_due"]:
+            # A stateful stream's session plans nothing adaptively, so the run's own takes over.
+            adopted = spark.range(0).select().unionByName(rows, allowMissingColumns=True)
+            self.summaries.add(adopted.where(is_due), label)
+        if found["until"] > until:
+            self._closed_until.write(spark.sql(f"SELECT {found['until']}L AS until"), label)
 
     def result(self) -> DataFrame:
-        return time_weighting.covered(self.buckets.read(self._BUCKETS))
-
-    def _near_new_days(self, days: DataFrame, label: str) -> DataFrame:
-        """The tag-days to `redo`, and one more on each side for their neighbouring samples."""
-
-        def new_within(steps: int) -> str:
-            around = f"ROWS BETWEEN {steps} PRECEDING AND {steps} FOLLOWING"
-            return f"any(is_new) OVER (PARTITION BY tag ORDER BY day {around})"
-
-        self.reporting_days.append(days, label)
-        new = self.reporting_days.read_label(label, days.schema)
-        known = only_matching(self.reporting_days.read(days.schema), new, ["tag"])
-        return checkpoint(
-            known.selectExpr("*", "false AS is_new")
-            .union(new.selectExpr("*", "true"))
-            .groupBy(_TAG_DAY)
-            .agg(*exprs("any(is_new) AS is_new"))
-            .selectExpr(*_TAG_DAY, f"{new_within(1)} AS redo", f"{new_within(2)} AS needed")
-            .where("needed")
-        )
+        if not self.checkpoint.find("commits/[0-9]*"):
+            return self.summaries.read()
+        state = self.run.spark.read.format("statestore").load(self.checkpoint.path)
+        return self.summaries.read(checkpoint(state.select("key.*").select(*SAMPLE_COLUMNS)))
 
 
 class SessionStream(Stream):
