@@ -24,6 +24,7 @@ from wattledger.errors import InputError
 from wattledger.plans import claims, ledgers, outages
 from wattledger.run import Run
 from wattledger.sinks.outbox import Outbox
+from wattledger.sinks.trackers import TrackerTable
 
 MAPPING = [(1, "Record ID#", "Record #*"), (2, "Plant Name", "Site*"), (3, "Plant Name", "Copy")]
 TRACKER_TITLES = ["Record #*", "Site*", "Owner", "Claim / Task Name", "Copy"]
@@ -122,7 +123,7 @@ def test_the_older_rules_fill_every_mapped_title_of_the_last_row(spark, tmp_path
 
 def test_the_tracker_through_a_stop_a_later_run_and_a_new_snapshot(spark, tmp_path, settings):
     def row_keys():
-        tracker = stored(spark, settings, "claim_tracker").read()
+        tracker = stored(spark, settings, "claim_tracker", TrackerTable).read()
         return [row.row_key for row in tracker.orderBy("portfolio_id", "row_order").collect()]
 
     def sites(cells):
@@ -156,9 +157,33 @@ def test_the_tracker_through_a_stop_a_later_run_and_a_new_snapshot(spark, tmp_pa
     assert row_keys() == ["101", "102", "101"]
 
 
+def test_a_change_in_one_portfolio_rewrites_one_bucket(spark, tmp_path, settings):
+    table = stored(spark, settings, "claim_tracker", TrackerTable)
+    snapshots = [
+        own | {"portfolio_id": n, "snapshot_id": 10 * n + own["snapshot_id"]}
+        for n in (1, 2, 3)
+        for own in portfolio()["sheet_snapshots"]
+    ]
+
+    def sync(number, *records):
+        tables = portfolio(sheet_snapshots=snapshots, outage_records=records)
+        run = replace(settings, run_at=settings.run_at + timedelta(number))
+        claims.claim_sync(spark, land(tmp_path / str(number), **tables), run)
+        return len(table.folder.find(f"{table.versions()[-1]}/bucket=*"))
+
+    assert sync(1, eligible_record(1, "3"), eligible_record(2, "1", 2)) == 3
+    changed = eligible_record(1, "3"), eligible_record(2, "1", 2, site="Ridge")
+    assert sync(2, *changed) == 1
+    snapshots.append(sheet(99, "Claim Tracker", TRACKER_TITLES, [], 3, LATER))
+    assert [sync(3, *changed), sync(4, *changed)] == [1, 0]
+    assert tuples_of(table.read().groupBy("portfolio_id").count()) == [(1, 3 + 23), (2, 3)]
+    ridge = table.read().where("array_contains(cells.text_value, 'Ridge')")
+    assert tuples_of(ridge, "portfolio_id", "row_key") == [(2, "101")]
+
+
 def test_a_portfolio_that_stops_being_ready_keeps_its_stored_tracker(spark, tmp_path, settings):
     def tracker(portfolio_id):
-        rows = stored(spark, settings, "claim_tracker").read()
+        rows = stored(spark, settings, "claim_tracker", TrackerTable).read()
         return rows_of(rows.where(f"portfolio_id = {portfolio_id}").orderBy("row_order"))
 
     ours = portfolio()["sheet_snapshots"]

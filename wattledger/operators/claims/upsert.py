@@ -8,15 +8,16 @@ first, then the added claims, each followed by its phases and tasks.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from wattledger.functions.numbers import number
-from wattledger.functions.sql import exprs, literal
+from wattledger.functions.sql import literal
 from wattledger.operators.claims.outages import CLAIM
 from wattledger.operators.keyed import broadcast_if_small, match
-from wattledger.session import checkpoint
 from wattledger.sources.sheets import row_table, with_column_id
 
 # A number that is written back this close to the cell's own is no change.
@@ -38,19 +39,35 @@ def tracker_table(trackers: DataFrame) -> DataFrame:
     )
 
 
-def refresh_trackers(stored: DataFrame, snapshots: DataFrame, portfolios: DataFrame) -> DataFrame:
-    """The stored trackers, each replaced by its current snapshot unless made from that one.
+def next_headers(
+    stored: DataFrame, portfolios: DataFrame, writes: Sequence[DataFrame], n_buckets: int
+) -> DataFrame:
+    """Each tracker's header after a sync, and whether it `is_touched` by it, or even `is_fresh`.
 
-    The stored rows of a portfolio that has a `problem` stay as they are, whatever has landed.
+    A fresh tracker starts again from its current snapshot. Another is touched only if its `writes`
+    differ from the last ones, since repeating those changes nothing. A stored tracker stays in its
+    bucket, and stays as it is while its portfolio has a `problem`, whatever has landed.
     """
-    made_from = stored.groupBy("portfolio_id").agg(*exprs("max(snapshot_id) AS stored_id"))
-    fresh = broadcast_if_small(
-        portfolios.join(made_from, "portfolio_id", "left")
-        .where("stored_id IS NULL OR problem IS NULL AND stored_id != snapshot_id")
-        .select("portfolio_id", "snapshot_id")
+    hashed = (
+        rows.selectExpr("portfolio_id", "CAST(xxhash64(to_json(struct(*))) AS decimal(28)) AS hash")
+        for rows in writes
+    )
+    digests = reduce(DataFrame.union, hashed).groupBy("portfolio_id").sum("hash")
+    wanted = (
+        portfolios.where("snapshot_id IS NOT NULL")
+        .selectExpr("portfolio_id", "snapshot_id AS new_id", "problem IS NULL AS is_ready")
+        .join(digests.toDF("portfolio_id", "new_digest"), "portfolio_id", "left")
+    )
+    is_fresh = "snapshot_id IS NULL OR (is_ready AND snapshot_id != new_id) IS TRUE"
+    is_touched = f"{is_fresh} OR (is_ready AND NOT digest <=> new_digest) IS TRUE"
+    return stored.join(wanted, "portfolio_id", "full").selectExpr(
+        "portfolio_id",
+        f"IF({is_fresh}, new_id, snapshot_id) AS snapshot_id",
+        f"IF({is_touched}, new_digest, digest) AS digest",
+        f"coalesce(bucket, int(pmod(xxhash64(portfolio_id), {int(n_buckets)}))) AS bucket",
+        f"{is_fresh} AS is_fresh",
+        f"{is_touched} AS is_touched",
     )
-    kept = match(stored, fresh, ["portfolio_id"], "left_anti")
-    return kept.unionByName(tracker_table(snapshots.join(fresh, "snapshot_id", "left_semi")))
 
 
 def apply_writes(
@@ -60,7 +77,7 @@ def apply_writes(
 
     A claim's payload replaces exactly its own cells, so hand-kept ones stay. A phase or task is
     inserted only if it is not there yet. No row is deleted or moved. Both kinds of write carry the
-    `snapshot_id` of their tracker.
+    `snapshot_id` of their tracker, and `payloads` is read twice.
     """
 
     def new_key(template_idx: str) -> str:
@@ -79,9 +96,7 @@ def apply_writes(
         )
 
     claim_key = f"coalesce(string(sheet_row_id), {new_key('0')})"
-    claims = checkpoint(
-        as_writes(payloads, claim_key, "string(NULL)", "0", _cells(figure="cell.number_value"))
-    )
+    claims = as_writes(payloads, claim_key, "string(NULL)", "0", _cells(figure="cell.number_value"))
     copies = as_writes(
         subtasks,
         new_key("template_idx"),

@@ -6,6 +6,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattledger.functions.sql import is_in
 from wattledger.operators.claims import fields, outages, payloads, planning, settlement, upsert
 from wattledger.operators.claims.mapping import FieldMapping
 from wattledger.operators.claims.outages import CLAIM
@@ -18,9 +19,11 @@ from wattledger.run import Run, log
 from wattledger.session import checkpoint, in_parallel
 from wattledger.settings import DEFAULTS, Settings
 from wattledger.sinks.outbox import Outbox
+from wattledger.sinks.trackers import TrackerTable
 from wattledger.sources.sheets import SHOWN_FIELDS, chosen_sheets, current_sheets
 
 PLAN_COLUMNS = (*CLAIM, "origin", "write_kind", "sheet_row_id")
+_SUBTASK_CONTENT = ("template_idx", "phase_idx", "cells")
 
 
 def claim_plan(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -222,13 +225,27 @@ def store_portfolios(run: Run) -> DataFrame:
 def _upsert_tracker(
     run: Run, portfolios: DataFrame, claims: DataFrame, subtasks: DataFrame
 ) -> DataFrame:
-    """Write to the very snapshots that the plan was made from, even if newer ones have landed."""
-    table, snapshots = run.table("claim_tracker"), run.landed.table("sheet_snapshots")
-    if table.versions():
-        before = upsert.refresh_trackers(table.read(), snapshots, portfolios)
-    else:
-        before = upsert.tracker_table(chosen_sheets(snapshots, portfolios))
-    return run.store("claim_tracker", upsert.apply_writes(before, claims, subtasks, run.run_at))
+    """Rewrite the buckets of the stored tracker in which something changes.
+
+    The writes go to the very snapshots that the plan was made from, even if newer ones have landed.
+    """
+    table = TrackerTable(run.output / "claim_tracker")
+    writes = in_parallel(
+        run.spark,
+        lambda: checkpoint(claims.select(*CLAIM, "snapshot_id", "sheet_row_id", "cells")),
+        lambda: checkpoint(subtasks.select(*CLAIM, "snapshot_id", *_SUBTASK_CONTENT)),
+    )
+    stored, n_buckets = table.headers(), run.settings.claims.tracker_buckets
+    headers = broadcast_if_small(upsert.next_headers(stored, portfolios, writes, n_buckets))
+    (buckets,) = headers.where("is_touched").selectExpr("collect_set(bucket)").first()
+    rewritten, fresh = headers.where(is_in("bucket", buckets)), headers.where("is_fresh")
+
+    snapshots = run.landed.table("sheet_snapshots").join(fresh, "snapshot_id", "left_semi")
+    kept = match(table.read(buckets=buckets), fresh, ["portfolio_id"], "left_anti")
+    due = (match(rows, headers.where("is_touched"), ["portfolio_id"], "semi") for rows in writes)
+    after = upsert.apply_writes(kept.union(upsert.tracker_table(snapshots)), *due, run.run_at)
+    run.write(table, table.as_buckets(after, rewritten.drop("is_fresh", "is_touched")))
+    return table.read()
 
 
 def _payloads(run: Run) -> DataFrame:

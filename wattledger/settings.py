@@ -49,6 +49,61 @@ class SheetLayout:
         }
 
 
+@dataclass(frozen=True)
+class HistorySpelling:
+    """What a price document may call each column of the history, and how it may write a date."""
+
+    element_code: Sequence[str] = ("ElementCode", "elementcode")
+    plant_name: Sequence[str] = ("PlantName", "plantname")
+    global_plant_code: Sequence[str] = ("GlobalPlantcode", "globalplantcode")
+    plant_code: Sequence[str] = ("PlantCode", "plantcode")
+    subplant: Sequence[str] = ("Subplant", "subplant")
+    price_start_date: Sequence[str] = ("PriceStartDate", "pricestartdate")
+    threshold_price: Sequence[str] = ("ThresholdPrice", "thresholdprice", "EconomicThresholdPrice")
+
+    # Spark's date patterns. A part in brackets may be absent.
+    date_forms: Sequence[str] = (
+        "yyyy-MM-dd'T'HH:mm:ss",
+        "M/d/yyyy[ HH:mm:ss]",
+        "yyyy-MM-dd[ HH:mm:ss]",
+    )
+
+
+@dataclass(frozen=True)
+class RecordFields:
+    """The record service's id for each field of an outage, or None if it has no such field."""
+
+    claim_id: str = "3"
+    plant_name: str | None = "7"
+    global_plant_code: str | None = "8"
+    technology: str | None = "16"
+    unit_number: str | None = "18"
+    started_at: str | None = "21"
+    ended_at: str | None = "22"
+    repair_cost: str | None = "27"
+    downtime_millis: str | None = "28"
+    root_cause: str | None = "30"
+    latitude: str | None = "34"
+    longitude: str | None = "35"
+    insurable: str | None = "41"
+    reported_at: str | None = "42"
+
+    # What the service's field list calls them, for `as_listed`.
+    labels: Mapping[str, str] = field(
+        default_factory=lambda: {
+            "technology": "Technology",
+            "repair_cost": "Estimated Cost",
+            "downtime_millis": "Total Downtime",
+            "insurable": "Insurable",
+            "reported_at": "Reported Date",
+        }
+    )
+
+    def as_listed(self, ids_by_label: Mapping[str, str]) -> RecordFields:
+        """The same fields, with the ids that a fetched field list gives those that have a label."""
+        return replace(self, **{name: ids_by_label.get(own) for name, own in self.labels.items()})
+
+
 @dataclass(frozen=True)
 class Eligibility:
     """When an outage is worth an insurance claim. A value equal to its limit is not above it."""
@@ -89,6 +144,8 @@ class ClaimRules:
     # 1-based template positions. The other positions up to `template_rows` are tasks.
     phase_rows: Sequence[int] = (1, 3, 13)
     template_rows: int = 22
+    # The number of buckets over which the stored tracker deals out new portfolios.
+    tracker_buckets: int = 16
 
     # Switches for the older behaviour; `legacy` turns them all on.
     last_row_wins: bool = False
@@ -99,8 +156,8 @@ class ClaimRules:
     copy_template_values_only: bool = False
 
     def __post_init__(self) -> None:
-        if self.batch_size < 1:
-            raise ValueError("batch_size must be at least 1")
+        if self.batch_size < 1 or self.tracker_buckets < 1:
+            raise ValueError("tracker_buckets and batch_size must be at least 1")
         if not self.phase_rows:
             raise ValueError("phase_rows must name at least one template position")
 
@@ -126,6 +183,9 @@ class TelemetryRules:
     tags_per_summary_request: int = 9
     tags_per_lookup_request: int = 100
     session_gap_seconds: int = 3600
+    # A turbine is stopped if it turns more slowly than this, in at least this much wind (m/s).
+    stopped_below_rpm: float = 1
+    cut_in_wind_speed: float = 3
 
     def __post_init__(self) -> None:
         if not self.months or any(not 1 <= month <= 12 for _, month in self.months):
@@ -157,10 +217,14 @@ class Settings:
     run_at: datetime | None = None
     # A JSON file to take the field mapping from, in place of the landed table.
     field_mapping_file: str | None = None
+    # Folders of tables that a load job has stored, by the landed table that each replaces.
+    stored_inputs: Mapping[str, str] = field(default_factory=dict)
     # Two prices differ if they are more than this many $/MWh apart.
     price_tolerance: float = 0.001
 
     sheets: SheetLayout = field(default_factory=SheetLayout)
+    history: HistorySpelling = field(default_factory=HistorySpelling)
+    records: RecordFields = field(default_factory=RecordFields)
     eligibility: Eligibility = field(default_factory=Eligibility)
     fields: FieldFormats = field(default_factory=FieldFormats)
     claims: ClaimRules = field(default_factory=ClaimRules)
