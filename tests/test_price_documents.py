@@ -1,21 +1,26 @@
 import json
+from dataclasses import replace
 from datetime import datetime
 from itertools import groupby
 from math import isnan
 from pathlib import Path
+from random import Random
 
 import pytest
 
-from tests.builders import Stopped, figures, land, landed_rows, sheet, stop_at
+from tests.builders import Stopped, figures, land, landed_rows, next_run, sheet, stop_at, stored
 from tests.compare import rows_of, tuples_of
+from wattledger import Settings
 from wattledger.folders import Location
-from wattledger.plans.price_documents import price_history_export, publish_price_documents
-from wattledger.sinks.history_documents import (
-    HISTORY_MEMBERS,
-    read_documents,
-    read_parts,
-    split_documents,
+from wattledger.plans.price_documents import (
+    import_price_documents,
+    price_history_export,
+    publish_price_documents,
 )
+from wattledger.plans.price_reports import latest_prices
+from wattledger.settings import HistorySpelling
+from wattledger.sinks.history_documents import HISTORY_MEMBERS, read_parts
+from wattledger.sinks.tables import AppendTable
 
 
 def stored_documents(settings, table: str) -> dict[int, dict]:
@@ -107,14 +112,14 @@ def test_new_prices_follow_the_untouched_rows_once_despite_a_stop(spark, tmp_pat
     assert (reported["rows_added"], reported["total_rows"], entries.count()) == (12, 16, 16)
 
 
-@pytest.mark.parametrize("separator", ["\n,", ",\r\n  "])
+@pytest.mark.parametrize("separator", ["\n,", ",\r\n  ", ","])
 def test_many_tasks_read_a_fetched_document(spark, tmp_path, settings, conf, separator):
     conf({"spark.sql.files.maxPartitionBytes": "64k", "spark.sql.shuffle.partitions": "24"})
     # Only a document as small as this one could be merged into one task, or broadcast.
     conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     conf({"spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"})
     rows = [json.dumps(entry("Ridge", "GP1", 1, n)) for n in range(3000)]
-    document = f'{{"Columns": {{}}, "Rows": [\n{separator.join(rows)}\n]}}\n'
+    document = f'{{"Columns": {{}}, "Rows": [{separator.join(rows)}]}}'
     publish_price_documents(spark, land_documents(tmp_path / "in", {4: document}), settings)
     files = Path(settings.output_dir, "price_document_parts").glob("*/part-*")
     parts = spark.read.parquet(*map(str, files))
@@ -122,7 +127,12 @@ def test_many_tasks_read_a_fetched_document(spark, tmp_path, settings, conf, sep
     assert parts.groupBy("_metadata.file_path").count().where("count > 1500").isEmpty()
 
 
-def test_the_parts_of_a_document_do_not_depend_on_how_it_is_read(spark, tmp_path):
+def parts_of(spark, folder: Path, texts: list[str]) -> list[tuple]:
+    data_dir = land_documents(folder, dict(enumerate(texts)))
+    return tuples_of(read_parts(Location(spark, data_dir) / "price_documents"))
+
+
+def test_the_parts_of_a_document_do_not_depend_on_where_it_is_cut(spark, tmp_path, conf):
     texts = [
         '{"Rows": [\n]}',
         '\n{"Columns": "open", "Rows":[\n\n {"a": 1.50} \n, {"b": "]}"}\n]}\n\n',
@@ -132,26 +142,85 @@ def test_the_parts_of_a_document_do_not_depend_on_how_it_is_read(spark, tmp_path
         '{"Rows": [\n{"a": 1}\n], "Columns": [\n]}',
         '{"Rows": [{"a": 1}]}',
     ]
-    folder = Location(spark, land_documents(tmp_path, dict(enumerate(texts)))) / "price_documents"
-    parts, whole = tuples_of(read_parts(folder)), tuples_of(split_documents(read_documents(folder)))
-    for part, expected in zip(parts, whole, strict=True):
-        assert (part[:2], json.loads(part[2])) == (expected[:2], json.loads(expected[2]))
+    draw = Random(5)
+
+    def value(depth):
+        text = "".join(draw.choices(['"', "\\", *"{}[],é", '"Rows": [', "}]"], k=draw.randrange(9)))
+        if not depth:
+            return draw.choice([text, text, 1.5, None])
+        return draw.choice([text, [value(depth - 1)], {"Rows": [{text: value(depth - 1)}]}])
+
+    for _ in range(40):
+        rows = [{value(0) or "": value(2), "n": n} for n in range(draw.randrange(30))]
+        members = [("Rows", rows), ("Columns", [{"a": value(2)}, {}]), ("More", {"b": {"c": 1}})]
+        layout = draw.choice([{"indent": 1}, {"separators": (",", ":")}])
+        texts.append(json.dumps(dict(draw.sample(members, 3)), ensure_ascii=False, **layout))
+
+    conf({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"})
+    parts = parts_of(spark, tmp_path, texts)
+    assert [(n, row_pos, json.loads(part)) for n, row_pos, part in parts] == [
+        (n, row_pos, part)
+        for n, document in enumerate(map(json.loads, texts))
+        for row_pos, part in enumerate([document.get("Columns", {}), *document["Rows"]])
+    ]
     assert (1, 1, '{"a": 1.50}') in parts
 
 
-# Damaged on purpose, and made up for this test.
-@pytest.mark.parametrize(
-    "rest", ["{}", "{} {} ]}", ",{} ]}", "{}, ]}", "{}, ,{} ]}", "{ ]}", "null ]}", "{} ]} ,{}"]
-)
-def test_a_damaged_document_with_a_row_on_each_line_is_an_error(spark, tmp_path, rest):
-    data_dir = land_documents(tmp_path, {1: "\n".join(['{"Rows": [', *rest.split()])})
-    with pytest.raises(Exception, match="portfolio 1 is unreadable"):
-        read_parts(Location(spark, data_dir) / "price_documents").collect()
+def test_damage_is_seen_wherever_it_is(spark, tmp_path):
+    # Damaged on purpose, and made up for this test.
+    rests = ["{}", "{} {} ]}", ",{} ]}", "{}, ]}", "{}, ,{} ]}", "{ ]}", "null ]}", "{} ]} ,{}"]
+    rests += ["{} ]", "{} ]}{", '{"a} ]}', "{}, 3, {} ]}", "{}, 3 ]}", "{a}, {} ]}", "{} x]}"]
+    texts = [gap.join(['{"Rows": [', *rest.split()]) for rest in rests for gap in ("", "\n")]
+    texts += ["[]", '{"Rows": 3}', '[{"Rows": []}]', " ", "", "{"]
+    headers = [part for part in parts_of(spark, tmp_path, texts) if part[1] == 0]
+    assert headers == [(n, 0, None) for n in range(len(texts))]
 
 
 # Damaged on purpose, and made up for this test.
 @pytest.mark.parametrize("text", ['{"Rows": [{}', "[]", '{"Rows": 3}', '{"Rows": [null]}', ""])
 def test_an_unreadable_document_is_never_an_empty_history(spark, tmp_path, settings, text):
-    with pytest.raises(Exception, match="is unreadable|is empty"):
+    with pytest.raises(Exception, match="portfolio 1 is unreadable"):
+        publish_price_documents(spark, land_documents(tmp_path / "in", {1: text}), settings)
+    assert stored_documents(settings, "published_price_documents") == {}
+
+
+def test_an_unreadable_date_never_becomes_the_latest_price(spark, tmp_path, settings):
+    text = json.dumps({"Rows": [{}, entry("Mesa", "GP1", 1, 9) | {"PriceStartDate": "15.1.25"}]})
+    with pytest.raises(Exception, match="Row 2 of .* portfolio 1 has a bad date"):
         publish_price_documents(spark, land_documents(tmp_path / "in", {1: text}), settings)
     assert stored_documents(settings, "published_price_documents") == {}
+
+
+def test_a_faulty_document_is_held_back_until_it_can_be_read(spark, tmp_path, settings):
+    unit = {"globalplantcode": "GP1", "Subplant": 1}
+    rows = {
+        1: [
+            unit | {"PriceStartDate": "1/5/2025 06:00:00", "EconomicThresholdPrice": 7},
+            unit | {"pricestartdate": "2025-01-05 06:00:00", "thresholdprice": 8},
+            {"PriceStartDate": None},
+        ],
+        2: [unit | {"PriceStartDate": "2025-01-15"}, unit | {"PriceStartDate": "5.2.2025", "p": 9}],
+        3: [{"PriceStartDate": "2/30/2025"}, {"Subplant": "one"}],
+    }
+    # The document of portfolio 5 is cut off on purpose.
+    texts = {n: json.dumps({"Rows": own}) for n, own in rows.items()} | {4: "{}", 5: '{"Rows": ['}
+    data_dir = land_documents(tmp_path / "in", texts)
+    first = import_price_documents(spark, data_dir, settings)
+    states = [state for *_, state in tuples_of(first, "portfolio_id", "row_pos", "import_state")]
+    assert states == [*["imported"] * 3, "held", "bad_date", "bad_date", "bad_value"]
+    assert tuples_of(stored(spark, settings, "price_import_errors").read()) == [
+        (2, 2, "5.2.2025", "bad_date"),
+        (3, 1, "2/30/2025", "bad_date"),
+        (3, 2, None, "bad_value"),
+        (5, None, None, "unreadable"),
+    ]
+    assert stored(spark, settings, "price_documents_held").read().count() == 7
+
+    forms = [*settings.history.date_forms, "d.M.yyyy"]
+    wider = HistorySpelling(threshold_price=["p"], date_forms=forms)
+    import_price_documents(spark, data_dir, replace(next_run(settings), history=wider))
+    history = stored(spark, settings, "imported_price_history", AppendTable)
+    entries = tuples_of(history.read(), "entry_id", "portfolio_id", "threshold_price")
+    assert entries == [(1, 1, 7), (2, 1, 8), (3, 1, None), (4, 2, None), (5, 2, 9)]
+    imported = Settings(stored_inputs={"price_history": history.folder.path})
+    assert tuples_of(latest_prices(spark, data_dir, imported), "latest_price") == [(8,), (9,)]

@@ -49,6 +49,11 @@ def literal(value: object) -> str:
     raise TypeError(f"No SQL literal for {type(value).__name__}")
 
 
+def quoted(name: object) -> str:
+    """Any name as a SQL identifier."""
+    return f"`{str(name).replace('`', '``')}`"
+
+
 def array(expressions: Iterable[str]) -> str:
     """An array of the given expressions."""
     return f"array({', '.join(expressions)})"

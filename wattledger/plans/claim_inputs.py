@@ -27,7 +27,7 @@ def field_mapping(run: Run) -> FieldMapping:
 
 def records(run: Run) -> DataFrame:
     """All landed outage records, decoded."""
-    return decode_records(run.landed.documents("outage_records"))
+    return decode_records(run.landed.documents("outage_records"), run.settings.records)
 
 
 def current_outages(run: Run) -> DataFrame:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wattledger.errors import InputError
 from wattledger.functions.numbers import ratio
 from wattledger.functions.sql import literal
 from wattledger.operators.claims import fields, mapping, outages
@@ -45,13 +47,46 @@ def outage_table(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
         "latitude",
         "longitude",
     )
-    unusable = records.unusable_records(run.landed.table("outage_records"))
+    unusable = records.unusable_records(run.landed.table("outage_records"), settings.records)
     stored, _ = in_parallel(
         spark, lambda: run.store("outages", typed), lambda: _quarantine(run, unusable)
     )
     return stored
 
 
+def record_ingest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Store every value of every record, labelled and typed by the fetched field list.
+
+    The list also says which fields decide whether a record is eligible, so only the claim id must
+    keep its number. Fails without a field list. Unusable records are quarantined.
+    """
+    run = Run(spark, data_dir, settings)
+    field_list = run.landed.table("record_fields")
+    listed = mapping.read_configuration(field_list, "The field list")
+    if not listed:
+        raise InputError("The field list is missing: it has no fields")
+    ids = settings.records.as_listed({row.field_label: row.field_id for row in listed})
+
+    landed = run.landed.documents("outage_records")
+    decoded = records.decode_records(landed.distinct(), ids).where("claim_id IS NOT NULL")
+    judged = outages.with_eligibility(decoded, settings.eligibility)
+    values = records.labelled_values(judged, F.broadcast(field_list)).select(
+        "fetch_id",
+        "field_id",
+        *CLAIM,
+        "field_label",
+        "text_value",
+        "number_value",
+        "time_value",
+        "eligible",
+    )
+    stored, _ = run.together(
+        lambda run: run.store("record_values", values),
+        lambda run: _quarantine(run, records.unusable_records(landed, ids)),
+    )
+    return stored
+
+
 def eligible_claims(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The insurable outages that were long or costly enough to claim, and which of the two."""
     current = claim_inputs.current_outages(Run(spark, data_dir, settings))
@@ -71,7 +106,7 @@ def open_claims(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 def claim_rejects(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the unreadable records, the records without an id, and the claims without a record."""
     run = Run(spark, data_dir, settings)
-    rejects = records.unusable_records(run.landed.table("outage_records")).union(
+    rejects = records.unusable_records(run.landed.table("outage_records"), settings.records).union(
         outages.claims_not_found(claim_inputs.work_list(run))
     )
     return run.report("claim_rejects", rejects, "records and claims cannot be used")
@@ -99,7 +134,7 @@ def claim_details(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 def record_id_scan(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store how the ids that the record service lists compare with the fetched records."""
     run = Run(spark, data_dir, settings)
-    listed = records.listed_ids(run.landed.table("record_id_pages"))
+    listed = records.listed_ids(run.landed.table("record_id_pages"), settings.records)
     scan = run.store(
         "record_id_scan",
         outages.compare_listing(listed, claim_inputs.records(run)),

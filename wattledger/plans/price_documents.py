@@ -1,18 +1,21 @@
-"""The price history in the historian's own form: exporting it, and publishing new prices to it."""
+"""The price history in the historian's own form: importing, exporting and publishing to it."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from wattledger.errors import InputError
-from wattledger.folders import Location
 from wattledger.functions.sql import exprs
 from wattledger.operators.keyed import broadcast_if_small, match
+from wattledger.operators.ordered import number_rows
 from wattledger.operators.prices import changes
 from wattledger.plans.prices import current_schedule
 from wattledger.run import Run
 from wattledger.settings import DEFAULTS, Settings
 from wattledger.sinks import history_documents as documents
+from wattledger.sinks.tables import AppendTable
+from wattledger.sources.landing import SCHEMAS
 
 # Prices of units that have none yet go first. Copies of a price follow their names' first entries.
 _APPEND_ORDER = ["latest_price IS NOT NULL", "cell_order", "first_entry_id"]
@@ -33,11 +36,42 @@ def publish_price_documents(
 
     The documents are read from `price_documents/portfolio_id=<id>/` in the landed folder.
     """
-    folder = Location(spark, str(data_dir)) / "price_documents"
-    # Spark passes over an empty file, which would make a lost download look like an empty history.
-    if empty := folder.find("portfolio_id=*/[^_.]*", max_bytes=0):
-        raise InputError(f"The price document {empty[0]} is empty")
-    return publish_prices(Run(spark, data_dir, settings), documents.read_parts(folder))
+    run = Run(spark, data_dir, settings)
+    return publish_prices(run, documents.read_parts(run.landed.files("price_documents")))
+
+
+def import_price_documents(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Bring documents in any accepted spelling into one stored history, holding back faulty ones.
+
+    The documents are read as in `publish_price_documents`. A portfolio's entries join the table
+    `imported_price_history` once, in order, and other jobs read that if it is among their
+    `stored_inputs`. A document with any problem is quarantined whole, and can be imported when it
+    has been repaired. The result has each entry, with its own problem, 'held' or 'imported'.
+    """
+    run = Run(spark, data_dir, settings)
+    fetched = documents.read_parts(run.landed.files("price_documents"))
+    parts = run.store("price_import_parts", fetched)
+    rows = parts.where("row_pos > 0").withColumnRenamed("json", "row_json")
+    decoded = documents.read_entries(rows, settings.history).drop("row_json")
+    entries = run.store("price_import_entries", decoded)
+
+    faults = _import_faults(parts, entries)
+    errors = run.report("price_import_errors", faults, "faults in price documents", logging.ERROR)
+    held = broadcast_if_small(errors.selectExpr("portfolio_id", "'held' AS state").distinct())
+    run.together(
+        lambda run: run.store("price_documents_held", parts.join(held, "portfolio_id", "semi")),
+        lambda run: _add_to_imported(run, entries.join(held, "portfolio_id", "anti")),
+    )
+    return entries.join(held, "portfolio_id", "left").selectExpr(
+        "portfolio_id",
+        "row_pos",
+        *changes.HISTORY_COLUMNS[:-2],
+        "date_text",
+        *changes.HISTORY_COLUMNS[-2:],
+        "coalesce(problem, state, 'imported') AS import_state",
+    )
 
 
 def export_history(run: Run) -> documents.DocumentTable:
@@ -55,9 +89,10 @@ def publish_prices(run: Run, document_parts: DataFrame) -> DataFrame:
     `published_price_documents`. The others get nothing. What was read and what is new are stored
     first, so that a resumed run publishes the same rows even if the documents have moved on.
     """
-    parts = run.store("price_document_parts", document_parts)
+    parts = run.store("price_document_parts", documents.require_readable(document_parts))
     old = parts.where("row_pos > 0").withColumnRenamed("json", "row_json")
-    entries = documents.decode_rows(old).withColumnRenamed("row_pos", "entry_id")
+    spelling = run.settings.history
+    entries = documents.decode_rows(old, spelling).withColumnRenamed("row_pos", "entry_id")
     new = changes.new_prices(current_schedule(run), entries, run.settings.price_tolerance)
     delta = run.store("published_price_delta", new)
 
@@ -73,11 +108,40 @@ def publish_prices(run: Run, document_parts: DataFrame) -> DataFrame:
 
     rewritten = match(table.rows(run.label), headers, ["portfolio_id"])
     unchanged = match(old, headers, ["portfolio_id"], "left_anti")
-    return documents.decode_rows(
-        rewritten.selectExpr(*old.columns, "row_pos > n_old AS is_new").union(
-            unchanged.selectExpr("*", "false")
+    published = rewritten.selectExpr(*old.columns, "row_pos > n_old AS is_new").union(
+        unchanged.selectExpr("*", "false")
+    )
+    return documents.decode_rows(published, spelling).select(
+        "portfolio_id", "row_pos", *changes.HISTORY_COLUMNS, "is_new"
+    )
+
+
+def _import_faults(parts: DataFrame, entries: DataFrame) -> DataFrame:
+    """The entries that have a `problem`, and the portfolios without exactly one sound document."""
+    unusable = (
+        parts.where("row_pos = 0")
+        .groupBy("portfolio_id")
+        .agg(
+            *exprs(
+                """CASE
+                    WHEN count(json) < count(*) THEN 'unreadable'
+                    WHEN count(*) > 1 THEN 'several_documents'
+                END AS problem"""
+            )
         )
-    ).select("portfolio_id", "row_pos", *changes.HISTORY_COLUMNS, "is_new")
+    )
+    faults = entries.select("portfolio_id", "row_pos", "date_text", "problem")
+    return faults.unionByName(unusable, allowMissingColumns=True).where("problem IS NOT NULL")
+
+
+def _add_to_imported(run: Run, entries: DataFrame) -> None:
+    table = AppendTable(run.output / "imported_price_history")
+    new = table.unstored(entries, "portfolio_id")
+    first_id = table.row_count(SCHEMAS["price_history"]) + 1
+    numbered = number_rows(new, [], ["portfolio_id", "row_pos"], "place").selectExpr(
+        f"place + {first_id} AS entry_id", "portfolio_id", *changes.HISTORY_COLUMNS
+    )
+    run.write(table, numbered)
 
 
 def _changed_headers(parts: DataFrame, delta: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ class Run:
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> None:
         self.spark = configure(spark)
         self.settings = settings
-        self.landed = Landing(spark, data_dir)
+        self.landed = Landing(spark, data_dir, settings.stored_inputs)
         self.output = Location(spark, str(settings.output_dir or new_shared_folder(spark)))
         run_at = settings.run_at or self._unused_time()
         self.run_at = run_at.astimezone(UTC) if run_at.tzinfo else run_at.replace(tzinfo=UTC)

@@ -2,6 +2,7 @@
 
 A document is stored as one JSON file per portfolio with a row on each line. Rows are encoded in
 parallel and streamed into the file, and are read back line by line, so no task holds a document.
+Documents from elsewhere may have any layout, and other names for the members of a row.
 """
 
 from __future__ import annotations
@@ -13,9 +14,11 @@ from pyspark.sql import DataFrame
 from wattledger.folders import Location
 from wattledger.functions.dates import ISO_SECONDS, time_text
 from wattledger.functions.numbers import finite
-from wattledger.functions.sql import computed_once, exprs, is_in, literal
+from wattledger.functions.sql import computed_once, literal, quoted
 from wattledger.operators.ordered import number_rows
+from wattledger.settings import HistorySpelling
 from wattledger.sinks.tables import FileFormat, SnapshotTable
+from wattledger.sources.json_lists import split_lists
 from wattledger.sources.json_text import with_parsed_object
 
 # The members of a row in the historian's table document, with the types that it declares for them.
@@ -31,11 +34,19 @@ HISTORY_MEMBERS = {
 _ROW = """struct<
     ElementCode: string, PlantName: string, GlobalPlantcode: string, PlantCode: string,
     Subplant: bigint, PriceStartDate: string, ThresholdPrice: double>"""
+# The history's columns, with the types of the members that fill them.
+_COLUMN_TYPES = {
+    "element_code": "string",
+    "plant_name": "string",
+    "global_plant_code": "string",
+    "plant_code": "string",
+    "subplant": "bigint",
+    "price_start_date": "string",
+    "threshold_price": "double",
+}
 
 _TEXT_FILES = "value string, portfolio_id bigint"
 _OPENING, _ROWS_FOLLOW, _CLOSING = '{"Columns": ', ', "Rows": [', "]}"
-_OPENING_LINE = literal(r'^\{(.*,)?\s*"Rows"\s*:\s*\[$')
-_PADDING = literal(" \t")
 
 
 class DocumentTable(SnapshotTable):
@@ -69,23 +80,46 @@ def encode_rows(entries: DataFrame, order: list[str]) -> DataFrame:
     )
 
 
-def decode_rows(rows: DataFrame) -> DataFrame:
-    """Add the typed columns of each `row_json`. A member of the wrong type is an error."""
-    entry = f"from_json(row_json, {literal(_ROW)}, map('mode', 'FAILFAST'))"
-    return computed_once(rows, entry=entry).selectExpr(
+def read_entries(rows: DataFrame, spelling: HistorySpelling) -> DataFrame:
+    """Add each `row_json`'s typed columns, its `date_text`, and its `problem` if it has one.
+
+    That is 'bad_date' for a date in none of the accepted forms, or 'bad_value' for a member of the
+    wrong type. Of several members for one column, the first accepted one that is not null counts.
+    """
+    members = [(column, name) for column in _COLUMN_TYPES for name in getattr(spelling, column)]
+    named = "".join(f"{quoted(name)}: {_COLUMN_TYPES[column]}, " for column, name in members)
+    # SQL cannot tell apart names that differ only in case, so the parsed members are numbered.
+    numbered = "".join(f"m{n}: {_COLUMN_TYPES[column]}, " for n, (column, _) in enumerate(members))
+    options = literal({"columnNameOfCorruptRecord": "_unfit"})
+    parsed = f"from_json(row_json, {literal(f'struct<{named}_unfit: string>')}, {options})"
+
+    def first_given(wanted: str) -> str:
+        own = (f"entry.m{n}" for n, (column, _) in enumerate(members) if column == wanted)
+        return f"coalesce({', '.join(own)})"
+
+    text = first_given("price_start_date")
+    dates = (f"try_to_timestamp({text}, {literal(form)})" for form in spelling.date_forms)
+    values = {column: first_given(column) for column in _COLUMN_TYPES}
+    values["price_start_date"] = f"CAST(coalesce({', '.join(dates)}) AS timestamp_ntz)"
+    entries = computed_once(rows, entry=f"CAST({parsed} AS struct<{numbered}unfit: string>)")
+    return computed_once(entries, **values, date_text=text).selectExpr(
         "* EXCEPT (entry, row_json)",
-        "entry.ElementCode AS element_code",
-        "entry.PlantName AS plant_name",
-        "entry.GlobalPlantcode AS global_plant_code",
-        "entry.PlantCode AS plant_code",
-        "entry.Subplant AS subplant",
-        "try_cast(entry.PriceStartDate AS timestamp_ntz) AS price_start_date",
-        "entry.ThresholdPrice AS threshold_price",
-        "entry.PriceStartDate AS date_text",
         "row_json",
+        """CASE
+            WHEN price_start_date IS NULL AND date_text IS NOT NULL THEN 'bad_date'
+            WHEN entry.unfit IS NOT NULL THEN 'bad_value'
+        END AS problem""",
     )
 
 
+def decode_rows(rows: DataFrame, spelling: HistorySpelling = HistorySpelling()) -> DataFrame:
+    """`read_entries` where a problem is an error. A date read as null would count as the latest."""
+    failure = """raise_error(format_string('Row %d of the price document of portfolio %d has a %s',
+        row_pos, portfolio_id, replace(problem, '_', ' ')))"""
+    entries = read_entries(rows, spelling)
+    return entries.where(f"IF(problem IS NULL, true, {failure})").drop("problem")
+
+
 def standard_headers(rows: DataFrame) -> DataFrame:
     """The `columns_json` of a new document for each portfolio that has `rows`."""
     columns = f"{literal(json.dumps(HISTORY_MEMBERS))} AS columns_json"
@@ -110,39 +144,33 @@ def document_lines(headers: DataFrame, rows: DataFrame) -> DataFrame:
 def read_parts(folder: Location) -> DataFrame:
     """What `split_documents` makes of the files in `portfolio_id=<id>` under `folder`.
 
-    A document that has a row on each line, between an opening and a closing line, is read by many
-    tasks and may have any size. Any other is parsed whole, which also reports a damaged one.
+    Many tasks read a document, on one line or many, and its rows keep their spelling.
     """
-    lines = _lines(folder)
-    listed = is_in("portfolio_id", _portfolios_by_line(lines))
-    lines = lines.where(listed)
-    rows = lines.where("kind = 'row'").select("portfolio_id", "file", "place", "json")
-    numbered = number_rows(rows, ["portfolio_id", "file"], ["place"], "n")
-    without_rows = lines.where("kind = 'opening'").selectExpr(
-        "portfolio_id", f"text || {literal(_CLOSING)} AS document"
-    )
-    others = read_documents(folder).where(f"{listed} IS NOT TRUE")
-    return split_documents(without_rows.union(others)).union(
-        numbered.selectExpr("portfolio_id", "n + 1", "json")
-    )
-
-
-def read_documents(folder: Location) -> DataFrame:
-    """Each portfolio's whole `document`, from the file in `portfolio_id=<id>` under `folder`."""
-    files = folder.spark.read.schema(_TEXT_FILES).text(folder.pattern, wholetext=True)
-    return files.selectExpr("portfolio_id", "value AS document")
+    elements, remainders = split_lists(folder, "portfolio_id bigint", "Rows")
+    documents = remainders.select("portfolio_id", "document")
+    # Spark passes over an empty file, which would make a lost download look like an empty history.
+    if empty := folder.find("portfolio_id=*/[^_.]*", max_bytes=0):
+        ids = literal(int(path.split("/")[0].removeprefix("portfolio_id=")) for path in empty)
+        documents = documents.union(folder.spark.sql(f"SELECT explode({ids}), ''"))
+    rows = elements.selectExpr("portfolio_id", "position", _on_one_line("json"))
+    return split_documents(documents).union(rows)
+
+
+def require_readable(parts: DataFrame) -> DataFrame:
+    """The `parts`, where a document that could not be read is an error."""
+    failure = "raise_error('The price document of portfolio ' || portfolio_id || ' is unreadable')"
+    return parts.selectExpr("portfolio_id", "row_pos", f"coalesce(json, {failure}) AS json")
 
 
 def split_documents(documents: DataFrame) -> DataFrame:
     """The parts of plain documents of any layout, each as one line of `json`.
 
     `row_pos` 0 holds Columns, which is `{}` if absent. A document without Rows has no other part.
-    One that is not a complete JSON object is an error.
+    If a document is not a complete JSON object, or a row is no object, its Columns are null.
     """
     parsed = with_parsed_object(
         documents, "document", "struct<Columns: string, Rows: array<string>>", "body"
     )
-    failure = "raise_error('The price document of portfolio ' || portfolio_id || ' is unreadable')"
     has_stray_row = "exists(body.Rows, text -> NOT left(text, 1) <=> '{')"
     # Read as a string, an object or list keeps its spelling, but JSON text loses its quotes.
     columns = """CASE
@@ -150,63 +178,12 @@ def split_documents(documents: DataFrame) -> DataFrame:
         WHEN left(body.Columns, 1) IN ('{', '[') THEN body.Columns
         ELSE to_json(from_json(document, 'Columns variant').Columns)
     END"""
-    parts = f"""IF(body IS NULL OR {has_stray_row}, {failure},
+    parts = f"""IF(body IS NULL OR {has_stray_row}, array(NULL),
         array({columns}) || coalesce(body.Rows, array()))"""
     return parsed.selectExpr("portfolio_id", f"posexplode({parts})").selectExpr(
-        "portfolio_id", "bigint(pos) AS row_pos", r"regexp_replace(col, '[\r\n]', ' ') AS json"
+        "portfolio_id", "bigint(pos) AS row_pos", f"{_on_one_line('col')} AS json"
     )
 
 
-def _lines(folder: Location) -> DataFrame:
-    """Each line's `file`, `place`, `text` and apparent `kind`, and its `json` without a comma."""
-    kind = f"""CASE
-        WHEN text = '' THEN 'blank'
-        WHEN text = {literal(_CLOSING)} THEN 'closing'
-        WHEN endswith(text, '[') AND text RLIKE {_OPENING_LINE} THEN 'opening'
-        ELSE 'row'
-    END"""
-    bare = """CASE
-        WHEN startswith(text, ',') THEN substr(text, 2)
-        WHEN endswith(text, ',') THEN left(text, length(text) - 1)
-        ELSE text
-    END"""
-    files = folder.spark.read.schema(_TEXT_FILES).text(folder.pattern)
-    return files.selectExpr(
-        "portfolio_id",
-        "xxhash64(_metadata.file_path) AS file",
-        "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place",
-        f"btrim(value, {_PADDING}) AS text",
-    ).selectExpr("*", f"{kind} AS kind", f"btrim({bare}, {_PADDING}) AS json")
-
-
-def _portfolios_by_line(lines: DataFrame) -> list[int]:
-    """The portfolios whose `lines` open, list one whole object each with commas between, and close.
-
-    The driver gets one id per folder that it has listed, so that each reader can skip the files
-    of the other.
-    """
-
-    def of_rows(aggregate: str, condition: str = "true") -> str:
-        return f"{aggregate} FILTER (WHERE kind = 'row' AND {condition})"
-
-    def commas_are(side: str, other_side: str, edge: str, other_edge: str) -> str:
-        """Whether all rows but the one at the `edge` have a comma, and on that `side` only."""
-        without_comma = of_rows(f"{other_edge}(place)", f"NOT {side}(text, ',')")
-        misplaced = of_rows("count(*)", f"{other_side}(text, ',')")
-        return f"{without_comma} <=> {of_rows(f'{edge}(place)')} AND {misplaced} = 0"
-
-    is_by_line = f"""count_if(kind = 'opening') = 1 AND count_if(kind = 'closing') = 1
-        AND min_by(kind, place) FILTER (WHERE kind != 'blank') = 'opening'
-        AND max_by(kind, place) FILTER (WHERE kind != 'blank') = 'closing'
-        AND count_if(kind = 'row' AND body IS NULL) = 0
-        AND ({commas_are('startswith', 'endswith', 'min', 'max')}
-            OR {commas_are('endswith', 'startswith', 'max', 'min')})"""
-    portfolios = (
-        with_parsed_object(lines, "json", "struct<ElementCode: string>", "body")
-        .groupBy("portfolio_id", "file")
-        .agg(*exprs(f"{is_by_line} AS is_by_line"))
-        .groupBy("portfolio_id")
-        .agg(*exprs("bool_and(is_by_line) AS is_by_line"))
-        .where("is_by_line")
-    )
-    return [row.portfolio_id for row in portfolios.collect()]
+def _on_one_line(text: str) -> str:
+    return rf"replace(replace({text}, '\r', ' '), '\n', ' ')"

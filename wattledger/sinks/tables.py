@@ -158,7 +158,8 @@ class AppendTable(Table):
         """Those of `rows` whose `key` the table does not hold yet."""
         if not self.versions():
             return rows
-        return rows.join(self.read(rows.schema), key, "left_anti").select(rows.columns)
+        held = self.read(rows.schema).select(key).distinct()
+        return rows.join(held, key, "left_anti").select(rows.columns)
 
     def bring_up(
         self, derived: Table, write: Callable[[DataFrame, str], object], schema: Schema = None

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 
 from wattledger.functions.sql import computed_once, literal
 
+JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -28,3 +30,13 @@ def with_parsed_object(frame: DataFrame, text: str, body_type: str, name: str) -
     is_whole = f"envelope.seal = {_SEAL} AND envelope.damage IS NULL AND size(envelope.body) = 1"
     body = {name: f"IF({is_whole}, envelope.body[0], NULL)"}
     return computed_once(computed_once(frame, envelope=parsed), **body).drop("envelope")
+
+
+def with_spelled_values(text: str, member: str, renamed: str) -> str:
+    """JSON `text` in which each `member` that is a number or boolean is the string `renamed`.
+
+    Spark's parser keeps neither a value's spelling, as in 12.50, nor whether it was quoted. Nothing
+    inside a string can match, since a quote there follows a backslash.
+    """
+    unquoted = rf'"{member}"(?<=[{{,\s]"{member}")\s*:\s*({JSON_NUMBER}|true|false)(?=\s*[,}}])'
+    return f"""regexp_replace({text}, {literal(unquoted)}, '"{renamed}":"$1"')"""

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from wattledger.errors import InputError
+from wattledger.errors import InputError, MissingTableError
 from wattledger.folders import Location
+from wattledger.sinks.tables import AppendTable
 
 _CELL_FIELDS = {
     "raw_value": "string",
@@ -67,11 +68,26 @@ _SMALL_BYTES_PER_CORE = 4 * 1024 * 1024
 
 
 class Landing:
-    """A folder with one Parquet file or folder, `<table>.parquet`, per landed table."""
+    """A folder with one Parquet file or folder, `<table>.parquet`, per landed table.
 
-    def __init__(self, spark: SparkSession, data_dir: str) -> None:
+    `stored` names the tables that a load job has stored elsewhere, and the folder of each.
+    """
+
+    def __init__(
+        self, spark: SparkSession, data_dir: str, stored: Mapping[str, str] | None = None
+    ) -> None:
         self._spark = spark
         self._folder = Location(spark, str(data_dir))
+        self._stored = {name: Location(spark, path) for name, path in (stored or {}).items()}
+        if unknown := self._stored.keys() - SCHEMAS.keys():
+            raise InputError(f"No job reads a table named {min(unknown)}")
+
+    def files(self, name: str) -> Location:
+        """A subfolder of files as a service sent them. Raises `InputError` if it is not there."""
+        folder = self._folder / name
+        if not folder.exists():
+            raise InputError(f"The folder {folder.path} is missing")
+        return folder
 
     def table(self, name: str) -> DataFrame:
         """The table with its declared schema. Raises `InputError` if it has not landed."""
@@ -100,8 +116,8 @@ class Landing:
     def schema_problems(self, name: str) -> list[str]:
         """How the table's files depart from its declared schema. Extra fields are no problem."""
         try:
-            schema = self._spark.read.parquet(self._location(name).pattern).schema
-        except AnalysisException:
+            schema = self._read(name, None).schema
+        except (AnalysisException, InputError, MissingTableError):
             return [f"{name} is missing"]
         found = _leaf_types(name, schema)
         return [
@@ -110,8 +126,11 @@ class Landing:
             if found.get(path) not in (wanted, _ALSO_READABLE.get(wanted, wanted))
         ]
 
-    def _read(self, name: str, schema: str) -> DataFrame:
-        return self._spark.read.schema(schema).parquet(self._existing(name).pattern)
+    def _read(self, name: str, schema: str | None) -> DataFrame:
+        location, reader = self._existing(name), self._spark.read
+        if name in self._stored:
+            return AppendTable(location).read(schema)
+        return (reader.schema(schema) if schema else reader).parquet(location.pattern)
 
     def _existing(self, name: str) -> Location:
         location = self._location(name)
@@ -120,7 +139,7 @@ class Landing:
         return location
 
     def _location(self, name: str) -> Location:
-        return self._folder / f"{name}.parquet"
+        return self._stored.get(name, self._folder / f"{name}.parquet")
 
 
 def _leaf_types(path: str, kind: DataType) -> dict[str, str]:

@@ -5,44 +5,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from wattledger.functions.dates import epoch_instant
-from wattledger.functions.json_values import as_text, plain_text, unwrapped
+from wattledger.functions.json_values import as_number, as_text, plain_text, unwrapped
 from wattledger.functions.numbers import hours, number
-from wattledger.functions.sql import computed_once
+from wattledger.functions.sql import computed_once, is_in, literal, quoted
+from wattledger.settings import RecordFields
 from wattledger.sources.json_text import with_parsed_object
 
-# The record service's field ids, by the column that each fills.
-CLAIM_ID_FIELD = 3
-TEXT_FIELDS = {
-    "plant_name": 7,
-    "global_plant_code": 8,
-    "technology": 16,
-    "unit_number": 18,
-    "root_cause": 30,
-    "insurable": 41,
-}
-EPOCH_FIELDS = {"started_at": 21, "ended_at": 22, "reported_at": 42}
-NUMBER_FIELDS = {"repair_cost": 27, "downtime_millis": 28, "latitude": 34, "longitude": 35}
-
-_ID_PAGE = f"""struct<
-    record: array<struct<f: struct<`#text`: string>>>,
-    data: array<struct<`{CLAIM_ID_FIELD}`: struct<value: string>>>>"""
-
-
-def decode_records(records: DataFrame) -> DataFrame:
+# The `RecordFields` by how they are read.
+TEXT_FIELDS = (
+    "plant_name",
+    "global_plant_code",
+    "technology",
+    "unit_number",
+    "root_cause",
+    "insurable",
+)
+EPOCH_FIELDS = ("started_at", "ended_at", "reported_at")
+NUMBER_FIELDS = ("repair_cost", "downtime_millis", "latitude", "longitude")
+
+# The record service's field types that do not hold text.
+_NUMBER_TYPES = ("currency", "duration", "numeric")
+_EPOCH_TYPES = ("date", "timestamp")
+
+
+def decode_records(records: DataFrame, ids: RecordFields) -> DataFrame:
     """Every landed record with its typed columns. Absent, null and unfit values are null.
 
     `fields` keeps all members by field id, for steps that follow the field mapping. It is null for
     an unreadable record; `claim_id` is null for those and for records without an id. Columns that
     a query does not use are never computed.
     """
-    numeric = {**EPOCH_FIELDS, **NUMBER_FIELDS}
+    numeric = (*EPOCH_FIELDS, *NUMBER_FIELDS)
     landed = [*records.columns, "fields", "claim_id"]
     return (
-        _identified(records, "map<string, variant>")
+        _identified(records, "map<string, variant>", ids)
         .selectExpr(
             *landed,
-            *(f"{_value(field_id)} AS {name}" for name, field_id in TEXT_FIELDS.items()),
-            *(f"string({_value(field_id)}) AS {name}" for name, field_id in numeric.items()),
+            *(f"{_value(getattr(ids, name))} AS {name}" for name in TEXT_FIELDS),
+            *(f"string({_value(getattr(ids, name))}) AS {name}" for name in numeric),
         )
         .selectExpr(
             *landed,
@@ -61,12 +61,36 @@ def decode_records(records: DataFrame) -> DataFrame:
     )
 
 
-def unusable_records(records: DataFrame) -> DataFrame:
+def labelled_values(decoded: DataFrame, field_list: DataFrame) -> DataFrame:
+    """Each decoded record once per member that is on the `field_list`, read by the field's type.
+
+    The value is in one of text_value, number_value and time_value, or in none if it is unfit.
+    """
+    is_number, is_epoch = is_in("field_type", _NUMBER_TYPES), is_in("field_type", _EPOCH_TYPES)
+    members = decoded.selectExpr("* EXCEPT (fields)", "explode(fields) AS (field_id, member)")
+    return (
+        members.join(field_list, "field_id")
+        .selectExpr("*", f"{unwrapped('member')} AS value")
+        .selectExpr(
+            "*",
+            f"IF({is_number} OR {is_epoch}, {as_number('value')}, NULL) AS figure",
+            f"IF({is_number} OR {is_epoch}, NULL, {plain_text('value')}) AS text",
+        )
+        .selectExpr(
+            "* EXCEPT (member, value, figure, text)",
+            f"{_with_all_digits('text', 'field_id')} AS text_value",
+            f"IF({is_number}, figure, NULL) AS number_value",
+            f"IF({is_epoch}, {epoch_instant('figure')}, NULL) AS time_value",
+        )
+    )
+
+
+def unusable_records(records: DataFrame, ids: RecordFields) -> DataFrame:
     """The landed records that belong to no claim, once each, with reason and original text.
 
     Only the id is decoded; the parser checks and skips the other members.
     """
-    return rejected_records(_identified(records, f"struct<`{CLAIM_ID_FIELD}`: variant>"))
+    return rejected_records(_identified(records, f"struct<{quoted(ids.claim_id)}: variant>", ids))
 
 
 def rejected_records(decoded: DataFrame) -> DataFrame:
@@ -84,27 +108,41 @@ def rejected_records(decoded: DataFrame) -> DataFrame:
     )
 
 
-def listed_ids(pages: DataFrame) -> DataFrame:
+def listed_ids(pages: DataFrame, ids: RecordFields) -> DataFrame:
     """One row per id on a page, in either envelope. A page delivered twice counts once."""
-    parsed = with_parsed_object(pages.distinct(), "response_json", _ID_PAGE, "page")
-    ids = f"""CASE
+    page = f"""struct<
+        record: array<struct<f: struct<`#text`: string>>>,
+        data: array<struct<{quoted(ids.claim_id)}: struct<value: string>>>>"""
+    parsed = with_parsed_object(pages.distinct(), "response_json", page, "page")
+    listed = f"""CASE
         WHEN page.record IS NOT NULL THEN page.record.f.`#text`
         WHEN NOT array_contains(json_object_keys(response_json), 'record')
-            THEN page.data.`{CLAIM_ID_FIELD}`.value
+            THEN page.data.{quoted(ids.claim_id)}.value
     END"""
-    return parsed.selectExpr("portfolio_id", "page_id", f"explode({ids}) AS claim_id").where(
+    return parsed.selectExpr("portfolio_id", "page_id", f"explode({listed}) AS claim_id").where(
         "claim_id != ''"
     )
 
 
-def _identified(records: DataFrame, fields_type: str) -> DataFrame:
+def _identified(records: DataFrame, fields_type: str, ids: RecordFields) -> DataFrame:
     parsed = (
         with_parsed_object(records, "record_json", fields_type, "fields")
-        .selectExpr("*", f"{_value(CLAIM_ID_FIELD)} AS id_value")
+        .selectExpr("*", f"{_value(ids.claim_id)} AS id_value")
         .selectExpr("*", f"{as_text('id_value')} AS id_text")
     )
-    return computed_once(parsed, claim_id="nullif(id_text, '')")
+    id_text = _with_all_digits("id_text", literal(str(ids.claim_id)))
+    return computed_once(parsed, claim_id=f"IF(id_text = '', NULL, {id_text})")
+
+
+def _with_all_digits(text: str, field_id: str) -> str:
+    """A field's `text`, or its raw token if that is an integer too long for a variant to hold."""
+    paths = (f"""concat("$['", {field_id}, "']{inner}")""" for inner in (".value", ""))
+    token = f"coalesce({', '.join(f'get_json_object(record_json, {path})' for path in paths)})"
+    was_rounded = f"contains({text}, 'E') AND {text} RLIKE '[0-9]E[0-9]+$'"
+    return f"IF({was_rounded} AND {token} RLIKE '^-?[0-9]+$', {token}, {text})"
 
 
-def _value(field_id: int) -> str:
-    return unwrapped(f"fields['{field_id}']")
+def _value(field_id: str | None) -> str:
+    if field_id is None:
+        return "CAST(NULL AS variant)"
+    return unwrapped(f"fields[{literal(str(field_id))}]")

@@ -91,7 +91,7 @@ def row_table(
     )
 
 
-def cell_table(sheets: DataFrame) -> DataFrame:
+def cell_table(sheets: DataFrame, *further_fields: str) -> DataFrame:
     """One row per cell. A cell of an unlisted column is titled by its id and has no position."""
     listed = sheets.selectExpr(
         "*", "sheet_columns.column_id AS column_ids", "sheet_columns.title AS titles"
@@ -113,5 +113,6 @@ def cell_table(sheets: DataFrame) -> DataFrame:
             f"{shown_text('cell')} AS shown_text",
             "cell.formula",
             "cell.hyperlink.url AS link_url",
+            *(f"cell.{field}" for field in further_fields),
         )
     )

@@ -45,7 +45,7 @@ class ClaimPlanStream(Stream):
         self.plan = GroupedTable(self.folder / "plan", ["portfolio_id"])
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        fetched = decode_records(self.rows_of(batch, "outage_records"))
+        fetched = decode_records(self.rows_of(batch, "outage_records"), self.run.settings.records)
         decoded = checkpoint(outages.essentials(fetched, field_ids=()))
         records = outages.current_outages(decoded.drop("fields", "record_json"))
         sheets = self._claim_sheets(self.rows_of(batch, "sheet_snapshots"))

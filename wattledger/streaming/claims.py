@@ -43,16 +43,15 @@ class ClaimStream(Stream):
         in_parallel(
             self.run.spark,
             lambda: self.claims.upsert(self._taken(batch), label),
-            lambda: self.rejects.upsert(unusable_records(batch), label),
+            lambda: self.rejects.upsert(unusable_records(batch, self.run.settings.records), label),
         )
 
     def result(self) -> DataFrame:
         return self.claims.read(self._CLAIMS)
 
     def _taken(self, batch: DataFrame) -> DataFrame:
-        judged = outages.with_eligibility(
-            decode_records(batch).where("claim_id IS NOT NULL"), self.run.settings.eligibility
-        )
+        decoded = decode_records(batch, self.run.settings.records).where("claim_id IS NOT NULL")
+        judged = outages.with_eligibility(decoded, self.run.settings.eligibility)
         # Only a claim's latest eligible and latest other record can win, so only those are joined.
         taken = (
             keep_first(judged, [*CLAIM, "eligible"], MOST_CURRENT_FIRST)
