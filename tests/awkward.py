@@ -123,7 +123,7 @@ def tables(seed: int) -> dict[str, list]:
         ],
         "tag_lookups": feed(_lookup, 25),
         "summary_responses": feed(_response, 50),
-        "sensor_samples": feed(_sample, 250),
+        "sensor_samples": feed(_sample, 250) + _idling(draw),
     }
 
 
@@ -299,6 +299,13 @@ def _sample(draw: Random, sample_id: int) -> tuple:
     return sample_id, tag, ts, reading, JULY + timedelta(days=draw.choice([0, 30, 60, 90, 120]))
 
 
+def _idling(draw: Random) -> list[tuple]:
+    """A turbine that keeps stopping in a changing wind, around the times of the outages."""
+    readings = {"GP1.T1.rotor_speed": [0, 0.5, 12, None], "GP1.T1.wind_speed": [2, 9, 9]}
+    timed = ((tag, JULY + timedelta(minutes=draw.randrange(-90, 300))) for tag in [*readings] * 15)
+    return [(n, tag, ts, draw.choice(readings[tag]), ts) for n, (tag, ts) in enumerate(timed, 9000)]
+
+
 def close_prices(seed: int) -> dict[str, list]:
     """Price sheets and a history whose prices lie about one tolerance apart.
 

@@ -175,3 +175,32 @@ def test_the_write_stream_counts_a_retried_write_once(run_job):
         (1, FETCHED, "phase", 1, 1, 0, 0, FETCHED),
         (1, FETCHED, "task", 2, 1, 1, 1, FETCHED),
     ]
+
+
+def test_every_total_of_a_run(run_job):
+    # Claims 1 to 5 are tracked, 6 to 12 are new, 13 is archived, and 14 has no record.
+    sheets = [
+        sheet(1, "Claim Tracker", [KEY], "12345"),
+        sheet(2, "Claim Archive", [KEY], [[str(n)] for n in (13, 13, *range(20, 28))] + [[""]]),
+        TABLES["sheet_snapshots"][2],
+    ]
+    answers = [
+        *(ack(n, str(n), "update", batch_no=n // 3) for n in (1, 2, 3, 4)),
+        ack(5, "5", "update", "failed", batch_no=1),
+        *(ack(n, str(n), "add", batch_no=n % 3) for n in (6, 7, 8, 9, 10)),
+        ack(11, "11", "add", "failed"),
+        *(ack(20 + n, "6", "task", template_idx=n) for n in (4, 5, 6, 7)),
+        ack(30, "6", "phase", template_idx=3),
+        ack(31, "7", "phase", template_idx=1),
+        ack(32, "8", "phase", "failed", template_idx=1),
+        ack(33, "11", "phase", template_idx=1),
+        ack(34, "9", "phase", template_idx=1, run_at=EARLIER),
+    ]
+    summary = run_job(
+        "claim_run_summary",
+        sheet_snapshots=sheets,
+        outage_records=[eligible_record(n, str(n)) for n in range(1, 14)],
+        manual_claims=[(1, "14")],
+        write_acks=answers,
+    )
+    assert summary == [(1, FETCHED, 13, 9, 5, 7, 4, 1, 5, 2, 2, 3, 6, 2)]

@@ -1,4 +1,4 @@
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from math import nan
 
 from tests.builders import eligible_record, sheet
@@ -79,3 +79,17 @@ def test_a_price_is_in_force_from_its_first_instant(run_job):
         ("3", FEBRUARY, 10),
         ("4", None, None),
     ]
+
+
+def test_columns_share_a_date_only_within_their_sheet(run_job):
+    titles = ["Before 12/16/24", "10-1-2024", "12/16/24", "2/30/25", "Notes"]
+    other = sheet(2, "Price Thresholds", titles[2:3], portfolio_id=2)
+    sheets = [sheet(1, "Price Thresholds", titles), other]
+    assert run_job("price_header_dates", sheet_snapshots=sheets) == [
+        (1, 1, titles[0], date(2024, 10, 1), True),
+        (1, 2, titles[1], date(2024, 10, 1), True),
+        (1, 3, titles[2], date(2024, 12, 16), False),
+        (1, 4, titles[3], None, False),
+        (1, 5, titles[4], None, False),
+        (2, 1, titles[2], date(2024, 12, 16), False),
+    ]

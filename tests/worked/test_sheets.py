@@ -134,3 +134,36 @@ def test_only_children_and_grandchildren_of_the_first_row_count_as_subtasks(run_
         (1, "7", 3, 101, 1, None, "c"),
         (1, "7", 4, 101, 2, 3, "d"),
     ]
+
+
+def test_rows_under_a_lost_parent_are_orphans(run_job):
+    parents = {102: 101, 103: 102, 104: 999, 105: 104}
+    tracker = sheet(1, "Claim Tracker", [KEY], ["7", "8", [None], [""], "9"], parents=parents)
+    assert run_job("tracker_tree", sheet_snapshots=[tracker]) == [
+        (1, 101, 101, 0, [101], False, "7"),
+        (1, 102, 101, 1, [101, 102], False, "7"),
+        (1, 103, 101, 2, [101, 102, 103], False, "7"),
+        (1, 104, 104, 0, [104], True, None),
+        (1, 105, 104, 1, [104, 105], True, None),
+    ]
+
+
+def test_a_name_is_stale_if_it_differs_from_the_formulas_in_any_way(run_job):
+    rows = [
+        ["1", "Mesa", "Hail", "Mesa -  Hail"],
+        ["2", "Mesa", "Hail", "Mesa - Hail"],
+        ["3", None, "Hail", None],
+        ["0", "Mesa", "Hail", None],
+        ["", "Mesa", "Hail", "old"],
+        ["6", "a task", None, None],
+    ]
+    titles = [KEY, "Site*", "Accident Description", NAME]
+    tracker = sheet(1, "Claim Tracker", titles, rows, parents={106: 101})
+    names = run_job("claim_names", "row_id", "claim_name", "is_stale", sheet_snapshots=[tracker])
+    assert names == [
+        (101, "Mesa -  Hail", False),
+        (102, "Mesa -  Hail", True),
+        (103, " -  Hail", True),
+        (104, "", False),
+        (105, "", True),
+    ]

@@ -185,3 +185,23 @@ def test_the_feeds_defects_count_a_repeated_sample_once(run_job):
         ("alone", 1, 1, 0, 0, 0, 0, None),
         ("t", 5, 4, 1, 2, 1, 200.5, 7200),
     ]
+
+
+def test_a_stop_is_unreported_where_no_outage_covers_it(run_job):
+    # The rotor stands from 23:40 to 00:30, but a calm from 00:10 to 00:20 makes that two stops.
+    readings = [
+        *samples("GP1.T1.rotor_speed", (-1800, 1), (-1200, 0.5), (1800, 9), (2400, 9)),
+        *samples("GP1.T1.wind_speed", (-1800, 3), (600, 2.9), (1200, 8), (2400, 8), first_id=9),
+    ]
+    spans = [(-2000, -1200), (-1300, -1000), (-1100, -899.5), (300, 300), (500, None), (None, 0)]
+
+    def outage(n, span):
+        start, end = (None if at is None else (JULY.timestamp() + at) * 1000 for at in span)
+        return eligible_record(n, "1", n, changes={8: "GP1", 18: "T1", 21: start, 22: end})
+
+    records = [outage(n, span) for n, span in enumerate(spans)]
+    at = [JULY + timedelta(minutes=minute) for minute in (-20, 10, 20, 30)]
+    assert run_job("turbine_stops", sensor_samples=readings, outage_records=records) == [
+        ("GP1.T1", at[0], at[1], 3, 1399.5),
+        ("GP1.T1", at[2], at[3], 1, 0),
+    ]

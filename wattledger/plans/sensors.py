@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattledger.operators.telemetry import feed, grid, time_weighting
+from wattledger.operators.telemetry import feed, grid, stops, time_weighting
 from wattledger.plans import claim_inputs
 from wattledger.run import Run
 from wattledger.settings import DEFAULTS, Settings
@@ -45,6 +45,13 @@ def outage_telemetry(
     return grid.during_outages(outages, run.landed.table("sensor_samples"))
 
 
+def turbine_stops(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """When turbines stood still despite wind, and how much of that nobody reported as an outage."""
+    run = Run(spark, data_dir, settings)
+    stopped = stops.stopped_buckets(run.landed.table("sensor_samples"), settings.telemetry)
+    return stops.stops_against_outages(stopped, claim_inputs.current_outages(run))
+
+
 def sample_quality(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each sensor's repeats, corrections, bad readings, disorder, lateness and longest silence."""
     return feed.feed_quality(_samples(spark, data_dir, settings))
