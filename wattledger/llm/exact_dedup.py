@@ -1,45 +1,167 @@
 """Exact deduplication through an extendible-hash index kept in shared Parquet files.
 
 A text's key is the start of its SHA-256. The directory maps the leading bits of a key to a bucket,
-which is a range of keys, and is doubled until no bucket is overfull. One task owns each run of
-buckets and writes their entries. Texts that share a key form a chain, in which only their bytes
-tell them apart, so the result does not depend on the hash being free of collisions.
+which is a range of keys, and is doubled until no bucket is overfull. Records go to the task that
+owns their bucket, where those that share a key are compared byte by byte and chained. The result
+therefore does not depend on the hash being free of collisions.
+
+Texts are stored where they are read. Their bytes are fetched only once a second text has their key.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from wattledger.functions.sql import computed_once, exprs, literal
-from wattledger.llm.tables import stored
+from wattledger.folders import Location
+from wattledger.functions.sql import computed_once, exprs, is_in, literal
 from wattledger.operators.keyed import broadcast_if_small, match
 from wattledger.session import checkpoint, checkpoint_observing, new_shared_folder
+from wattledger.sinks.tables import AppendTable, FileFormat, SnapshotTable
 
 MAX_KEY_BITS = 60
 
 # The runs of ASCII white space other than a single space, which needs no replacing.
 _IRREGULAR_SPACE = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
+# A flood of copies is merged into at most this many rows on its way to the owner.
+_ROWS_PER_TEXT = 64
+
+_TEXTS = "doc_id bigint, bytes binary, text_sha256 string, key bigint, batch string"
+_ENTRIES = """
+    bucket bigint, key bigint, bytes binary, keep_id bigint, group_size bigint, chain_no int,
+    chain_length bigint, batch string"""
+_ADDRESS = ["bucket", "batch"]
 
 
 @dataclass(frozen=True)
 class Directory:
     """One row of `slots` per value of a key's first `global_depth` bits.
 
-    A bucket of `local_depth` d holds the keys that share d bits, and is named by its first slot.
+    A `bucket` of `local_depth` d holds the keys that share d bits, and is named by the least of
+    those. Its entries are the ones that its `batch` wrote.
     """
 
     slots: DataFrame
     global_depth: int
     key_bits: int
 
-    def with_bucket(self, rows: DataFrame) -> DataFrame:
-        """Add the `bucket` that holds each row's `key`."""
+    def locate(self, rows: DataFrame) -> DataFrame:
+        """Add the `bucket` and `batch` under which each row's `key` is kept."""
         slot = f"shiftright(key, {self.key_bits - self.global_depth}) AS slot"
-        buckets = broadcast_if_small(self.slots.select("slot", "bucket"))
-        return match(rows.selectExpr("*", slot), buckets, ["slot"]).drop("slot")
+        addresses = broadcast_if_small(self.slots.select("slot", *_ADDRESS))
+        return match(rows.selectExpr("*", slot), addresses, ["slot"]).drop("slot")
+
+    def split(self, overfull: DataFrame) -> Directory:
+        """The directory after splitting the `overfull` prefixes, doubled as often as that takes."""
+        splits, found = checkpoint_observing(overfull, depth="coalesce(max(depth) + 1, 0)")
+        depth = max(found["depth"], self.global_depth)
+        doubled = splits.sparkSession.range(1 << depth).selectExpr(
+            "id AS slot", f"shiftright(id, {depth - self.global_depth}) AS was"
+        )
+        prefixes = (
+            match(doubled, self.slots.selectExpr("slot AS was", "local_depth", "batch"), ["was"])
+            .selectExpr("*", f"explode(sequence(0, {depth})) AS depth")
+            .selectExpr("*", f"shiftright(slot, {depth} - depth) AS prefix")
+        )
+        prefix = f"shiftright(slot, {depth} - local_depth)"
+        slots = (
+            match(prefixes, splits, ["depth", "prefix"], "left")
+            .groupBy("slot", "batch")
+            .agg(*exprs("greatest(max(local_depth), int(count(n_keys))) AS local_depth"))
+            .selectExpr("*", f"shiftleft({prefix}, {self.key_bits} - local_depth) AS bucket")
+        )
+        return Directory(checkpoint(slots), depth, self.key_bits)
+
+
+class HashIndex:
+    """The texts inserted under `index_dir`, which may be opened again and extended."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        index_dir: str,
+        bucket_capacity: int = 512,
+        key_bits: int = MAX_KEY_BITS,
+    ) -> None:
+        if not 1 <= key_bits <= MAX_KEY_BITS:
+            raise ValueError(f"key_bits must be from 1 to {MAX_KEY_BITS}")
+        folder = Location(spark, index_dir)
+        self._spark, self._capacity, self._key_bits = spark, bucket_capacity, key_bits
+        self._texts = AppendTable(folder / "texts", FileFormat("parquet", {"compression": "zstd"}))
+        self._entries = AppendTable(folder / "entries")
+        self._directories = SnapshotTable(folder / "directory")
+
+    def directory(self) -> Directory:
+        """The directory as of the last complete insert. The first one has fixed its `key_bits`."""
+        if not self._directories.versions():
+            empty = "SELECT 0L AS slot, 0 AS local_depth, 0L AS bucket, '' AS batch"
+            return Directory(self._spark.sql(empty), 0, self._key_bits)
+        slots = self._directories.read()
+        return Directory(slots, *slots.selectExpr("max(local_depth)", "max(key_bits)").first())
+
+    def entries(self) -> DataFrame:
+        """One row per distinct text. It has `bytes` if it was ever compared."""
+        return self._entries_at(self.directory().slots)
+
+    def insert(self, docs: DataFrame, batch: str) -> None:
+        """Add `docs` (doc_id, text), rewriting only the buckets that they fall into.
+
+        The directory is written last. A stopped insert thus counts for nothing until it is repeated
+        under the same `batch` name, and a complete one is not made twice.
+        """
+        if self._directories.version_of(batch):
+            return
+        before, named = self.directory(), f"{literal(batch)} AS batch"
+        self._texts.write(_hashed(docs, before.key_bits).selectExpr("*", named), batch)
+        new = self._texts.read_label(batch, _TEXTS).drop("batch")
+        touched = checkpoint(before.locate(new.select("key")).select(_ADDRESS).distinct())
+        held = self._entries_at(touched).select("key", "bytes", "keep_id", "group_size")
+        keys, found = checkpoint_observing(_distinct_keys(new, held), n_keys="count(*)")
+
+        moved = match(before.slots, touched.selectExpr("bucket", "1 AS hit"), ["bucket"], "left")
+        slots = moved.withColumn("batch", *exprs(f"IF(hit = 1, {literal(batch)}, batch)"))
+        after = replace(before, slots=slots).split(
+            _overfull_buckets(keys, found["n_keys"], self._capacity, before.key_bits)
+        )
+        arrivals = after.locate(self._arrivals(new, held, keys))
+        self._entries.write(_chained_by_owners(arrivals).selectExpr("*", named), batch)
+        self._directories.write(after.slots.selectExpr("*", f"{after.key_bits} AS key_bits"), batch)
+
+    def duplicates(self) -> DataFrame:
+        """Each inserted row with the entry that the directory leads to; see `exact_duplicates`."""
+        records, entries = self.directory().locate(self._records()), self.entries()
+        slot, chained = [*_ADDRESS, "key"], entries.where("chain_length > 1")
+        direct = match(records.drop("bytes"), entries.where("chain_length = 1").drop("bytes"), slot)
+        colliding = match(records, broadcast_if_small(chained.select("key")), ["key"], "left_semi")
+        compared = match(colliding, chained, [*slot, "bytes"]).drop("bytes")
+        return direct.unionByName(compared).selectExpr(
+            "doc_id", "keep_id", "group_size", "doc_id <=> keep_id AS kept", "text_sha256"
+        )
+
+    def _records(self) -> DataFrame:
+        complete = (version.split("-", 1)[1] for version in self._directories.versions())
+        return self._texts.read(_TEXTS).where(is_in("batch", complete)).drop("batch")
+
+    def _entries_at(self, buckets: DataFrame) -> DataFrame:
+        addresses = broadcast_if_small(buckets.select(_ADDRESS).distinct())
+        return match(self._entries.read(_ENTRIES), addresses, _ADDRESS, "left_semi")
+
+    def _arrivals(self, new: DataFrame, held: DataFrame, keys: DataFrame) -> DataFrame:
+        """All that the owners must look at, as entries. Only a contested key's have bytes."""
+        contested = broadcast_if_small(keys.where("is_contested"))
+        lone = new.selectExpr("key", "binary(NULL) AS bytes", "doc_id", "1L")
+        lone = match(held.where("bytes IS NULL").union(lone), contested, ["key"], "left_anti")
+        fetched = match(self._records(), contested.where("lacks_bytes"), ["key"], "left_semi")
+        rivals = (
+            match(new, contested, ["key"], "left_semi")
+            .union(fetched)
+            .selectExpr("*", f"spark_partition_id() % {_ROWS_PER_TEXT} AS sender")
+            .groupBy("key", "bytes", "sender")
+            .agg(*exprs("min(doc_id)", "count(*)"))
+        )
+        return lone.union(held.where("bytes IS NOT NULL")).union(rivals.drop("sender"))
 
 
 def exact_duplicates(
@@ -55,66 +177,42 @@ def exact_duplicates(
     no other, and a repeated row counts and is returned each time. Texts of any length are
     compared whole, other columns are ignored, and an empty table gives no rows.
 
-    The index is left in `directory` and `entries` under `index_dir`, or under a new shared folder.
-    """
-    if not 1 <= key_bits <= MAX_KEY_BITS:
-        raise ValueError(f"key_bits must be from 1 to {MAX_KEY_BITS}")
-    index_dir = index_dir or new_shared_folder(docs.sparkSession)
-    hashed = _hashed(docs, key_bits)
-    keys, found = checkpoint_observing(hashed.groupBy("key").count(), n_keys="count(*)")
-    directory = grow_directory(
-        keys, found["n_keys"], bucket_capacity, key_bits, f"{index_dir}/directory"
-    )
-    # A text that is alone under its key has nothing to be compared with, and travels no further.
-    contested = broadcast_if_small(keys.where("count > 1"))
-    records = match(hashed, contested, ["key"], "left").selectExpr(
-        "doc_id", "key", "text_sha256", "IF(count > 1, bytes, NULL) AS bytes"
-    )
-    records = checkpoint(directory.with_bucket(records))
-    entries = stored(_chained_entries(records), f"{index_dir}/entries")
-    return match(records, entries, ["bucket", "key", "bytes"]).selectExpr(
-        "doc_id", "keep_id", "group_size", "doc_id <=> keep_id AS kept", "text_sha256"
-    )
-
-
-def grow_directory(
-    keys: DataFrame, n_keys: int, capacity: int, key_bits: int, path: str
-) -> Directory:
-    """Split every bucket with more than `capacity` of the distinct `keys`, and store the result.
-
-    Which buckets split does not depend on the order of insertion, so all the doublings are worked
-    out from one histogram instead of one pass each.
+    The `HashIndex` is left in the new folder `index_dir`, by default a shared one.
     """
-    splits, found = checkpoint_observing(
-        _overfull_buckets(keys, n_keys, capacity, key_bits), depth="coalesce(max(depth) + 1, 0)"
-    )
-    depth = found["depth"]
-    prefixes = (
-        keys.sparkSession.range(1 << depth)
-        .selectExpr("id AS slot", f"explode(sequence(0, {depth})) AS depth")
-        .selectExpr("*", f"shiftright(slot, {depth} - depth) AS prefix")
-    )
-    slots = (
-        match(prefixes, splits, ["depth", "prefix"], "left")
-        .groupBy("slot")
-        .agg(*exprs("int(count(n_keys)) AS local_depth"))
-        .selectExpr("*", f"slot - slot % shiftleft(1L, {depth} - local_depth) AS bucket")
-    )
-    return Directory(stored(slots, path), depth, key_bits)
+    spark = docs.sparkSession
+    if index_dir and Location(spark, index_dir).exists():
+        raise ValueError(f"{index_dir} exists; open it as a HashIndex to extend it")
+    index = HashIndex(spark, index_dir or new_shared_folder(spark), bucket_capacity, key_bits)
+    index.insert(docs, "all")
+    return index.duplicates()
 
 
 def _hashed(docs: DataFrame, key_bits: int) -> DataFrame:
     normalized = f"binary(regexp_replace(coalesce(text, ''), {literal(_IRREGULAR_SPACE)}, ' '))"
     leading_bits = f"bigint(conv(left(text_sha256, {MAX_KEY_BITS // 4}), 16, 10))"
     return (
-        computed_once(docs.select("doc_id", "text"), bytes=normalized)
+        computed_once(docs.selectExpr("bigint(doc_id) AS doc_id", "text"), bytes=normalized)
         .selectExpr("doc_id", "bytes", "sha2(bytes, 256) AS text_sha256")
         .selectExpr("*", f"shiftright({leading_bits}, {MAX_KEY_BITS - key_bits}) AS key")
     )
 
 
+def _distinct_keys(new: DataFrame, held: DataFrame) -> DataFrame:
+    """Per key, whether a new record meets another under it, and whether that one `lacks_bytes`."""
+    return (
+        new.selectExpr("key", "true AS is_new", "false AS is_lone")
+        .union(held.selectExpr("key", "false", "bytes IS NULL"))
+        .groupBy("key")
+        .agg(*exprs("any(is_new) AND count(*) > 1 AS is_contested", "any(is_lone) AS lacks_bytes"))
+    )
+
+
 def _overfull_buckets(keys: DataFrame, n_keys: int, capacity: int, key_bits: int) -> DataFrame:
-    """The `depth`, `prefix` and `n_keys` of each bucket that overflows as the directory grows."""
+    """The `depth`, `prefix` and `n_keys` of each bucket that overflows as the directory grows.
+
+    Which buckets split does not depend on the order of insertion, so all the doublings are worked
+    out from one histogram instead of one pass each.
+    """
     finest, fullest = 0, n_keys
     while True:
         finest = min(key_bits, finest + 1 + math.ceil(math.log2(max(fullest / capacity, 1))))
@@ -133,14 +231,16 @@ def _overfull_buckets(keys: DataFrame, n_keys: int, capacity: int, key_bits: int
     )
 
 
-def _chained_entries(records: DataFrame) -> DataFrame:
-    """One entry per distinct text, placed in its key's chain by the task that owns its bucket.
-
-    Copies are merged before they are shuffled, so an owner sees a flood of them as one row.
-    """
+def _chained_by_owners(arrivals: DataFrame) -> DataFrame:
+    """Give each task a range of buckets, in which it merges equal texts and chains the others."""
+    chain = "PARTITION BY bucket, key"
     return (
-        records.groupBy("bucket", "key", "bytes")
-        .agg(*exprs("min(doc_id) AS keep_id", "count(*) AS group_size"))
-        .repartitionByRange("bucket")
-        .selectExpr("*", "row_number() OVER (PARTITION BY bucket, key ORDER BY bytes) AS chain_no")
+        arrivals.repartitionByRange("bucket")
+        .groupBy("bucket", "key", "bytes")
+        .agg(*exprs("min(keep_id) AS keep_id", "sum(group_size) AS group_size"))
+        .selectExpr(
+            "*",
+            f"row_number() OVER ({chain} ORDER BY bytes) AS chain_no",
+            f"count(*) OVER ({chain}) AS chain_length",
+        )
     )
