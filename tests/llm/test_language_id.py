@@ -42,7 +42,7 @@ def posterior_by_brute_force(text):
 def test_scores_are_the_posteriors_of_unhashed_naive_bayes(spark, model):
     texts = ["hat", "MÜDE, 12 Bären", "ist the", "t", "日本語"]
     found = tuples_of(identify_languages(table(spark, DOCS, enumerate(texts)), model))
-    for (_, lang, score), text in zip(found, texts, strict=True):
+    for (_, lang, score, _), text in zip(found, texts, strict=True):
         wanted, posterior = posterior_by_brute_force(text)
         assert (lang, score) == (wanted, pytest.approx(posterior, abs=1e-4))
 
@@ -63,7 +63,9 @@ def test_a_tie_goes_to_the_first_language_and_no_labels_give_none(spark):
     docs = table(spark, DOCS, [(1, "same")])
     for labels, expected in [("ba", (1, "a", 0.5)), ("", (1, "und", 0.0))]:
         model = fit_languages(table(spark, LABELLED, [("same", lang) for lang in labels]))
-        assert tuples_of(identify_languages(docs, model)) == [expected]
+        assert tuples_of(identify_languages(docs, model).drop("fit")) == [expected]
+    with pytest.raises(ValueError, match="No text has a language label"):
+        keep_identified(docs, model)
 
 
 def test_held_out_documents_get_their_language(spark, fleet_dir):

@@ -1,5 +1,8 @@
+from collections import defaultdict
+from random import Random
+
 from tests.compare import assert_same_rows, tuples_of
-from tests.llm.corpus import CLASHING, DOCS, table
+from tests.llm.corpus import CLASHING, DOCS, table, text_of
 from wattledger.llm.line_dedup import remove_boilerplate, site_sketches, widespread_lines
 
 
@@ -23,18 +26,29 @@ def test_lines_go_by_the_number_of_sites_and_not_of_copies(spark, no_broadcasts)
     assert_same_rows(tuples_of(cleaned), [(i, text, site, *extras) for i, site, _, text in cases])
 
 
-def test_a_reprinted_paragraph_stays_in_its_first_document(spark, no_broadcasts):
-    paragraph, nearly = "é" * 20, "é" * 19
-    article = f"menu\n{paragraph}\n{nearly}"
+def test_reprints_are_one_site_between_them(spark, no_broadcasts):
+    poem = "\n".join(text_of(n, 3) for n in range(30))
     cases = [
-        (None, "a", article, ""),
-        (1, "a", "menu\nits own", "its own"),
-        *[(2, "b", article, paragraph)] * 2,
-        (3, "c", f"{article}\na remark", "a remark"),
+        *((n, f"site {n}", poem) for n in (None, 1, 2, 2)),
+        *((n, f"site {n}", f"{poem}\nremark {n}") for n in (3, 4, 5)),
+        *((n, f"site {n}", text_of(100 + n, 30)) for n in (6, 7)),
     ]
-    docs = table(spark, DOCS, [(doc_id, text, site) for doc_id, site, text, _ in cases])
-    cleaned = remove_boilerplate(docs, min_sites=3, paragraph_chars=20)
-    assert_same_rows(tuples_of(cleaned, "doc_id", "text"), [(case[0], case[3]) for case in cases])
+    rows = [(doc_id, f"menu\n{text}", site) for doc_id, site, text in cases]
+    docs = table(spark, DOCS, [*rows, (8, None), (9, "")])
+    cleaned = remove_boilerplate(docs, min_sites=3, reprints_count=False).select("doc_id", "text")
+    assert_same_rows(tuples_of(cleaned), [*(case[::2] for case in cases), (8, None), (9, "")])
+
+
+def test_random_documents_lose_the_lines_that_sets_of_sites_say(spark):
+    draw, sites = Random(0), defaultdict(set)
+    lines = [f"{pad}line {n}{pad}" for n in range(300) for pad in ("", " ", "\t")] + ["", " "]
+    rows = [(n, draw.choices(lines, k=n % 17), f"site {draw.randrange(40)}") for n in range(400)]
+    for _, own, site in rows:
+        for line in filter(None, map(str.strip, own)):
+            sites[line].add(site)
+    expected = [(n, "\n".join(x for x in own if len(sites[x.strip()]) < 10)) for n, own, _ in rows]
+    docs = table(spark, DOCS, [(n, "\n".join(own), site) for n, own, site in rows])
+    assert tuples_of(remove_boilerplate(docs), "doc_id", "text") == expected
 
 
 def test_exact_counts_settle_what_the_sketches_get_wrong(spark):

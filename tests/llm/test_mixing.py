@@ -1,3 +1,4 @@
+import math
 import re
 from collections import Counter, defaultdict
 from itertools import cycle
@@ -64,6 +65,26 @@ def test_sources_come_near_their_reshared_targets(spark, no_broadcasts):
     assert Counter(tuples_of(corpus, "doc_id", "epoch")) == planned
 
 
+def test_the_partial_epoch_takes_the_documents_with_the_smallest_keys(spark):
+    rows = [row for row in ROWS if row[0] is not None and row[0] >= 0]
+    docs = table(spark, DOCS, rows).selectExpr("*", "'mine' AS Epoch")
+    sizes, targets = targets_by_resharing(rows)
+    keyed = defaultdict(list)
+    hashed = tuples_of(docs, "doc_id", "text", "source", "xxhash64(7L, doc_id, text)")
+    for doc_id, text, source, bits in hashed:
+        uniform = ((bits % 2**64 >> 12) + 0.5) / 2**52
+        keyed[source].append((-math.log(uniform) / (1 + doc_id % 3), doc_id, len(text.split())))
+    expected = []
+    for source, own in keyed.items():
+        epochs, rest = divmod(targets[source], sizes[source])
+        for _, doc_id, size in sorted(own):
+            expected += [(doc_id, "mine", n) for n in range(int(epochs) + (size / 2 <= rest))]
+            rest -= size
+
+    mixed = mixed_corpus(docs, Mix((3, 1, 2), 1.5, 2, quality="1 + doc_id % 3", seed=7))
+    assert tuples_of(mixed, "doc_id", "epoch", "epoch_1") == sorted(expected)
+
+
 def test_the_job_mixes_all_documents(spark, fleet_dir):
     rows = [(d["doc_id"], d["text"], d["source"]) for d in landed_rows(fleet_dir, "documents")]
     assert_meets_targets(rows_of(jobs.source_mix(spark, fleet_dir)), rows)

@@ -1,9 +1,9 @@
 import pyarrow.parquet as pq
 
 import corpus_pipeline
-from tests.builders import arrow_table
+from tests.builders import arrow_table, landed_rows
 from tests.compare import tuples_of
-from tests.llm.corpus import table, text_of
+from tests.llm.corpus import prose, table, text_of
 from wattledger.llm.tables import SCHEMAS, stored
 
 QUESTION = text_of(1000, 20)
@@ -11,8 +11,8 @@ CLEAN = {n: text_of(n, 100) for n in range(24)}
 # The documents that each stage must drop.
 UNWANTED = {
     "language_id": {30: None, 31: "12 + 7 = 19"},
-    "line_dedup": {32: "All rights reserved", **dict.fromkeys(range(40, 52), CLEAN[3])},
-    "near_dedup": {33: CLEAN[1], 34: f"{CLEAN[2]} and more"},
+    "line_dedup": {32: "All rights reserved"},
+    "near_dedup": {34: f"{CLEAN[2]} and more", **dict.fromkeys(range(40, 52), CLEAN[3])},
     "decontamination": {35: f"{text_of(35, 50)} {QUESTION}"},
 }
 
@@ -39,6 +39,36 @@ def test_each_stage_drops_what_it_is_there_for(spark, tmp_path):
     assert abs(len(mixed) - 1.5 * len(CLEAN)) <= 3
 
 
+def test_one_whole_print_stays_of_an_article_that_every_source_has_edited(spark):
+    def edition(n):
+        words = prose(7, 600)
+        words[3 * n] = f"edit{n}"
+        paragraphs = (" ".join(words[start : start + 60]) for start in range(0, 600, 60))
+        return "\n".join(["A title", *paragraphs, "The end"])
+
+    texts = {n: edition(n) for n in range(200)} | {n: text_of(n, 40) for n in range(200, 210)}
+    rows = [(n, f"{text}\nAll rights reserved", "en", f"s{n % 20}") for n, text in texts.items()]
+    docs = stored(corpus_pipeline.line_dedup(spark, table(spark, SCHEMAS["documents"], rows), ""))
+    left = tuples_of(corpus_pipeline.near_dedup(spark, docs, ""), "doc_id", "text")
+    assert left == [(n, texts[n]) for n in (0, *range(200, 210))]
+
+
+def test_texts_unlike_any_language_go_and_missing_labels_are_filled(spark, fleet_dir, caplog):
+    corpus = landed_rows(fleet_dir, "documents")
+    # Made up for the test: two scripts that the corpus does not have, and random letters.
+    strange = ["Ветер вращает лопасти турбины.", "风推动涡轮机的叶片。", text_of(1, 80)]
+    rows = [doc | {"lang": None} if doc["doc_id"] % 5 == 0 else doc for doc in corpus]
+    rows += [(-1, text, lang) for text in strange for lang in ("fr", None)]
+    docs = table(spark, SCHEMAS["documents"], rows)
+    kept = dict(tuples_of(corpus_pipeline.language_id(spark, docs, ""), "doc_id", "lang"))
+    assert -1 not in kept and None not in kept.values()
+    assert sum(kept.get(doc["doc_id"]) == doc["lang"] for doc in corpus) >= 0.98 * len(corpus)
+
+    unlabelled = table(spark, SCHEMAS["documents"], [(1, "words"), (2, "12"), (3, None)])
+    assert tuples_of(corpus_pipeline.language_id(spark, unlabelled, ""), "doc_id") == [(1,)]
+    assert "No document has a language label" in caplog.text
+
+
 def test_odd_rows_go_through_the_whole_pipeline(spark, tmp_path):
     long, short = text_of(1, 80_000), text_of(2, 3)
     rows = [*[(1, long, "en", "a")] * 2, (None, short), (2, ""), (3, None, "en"), ()]

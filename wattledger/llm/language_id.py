@@ -28,6 +28,9 @@ N_FEATURES = 1 << HASH_BITS
 # With the number of features, this bounds the broadcast matrix at 128 MB.
 MAX_LANGUAGES = 256
 
+# A language is familiar with its commonest features, as far as they make up this share of it.
+FAMILIAR_SHARE = 0.95
+
 # Positions at which no n-gram starts fall into this feature, which has no weight.
 _NO_FEATURE = 0
 _MULTIPLIER = 0x9E3779B1
@@ -38,26 +41,42 @@ class LanguageModel:
     languages: tuple[str, ...]
     log_priors: np.ndarray
     log_probabilities: np.ndarray  # By language and feature.
+    familiar_from: np.ndarray  # The least log-probability of a feature familiar to a language.
+    usual_shares: np.ndarray  # The share of familiar n-grams to expect in a new text of it.
 
-    def classify(self, reader: TextReader, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The likeliest language of each text, and its posterior probability."""
+    def classify(self, reader: TextReader, texts: list[bytes]) -> tuple[np.ndarray, ...]:
+        """The likeliest language of each text, its posterior probability, and the text's fit."""
         if not self.languages:
-            return np.full(len(texts), UNDETERMINED), np.zeros(len(texts))
+            return np.full(len(texts), UNDETERMINED), *np.zeros((2, len(texts)))
         evidence = np.zeros((len(self.languages), len(texts)))
+        n_familiar, n_expected = np.zeros((2, len(texts)))
         has_letter = np.zeros(len(texts), bool)
         for stretch in reader.stretches(texts):
             top_kinds = np.maximum.reduceat(stretch.kinds, stretch.offsets)
             has_letter[stretch.owners[top_kinds >= LETTER]] = True
             # The features are the column numbers of a sparse matrix whose rows start at offsets.
-            for features in _ngram_features(stretch):
-                for weights, totals in zip(self.log_probabilities, evidence):
-                    sums = np.add.reduceat(weights.take(features), stretch.offsets)
-                    np.add.at(totals, stretch.owners, sums)
+            features = np.array(list(_ngram_features(stretch)))
+            sums = np.array([_sums(own.take(features), stretch) for own in self.log_probabilities])
+            np.add.at(evidence.T, stretch.owners, sums.T)
+            familiar, expected = self._familiarity(stretch, features, sums.argmax(axis=0))
+            np.add.at(n_familiar, stretch.owners, familiar)
+            np.add.at(n_expected, stretch.owners, expected)
         # Each length of n-gram tells of the same characters again, so they are averaged.
         log_joint = evidence / LONGEST_NGRAM + self.log_priors[:, None]
         posterior = 1 / np.exp(log_joint - log_joint.max(axis=0)).sum(axis=0)
         best = np.array(self.languages, object)[log_joint.argmax(axis=0)]
-        return np.where(has_letter, best, UNDETERMINED), np.where(has_letter, posterior, 0.0)
+        fit = np.minimum(n_familiar / np.maximum(n_expected, 1), 1)
+        return np.where(has_letter, best, UNDETERMINED), posterior * has_letter, fit * has_letter
+
+    def _familiarity(
+        self, stretch: Stretch, features: np.ndarray, languages: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """How many of each piece's n-grams are familiar to its language, and how many should be."""
+        rows = np.repeat(languages, np.diff(stretch.offsets, append=len(stretch.kinds)))
+        weights = self.log_probabilities.take(features + rows * N_FEATURES)
+        is_familiar = (weights >= self.familiar_from.take(rows)) & (weights != 0)
+        n_ngrams = _sums(features != _NO_FEATURE, stretch)
+        return _sums(is_familiar, stretch), n_ngrams * self.usual_shares[languages]
 
 
 def fit_languages(labelled: DataFrame, smoothing: float = 0.1) -> LanguageModel:
@@ -83,24 +102,33 @@ def fit_languages(labelled: DataFrame, smoothing: float = 0.1) -> LanguageModel:
     log_probabilities = np.zeros(counts.shape, np.float32)
     log_probabilities[:, is_known] = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
     log_priors = np.log([sizes[language] / sizes.total() for language in languages])
-    return LanguageModel(languages, log_priors, log_probabilities)
+    familiar_from, usual_shares = np.zeros((2, len(languages)), np.float32)
+    for row, own in enumerate(counts):
+        commonest = np.argsort(-own)
+        rarest = commonest[own[commonest].cumsum().searchsorted(FAMILIAR_SHARE * own.sum())]
+        familiar_from[row] = log_probabilities[row, rarest]
+        # An n-gram that was seen once would be unknown without the text that has it.
+        usual_shares[row] = own[own >= max(own[rarest], 2)].sum() / max(own.sum(), 1)
+    return LanguageModel(languages, log_priors, log_probabilities, familiar_from, usual_shares)
 
 
 def language_of(spark: SparkSession, model: LanguageModel, text: str = "text") -> Column:
-    """A struct of `lang_pred` and `score`, from 0 to 1, for the whole of the column `text`.
+    """A struct of `lang_pred`, `score` and `fit` for the whole of the column `text`.
 
+    The score, from 0 to 1, only compares the known languages. The fit says whether the text is like
+    any: its share of familiar n-grams over the share that is usual in the language, at most 1.
     A text that is null or has no letter is `und` with score 0, as is every text if the model knows
     no language. Of equally likely languages the first by code point wins.
     """
     shared = spark.sparkContext.broadcast(vars(model))
 
-    @F.arrow_udf("lang_pred string, score double")
+    @F.arrow_udf("lang_pred string, score double, fit double")
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         received, reader = LanguageModel(**shared.value), TextReader()
         for texts in batches:
-            languages, scores = received.classify(reader, texts.to_pylist())
-            fields = [pa.array(languages, pa.string()), pa.array(scores)]
-            yield pa.StructArray.from_arrays(fields, ["lang_pred", "score"])
+            languages, *figures = received.classify(reader, texts.to_pylist())
+            fields = [pa.array(languages, pa.string()), *map(pa.array, figures)]
+            yield pa.StructArray.from_arrays(fields, ["lang_pred", "score", "fit"])
 
     return identify(F.expr(utf8(text)))
 
@@ -114,10 +142,28 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.select("doc_id", found).select("doc_id", "found.*")
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.8) -> DataFrame:
-    """The rows of `docs`, with all their columns, whose language is known with `min_score`."""
-    score = language_of(docs.sparkSession, model, "row.text")["score"]
-    return packed(docs).where(score >= min_score).select("row.*")
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.8, min_fit: float = 0.6
+) -> DataFrame:
+    """The rows of `docs`, with all their columns, that reach both `min_score` and `min_fit`.
+
+    A column `lang` gets the prediction where it is null. Raises `ValueError` if the model knows no
+    language, since every row would go.
+    """
+    if not model.languages:
+        raise ValueError("No text has a language label to learn from")
+    found = language_of(docs.sparkSession, model, "row.text")
+    # Through a generator, so that the filter and the new label share one evaluation.
+    kept = packed(docs).select("row", F.inline(F.array(found)))
+    kept = kept.where((F.col("score") >= min_score) & (F.col("fit") >= min_fit))
+    if "lang" in docs.columns:
+        kept = kept.withColumn("row", kept.row.withField("lang", F.nvl("row.lang", "lang_pred")))
+    return kept.select("row.*")
+
+
+def _sums(values: np.ndarray, stretch: Stretch) -> np.ndarray:
+    """Per piece, the sum of `values`, which are by length of n-gram and position."""
+    return np.add.reduceat(values.sum(axis=0, dtype=np.float32), stretch.offsets)
 
 
 def _ngram_features(stretch: Stretch) -> Iterator[np.ndarray]:

@@ -14,12 +14,16 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.sql import computed_once, exprs, literal
 from wattledger.llm.tables import DOCUMENT_KEY, TEXT_KEY, packed, stored
-from wattledger.operators.keyed import broadcast_if_small, keep_first, match
+from wattledger.operators.keyed import broadcast_if_small, match
 from wattledger.session import checkpoint
 
 # Estimates within this many standard errors of the threshold are not trusted.
 _DOUBT = 6
 
+# A text is a reprint unless it is the first to have more than this share of its sampled shingles.
+_MIN_NOVELTY = 0.25
+_SHINGLE_WORDS, _SAMPLE_SIZE = 5, 32
+
 _LINES = r"split(text, '\n')"
 _PADDING = literal(" \t\r")
 
@@ -29,7 +33,7 @@ def remove_boilerplate(
     site: str = "source",
     min_sites: int = 10,
     precision: int = 12,
-    paragraph_chars: int | None = None,
+    reprints_count: bool = True,
 ) -> DataFrame:
     """`docs` (doc_id, text, ...) with every line found on `min_sites` or more sites cut out.
 
@@ -40,14 +44,13 @@ def remove_boilerplate(
     and an empty table gives no rows.
 
     An article that many sites reprint is as widespread as a menu, and would vanish from the corpus.
-    With `paragraph_chars`, a line of at least that length stays in the document with the smallest
-    id that holds it. A null id ranks last, and a tie goes by a hash of the text.
+    Unless `reprints_count`, a text and its exact and near copies are on one site between them, so
+    they keep all lines but those that unrelated texts share too.
     """
     lines = stored(hashed_lines(docs, site))
-    common = broadcast_if_small(widespread_lines(lines, min_sites, precision))
+    counted = lines if reprints_count else _of_originals(lines, docs)
+    common = broadcast_if_small(widespread_lines(counted, min_sites, precision))
     unwanted = match(lines, common, ["line_hash"], "left_semi")
-    if paragraph_chars is not None:
-        unwanted = _without_first_prints(unwanted, paragraph_chars)
     cuts = unwanted.groupBy(*DOCUMENT_KEY).agg(*exprs("collect_set(line_no) AS cut"))
     marked = match(packed(docs, "doc_id", TEXT_KEY), broadcast_if_small(cuts), DOCUMENT_KEY, "left")
     split = computed_once(marked, lines=r"IF(cut IS NULL, NULL, split(row.text, '\n'))")
@@ -57,7 +60,7 @@ def remove_boilerplate(
 
 
 def hashed_lines(docs: DataFrame, site: str) -> DataFrame:
-    """A narrow row per line that is not blank: its document, line_no, line_hash, width and site."""
+    """A narrow row per line that is not blank: its document, line_no, line_hash and site."""
     return (
         computed_once(
             docs.selectExpr("doc_id", "text", f"xxhash64({site}) AS site"),
@@ -66,9 +69,7 @@ def hashed_lines(docs: DataFrame, site: str) -> DataFrame:
         .selectExpr("doc_id", "key.text_key", "site", f"posexplode({_LINES}) AS (line_no, line)")
         .withColumn("line", F.expr(f"btrim(line, {_PADDING})"))
         .where("line != ''")
-        .selectExpr(
-            *DOCUMENT_KEY, "line_no", "xxhash64(line) AS line_hash", "length(line) AS width", "site"
-        )
+        .selectExpr(*DOCUMENT_KEY, "line_no", "xxhash64(line) AS line_hash", "site")
     )
 
 
@@ -96,8 +97,25 @@ def widespread_lines(lines: DataFrame, min_sites: int, precision: int) -> DataFr
     return contenders.where(is_certain).select("line_hash").union(confirmed.select("line_hash"))
 
 
-def _without_first_prints(lines: DataFrame, paragraph_chars: int) -> DataFrame:
-    """The `lines`, except for each paragraph in the first document that holds it."""
-    paragraphs = lines.where(f"width >= {paragraph_chars}").select("line_hash", *DOCUMENT_KEY)
-    firsts = keep_first(paragraphs, ["line_hash"], "doc_id NULLS LAST, text_key")
-    return match(lines, broadcast_if_small(firsts), paragraphs.columns, "left_anti")
+def _of_originals(lines: DataFrame, docs: DataFrame) -> DataFrame:
+    """The `lines` of the texts that are no reprints, each text on only one of its sites.
+
+    Texts are ranked by their hash, and sample the shingles with the smallest hashes.
+    """
+    members = ", ".join(f"get(words, i + {n})" for n in range(_SHINGLE_WORDS))
+    starts = f"sequence(0, greatest(size(words) - {_SHINGLE_WORDS}, 0))"
+    shingles = f"sort_array(array_distinct(transform({starts}, i -> xxhash64({members}))))"
+    words = r"split(replace(text, '\n', ' '), ' ')"
+    texts = computed_once(docs.select("text"), key=f"struct({TEXT_KEY})", words=words)
+    originals = (
+        computed_once(texts, sample=f"slice({shingles}, 1, {_SAMPLE_SIZE})")
+        .selectExpr("key.text_key", "size(sample) AS n_sampled", "explode(sample) AS shingle")
+        .groupBy("shingle")
+        .agg(*exprs("min(text_key) AS text_key", "min_by(n_sampled, text_key) AS n_sampled"))
+        .groupBy("text_key", "n_sampled")
+        .count()
+        .where(f"count > {_MIN_NOVELTY} * n_sampled")
+    )
+    homes = lines.groupBy("text_key").agg(*exprs("min(site) AS site"))
+    voters = broadcast_if_small(homes.join(originals, "text_key", "left_semi"))
+    return match(lines, voters, voters.columns, "left_semi")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -71,16 +72,17 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
 def mixed_corpus(docs: DataFrame, mix: Mix) -> DataFrame:
     """The rows of `docs`, each as often as `plan_mix` takes it, with its 0-based `epoch`.
 
-    A column of that name is replaced. Each row compares its key with the last one taken from its
-    source, so no text is sorted.
+    If `docs` has a column of that name, the new one is the first free of `epoch_1`, `epoch_2`, ...
+    Each row compares its key with the last one taken from its source, so no text is sorted.
     """
     keyed = _with_keys(docs, mix)
     quotas = _quotas(stored(keyed.drop("row", "doc_id")), mix)
     repeated = match(keyed, quotas, ["source"]).selectExpr(
         "row", f"posexplode(array_repeat(0, int({_COPIES})))"
     )
-    numbered = F.col("row").withField("epoch", F.col("pos"))
-    return repeated.select(numbered.alias("row")).select("row.*")
+    names = (f"epoch_{n}" if n else "epoch" for n in count())
+    free = next(name for name in names if name not in map(str.lower, docs.columns))
+    return repeated.select("row.*", F.col("pos").alias(free))
 
 
 def source_targets(sources: DataFrame, mix: Mix) -> DataFrame:
