@@ -7,6 +7,8 @@ passes further columns through whatever their names, and gives no rows for an em
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,29 +21,33 @@ from wattledger.llm.near_dedup import drop_near_duplicates
 from wattledger.llm.tables import configure_for_text, read_table, stored
 from wattledger.session import new_shared_folder
 
-# A line of this length is taken for prose, and not for a menu or a footer.
-PARAGRAPH_CHARS = 100
+log = logging.getLogger("wattledger")
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those not clearly in any one.
 
-    A text that is null, has no letter or is as likely in two languages goes. A null `lang` only
-    keeps a document from being learned from, but without any label nothing is identified. Repeated
-    rows are judged alike.
+    A text goes if it is null, has no letter, is as likely in two languages, or is unlike all of
+    them, as another script or random letters are. A null `lang` is not learned from, and is filled
+    in. Without any label nothing can be judged, so all texts with a letter stay, with a warning.
+    Repeated rows are judged alike.
     """
     configure_for_text(spark)
-    return keep_identified(docs, fit_languages(docs))
+    model = fit_languages(docs)
+    if not model.languages:
+        log.warning("No document has a language label, so none is judged by its language")
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return keep_identified(docs, model)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the lines that many sources share, and drop the documents that have no others.
 
-    A paragraph stays in the first document that holds it, so that a reprinted article is not lost.
+    Copies of one article count as one source, so they reach the next stage whole.
     Null and blank texts go. A null source is a source, and repeated rows are treated alike.
     """
     configure_for_text(spark)
-    cleaned = remove_boilerplate(docs, paragraph_chars=PARAGRAPH_CHARS)
+    cleaned = remove_boilerplate(docs, reprints_count=False)
     kept = cleaned.where(F.col("text").rlike(r"\S"))
     return kept.withColumn("n_chars", F.length("text").cast("bigint"))
 
