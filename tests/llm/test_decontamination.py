@@ -1,4 +1,5 @@
 import re
+from random import Random
 
 from tests.builders import landed_rows
 from tests.compare import assert_same_rows, tuples_of
@@ -9,9 +10,10 @@ from wattledger.llm.decontamination import (
     drop_contaminated,
     find_leaks,
     flag_contaminated,
+    item_windows,
     shared_windows,
 )
-from wattledger.llm.templates import LITERAL, NAME, NUMBER, UNIT, TemplateReader
+from wattledger.llm.templates import LITERAL, NAME, QUANTITY, TemplateReader
 
 # The questions are made up for the test.
 QUESTION = (
@@ -26,6 +28,7 @@ ITEMS = [
     *[(1, ASKED), (1, ASKED), (2, " ".join(PASSAGE)), (None, "which river flows past old ruins")],
     *[(3, " ".join(map(str, range(20)))), (4, "yes or no"), (5, None), (6, "")],
 ]
+CLEAN = (None, "short_item")
 CASES = [
     (1, f"Homework: {ASKED} Show your work.", 1, "verbatim"),
     (2, ASKED.upper().replace(" ", "!!\n"), 1, "verbatim"),
@@ -39,16 +42,20 @@ CASES = [
     (9, "the same id, but clean", None, None),
     *[(None, "Which river flows past old ruins?", None, "verbatim")] * 2,
     (10, " ".join(map(str, range(100, 130))), None, None),
-    (11, "yes or no", None, None),
+    (11, "So, yes or no?", 4, "short_item"),
     (12, None, None, None),
     (13, "", None, None),
 ]
 
 
+def windows_of(docs, benchmark):
+    return shared_windows(docs, item_windows(benchmark, Overlap()), Overlap())
+
+
 def test_leaks_survive_changes_of_case_and_of_consistent_slots(spark):
     docs = table(spark, DOCS, [case[:2] for case in CASES])
     flagged = flag_contaminated(docs, table(spark, "item_id bigint, text string", ITEMS))
-    expected = [(doc_id, kind is not None, item_id, kind) for doc_id, _, item_id, kind in CASES]
+    expected = [(doc_id, kind not in CLEAN, item_id, kind) for doc_id, _, item_id, kind in CASES]
     assert_same_rows(tuples_of(flagged, "doc_id", "contaminated", "item_id", "leak_kind"), expected)
 
 
@@ -58,9 +65,13 @@ def test_values_may_change_their_length_and_take_their_pronouns_along(spark):
     long = question.format("Mary Jo", "twenty-five", "O'Neil", "she", "3/5", "Mary Jo", "O'Neil")
     muddled = question.format("Mary Jo", "two hundred", "Li Na", "she", "9", "Mary Li", "Na Li")
     docs = table(spark, DOCS, [(1, f"Question {short}"), (2, long), (3, muddled)])
-    benchmark = table(spark, "item_id bigint, text string", [(1, short), (2, long)])
-    leaks = tuples_of(find_leaks(docs, benchmark), "doc_id", "item_id", "reparameterized")
-    assert leaks == [(1, 1, False), (1, 2, True), (2, 1, True), (2, 2, False)]
+    for items, expected in [
+        ([(1, short)], [(1, 1, 1, False), (2, 1, 1, True)]),
+        ([(2, long)], [(1, 2, 1, True), (2, 2, 1, False)]),
+        ([(1, short), (2, long)], [(1, 1, 2, False), (2, 2, 2, False)]),
+    ]:
+        leaks = find_leaks(docs, table(spark, "item_id bigint, text string", items))
+        assert tuples_of(leaks, "doc_id", "item_id", "n_items", "reparameterized") == expected
 
 
 def test_questions_that_are_mostly_slots_are_found_with_other_values(spark):
@@ -74,7 +85,7 @@ def test_questions_that_are_mostly_slots_are_found_with_other_values(spark):
         1: "Ann drives 90 km in 3 hours. How far in 7 hours?",
         2: "try this: What is 20 percent of 350 euros? Show your work.",
         3: "Jo has 6 yen, Li won 7 pesos, Mo got 8 pesos, Pat has 9 pesos, Vi owes 10 pesos",
-        4: "Jo has 6 yen, Li won 7 pesos, Mo got 8 pesos, Pat has 9 pesos",
+        4: "Jo has 6 yen, Li won 7 pesos, Mo got 8 pesos, Pat has 9 pesos, Vi left",
         5: "Ann walks 90 km in 3 hours. How far in 7 hours?",
         6: "That is 20 percent of 350 euros.",
     }
@@ -82,7 +93,72 @@ def test_questions_that_are_mostly_slots_are_found_with_other_values(spark):
     benchmark = table(spark, "item_id bigint, text string", items.items())
     leaks = find_leaks(docs, benchmark)
     found = tuples_of(leaks, "doc_id", "item_id", "matched_words", "reparameterized")
-    assert found == [(1, 1, 12, True), (2, 2, 7, True), (3, 3, 20, True), (4, 3, 16, True)]
+    assert found == [(1, 1, 9, True), (2, 2, 5, True), (3, 3, 15, True), (4, 3, 13, True)]
+
+
+def test_signs_unknown_units_equal_numbers_and_common_words_as_names(spark):
+    # The questions are made up for the test.
+    swaps = {
+        "A shirt costs {} and is reduced by {}. What is the new price?": (
+            ["$20", "15%"],
+            ["35 euros", "10 percent"],
+        ),
+        "A train covers {} in {}. What is its speed?": (["120 km", "2 hours"], ["900 m", "30 s"]),
+        "{0} has {1} red boxes and {2} blue boxes. How many boxes does {0} have?": (
+            ["Tom", 3, 3],
+            ["Ann", 4, 7],
+        ),
+        "{0} has {1} apples and gives {2} to {3}. How many apples does {0} have left?": (
+            ["Will", 5, 2, "Ann"],
+            ["Raj", 9, 4, "Kim"],
+        ),
+        "When does car {} pass car {}?": ("AB", "XY"),
+        "Who wrote {}?": (["Moby Dick"], ["Moby Dick"]),
+    }
+    items, copies = ([text.format(*own[side]) for text, own in swaps.items()] for side in (0, 1))
+    benchmark = table(spark, "item_id bigint, text string", enumerate(items))
+    flagged = flag_contaminated(table(spark, DOCS, enumerate(copies)), benchmark)
+    expected = [*((n, n, "reparameterized") for n in range(5)), (5, 5, "short_item")]
+    assert tuples_of(flagged, "doc_id", "item_id", "leak_kind") == expected
+
+
+# Made-up templates: A and B are names, M is money, P a share, and U and V are amounts of u and v.
+TEMPLATES = [
+    "A coat costs {M} and is marked down by {P}. What is the price now?",
+    "{A} carries {U} to the mill and sells {U} to {B}. How many {u} does {A} still hold?",
+    "If a pump moves {U} in {V}, how long does it take to move {U}?",
+    "{A} lends {B} {M} at {P} interest. How much does {B} owe {A} after {V}?",
+    "The wire draws {U} when cold and {U} when warm. Find the change.",
+    "What is {P} of {M} rounded down?",
+]
+NAMES = ["Will", "Mary Jo", "Zoë", "O'Neil", "Raj", "May", "Li Na", "Jean-Luc", "Kim", "Bo"]
+UNITS = "m s g h amps furlongs stone bushels ohms Hz km/h kPa knots fathoms mol".split()
+MONEY = ["${}", "€{}", "₹{}", "{} €", "{}¢", "{} zloty", "{} kronor", "{} CHF", "{} dollars"]
+
+
+def filled(template, draw):
+    class Values(dict):
+        def __missing__(self, slot):
+            forms = {"M": MONEY, "P": ["{}%", "{} %", "{}‰", "{} pct", "{} per cent"]}
+            form = draw.choice(forms.get(slot) or ["{} " + self[slot.lower()]])
+            return form.format(draw.choice([3, 3, 12.5, "1,200", draw.randrange(1000)]))
+
+    return template.format_map(Values(zip("ABuv", draw.sample(NAMES, 2) + draw.sample(UNITS, 2))))
+
+
+def test_planted_copies_are_found_without_pairing_each_with_every_item(spark):
+    draw = Random(0)
+    items = [(n, filled(TEMPLATES[n % 6], draw)) for n in range(2004)]
+    leads = ["", "try this ", "Exercise: ", "see page 4 ", "Question "]
+    copies = [f"{leads[n % 5]}{filled(TEMPLATES[n % 6], draw)} {text_of(n, 9)}" for n, _ in items]
+    # These keep a template's words and values, but in another order.
+    decoys = [" ".join(draw.sample(words, len(words))) for words in map(str.split, copies)]
+    docs = table(spark, DOCS, enumerate(copies + decoys))
+    benchmark = table(spark, "item_id bigint, text string", items)
+
+    leaks = tuples_of(find_leaks(docs, benchmark), "doc_id", "item_id % 6", "n_items")
+    assert leaks == [(n, n % 6, 334) for n in range(2004)]
+    assert windows_of(docs, benchmark).count() < 30 * (len(items) + len(copies))
 
 
 def test_a_list_of_figures_counts_only_with_the_words_beside_it(spark):
@@ -104,17 +180,17 @@ def test_a_list_of_figures_counts_only_with_the_words_beside_it(spark):
     docs = table(spark, DOCS, texts.items())
     benchmark = table(spark, "item_id bigint, text string", items.items())
     assert tuples_of(find_leaks(docs, benchmark), "doc_id", "item_id") == [(1, 1), (3, 3)]
-    assert shared_windows(docs, benchmark, Overlap()).where("doc_id = 2").isEmpty()
+    assert windows_of(docs, benchmark).where("doc_id = 2").isEmpty()
 
 
 def test_a_slot_ends_with_its_sentence_or_text_wherever_a_long_text_is_cut(monkeypatch):
-    texts = [b"", b"Mary Jo Lee ran two hundred km. Ann. Bo saw 3 4 Cy", b"", b"Di Eve", b""]
-    types = [NAME, LITERAL, NUMBER, UNIT, NAME, NAME, LITERAL, NUMBER, NUMBER, NAME, NAME]
+    texts = [b"", b"Mary Jo Lee ran two hundred km. Ann. Bo saw 3 4, Cy", b"", b"Di Eve", b""]
+    types = [NAME, LITERAL, QUANTITY, NAME, NAME, LITERAL, QUANTITY, QUANTITY, NAME, NAME]
     _, whole = TemplateReader().read(texts)
     for stretch_chars in range(1, 60):
         monkeypatch.setattr(text_arrays, "STRETCH_CHARS", stretch_chars)
         _, cut = TemplateReader().read(texts)
-        assert (cut.types.tolist(), cut.offsets.tolist()) == (types, [0, 0, 10, 10, 11, 11])
+        assert (cut.types.tolist(), cut.offsets.tolist()) == (types, [0, 0, 9, 9, 10, 10])
         assert cut.values.tolist() == whole.values.tolist()
 
 
@@ -122,7 +198,7 @@ def test_only_the_leaking_rows_are_dropped(spark, no_broadcasts):
     docs = table(spark, DOCS, [case[:2] for case in CASES])
     clean = drop_contaminated(docs, table(spark, "item_id bigint, text string", ITEMS))
     assert clean.columns == docs.columns
-    assert_same_rows(tuples_of(clean, "doc_id", "text"), [c[:2] for c in CASES if c[3] is None])
+    assert_same_rows(tuples_of(clean, "doc_id", "text"), [c[:2] for c in CASES if c[3] in CLEAN])
 
 
 def test_a_stock_phrase_counts_toward_a_leak_but_pairs_no_document_with_every_item(spark):
@@ -137,7 +213,7 @@ def test_a_stock_phrase_counts_toward_a_leak_but_pairs_no_document_with_every_it
 
     leaks = tuples_of(find_leaks(docs, benchmark), "doc_id", "item_id", "matched_words")
     assert leaks == [(200, 7, 13), (202, 9, 18)]
-    pairs = tuples_of(shared_windows(docs, benchmark, Overlap()), "doc_id", "item_id")
+    pairs = tuples_of(windows_of(docs, benchmark), "doc_id", "item_id")
     assert set(pairs) == {(200, 7), (201, 7), (202, 9)}
 
 

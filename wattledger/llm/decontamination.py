@@ -1,17 +1,21 @@
 """Finding benchmark items in documents, also when their numbers, names and units were changed.
 
 Items and documents become templates, and their windows are joined by hash. The windows of one
-alignment then show which value the document puts in each of the item's slots. A re-parameterized
-question swaps values one for one; a text that only happens to be phrased alike does not.
+alignment then show which name or unit the document puts in each of the item's slots. A
+re-parameterized question swaps those one for one; a text that only happens to be phrased alike does
+not. Numbers prove nothing, since they are often equal by chance.
 
-Texts are also matched word for word, since a change of case hides which words are names.
+Items that have the same template and repeat their slots alike form a class, which is looked for
+once. Texts are also matched word for word, since a change of case hides which words are names.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +25,7 @@ from pyspark.sql import DataFrame
 from wattledger.functions.sql import exprs
 from wattledger.llm.bits import bit_array
 from wattledger.llm.tables import DOCUMENT_KEY, TEXT_KEY, stored, utf8, without
-from wattledger.llm.templates import LITERAL, Reading, TemplateReader
+from wattledger.llm.templates import LITERAL, NAME, QUANTITY, Reading, TemplateReader
 from wattledger.llm.text_arrays import as_lists, offsets_of, ranges, window_hashes
 from wattledger.operators.keyed import broadcast_if_small, keep_first, match
 from wattledger.session import checkpoint, checkpoint_observing
@@ -30,22 +34,24 @@ from wattledger.session import checkpoint, checkpoint_observing
 _MAX_SIEVE_BITS = 1 << 28
 _SIEVE_BITS_PER_WINDOW = 256
 
-# An item is looked for twice: as a template, and word for word.
-_ITEM_KEY = ("item_id", "item_key", "is_template", "item_words")
+# A class is looked for twice: as a template, and word for word.
+_ITEM_KEY = ("item_class", "is_template", "item_words")
 _WINDOWS = """
     id bigint, text_key bigint, n_words bigint, position bigint, window bigint,
-    words array<bigint>, types array<tinyint>, is_template boolean"""
+    words array<bigint>, referents array<bigint>, types array<tinyint>, is_template boolean"""
+_WORDING = "xxhash64(sort_array(collect_set(window))) AS wording"
 
 
 @dataclass(frozen=True)
 class Overlap:
     """What counts as a leak: `min_words` words of an item, or the whole of a shorter one.
 
-    Words count if they lie in a shared run of `window` words. Items of fewer than `shortest_item`
-    words are too unspecific to look for. `min_consistency` is the share of repeated slots that must
-    be filled consistently, unless the words are the item's own. In a template, a slot counts as one
-    word however many fill it. Slots alone would fit any table of figures or list of names, so a
-    whole template needs one literal word, and a partial match needs half a `window` of them.
+    Words count if they lie in a shared run of `window` words. An item of fewer than `shortest_item`
+    words is looked for word for word and reported apart, since `yes` would leak everywhere.
+    `min_consistency` is the share of repeated names and units that must be replaced consistently.
+    In a template, a slot counts as one word however many fill it. Slots alone would fit any table
+    of figures or list of names, so a template needs `shortest_item` words of which one is literal,
+    and a partial match needs half a `window` of literal words.
     """
 
     window: int = 8
@@ -55,43 +61,49 @@ class Overlap:
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
-    """One row per document (doc_id, text) and item of `benchmark` (item_id, text) that it leaks.
+    """One row per document (doc_id, text) and class of `benchmark` (item_id, text) that it leaks.
 
-    It has the document's key, item_id, `matched_words` and `item_words`, and whether any slot was
-    `reparameterized`. Null and empty texts leak nothing and cannot be leaked. Repeated rows count
-    once, null is an id like any other, and other columns are ignored. Texts of any length are
-    searched whole. If either table is empty, so is the result.
+    It has the document's key, the class's `n_items`, `matched_words` and `item_words`, whether any
+    slot was `reparameterized`, and whether the item `is_short`. Its item_id is the smallest of the
+    class that is quoted in full, or else of the whole class. Null and empty texts leak nothing and
+    cannot be leaked. Repeated rows count once, null is an id that ranks last, and other columns are
+    ignored. Texts of any length are searched whole. If either table is empty, so is the result.
     """
-    alignments = _alignments(_beside_words(shared_windows(docs, benchmark, overlap)))
-    # Figures in a list may repeat by chance, which must not clear the prose around them.
-    counted = """CASE
-        WHEN is_consistent THEN places
-        WHEN is_prose_consistent THEN array_union(prose_places, verbatim_places)
-        ELSE verbatim_places
-    END"""
-    is_changed = "slot -> slot.old != slot.new"
+    items = item_windows(benchmark, overlap)
+    windows = shared_windows(docs, items, overlap)
     leaks = (
-        alignments.selectExpr(
-            "*",
-            f"{_consistency('slots')} >= {overlap.min_consistency} AS is_consistent",
-            f"{_consistency('prose_slots')} >= {overlap.min_consistency} AS is_prose_consistent",
-        )
+        _alignments(_beside_words(windows))
+        .where(f"{_consistency('slots')} >= {overlap.min_consistency}")
+        .join(broadcast_if_small(_quotations(items)), ["item_class", "wording"], "left")
         .groupBy(*DOCUMENT_KEY, *_ITEM_KEY)
         .agg(
             *exprs(
-                f"size({_union(counted)}) AS matched_words",
-                f"size({_union(f'array_except({counted}, slots.place)')}) AS literal_words",
-                f"""bool_or(is_consistent AND exists(slots, {is_changed})
-                    OR is_prose_consistent AND exists(prose_slots, {is_changed}))
-                    AS reparameterized""",
+                f"size({_union('places')}) AS matched_words",
+                f"size({_union('array_except(places, slots.place)')}) AS literal_words",
+                "bool_or(array_contains(slots.is_changed, true)) AS reparameterized",
+                "min(quoted_id) AS quoted_id",
             )
         )
         .where(f"matched_words >= least(item_words, {overlap.min_words})")
         .where(f"matched_words = item_words OR 2 * literal_words >= {overlap.window}")
-        .drop("literal_words")
     )
-    pair, fullest = [*DOCUMENT_KEY, "item_id", "item_key"], "matched_words / item_words DESC"
-    return keep_first(leaks, pair, f"{fullest}, is_template").drop("item_key", "is_template")
+    fullest = "matched_words / item_words DESC, quoted_id NULLS LAST, is_template, item_words"
+    classes = (
+        items.select("item_class", "id", "text_key")
+        .distinct()
+        .groupBy("item_class")
+        .agg(*exprs("min(id) AS first_id", "count(*) AS n_items"))
+    )
+    best = keep_first(leaks, [*DOCUMENT_KEY, "item_class"], fullest)
+    return match(best, classes, ["item_class"]).selectExpr(
+        *DOCUMENT_KEY,
+        "coalesce(quoted_id, first_id) AS item_id",
+        "n_items",
+        "item_words",
+        "matched_words",
+        "reparameterized",
+        f"item_words < {overlap.shortest_item} AS is_short",
+    )
 
 
 def flag_contaminated(
@@ -99,15 +111,18 @@ def flag_contaminated(
 ) -> DataFrame:
     """One row per row of `docs`: whether it is `contaminated`, and what `find_leaks` found.
 
-    `item_id` is the item with the most matched words, and of several the smallest.
+    `n_items` counts the items that it leaks, and `item_id` is the one with the most matched words,
+    of several the smallest. Short items count only in `n_short_items`: a document with no others
+    is not contaminated, but has the `leak_kind` 'short_item'.
     """
     leaks = (
         find_leaks(docs, benchmark, overlap)
         .groupBy(*DOCUMENT_KEY)
         .agg(
             *exprs(
-                "count(*) AS n_items",
-                "max(matched_words / item_words) AS coverage",
+                "sum(n_items) FILTER (WHERE NOT is_short) AS n_items",
+                "sum(n_items) FILTER (WHERE is_short) AS n_short_items",
+                "max(matched_words / item_words) FILTER (WHERE NOT is_short) AS coverage",
                 "bool_or(reparameterized) AS reparameterized",
                 "min(struct(-matched_words, item_id)).item_id AS item_id",
             )
@@ -120,51 +135,67 @@ def flag_contaminated(
         "coalesce(n_items, 0) AS n_items",
         "coalesce(coverage, 0) AS coverage",
         "item_id",
-        """CASE reparameterized WHEN true THEN 'reparameterized' WHEN false THEN 'verbatim' END
-            AS leak_kind""",
+        """CASE
+            WHEN reparameterized THEN 'reparameterized'
+            WHEN n_items > 0 THEN 'verbatim'
+            WHEN n_short_items > 0 THEN 'short_item'
+        END AS leak_kind""",
+        "coalesce(n_short_items, 0) AS n_short_items",
     )
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
 ) -> DataFrame:
-    """The rows of `docs`, with all their columns, in which `find_leaks` finds nothing."""
-    return without(docs, find_leaks(docs, benchmark, overlap))
+    """The rows of `docs`, with all their columns, that `flag_contaminated` does not flag."""
+    return without(docs, find_leaks(docs, benchmark, overlap).where("NOT is_short"))
+
+
+def item_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
+    """The windows of all items, each with its item's `item_class`."""
+    texts, schema = _texts(benchmark, "item_id"), f"item_class bigint, {_WINDOWS}"
+    return checkpoint(texts.mapInArrow(partial(_item_windows, overlap), schema))
 
 
-def shared_windows(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    """The windows that a document shares with an item, with the item's `places` and `slots`.
+def shared_windows(docs: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame:
+    """The windows that a document shares with a class of `items`, with its `places` and `slots`.
 
     A stock phrase may open thousands of items and stand in a third of all documents. Such windows
     are looked up only for the pairs that another window has brought together, which loses no leak.
     So are windows of nothing but slots.
     """
-    items, found = checkpoint_observing(
-        _texts(benchmark, "item_id").mapInArrow(partial(_item_windows, overlap), _WINDOWS),
+    known, found = checkpoint_observing(
+        _known_windows(items, overlap.min_words),
         n_windows="count(*)",
-        widths="array_join(collect_set(size(words)), ' ')",
+        widths="array_join(collect_set(size(places)), ' ')",
     )
     widths = [int(width) for width in found["widths"].split()]
-    sieve = docs.sparkSession.sparkContext.broadcast(_sieve(items, found["n_windows"]))
+    sieve = docs.sparkSession.sparkContext.broadcast(_sieve(known, found["n_windows"]))
     suspects = stored(
         _texts(docs, "doc_id")
         .mapInArrow(partial(_suspect_windows, widths, sieve), _WINDOWS)
         .withColumnRenamed("id", "doc_id")
         .drop("n_words", "types", "is_template")
     )
-    known = checkpoint(_known_windows(items, overlap.min_words))
     specific = match(suspects, broadcast_if_small(known.where("NOT is_stock")), ["window"])
     stock = broadcast_if_small(known.where("is_stock"))
     wanted = match(specific.select(*DOCUMENT_KEY, *_ITEM_KEY).distinct(), stock, _ITEM_KEY)
-    slots = f"""array_compact(transform(old_types, (type, i) -> IF(type = {LITERAL}, NULL,
-        struct(place + i AS place, old_words[i] AS old, words[i] AS new))))"""
-    return specific.unionByName(match(suspects, wanted, [*DOCUMENT_KEY, "window"])).selectExpr(
-        *DOCUMENT_KEY,
-        *_ITEM_KEY,
-        "position - place AS shift",
-        "places",
-        "words = old_words AS is_verbatim",
-        f"{slots} AS slots",
+    slots = f"""array_compact(transform(old_types, (type, i) -> IF(type < {QUANTITY}, NULL, struct(
+        place + i AS place,
+        old_referents[i] AS old,
+        referents[i] AS new,
+        old_words[i] != words[i] AS is_changed))))"""
+    return (
+        specific.unionByName(match(suspects, wanted, [*DOCUMENT_KEY, "window"]))
+        .where(f"old_types[0] != {LITERAL} OR old_referents[0] = referents[0]")
+        .selectExpr(
+            *DOCUMENT_KEY,
+            *_ITEM_KEY,
+            "position - place AS shift",
+            "window",
+            "places",
+            f"{slots} AS slots",
+        )
     )
 
 
@@ -173,26 +204,27 @@ def _texts(rows: DataFrame, id_column: str) -> DataFrame:
 
 
 def _known_windows(items: DataFrame, min_words: int) -> DataFrame:
-    """The distinct windows of the `items`, and whether each `is_stock` for its item.
+    """Each class's windows, with the values of its first item, and whether each `is_stock`.
 
-    Those are the item's commonest windows in the benchmark, as far as they cover too few of its
+    Those are the class's commonest windows in the benchmark, as far as they cover too few of its
     words to make a leak by themselves. Windows of nothing but slots rank as the commonest of all,
     and are always stock, since every leak has a window with a literal word.
     """
-    known = items.selectExpr(
+    alike = ["item_class", "is_template", "n_words", "position", "window"]
+    known = keep_first(items, alike, "id NULLS LAST, text_key").selectExpr(
         "window",
-        "id AS item_id",
-        "text_key AS item_key",
+        "item_class",
         "is_template",
         "n_words AS item_words",
         "position AS place",
         "sequence(position, position + size(words) - 1) AS places",
         "words AS old_words",
+        "referents AS old_referents",
         "types AS old_types",
-    ).distinct()
+    )
     counted = match(known, known.groupBy("window").agg(*exprs("count(*) AS uses")), ["window"])
     enough = f"int(least(item_words, {min_words}))"
-    is_all_slots = f"NOT array_contains(old_types, {LITERAL})"
+    is_all_slots = f"array_min(old_types) >= {QUANTITY}"
     uses = f"IF({is_all_slots}, double('infinity'), uses) AS uses"
     bars = (
         counted.selectExpr(*_ITEM_KEY, uses, "explode(places) AS place")
@@ -224,18 +256,21 @@ def _beside_words(windows: DataFrame) -> DataFrame:
 def _alignments(windows: DataFrame) -> DataFrame:
     """Merge the windows that lay an item over a document at one shift.
 
-    The lists hold places of the item, so its length bounds them. Prose is what lies in windows
-    that are at most half slots.
+    The lists hold places of the item, so its length bounds them.
     """
-    is_prose = "2 * size(slots) <= size(places)"
     return windows.groupBy(*DOCUMENT_KEY, *_ITEM_KEY, "shift").agg(
-        *exprs(
-            f"{_union('places')} AS places",
-            f"{_union('IF(is_verbatim, places, NULL)')} AS verbatim_places",
-            f"{_union('slots')} AS slots",
-            f"{_union(f'IF({is_prose}, places, NULL)')} AS prose_places",
-            f"{_union(f'IF({is_prose}, slots, NULL)')} AS prose_slots",
-        )
+        *exprs(f"{_union('places')} AS places", f"{_union('slots')} AS slots", _WORDING)
+    )
+
+
+def _quotations(items: DataFrame) -> DataFrame:
+    """The `wording` of the alignment in which an item is quoted in full, and its `quoted_id`."""
+    return (
+        items.where("NOT is_template")
+        .groupBy("item_class", "id", "text_key")
+        .agg(*exprs(_WORDING))
+        .groupBy("item_class", "wording")
+        .agg(*exprs("min(id) AS quoted_id"))
     )
 
 
@@ -244,9 +279,9 @@ def _union(arrays: str) -> str:
 
 
 def _consistency(slots: str) -> str:
-    """Of the slots that repeat a value on either side, the share that repeat it on both."""
+    """Of the slots that repeat a name or unit on either side, the share that repeat it on both."""
     # A slot that opens an item may have taken in the word before it, as in `Question Tom buys`.
-    later = f"filter({slots}, slot -> slot.place > 0)"
+    later = f"filter({slots}, slot -> slot.place > 0 AND slot.old != 0 AND slot.new != 0)"
 
     def repeats(value: str) -> str:
         return f"(size({later}) - size(array_distinct(transform({later}, slot -> {value}))))"
@@ -275,38 +310,61 @@ def _passing(sieve: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 
 def _item_windows(overlap: Overlap, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch, reading in _readings(batches):
-        lengths = np.diff(reading.offsets)
-        n_literals = np.diff(offsets_of(reading.types == LITERAL)[reading.offsets])
-        is_specific = (lengths >= overlap.shortest_item) & (n_literals > 0)
-        widths = np.where(is_specific, np.minimum(lengths, overlap.window), 0)
-        for width in np.unique(widths[widths > 0]).tolist():
-            chosen = widths == width
-            starts = ranges(reading.offsets[:-1][chosen], lengths[chosen] - width + 1)
-            yield _window_rows(batch, reading, width, starts, window_hashes(reading.tokens, width))
+    reader = TemplateReader()
+    for batch in filter(len, batches):
+        verbatim, template = reader.read(batch["text"].to_pylist())
+        n_literals = np.diff(offsets_of(template.types < QUANTITY)[template.offsets])
+        is_specific = (np.diff(template.offsets) >= overlap.shortest_item) & (n_literals > 0)
+        classes = [_class_of(template if own else verbatim, n) for n, own in enumerate(is_specific)]
+        keys = batch.select(["id", "text_key"]).add_column(0, "item_class", pa.array(classes))
+        for reading, is_wanted in [(verbatim, True), (template, is_specific)]:
+            lengths = np.diff(reading.offsets)
+            widths = np.minimum(lengths, overlap.window) * is_wanted
+            for width in np.unique(widths[widths > 0]).tolist():
+                firsts = reading.offsets[:-1][widths == width]
+                starts = ranges(firsts, lengths[widths == width] - width + 1)
+                hashes = window_hashes(reading.tokens, width)
+                yield _window_rows(keys, reading, width, starts, hashes)
+                if reading.is_template:
+                    yield from _other_openings(keys, reading, width, firsts)
+
+
+def _class_of(reading: Reading, item: int) -> int:
+    """A hash of an item's tokens, and of which of its slots have the same referent."""
+    own, seen = slice(*reading.offsets[item : item + 2]), {}
+    referents = enumerate(reading.referents[own][reading.types[own] >= QUANTITY].tolist())
+    pattern = np.array([seen.setdefault(value, n) if value else n for n, value in referents])
+    digest = hashlib.blake2b(reading.tokens[own].tobytes() + pattern.tobytes(), digest_size=8)
+    return int.from_bytes(digest.digest(), signed=True)
+
+
+def _other_openings(
+    keys: pa.RecordBatch, reading: Reading, width: int, firsts: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """Quoted in mid-sentence, an item's first word reads as a name, or after a number as a unit."""
+    for other in (NAME, QUANTITY):
+        tokens = reading.tokens.copy()
+        tokens[firsts] = other
+        changed = firsts[reading.types[firsts] != other]
+        yield _window_rows(keys, reading, width, changed, window_hashes(tokens, width))
 
 
 def _suspect_windows(
     widths: Sequence[int], sieve: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Every window of the documents that passes the sieve. The others cannot join."""
-    for batch, reading in _readings(batches):
-        for width in widths:
-            hashes = window_hashes(reading.tokens, width)
-            yield _window_rows(batch, reading, width, _passing(sieve.value, hashes), hashes)
-
-
-def _readings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Reading]]:
     reader = TemplateReader()
     for batch in batches:
-        for reading in reader.read(batch["text"].to_pylist()):
-            yield batch, reading
+        keys = batch.select(["id", "text_key"])
+        for reading, width in product(reader.read(batch["text"].to_pylist()), widths):
+            hashes = window_hashes(reading.tokens, width)
+            yield _window_rows(keys, reading, width, _passing(sieve.value, hashes), hashes)
 
 
 def _window_rows(
-    batch: pa.RecordBatch, reading: Reading, width: int, starts: np.ndarray, hashes: np.ndarray
+    keys: pa.RecordBatch, reading: Reading, width: int, starts: np.ndarray, hashes: np.ndarray
 ) -> pa.RecordBatch:
-    """A row for each window from one of `starts` that ends within its own text."""
+    """A row for each window from one of `starts` that ends within its text, with its `keys`."""
     owners = np.searchsorted(reading.offsets, starts, side="right") - 1
     is_whole = starts + width <= reading.offsets[owners + 1]
     starts, owners = starts[is_whole], owners[is_whole]
@@ -314,12 +372,12 @@ def _window_rows(
     offsets = np.arange(len(starts) + 1) * width
     return pa.record_batch(
         {
-            "id": batch["id"].take(owners),
-            "text_key": batch["text_key"].take(owners),
+            **dict(zip(keys.column_names, keys.take(owners).columns)),
             "n_words": np.diff(reading.offsets)[owners],
             "position": starts - reading.offsets[owners],
             "window": hashes[starts].view(np.int64),
             "words": as_lists(reading.values[members], offsets),
+            "referents": as_lists(reading.referents[members], offsets),
             "types": as_lists(reading.types[members].astype(np.int8), offsets),
             "is_template": np.full(len(starts), reading.is_template),
         }

@@ -1,9 +1,8 @@
-"""Texts as templates: words, with typed placeholders where numbers, units and names stood.
+"""Texts as templates: words, with typed placeholders where quantities and names stood.
 
-A word's type depends on nothing but the word, so a passage has the same template wherever it is
-quoted. Any capitalized word that is not a common function word counts as a name. A run of words
-of one type, such as `Mary Jane` or `twenty-five`, is one slot, so that a value may be swapped for a
-longer one.
+A quantity is a number with its sign or unit, so `$20`, `35 euros` and `twenty-five zloty` are one
+slot each. A unit need not be known: it is whatever a number without a sign counts. A name is a run
+of capitalized words, except for a common function word that opens a sentence.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from typing import NamedTuple
 import numpy as np
 
 from wattledger.llm.text_arrays import (
+    APART,
     CAPITAL,
     DIGIT,
     SPACED,
@@ -24,13 +24,16 @@ from wattledger.llm.text_arrays import (
     offsets_of,
 )
 
-LITERAL, NUMBER, UNIT, NAME, _PRONOUN = range(5)
+# Types of token. The last two are slots.
+LITERAL, PRONOUN, QUANTITY, NAME = range(4)
+# What the word lists say of a word.
+_UNLISTED, _FUNCTION, _PRONOUN, _NUMBER, _UNIT = range(5)
 
-# English words for numbers.
+# English words for numbers, and others that a unit follows.
 _NUMBER_WORDS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
     sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety
-    hundred thousand million billion dozen
+    hundred thousand million billion dozen many per square cubic
 """.split()
 
 # Units of length, mass, volume, time and money whose plural adds an s.
@@ -47,14 +50,15 @@ _OTHER_UNITS = """
     inch inches foot feet yen percent mm cm km ft yd mi mg kg oz ml mph kph kwh usd eur gbp
 """.split()
 
-# English words that are capitalized because they open a sentence.
+# English words that are neither a unit nor, at the start of a sentence, a name.
 _FUNCTION_WORDS = """
     a an the this that these those each every all some any no both there
     i you he she it we they my your his her its our their
     what which who whom whose when where why how
     and but or so if then because since while although after before
-    in on at by for from of to with as during
-    is are was were do does did has have had can could will would should
+    in on at by for from of to with as during into over off out
+    plus minus times divided multiplied more less fewer than
+    is are was were do does did has have had can could would should
     find calculate compute determine solve suppose assume given let
 """.split()
 
@@ -66,6 +70,7 @@ class Reading(NamedTuple):
     """The tokens of several texts, in order."""
 
     values: np.ndarray  # The hash of each token's words.
+    referents: np.ndarray  # The same without numbers and plurals: a name or unit, else 0.
     types: np.ndarray
     tokens: np.ndarray  # What must be equal for a match: a literal word, or the type of a slot.
     offsets: np.ndarray  # Where each text starts, and where the last one ends.
@@ -79,14 +84,14 @@ class TemplateReader:
         self._reader = TextReader()
         units = [*_REGULAR_UNITS, *(f"{unit}s" for unit in _REGULAR_UNITS), *_OTHER_UNITS]
         lexicon = (
-            dict.fromkeys(_FUNCTION_WORDS, LITERAL)
+            dict.fromkeys(_FUNCTION_WORDS, _FUNCTION)
             | dict.fromkeys(_PRONOUNS, _PRONOUN)
-            | dict.fromkeys(_NUMBER_WORDS, NUMBER)
-            | dict.fromkeys(units, UNIT)
+            | dict.fromkeys(_NUMBER_WORDS, _NUMBER)
+            | dict.fromkeys(units, _UNIT)
         )
         hashes = self._reader.words([word.encode() for word in lexicon]).hashes
         order = np.argsort(hashes)
-        self._hashes, self._types = hashes[order], np.array(list(lexicon.values()))[order]
+        self._hashes, self._roles = hashes[order], np.array(list(lexicon.values()))[order]
         # Few words are in the lexicon, and a hash's last 16 bits rule out nearly all others.
         self._endings = np.zeros(1 << 16, bool)
         self._endings[hashes.astype(np.uint16)] = True
@@ -94,31 +99,50 @@ class TemplateReader:
     def read(self, texts: Sequence[bytes]) -> tuple[Reading, Reading]:
         """The `texts` word for word, and as templates. The two readings share no token."""
         words = self._reader.words(texts, split_numbers=True)
-        offsets, types = offsets_of(words.counts), self._word_types(words)
-        verbatim = Reading(words.hashes, np.full_like(types, LITERAL), words.hashes, offsets, False)
+        offsets, hashes = offsets_of(words.counts), words.hashes
+        plain = np.full(len(hashes), LITERAL, np.uint8)
+        verbatim = Reading(hashes, np.zeros_like(hashes), plain, hashes, offsets, False)
 
-        goes_on = _continues_slot(words, types, offsets)
+        words.joints[offsets[offsets < len(hashes)]] = APART
+        types, goes_on, is_number = _word_types(words, self._listed_roles(words))
         later = np.flatnonzero(goes_on)
-        values, types = words.hashes[~goes_on], types[~goes_on]
-        np.add.at(values, later - np.arange(len(later)) - 1, mix(words.hashes[later]))
+        slots = later - np.arange(len(later)) - 1
+        stems = words.stems * ~is_number
+        values, referents, types = hashes[~goes_on], stems[~goes_on], types[~goes_on]
+        np.add.at(values, slots, mix(hashes[later]))
+        np.add.at(referents, slots, np.where(types[slots] == NAME, mix(stems[later]), stems[later]))
         tokens = np.where(types == LITERAL, ~values, types)
-        types[types == _PRONOUN] = LITERAL
-        return verbatim, Reading(values, types, tokens, offsets - later.searchsorted(offsets), True)
+        offsets = offsets - later.searchsorted(offsets)
+        return verbatim, Reading(values, referents, types, tokens, offsets, True)
 
-    def _word_types(self, words: Words) -> np.ndarray:
-        types = np.full(len(words.hashes), LITERAL, np.uint8)
-        types[words.kinds == CAPITAL] = NAME
-        types[words.kinds == DIGIT] = NUMBER
+    def _listed_roles(self, words: Words) -> np.ndarray:
+        roles = np.full(len(words.hashes), _UNLISTED, np.uint8)
         maybe = np.flatnonzero(self._endings.take(words.hashes.astype(np.uint16)))
         entries = np.searchsorted(self._hashes, words.hashes[maybe]) % len(self._hashes)
         is_listed = self._hashes[entries] == words.hashes[maybe]
-        types[maybe[is_listed]] = self._types[entries[is_listed]]
-        return types
+        roles[maybe[is_listed]] = self._roles[entries[is_listed]]
+        return roles
 
 
-def _continues_slot(words: Words, types: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Whether each word is of one value with the word before. `3 4` are two, but `3/4` is one."""
-    is_close = (words.joints == TIED) | (words.joints == SPACED) & (words.kinds != DIGIT)
-    goes_on = is_close & (types == np.roll(types, 1)) & (types != LITERAL) & (types != _PRONOUN)
-    goes_on[offsets[offsets < len(types)]] = False
-    return goes_on
+def _word_types(words: Words, roles: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word's type, whether it is of one slot with the word before, and whether it is a number.
+
+    `3 4` are two slots, but `3/4` and `90 km/h` are one.
+    """
+
+    def follows(is_so: np.ndarray) -> np.ndarray:
+        return np.roll(is_so, 1) & is_close
+
+    is_digit, is_capital = words.kinds == DIGIT, words.kinds == CAPITAL
+    is_tied, is_spaced = words.joints == TIED, words.joints == SPACED
+    is_close = is_tied | is_spaced & ~is_digit
+    is_number = is_digit | (roles == _NUMBER)
+    is_quantity = is_number | (roles == _UNIT)
+    is_quantity |= follows(is_number & ~words.signed) & (is_capital | (roles == _UNLISTED))
+    is_quantity |= follows(is_quantity) & is_tied
+    is_name = is_capital & (roles == _UNLISTED)
+
+    types = np.where(roles == _PRONOUN, np.uint8(PRONOUN), np.uint8(LITERAL))
+    types[is_name | is_capital & is_spaced] = NAME
+    types[is_quantity] = QUANTITY
+    return types, is_quantity & follows(is_quantity) | is_name & follows(is_name), is_number

@@ -44,6 +44,9 @@ class Words(NamedTuple):
     hashes: np.ndarray
     kinds: np.ndarray  # Of each word's first character.
     joints: np.ndarray  # With the word before, even if that is of another text.
+    # Only where numbers are split: the hash without a final s, and whether a sign goes with it.
+    stems: np.ndarray
+    signed: np.ndarray
     counts: np.ndarray  # Per text.
 
 
@@ -73,20 +76,30 @@ class TextReader:
     def words(self, texts: Sequence[bytes], split_numbers: bool = False) -> Words:
         """The runs of letters and digits, hashed without regard to case.
 
-        With `split_numbers`, `1,250.5km` is the two words `1,250.5` and `km`.
+        With `split_numbers`, `1,250.5km` is the two words `1,250.5` and `km`, and a currency,
+        percent or degree sign is not taken for punctuation.
         """
         hashes, kinds = [np.empty(0, np.uint64)], [np.empty(0, np.uint8)]
         joints, followers = [np.empty(0, np.uint8)], np.zeros(1, np.uint32)
+        stems, signed = [np.empty(0, np.uint64)], [np.empty(0, bool)]
         counts = np.zeros(len(texts), np.int64)
         for stretch in self.stretches(texts):
-            starts, ends = _word_bounds(stretch, split_numbers)
-            hashes.append(_span_hashes(stretch.folded, starts, ends))
+            points, (starts, ends) = stretch.folded, _word_bounds(stretch, split_numbers)
             kinds.append(stretch.kinds[starts])
-            followers = np.append(followers[-1], stretch.folded[ends])
-            joints.append(_joints(followers[:-1], stretch.folded[starts - 1]))
+            cuts = [ends]
+            if split_numbers:
+                cuts.append(np.maximum(ends - (points[ends - 1] == ord("s")), starts + 1))
+            for found, spans in zip((hashes, stems), _span_hashes(points, starts, np.array(cuts))):
+                found.append(spans)
+            if split_numbers:
+                has_sign, ends = _with_signs(points, starts, ends, kinds[-1] == DIGIT)
+                signed.append(has_sign)
+            followers = np.append(followers[-1], points[ends])
+            joints.append(_joints(followers[:-1], points[starts - 1]))
+            joints[-1][1:][starts[1:] == ends[:-1]] = TIED
             firsts = np.searchsorted(starts, stretch.offsets)
             np.add.at(counts, stretch.owners, np.diff(firsts, append=len(starts)))
-        return Words(*map(np.concatenate, (hashes, kinds, joints)), counts)
+        return Words(*map(np.concatenate, (hashes, kinds, joints, stems, signed)), counts)
 
     def _stretch(self, pieces: list[str], owners: list[int]) -> Stretch:
         points = np.frombuffer(f" {'  '.join(pieces)} ".encode("utf-32-le"), np.uint32)
@@ -203,6 +216,22 @@ def _word_bounds(stretch: Stretch, split_numbers: bool) -> tuple[np.ndarray, np.
     return breaks[is_inside[breaks]], breaks[is_inside[breaks - 1]]
 
 
+def _with_signs(
+    points: np.ndarray, starts: np.ndarray, ends: np.ndarray, is_number: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Which words are numbers with a sign beside them, and their ends with the sign taken in."""
+    numbers = np.flatnonzero(is_number)
+    beside = points.take([starts[numbers] - 1, ends[numbers], ends[numbers] + 1], mode="clip")
+    characters = map(chr, np.unique(beside).tolist())
+    signs = [ord(c) for c in characters if c in "%‰°" or unicodedata.category(c) == "Sc"]
+    before, after, one_further = np.isin(beside, signs)
+    after_space = one_further & (beside[1] == ord(" ")) & ~before
+    has_sign, ends = np.zeros(len(ends), bool), ends.copy()
+    has_sign[numbers] = before | after | after_space
+    ends[numbers] += after + 2 * after_space
+    return has_sign, ends
+
+
 def _joints(firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
     """The kind of each gap between words, from its first and last character."""
     joints = np.full(len(firsts), APART, np.uint8)
