@@ -49,6 +49,14 @@ def test_a_job_runs_from_the_command_line(spark, fleet_dir, tmp_path):
     assert set(pq.read_table(tmp_path / "verdicts")["verdict"].to_pylist()) == {"allow", "block"}
 
 
+def test_a_blocklist_can_be_given_as_files(spark, fleet_dir, tmp_path):
+    (tmp_path / "list.txt").write_text("com\nnet\norg\n")
+    folders = ["--data-dir", fleet_dir, "--save-to", str(tmp_path / "verdicts")]
+    main(["url_verdicts", *folders, "--list-dir", str(tmp_path / "list.txt")])
+    verdicts = pq.read_table(tmp_path / "verdicts").to_pylist()
+    assert {row["verdict"] for row in verdicts if row["rule"] is None} == {"block"}
+
+
 def test_empty_tables_give_empty_results(spark, tmp_path):
     for name, schema in SCHEMAS.items():
         pq.write_table(arrow_table(schema, []), tmp_path / f"{name}.parquet")

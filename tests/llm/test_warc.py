@@ -1,4 +1,5 @@
 import gzip
+import hashlib
 import io
 import json
 import zipfile
@@ -7,10 +8,10 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 
-from tests.builders import frame
+from tests.builders import frame, landed_rows
 from tests.compare import assert_same_rows, tuples_of
 from tests.llm.corpus import PAGES, table, text_of
-from wattledger.llm import warc_reader
+from wattledger.llm import jobs, warc_reader
 from wattledger.llm.warc_writer import write_packages
 from wattledger.llm.zip_directory import ArchiveError, list_members, member_lines
 
@@ -114,3 +115,13 @@ def test_a_damaged_directory_is_an_error(content):
 def test_a_record_that_cannot_be_read_is_never_skipped(spark, tmp_path, options, message):
     with pytest.raises(Exception, match=message):
         read(spark, tmp_path, package(**options))
+
+
+def test_the_job_describes_each_page_as_comparing_all_payloads_does(spark, fleet_dir):
+    payloads = {page["page_id"]: page["html"].encode() for page in landed_rows(fleet_dir, "pages")}
+    expected = []
+    for page_id, payload in payloads.items():
+        last = max(other for other in payloads if payloads[other] == payload)
+        kind = ("revisit", last) if len(payload) >= 1000 and last != page_id else ("response", None)
+        expected.append((page_id, len(payload), hashlib.sha1(payload).hexdigest(), *kind))
+    assert_same_rows(tuples_of(jobs.archived_pages(spark, fleet_dir)), expected)

@@ -14,6 +14,8 @@ JOBS = {
     for name, job in vars(jobs).items()
     if inspect.isfunction(job) and job.__module__ == jobs.__name__
 }
+# Further parameters that some jobs have.
+_FOLDERS = ("model_dir", "list_dir", "tokenizer_dir", "token_dir")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -27,8 +29,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("--data-dir", required=True, help="folder of the corpus tables")
     parser.add_argument("--save-to", required=True, help="new folder for the result")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    for name in _FOLDERS:
+        users = (job for job in JOBS if name in inspect.signature(JOBS[job]).parameters)
+        parser.add_argument(f"--{name.replace('_', '-')}", help=f"for {', '.join(users)}")
     options = parser.parse_args(arguments)
-    result = JOBS[options.job](build_session(options.master), options.data_dir)
+    given = {name: folder for name in _FOLDERS if (folder := getattr(options, name))}
+    if not given.keys() <= inspect.signature(JOBS[options.job]).parameters.keys():
+        parser.error(f"{options.job} does not take these folders")
+    result = JOBS[options.job](build_session(options.master), options.data_dir, **given)
     result.write.parquet(options.save_to)
 
 

@@ -131,7 +131,8 @@ def decode(parents: Sequence[int], margins: Sequence[float]) -> list[bool]:
     """The choice of nodes with the greatest sum of margins that contradicts itself nowhere.
 
     A kept node's parent is kept, and a kept node with children keeps at least one of them. Parents
-    come before their children, and a root is its own parent.
+    come before their children, and a root is its own parent. On a tie, a node that gains nothing is
+    dropped, and of equal children the first is the one kept.
     """
     gains = list(margins)
     best_child: dict[int, int] = {}

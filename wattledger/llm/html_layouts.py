@@ -44,6 +44,9 @@ class _Page:
     def html(self) -> str:
         if self._chance(0.04):
             return self._some(self._title, share=0.4) + self._body()
+        if self._semantic_share == 1 and self._chance(0.3):
+            top = self._some(self._menu, self._advert if self._named_share else self._header)
+            return top + self._part("content", self._title() + self._body()) + self._footer()
         # Without names, nothing would tell the prose of a page without an article from one.
         is_blank = self._named_share == 1 and self._chance(0.15)
         share = self._random.choice([0.2, 0.7] if is_blank else [0.2, 0.7, 0.7, 0.7])
@@ -62,6 +65,8 @@ class _Page:
     def _article(self) -> str:
         title = self._title() if self._chance(0.85) else ""
         body = "" if title and self._named_share == 1 and self._chance(0.05) else self._body()
+        if body and self._chance(0.2):
+            body += self._repeat(self._section, 1, 5)
         if self._chance(0.25):
             body = self._part("content", body, plain=True)
         elif self._chance(0.05):
@@ -97,6 +102,10 @@ class _Page:
             blocks = [f"<{tag}>{group}</{tag}>" for group in groups]
         return "".join(blocks)
 
+    def _section(self) -> str:
+        heading = self._main("h2", self._words(1, 4))
+        return f"<section>{heading}{self._repeat(lambda: self._paragraph('p'), 1, 3)}</section>"
+
     def _paragraph(self, style: str) -> str:
         most_words = self._random.choice([4, 15, 60, 60, 150, 300])
         text = self._words(1, most_words * self._wordiness, stop=0.9)
@@ -196,7 +205,8 @@ class _Page:
         if self._chance(0.4):
             endings = self._random.choice([["content"], NEUTRAL_WORDS, _FILLER, _FILLER])
             name += f"-{self._random.choice(endings)}"
-        return f'<div class="{name}">{inner}</div>'
+        tag = "section" if self._chance(0.3 * self._semantic_share) else "div"
+        return f'<{tag} class="{name}">{inner}</{tag}>'
 
     def _wrap(self, inner: str) -> str:
         while self._chance(0.4):

@@ -1,7 +1,8 @@
 """Pages as trees of block elements, whose leaves are the blocks of visible text.
 
 Markup is read leniently and in one pass: end tags may be missing or stray, and a page may stop
-anywhere. A line break ends a block. Inline elements make no nodes, but mark the text within them.
+anywhere. A line break ends a block. Inline elements make no nodes, but mark the text within them,
+and one that is outright an advert is left out, so that its paragraph stays in one piece.
 """
 
 from __future__ import annotations
@@ -24,8 +25,9 @@ FAMILIES = {
     "table": "table thead tbody tfoot tr",
     "quote": "blockquote pre figure figcaption",
     "landmark": "article main",
-    "box": """div section center details summary hgroup address header footer nav aside form
-        fieldset legend dialog""",
+    "section": "section",
+    "box": """div center details summary hgroup address header footer nav aside form fieldset legend
+        dialog""",
 }
 
 # What tag names, and the words of class, id and role attributes, say about an element's purpose.
@@ -65,6 +67,12 @@ _IGNORED = frozenset(
     "html head body area base col embed img input link meta param source track wbr".split()
 )
 _UNREAD = frozenset("template svg canvas object video audio select datalist button".split())
+# Elements that cannot hold one of their own kind, so that a second ends the first.
+_UNNESTED = frozenset({"a", "button", "select"})
+_ADVERT = HINT_BITS["advert"] | OUTRIGHT
+_COMMENT = HINT_BITS["comment"] | OUTRIGHT
+_HEADINGS = {_FAMILY_OF["h1"], _FAMILY_OF["h2"]}
+_CONTAINERS = {_FAMILY_OF[tag] for tag in ("article", "section", "div", "ul")}
 # The open elements that a start tag ends. Any block ends a paragraph.
 _ENDS = {
     "li": {"p", "li"},
@@ -75,7 +83,8 @@ _ENDS = {
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
-        | (script|style|title|textarea|noscript|iframe)(?=[\s>]).*?(?:</\1[^>]*>?|\Z)
+        | (script|textarea|noscript|iframe|(?:style|title)(?![^<>]*/>))(?=[\s>])
+            .*?(?:</\1[^>]*>?|\Z)
         | (/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?
         | [!?][^>]*>?)""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
@@ -85,6 +94,9 @@ _NAMING_ATTRIBUTES = frozenset({"class", "id", "role", "itemprop"})
 # Class names that tell of a state or a topic, and not of what the element is.
 _MODIFIER = re.compile(r"(?<![\w-])(?:has|with|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_COMMENTS_CAPTION = re.compile(
+    r"(\d+ |reader |user )?(comments?|replies)\W*(\d+\W*)?|leave a (comment|reply)", re.IGNORECASE
+)
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -117,13 +129,15 @@ class Forest:
 class _PageReader:
     def __init__(self, forest: Forest) -> None:
         self._forest = forest
-        # The open blocks as (tag, marks, number of open inline elements), and their nodes so far.
-        self._blocks = [("", 0, 1)]
+        # The open blocks as (tag, marks, number of open inline elements, attributes), and nodes.
+        self._blocks = [("", 0, 1, "")]
         self._nodes = [forest.add_node(None, _FAMILY_OF["div"], 0)]
         # The open inline elements as (tag, marks), each with the marks of those around it.
         self._inline = [("", 0)]
         self._n_open: Counter[str] = Counter()
         self._run: list[tuple[str, int]] = []
+        # The heading that announces comments, by the node that it stands in.
+        self._captions: dict[int, int] = {}
         forest.roots.append(self._nodes[0])
 
     def read(self, html: str) -> None:
@@ -149,21 +163,28 @@ class _PageReader:
             self._run.append((unescape(text), marks))
 
     def _open(self, tag: str, attributes: str) -> None:
-        marks = _TAG_MARKS.get(tag, 0) | (_attribute_marks(attributes) if attributes else 0)
-        if tag in _FAMILY_OF:
+        marks = _tag_marks(tag) | (_attribute_marks(attributes) if attributes else 0)
+        if marks and (self._n_open["pre"] or self._n_open["code"]):
+            # Names within code only colour it.
+            marks &= _HIDDEN
+        if _family(tag) is not None:
             while self._blocks[-1][0] in _ENDS.get(tag, ("p",)):
                 self._close_block()
             self._end_run()
-            self._blocks.append((tag, marks | self._blocks[-1][1] & _HIDDEN, len(self._inline)))
-        elif tag in _UNREAD and attributes.endswith("/"):
+            marks |= self._blocks[-1][1] & _HIDDEN
+            self._blocks.append((tag, marks, len(self._inline), attributes))
+        elif attributes.endswith("/") and (tag in _UNREAD or "-" in tag):
             return
         else:
-            marks |= _LINK if tag == "a" else _HIDDEN if tag in _UNREAD else 0
+            if tag in _UNNESTED and self._n_open[tag]:
+                self._close(tag)
+            is_unread = tag in _UNREAD or marks & _ADVERT == _ADVERT
+            marks |= _HIDDEN if is_unread else _LINK if tag == "a" else 0
             self._inline.append((tag, marks | self._inline[-1][1]))
         self._n_open[tag] += 1
 
     def _close(self, tag: str) -> None:
-        close_last = self._close_block if tag in _FAMILY_OF else self._close_inline
+        close_last = self._close_inline if _family(tag) is None else self._close_block
         while close_last() != tag:
             pass
 
@@ -174,7 +195,7 @@ class _PageReader:
 
     def _close_block(self) -> str:
         self._end_run(fills_block=len(self._nodes) < len(self._blocks))
-        tag, _, n_inline = self._blocks.pop()
+        tag, _, n_inline, _ = self._blocks.pop()
         del self._nodes[len(self._blocks) :]
         while len(self._inline) > n_inline:
             self._close_inline()
@@ -189,8 +210,11 @@ class _PageReader:
         text = " ".join("".join([piece for piece, _ in run]).split())
         if not text:
             return
-        for tag, marks, _ in self._blocks[len(self._nodes) :]:
-            self._nodes.append(forest.add_node(self._nodes[-1], _FAMILY_OF[tag], marks))
+        for tag, marks, *_ in self._blocks[len(self._nodes) :]:
+            if self._nodes[-1] in self._captions and _family(tag) in _CONTAINERS:
+                forest.hints[self._captions[self._nodes[-1]]] |= _COMMENT
+                marks = _COMMENT
+            self._nodes.append(forest.add_node(self._nodes[-1], _family(tag), marks))
         leaf = self._nodes[-1] if fills_block else forest.add_node(self._nodes[-1], 0, 0)
         forest.texts[leaf] = text
         for piece, marks in run:
@@ -198,12 +222,44 @@ class _PageReader:
                 share = min(len(piece.strip()) / len(text), 1.0)
                 forest.link_shares[leaf] += share if marks & _LINK else 0.0
                 forest.hints[leaf] |= marks & BOILERPLATE if share > 0.5 else 0
+        if forest.families[leaf] in _HEADINGS:
+            self._read_heading(leaf, text)
+
+    def _read_heading(self, heading: int, text: str) -> None:
+        """A heading may announce comments. An id made from any other names only a topic."""
+        parent = self._forest.parents[heading]
+        if _COMMENTS_CAPTION.fullmatch(text):
+            self._captions[parent] = heading
+            return
+        self._captions.pop(parent, None)
+        for depth in (-1, -2) if heading == parent + 1 else (-1,):
+            tag, marks, _, attributes = self._blocks[depth]
+            if marks & BOILERPLATE:
+                marks = _tag_marks(tag) | _attribute_marks(attributes, _words_of(text))
+                self._forest.hints[self._nodes[depth]] = marks
+
+
+def _tag_marks(tag: str) -> int:
+    """A custom element's name starts with that of its maker, as in `amp-ad`."""
+    return _name_marks(tag.partition("-")[2]) if "-" in tag else _TAG_MARKS.get(tag, 0)
+
+
+def _family(tag: str) -> int | None:
+    """None for an inline element. A custom one is a box if it is named as a margin of the page."""
+    is_box = "-" in tag and _tag_marks(tag) & _ADVERT == OUTRIGHT
+    return _FAMILY_OF.get("div" if is_box else tag)
+
+
+def _words_of(name: str) -> set[str]:
+    return set(map(str.lower, _NAME_WORD.findall(name)))
 
 
-def _attribute_marks(attributes: str) -> int:
+def _attribute_marks(attributes: str, topic: set[str] | None = None) -> int:
     marks = 0
     for spelled, value in _ATTRIBUTE.findall(attributes):
         name = spelled.lower()
+        if topic and name == "id" and _words_of(value) <= topic:
+            continue
         if name in _NAMING_ATTRIBUTES:
             for given_name in _MODIFIER.sub("", value).split():
                 marks |= _name_marks(given_name)

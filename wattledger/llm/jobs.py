@@ -7,11 +7,17 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattledger.folders import Location
 from wattledger.functions.sql import computed_once, is_in, literal
 from wattledger.llm import secret_scan, url_filter
 from wattledger.llm.decontamination import flag_contaminated
 from wattledger.llm.exact_dedup import exact_duplicates
-from wattledger.llm.html_extraction import extract_main_text, fit_extractor, training_pages
+from wattledger.llm.html_extraction import (
+    extract_main_text,
+    fit_extractor,
+    load_extractor,
+    training_pages,
+)
 from wattledger.llm.language_id import fit_languages, identify_languages
 from wattledger.llm.lexical_search import SearchIndex
 from wattledger.llm.line_dedup import remove_boilerplate
@@ -45,10 +51,12 @@ TOKENIZER_FILE, END_ID = "byte_bpe_50k.json", 2
 _IS_HELD_OUT = "crc32(binary(string(doc_id))) % 4 <=> 2"
 
 
-def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The article of every page, without the menus, adverts and comments around it."""
+def main_texts(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """The article of every page, by the model in `model_dir`, which is trained if it is absent."""
     pages = read_table(spark, data_dir, "pages")
-    return extract_main_text(pages, fit_extractor(training_pages(pages)))
+    if model_dir and Location(spark, model_dir).exists():
+        return extract_main_text(pages, load_extractor(spark, model_dir))
+    return extract_main_text(pages, fit_extractor(training_pages(pages), model_dir))
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,9 +88,12 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_classes(read_table(spark, data_dir, "documents"))
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every page, whether `URL_RULES` and `BLOCKED_DOMAINS` allow its URL."""
-    blocklist = spark.sql(f"SELECT explode({literal(BLOCKED_DOMAINS)}) AS key")
+def url_verdicts(spark: SparkSession, data_dir: str, list_dir: str | None = None) -> DataFrame:
+    """For every page, whether `URL_RULES` and the lines of the lists in `list_dir` allow it."""
+    if list_dir:
+        blocklist = spark.read.text(Location(spark, list_dir).pattern).selectExpr("value AS key")
+    else:
+        blocklist = spark.sql(f"SELECT explode({literal(BLOCKED_DOMAINS)}) AS key")
     return url_filter.judge_urls(read_table(spark, data_dir, "pages"), blocklist, URL_RULES)
 
 
