@@ -52,18 +52,23 @@ class PieceEncoder:
 
     def encode(self, batches: Sequence[pa.Array], end_id: int) -> Iterator[pa.ListArray]:
         """For each batch of texts, none of which is null, their ids followed by `end_id`."""
+        coded, firsts = self._coded_pieces(batches)
+        known = self._encode_distinct(coded.chunk(0).dictionary)
+        codes = pa.chunked_array(chunk.indices for chunk in coded.chunks)
+        for starts in firsts:
+            lists, codes = known.take(codes[: starts[-1]].combine_chunks()), codes[starts[-1] :]
+            offsets = lists.offsets.to_numpy()[starts]
+            ids = np.insert(lists.flatten().to_numpy(), offsets[1:], end_id)
+            yield as_lists(ids, offsets + np.arange(len(offsets)))
+
+    def _coded_pieces(self, batches: Sequence[pa.Array]) -> tuple[pa.ChunkedArray, list]:
+        """All pieces and a spare one, dictionary encoded, and per batch where its texts start."""
         pieces, firsts = [], []
         for data, text_offsets in map(from_strings, batches):
             cuts = self._cuts(data, text_offsets)
             pieces.append(as_strings(data, cuts))
             firsts.append(cuts.searchsorted(text_offsets))
-        coded = pa.chunked_array(pieces).dictionary_encode().combine_chunks()
-        known, codes = self._encode_distinct(coded.dictionary), coded.indices
-        for starts in firsts:
-            lists, codes = known.take(codes[: starts[-1]]), codes[starts[-1] :]
-            offsets = lists.offsets.to_numpy()[starts]
-            ids = np.insert(lists.flatten().to_numpy(), offsets[1:], end_id)
-            yield as_lists(ids, offsets + np.arange(len(offsets)))
+        return pa.chunked_array([*pieces, [""]]).dictionary_encode(), firsts
 
     def _cuts(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
         """Where pieces start, and where the last one ends.

@@ -30,7 +30,7 @@ from wattledger.operators.keyed import broadcast_if_small
 from wattledger.session import new_shared_folder
 
 # The text that a task holds and encodes at a time.
-_SLAB_BYTES = 96 << 20
+_SLAB_BYTES = 72 << 20
 
 _TOKENS = "doc_id bigint, shard int, first bigint, until bigint, ids array<int>"
 _MANIFEST = """
@@ -46,7 +46,7 @@ class Layout:
     """
 
     encoding: str = "dictionary"
-    shard_text_bytes: int = 80 << 20
+    shard_text_bytes: int = 64 << 20
     row_group_bytes: int = 16 << 20
     page_bytes: int = 256 << 10
     page_rows: int = 256
@@ -197,3 +197,5 @@ def _encode(
             written = bounds[-1]
             place = {"shard": pa.repeat(shard, len(ids)), "first": bounds[:-1], "until": bounds[1:]}
             yield pa.record_batch({"doc_id": doc_ids, **place, "ids": ids})
+    # The worker lives on, and Arrow's allocator would keep what this task has freed.
+    pa.default_memory_pool().release_unused()
