@@ -213,7 +213,8 @@ def test_a_stock_phrase_counts_toward_a_leak_but_pairs_no_document_with_every_it
 
     leaks = tuples_of(find_leaks(docs, benchmark), "doc_id", "item_id", "matched_words")
     assert leaks == [(200, 7, 13), (202, 9, 18)]
-    pairs = tuples_of(windows_of(docs, benchmark), "doc_id", "item_id")
+    classes = item_windows(benchmark, Overlap()).select("item_class", "id").distinct()
+    pairs = tuples_of(windows_of(docs, benchmark).join(classes, "item_class"), "doc_id", "id")
     assert set(pairs) == {(200, 7), (201, 7), (202, 9)}
 
 

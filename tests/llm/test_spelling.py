@@ -84,7 +84,8 @@ def test_grams_grow_only_where_they_are_frequent(spark):
     grams = [gram for gram, _, _ in dictionary.decompose("theaxyz", 7)]
     assert grams == ["^the", "thea", "hea", "ea", "ax", "xyz$", "yz$", "z$"]
     merged, needed = dictionary.lists_to_merge("theaxyz", 7)
-    assert ([gram for gram, _, _ in merged], needed) == (["thea", "ax"], 1)
+    # An edit of the a affects both rare grams, so one of the two frequent ones is merged too.
+    assert ([gram for gram, _, _ in merged], needed) == (["thea", "ax", "^the"], 1)
 
 
 @settings(max_examples=200, deadline=None)
