@@ -16,8 +16,8 @@ from wattledger.sources.landing import SCHEMAS
 _ORIGIN = ("snapshot_id", "row_id", "column_id", "cell_order")
 _SCHEMA = ", ".join([SCHEMAS["price_history"], *(f"{name} bigint" for name in _ORIGIN)])
 
-# A unit and date as one text that is never null, since a null-safe join cannot use buckets. The only
-# free text comes last, and leaves out its separator if it is null.
+# A unit and date as one text that is never null, since a null-safe join cannot use buckets.
+# The only free text comes last, and leaves out its separator if it is null.
 _PRICE_KEY = """concat_ws('|', portfolio_id, nvl(string(subplant), ''),
     nvl(string(price_start_date), ''), global_plant_code) AS price_key"""
 _BYTES_PER_BUCKET = 64 << 20
