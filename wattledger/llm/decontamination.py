@@ -26,13 +26,15 @@ from wattledger.functions.sql import exprs
 from wattledger.llm.bits import bit_array
 from wattledger.llm.tables import DOCUMENT_KEY, TEXT_KEY, stored, utf8, without
 from wattledger.llm.templates import LITERAL, NAME, QUANTITY, Reading, TemplateReader
-from wattledger.llm.text_arrays import as_lists, offsets_of, ranges, window_hashes
+from wattledger.llm.text_arrays import as_lists, in_slabs, offsets_of, ranges, window_hashes
 from wattledger.operators.keyed import broadcast_if_small, keep_first, match
 from wattledger.session import checkpoint, checkpoint_observing
 
 # The sieve sent to the tasks stops growing at 32 MB. A fuller one only leaves more to the join.
 _MAX_SIEVE_BITS = 1 << 28
 _SIEVE_BITS_PER_WINDOW = 256
+# The text that a task reads at a time. Its arrays take many times as much memory.
+_SLAB_BYTES = 1 << 19
 
 # A class is looked for twice: as a template, and word for word.
 _ITEM_KEY = ("item_class", "is_template", "item_words")
@@ -354,7 +356,8 @@ def _suspect_windows(
 ) -> Iterator[pa.RecordBatch]:
     """Every window of the documents that passes the sieve. The others cannot join."""
     reader = TemplateReader()
-    for batch in batches:
+    for slab in in_slabs(batches, _SLAB_BYTES):
+        (batch,) = slab.combine_chunks().to_batches()
         keys = batch.select(["id", "text_key"])
         for reading, width in product(reader.read(batch["text"].to_pylist()), widths):
             hashes = window_hashes(reading.tokens, width)
