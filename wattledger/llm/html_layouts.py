@@ -23,6 +23,8 @@ _SEMANTIC_TAGS = {
 # Names of boxes that only arrange other boxes, some of them misleading.
 _WRAPPER_NAMES = ("", "", "page", "container", "row", "content", "main", "sidebar-layout")
 _STRAY_NAMES = ("comments-open", "ad-supported", "author-admin", "sidebar-right")
+# Names of the box around an article's title, which is not the header of the page.
+_TITLE_BOX_NAMES = ("entry-header", "post-header", "article-header", "story__header")
 _FILLER = "lorem ipsum dolor sit amet elit sed do eiusmod tempor ut labore et magna aliqua".split()
 
 
@@ -82,6 +84,12 @@ class _Page:
         title = self._main(self._random.choice(["h1"] * 4 + ["h2"]), self._words(1, 12, stop=0.4))
         if self._chance(0.2):
             return f"<header>{title}{self._some(self._meta)}</header>"
+        if self._chance(0.2 * self._named_share):
+            tag = "header" if self._chance(self._semantic_share) else "div"
+            name = self._random.choice(_TITLE_BOX_NAMES)
+            if self._chance(0.5):
+                title = title.replace(">", f' class="{name.replace("header", "title")}">', 1)
+            return f'<{tag} class="{name}">{title}{self._some(self._meta)}</{tag}>'
         return title + self._some(self._meta, share=0.15)
 
     def _body(self) -> str:

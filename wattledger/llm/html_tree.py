@@ -94,9 +94,19 @@ _NAMING_ATTRIBUTES = frozenset({"class", "id", "role", "itemprop"})
 # Class names that tell of a state or a topic, and not of what the element is.
 _MODIFIER = re.compile(r"(?<![\w-])(?:has|with|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Words that only number a part of the text in an id such as `sec4-discussion`.
+_NUMBERING_WORDS = frozenset("s sec sect section ch chap chapter part h heading toc".split())
+# Headings of reader comments in English, German, French and Spanish.
 _COMMENTS_CAPTION = re.compile(
-    r"(\d+ |reader |user )?(comments?|replies)\W*(\d+\W*)?|leave a (comment|reply)", re.IGNORECASE
+    r"""(\d+\ |reader\ |user\ )?(comments?|replies|kommentare|commentaires|comentarios)\W*(\d+\W*)?
+        | \d+\ responses? | leave\ a\ (comment|reply)""",
+    re.IGNORECASE | re.VERBOSE,
 )
+# This announces comments only if it ends with an earlier heading, since articles are titled so too.
+_COMMENTS_ON = re.compile(
+    r"(?:\d+|one) (?:thoughts?|responses?|comments?|reply|replies) (?:on|to) (.+)", re.IGNORECASE
+)
+_QUOTES = "\"'“”„‘’«» "
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -138,6 +148,7 @@ class _PageReader:
         self._run: list[tuple[str, int]] = []
         # The heading that announces comments, by the node that it stands in.
         self._captions: dict[int, int] = {}
+        self._headings: set[str] = set()
         forest.roots.append(self._nodes[0])
 
     def read(self, html: str) -> None:
@@ -228,10 +239,12 @@ class _PageReader:
     def _read_heading(self, heading: int, text: str) -> None:
         """A heading may announce comments. An id made from any other names only a topic."""
         parent = self._forest.parents[heading]
-        if _COMMENTS_CAPTION.fullmatch(text):
+        about = _COMMENTS_ON.fullmatch(text)
+        if _COMMENTS_CAPTION.fullmatch(text) or about and about[1].strip(_QUOTES) in self._headings:
             self._captions[parent] = heading
             return
         self._captions.pop(parent, None)
+        self._headings.add(text.strip(_QUOTES))
         for depth in (-1, -2) if heading == parent + 1 else (-1,):
             tag, marks, _, attributes = self._blocks[depth]
             if marks & BOILERPLATE:
@@ -258,7 +271,7 @@ def _attribute_marks(attributes: str, topic: set[str] | None = None) -> int:
     marks = 0
     for spelled, value in _ATTRIBUTE.findall(attributes):
         name = spelled.lower()
-        if topic and name == "id" and _words_of(value) <= topic:
+        if topic and name == "id" and _words_of(value) - _NUMBERING_WORDS <= topic:
             continue
         if name in _NAMING_ATTRIBUTES:
             for given_name in _MODIFIER.sub("", value).split():
