@@ -161,6 +161,16 @@ def test_planted_copies_are_found_without_pairing_each_with_every_item(spark):
     assert windows_of(docs, benchmark).count() < 30 * (len(items) + len(copies))
 
 
+def test_a_currency_code_and_its_number_are_one_slot_in_either_order(spark):
+    # The question is made up for the test.
+    question = "A ticket costs {} today and a pass {}. Which is cheaper?"
+    prices = [("USD 35", "USD 90"), ("CHF 1,250.50", "CHF 7"), ("12 SEK", "40 SEK")]
+    benchmark = table(spark, "item_id bigint, text string", [(0, question.format("$20", "$65"))])
+    copies = table(spark, DOCS, enumerate(question.format(*pair) for pair in prices))
+    flagged = flag_contaminated(copies, benchmark)
+    assert tuples_of(flagged, "item_id", "leak_kind") == [(0, "reparameterized")] * len(prices)
+
+
 def test_a_list_of_figures_counts_only_with_the_words_beside_it(spark):
     # The questions are made up for the test.
     old, new = (" ".join(map(str, range(start, start + 20))) for start in (0, 100))

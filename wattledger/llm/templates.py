@@ -1,8 +1,8 @@
 """Texts as templates: words, with typed placeholders where quantities and names stood.
 
-A quantity is a number with its sign or unit, so `$20`, `35 euros` and `twenty-five zloty` are one
-slot each. A unit need not be known: it is whatever a number without a sign counts. A name is a run
-of capitalized words, except for a common function word that opens a sentence.
+A quantity is a number with its sign or unit, so `$20`, `USD 20`, `35 euros` and `twenty-five zloty`
+are one slot each. A unit need not be known: it is whatever a number without a sign counts. A name
+is a run of capitalized words, except for a common function word that opens a sentence.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from wattledger.llm.text_arrays import (
 # Types of token. The last two are slots.
 LITERAL, PRONOUN, QUANTITY, NAME = range(4)
 # What the word lists say of a word.
-_UNLISTED, _FUNCTION, _PRONOUN, _NUMBER, _UNIT = range(5)
+_UNLISTED, _FUNCTION, _PRONOUN, _NUMBER, _UNIT, _CURRENCY = range(6)
 
 # English words for numbers, and others that a unit follows.
 _NUMBER_WORDS = """
@@ -47,9 +47,12 @@ _REGULAR_UNITS = """
 
 # Other units, and abbreviations.
 _OTHER_UNITS = """
-    inch inches foot feet yen percent mm cm km ft yd mi mg kg oz ml mph kph kwh usd eur gbp
+    inch inches foot feet yen percent mm cm km ft yd mi mg kg oz ml mph kph kwh
 """.split()
 
+# Codes of common currencies. Before a number they act as its sign, and elsewhere as a unit.
+_CURRENCY_CODES = "usd eur gbp jpy cny aud cad chf hkd sgd sek krw nok nzd inr mxn brl rs".split()
+
 # English words that are neither a unit nor, at the start of a sentence, a name.
 _FUNCTION_WORDS = """
     a an the this that these those each every all some any no both there
@@ -88,6 +91,7 @@ class TemplateReader:
             | dict.fromkeys(_PRONOUNS, _PRONOUN)
             | dict.fromkeys(_NUMBER_WORDS, _NUMBER)
             | dict.fromkeys(units, _UNIT)
+            | dict.fromkeys(_CURRENCY_CODES, _CURRENCY)
         )
         hashes = self._reader.words([word.encode() for word in lexicon]).hashes
         order = np.argsort(hashes)
@@ -137,8 +141,11 @@ def _word_types(words: Words, roles: np.ndarray) -> tuple[np.ndarray, np.ndarray
     is_tied, is_spaced = words.joints == TIED, words.joints == SPACED
     is_close = is_tied | is_spaced & ~is_digit
     is_number = is_digit | (roles == _NUMBER)
-    is_quantity = is_number | (roles == _UNIT)
-    is_quantity |= follows(is_number & ~words.signed) & (is_capital | (roles == _UNLISTED))
+    has_code = is_digit & is_spaced & np.roll((roles == _CURRENCY) & ~follows(is_number), 1)
+    is_close |= has_code
+    is_signed = words.signed | _over_whole_numbers(has_code, is_digit, follows(is_digit) & is_tied)
+    is_quantity = is_number | (roles == _UNIT) | (roles == _CURRENCY)
+    is_quantity |= follows(is_number & ~is_signed) & (is_capital | (roles == _UNLISTED))
     is_quantity |= follows(is_quantity) & is_tied
     is_name = is_capital & (roles == _UNLISTED)
 
@@ -146,3 +153,10 @@ def _word_types(words: Words, roles: np.ndarray) -> tuple[np.ndarray, np.ndarray
     types[is_name | is_capital & is_spaced] = NAME
     types[is_quantity] = QUANTITY
     return types, is_quantity & follows(is_quantity) | is_name & follows(is_name), is_number
+
+
+def _over_whole_numbers(flags: np.ndarray, is_digit: np.ndarray, goes_on: np.ndarray) -> np.ndarray:
+    """Give every group of digits in a number such as `1,250.50` the flag of the first."""
+    digits, spread = np.flatnonzero(is_digit), np.zeros_like(flags)
+    spread[digits] = flags[np.maximum.accumulate(digits * ~goes_on[digits])]
+    return spread
