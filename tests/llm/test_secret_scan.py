@@ -9,7 +9,7 @@ from tests.builders import landed_rows
 from tests.compare import assert_same_rows, rows_of, tuples_of
 from tests.llm.corpus import DOCS, table
 from wattledger.llm import jobs
-from wattledger.llm.secret_scan import RULES, candidates, find_secrets, trigram_index
+from wattledger.llm.secret_scan import RULES, candidates, find_secrets, kept_index, trigram_index
 from wattledger.llm.trigram_query import ANY_TEXT, trigram_query
 
 # Every credential here is made up for the test.
@@ -119,3 +119,15 @@ def test_the_job_digests_the_basic_kinds_of_every_document(spark, fleet_dir):
         digest = hashlib.sha256(spans.encode()).hexdigest()
         expected.append((doc["doc_id"], *counts, digest, by_brute_force(doc["text"], RULES)))
     assert_same_rows(tuples_of(jobs.secret_spans(spark, fleet_dir)), expected)
+
+
+def test_a_kept_index_is_used_again_only_for_the_same_documents(spark, tmp_path):
+    def secrets_and_indexes(text):
+        docs = table(spark, DOCS, [(1, text, None), (2, None, None)])
+        found = find_secrets(docs, index=kept_index(docs, str(tmp_path)))
+        return tuples_of(found, "size(secrets)"), len(list(tmp_path.glob("*/*/_SUCCESS")))
+
+    assert secrets_and_indexes("nothing here") == ([(0,), (0,)], 1)
+    assert secrets_and_indexes("nothing here") == ([(0,), (0,)], 1)
+    # The password is made up for the test.
+    assert secrets_and_indexes("password = not-a-true-one") == ([(0,), (1,)], 2)

@@ -15,7 +15,7 @@ JOBS = {
     if inspect.isfunction(job) and job.__module__ == jobs.__name__
 }
 # Further parameters that some jobs have.
-_FOLDERS = ("model_dir", "list_dir", "tokenizer_dir", "token_dir")
+_FOLDERS = ("model_dir", "list_dir", "index_dir", "tokenizer_dir", "token_dir")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -97,7 +97,7 @@ def url_verdicts(spark: SparkSession, data_dir: str, list_dir: str | None = None
     return url_filter.judge_urls(read_table(spark, data_dir, "pages"), blocklist, URL_RULES)
 
 
-def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+def secret_spans(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """For every document, where its secrets are, with counts and a digest of the basic kinds."""
 
     def listing(spans: str) -> str:
@@ -105,7 +105,9 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
     kinds = [rule.kind for rule in secret_scan.BASE_RULES]
     base = f"filter(found, s -> {is_in('s.kind', kinds)})"
-    scanned = secret_scan.find_secrets(read_table(spark, data_dir, "documents"))
+    docs = read_table(spark, data_dir, "documents")
+    index = secret_scan.kept_index(docs, index_dir) if index_dir else None
+    scanned = secret_scan.find_secrets(docs, index=index)
     return computed_once(scanned, found="secrets").selectExpr(
         "doc_id",
         *(f"bigint(size(filter(found, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in kinds),
