@@ -113,6 +113,14 @@ def test_old_history_is_not_read_but_a_neighbour_years_away_is(spark, tmp_path,
     assert rows_read(days_before=600) <= 1.02 * rows_read(days_before=60)
 
 
+def test_an_archive_that_ends_near_the_months_is_not_searched(spark):
+    raw = frame(spark, "sensor_samples", samples("t", (-2 * DAY, 1), (-DAY, 2), (33 * DAY, 3)))
+    raw, july = raw.coalesce(1), [(2024, 7)]
+    assert work_of(spark, lambda: samples_for(raw, july)).jobs <= 1
+    summary = time_weighting.summarize(raw, months=july)
+    assert tuples_of(summary, "count(*)", "min(min_reading)", "max(max_reading)") == [(4464, 2, 2)]
+
+
 def test_a_backfill_replaces_only_requested_months_that_have_rows(spark, tmp_path, settings):
     def burst(day, reading, first_id):
         return samples("t", (day * DAY, reading), (day * DAY + 60, None), first_id=first_id)

@@ -23,6 +23,8 @@ from wattledger.session import checkpoint, checkpoint_observing, in_parallel
 _SAMPLE = ("tag", "ts", "sample_id", "reading")
 # More tags than this are picked by a join alone, which skips nothing.
 _MAX_LISTED_TAGS = 20_000
+# An archive that ends within this many days of the months is cheaper to take whole than to search.
+_MARGIN_DAYS = 7
 
 
 def samples_for(
@@ -33,7 +35,13 @@ def samples_for(
     With `tags`, the others are complete only for those tags.
     """
     samples = samples.select(*_SAMPLE)
-    searches = (partial(_neighbours, samples, *span, tags) for span in month_spans(months))
+    spans, distant = month_spans(months), samples
+    for start, end in spans:
+        sides = _Side(samples, end, 1), _Side(samples, start, -1)
+        distant = distant.where(" OR ".join(side.beyond(_MARGIN_DAYS) for side in sides))
+    if distant.isEmpty():
+        return samples
+    searches = (partial(_neighbours, samples, *span, tags) for span in spans)
     found = in_parallel(samples.sparkSession, *searches)
     return reduce(DataFrame.union, chain(*found), samples.where(in_months("ts", months)))
 
