@@ -3,13 +3,14 @@ from pathlib import Path
 import pytest
 
 from tests.awkward import TEXTS
-from tests.builders import frame
+from tests.builders import Stopped, frame, stop_at
 from tests.compare import tuples_of
 from wattledger.errors import MissingTableError
 from wattledger.folders import Location
 from wattledger.sinks.tables import (
     CSV,
     AppendTable,
+    BucketedTable,
     GroupedTable,
     KeyedTable,
     LogTable,
@@ -90,10 +91,12 @@ def test_an_upsert_replaces_all_rows_of_its_keys(spark, folder):
 def test_a_preferred_row_outlasts_later_upserts_and_compaction(spark, folder):
     table = KeyedTable(folder, ["key"], prefer=["value DESC"])
     table.MAX_MERGED_VERSIONS = 2
-    for number, value in enumerate("bzzac"):
+    for number, value in enumerate("bzzacdefg"):
         table.upsert(frame(spark, PAIRS, [(1, value), (number + 2, value)]), f"batch_{number}")
+        if value == "c":
+            assert tuples_of(table.read()) == list(enumerate("zbzzac", 1))
 
-    assert tuples_of(table.read()) == list(enumerate("zbzzac", 1))
+    assert tuples_of(table.read()) == list(enumerate("zbzzacdefg", 1))
     assert len(table.versions()) - len(table.superseded()) == 1
 
 
@@ -104,10 +107,67 @@ def test_only_the_crowded_partitions_are_folded(spark, folder):
         table.append(frame(spark, PAIRS, [(0, value), (number, value)]), f"batch_{number}")
 
     folded = [(0, "a"), (0, "b"), (0, "c")]
-    assert tuples_of(table.read_label("compacted_3"), "key", "value") == folded
+    assert tuples_of(table.read_label("fold1_3"), "key", "value") == folded
     assert tuples_of(table.read(), "key", "value") == [*folded, (1, "a"), (2, "b"), (3, "c")]
 
 
+def test_a_fold_leaves_earlier_folds_alone_until_they_are_many(spark, folder):
+    table = LogTable(folder, ["id"])
+    table.MAX_MERGED_VERSIONS = 2
+    for number in range(13):
+        table.append(spark.range(number, number + 1, 1, 1), f"batch_{number}")
+
+    folds = [name.partition("-")[2] for name in table.versions() if "fold" in name]
+    assert [table.read_label(label).count() for label in folds] == [3, 3, 3, 9, 3]
+    assert len(table.versions()) - len(table.superseded()) == 3
+    assert tuples_of(table.read()) == [(number,) for number in range(13)]
+
+
+@pytest.mark.parametrize("kind", [KeyedTable, GroupedTable])
+def test_the_latest_write_stands_across_levels_and_a_stop_between_folds(spark, tmp_path, kind):
+    table, latest = kind(Location(spark, str(tmp_path / "pairs")), ["key"]), {}
+    table.MAX_MERGED_VERSIONS = 1
+    for number, (key, value) in enumerate(zip([1, 2, 3, 1, 2, 4, 2], "abcdefg")):
+        rows, label = frame(spark, PAIRS, [(key, value)]), f"batch_{number}"
+        if number == 3:
+            with stop_at("pairs", after=True, label="fold1_5"), pytest.raises(Stopped):
+                table.append(rows, label)
+        table.append(rows, label)
+        latest[key] = value
+        assert tuples_of(table.read(PAIRS)) == sorted(latest.items())
+
+
+def test_a_table_that_was_compacted_whole_can_be_continued(spark, folder):
+    table = LogTable(folder, ["id"])
+    table.MAX_MERGED_VERSIONS = 1
+    table.write(spark.range(1), "batch_0")
+    table.write(spark.range(1), "compacted_1")
+    table.write(spark.range(1, 2), "batch_1")
+    table.write(spark.range(2), "compacted_3")
+    for number in (2, 3):
+        table.append(spark.range(number, number + 1), f"batch_{number}")
+    assert tuples_of(table.read()) == [(0,), (1,), (2,), (3,)]
+
+
+def test_folded_buckets_hold_each_row_once_and_need_no_shuffle(spark, tmp_path, capsys):
+    table = BucketedTable(Location(spark, str(tmp_path)), "id bigint", "id", ["id"])
+    table.MAX_MERGED_VERSIONS = 2
+    table.create(4)
+    for number in range(4):
+        table.append(spark.range(50 * number, 50 * number + 50), f"batch_{number}")
+        assert table.bucketed().count() == 50 * number + 50
+
+    assert len(list(tmp_path.glob("version=*-fold1_3/*.parquet"))) == 4
+    # The replaced files are spoiled on purpose, so that reading them again would fail.
+    for replaced in table.superseded():
+        for file in Path(replaced).glob("*.parquet"):
+            file.write_bytes(b"spoiled")
+    counts = table.bucketed().groupBy("id").count()
+    assert tuples_of(counts) == [(number, 1) for number in range(200)]
+    counts.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def test_groups_are_replaced_without_a_window(spark, folder, capsys):
     table = GroupedTable(folder, ["key"])
     table.append(frame(spark, PAIRS, [(1, "a"), (1, "b"), (2, "c")]), "first")

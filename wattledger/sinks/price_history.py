@@ -67,8 +67,8 @@ class StoredHistory(AppendTable):
 
     def _add_keys(self, rows: DataFrame, label: str) -> None:
         _, n_bytes = self.folder.usage()
-        n_buckets = min(max(n_bytes // _BYTES_PER_BUCKET, _MIN_BUCKETS), _MAX_BUCKETS)
-        self._keys.append(rows.selectExpr("portfolio_id", _PRICE_KEY).distinct(), label, n_buckets)
+        self._keys.create(min(max(n_bytes // _BYTES_PER_BUCKET, _MIN_BUCKETS), _MAX_BUCKETS))
+        self._keys.append(rows.selectExpr("portfolio_id", _PRICE_KEY).distinct(), label)
 
     def _add_latest(self, rows: DataFrame, label: str) -> None:
         """`entry_id` only orders the entries of one unit and date. A date is never appended twice,

@@ -11,16 +11,18 @@ The kinds of table differ only in which versions they read.
 from __future__ import annotations
 
 import hashlib
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import count
 
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.types import StructType
 
 from wattledger.errors import MissingTableError
 from wattledger.folders import Location
-from wattledger.functions.sql import exprs, literal
+from wattledger.functions.sql import exprs, is_in, literal
 from wattledger.sources.files import CSV_DIALECT
 
 Schema = StructType | str | None
@@ -104,14 +106,16 @@ class Table(ABC):
     def _live_folders(self) -> list[str]:
         """The folders that make up the table now, relative to its own."""
 
-    def _pieces(self, replaces: Callable[[str], bool]) -> list[list[str]]:
-        """Each partition's folders, from the last one whose label `replaces` those before it."""
+    def _pieces(self, rank: Callable[[str], int]) -> list[list[str]]:
+        """Each partition's folders, of which each replaces the earlier ones of a lower `rank`."""
         complete, pieces = set(self.versions()), {}
         for folder in self.folder.find("=*/".join(["version", *self._partition_by]) + "=*"):
             version, _, partition = folder.partition("/")
             if version in complete:
-                earlier = [] if replaces(_label(version)) else pieces.get(partition, [])
-                pieces[partition] = [*earlier, folder]
+                own = pieces.setdefault(partition, [])
+                while own and rank(own[-1]) < rank(folder):
+                    own.pop()
+                own.append(folder)
         return list(pieces.values())
 
     def _save(self, writer: DataFrameWriter, path: str) -> None:
@@ -171,55 +175,11 @@ class AppendTable(Table):
             write(self._load(newer, schema), f"{self._THROUGH}{_number(newer[-1])}")
 
 
-class BucketedTable(AppendTable):
-    """Rows are added in sorted buckets by `key`, so that a join on it does not move them.
-
-    The first write fixes the number of buckets. Spark knows of buckets only through its catalog, so
-    the folder is entered there as an external table.
-    """
-
-    _BUCKETS = "_buckets-"
-
-    def __init__(self, folder: Location, columns: str, key: str, order: Sequence[str]) -> None:
-        super().__init__(folder, _SEEKABLE_PARQUET)
-        self._columns, self._key, self._order = columns, key, order
-
-    def append(self, rows: DataFrame, label: str, n_buckets: int) -> None:
-        """Write `rows`, to a table that gets `n_buckets` if it is new."""
-        if not self.folder.find(f"{self._BUCKETS}*"):
-            (self.folder / f"{self._BUCKETS}{n_buckets}").write_text("")
-        bucket = f"pmod(hash({self._key}), {self._bucket_count()})"
-        self.write(rows.repartition(*exprs(bucket)), label)
-
-    def bucketed(self) -> DataFrame:
-        """The rows of a table that has been written, with their buckets known to the planner."""
-        spark, name = self.folder.spark, _catalog_name(self.folder.path)
-        spark.sql(f"""
-            CREATE TABLE IF NOT EXISTS {name} ({self._columns}, version string) USING parquet
-            PARTITIONED BY (version) CLUSTERED BY ({self._key})
-            SORTED BY ({', '.join(self._order)}) INTO {self._bucket_count()} BUCKETS
-            LOCATION {literal(self.folder.qualified())}""")
-        names = (literal(version.removeprefix("version=")) for version in self.versions())
-        partitions = " ".join(f"PARTITION (version = {name})" for name in names)
-        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
-        return spark.table(name).drop("version")
-
-    def _bucket_count(self) -> int:
-        return int(self.folder.find(f"{self._BUCKETS}*")[0].removeprefix(self._BUCKETS))
-
-    def _save(self, writer: DataFrameWriter, path: str) -> None:
-        spark, name = self.folder.spark, _catalog_name(path)
-        bucketing = writer.bucketBy(self._bucket_count(), self._key).sortBy(*self._order)
-        bucketing.saveAsTable(name, path=Location(spark, path).qualified())
-        # The table is external, so this leaves its files.
-        spark.sql(f"DROP TABLE {name}")
-
-
 class PartitionedTable(Table):
     """Each write replaces, whole, the partitions that it has rows for, and leaves the others."""
 
     def _live_folders(self) -> list[str]:
-        return [newest for (newest,) in self._pieces(lambda label: True)]
+        return [newest for (newest,) in self._pieces(_number)]
 
 
 class MonthlyTable(PartitionedTable):
@@ -232,12 +192,12 @@ class MonthlyTable(PartitionedTable):
 class LogTable(Table):
     """Each write adds rows, sorted by `order` so that a reader can skip to those it wants.
 
-    A partition that many writes have added to is folded into one piece, so that reading does not
-    slow down with their number. The other partitions are left alone.
+    Once many writes have added to a partition, they are folded into one piece, and so in turn are
+    many such folds. Older pieces and other partitions are left alone, so the pieces to read and the
+    rewrites of a row both grow only with the logarithm of the number of writes.
     """
 
     MAX_MERGED_VERSIONS = 50
-    _COMPACTED = "compacted_"
 
     def __init__(
         self, folder: Location, order: Sequence[str], partition_by: Sequence[str] = ()
@@ -246,12 +206,13 @@ class LogTable(Table):
         self._order = [*partition_by, *order]
 
     def append(self, rows: DataFrame, label: str) -> None:
-        """Write `rows`, then fold the partitions that are made of too many pieces."""
-        self.write(rows.sortWithinPartitions(self._order), label)
-        crowded = (own for own in self._unfolded() if len(own) > self.MAX_MERGED_VERSIONS)
-        if folders := [folder for own in crowded for folder in own]:
-            folded = self._merged(folders, rows.schema).orderBy(self._order)
-            self.write(folded, f"{self._COMPACTED}{_number(self.versions()[-1])}")
+        """Write `rows`, then fold where a partition has too many pieces of one level."""
+        self.write(self._arranged(rows, 0), label)
+        for level in count(1):
+            if not (folders := self._due_for(level)):
+                return
+            folded = self._arranged(self._merged(folders, rows.schema), level)
+            self.write(folded, f"fold{level}_{_number(self.versions()[-1])}")
 
     def read(self, schema: Schema = None) -> DataFrame:
         return self._merged(self._live_folders(), schema)
@@ -266,11 +227,22 @@ class LogTable(Table):
         """Those rows of several versions that count."""
         return rows
 
-    def _unfolded(self) -> list[list[str]]:
-        return self._pieces(lambda label: label.startswith(self._COMPACTED))
+    def _arranged(self, rows: DataFrame, level: int) -> DataFrame:
+        """The `rows` of a piece, laid out for writing."""
+        return rows.orderBy(self._order) if level else rows.sortWithinPartitions(self._order)
+
+    def _due_for(self, level: int) -> list[str]:
+        """The folders that a new fold of `level` should replace."""
+        return [
+            folder
+            for own in self._pieces(_level)
+            if [*map(_level, own)].count(level - 1) > self.MAX_MERGED_VERSIONS
+            for folder in own
+            if _level(folder) < level
+        ]
 
     def _live_folders(self) -> list[str]:
-        return [folder for own in self._unfolded() for folder in own]
+        return [folder for own in self._pieces(_level) for folder in own]
 
 
 class KeyedTable(LogTable):
@@ -313,6 +285,51 @@ class GroupedTable(LogTable):
         return rows.join(latest, latest.columns, "left_semi").select(rows.columns)
 
 
+class BucketedTable(LogTable):
+    """Rows are added in sorted buckets by `key`, so that a join on it does not move them.
+
+    `create` fixes the number of buckets. Spark knows of buckets only through its catalog, so the
+    folder is entered there as an external table.
+    """
+
+    _BUCKETS = "_buckets-"
+
+    def __init__(self, folder: Location, columns: str, key: str, order: Sequence[str]) -> None:
+        super().__init__(folder, order)
+        self._columns, self._key = columns, key
+
+    def create(self, n_buckets: int) -> None:
+        """Give the table `n_buckets`, unless it has its number already."""
+        if not self.folder.find(f"{self._BUCKETS}*"):
+            (self.folder / f"{self._BUCKETS}{n_buckets}").write_text("")
+
+    def bucketed(self) -> DataFrame:
+        """The rows of a table that has been written, with their buckets known to the planner."""
+        spark, name = self.folder.spark, _catalog_name(self.folder.path)
+        spark.sql(f"""
+            CREATE TABLE IF NOT EXISTS {name} ({self._columns}, version string) USING parquet
+            PARTITIONED BY (version) CLUSTERED BY ({self._key})
+            SORTED BY ({', '.join(self._order)}) INTO {self._bucket_count()} BUCKETS
+            LOCATION {literal(self.folder.qualified())}""")
+        live = [version.removeprefix("version=") for version in self._live_folders()]
+        partitions = " ".join(f"PARTITION (version = {literal(version)})" for version in live)
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
+        return spark.table(name).where(is_in("version", live)).drop("version")
+
+    def _arranged(self, rows: DataFrame, level: int) -> DataFrame:
+        return rows.repartition(*exprs(f"pmod(hash({self._key}), {self._bucket_count()})"))
+
+    def _bucket_count(self) -> int:
+        return int(self.folder.find(f"{self._BUCKETS}*")[0].removeprefix(self._BUCKETS))
+
+    def _save(self, writer: DataFrameWriter, path: str) -> None:
+        spark, name = self.folder.spark, _catalog_name(path)
+        bucketing = writer.bucketBy(self._bucket_count(), self._key).sortBy(*self._order)
+        bucketing.saveAsTable(name, path=Location(spark, path).qualified())
+        # The table is external, so this leaves its files.
+        spark.sql(f"DROP TABLE {name}")
+
+
 def _catalog_name(path: str) -> str:
     return f"wattledger_{hashlib.sha256(path.encode()).hexdigest()[:20]}"
 
@@ -323,3 +340,13 @@ def _number(version: str) -> int:
 
 def _label(version: str) -> str:
     return version.split("-", 1)[1]
+
+
+def _level(folder: str) -> int:
+    """0 for a plain write, 1 for a fold of those, 2 for a fold of folds, and so on."""
+    label = _label(folder)
+    # Tables of earlier releases have such versions, each of which replaces all before it.
+    if label.startswith("compacted_"):
+        return _number(folder)
+    fold = re.match(r"fold(\d+)_", label)
+    return int(fold[1]) if fold else 0
