@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial, reduce
 from itertools import chain, count
 
 from pyspark.sql import DataFrame
 
 from wattledger.functions.dates import DAY_MICROS, MICROS_PER_SECOND, Month, in_months, month_spans
+from wattledger.functions.sql import literal
 from wattledger.operators.keyed import WantedKeys, keep_first
 from wattledger.session import checkpoint, checkpoint_observing, in_parallel
 
@@ -28,14 +29,22 @@ _MARGIN_DAYS = 7
 
 
 def samples_for(
-    samples: DataFrame, months: Sequence[Month], tags: DataFrame | None = None
+    samples: DataFrame,
+    months: Sequence[Month],
+    tags: DataFrame | None = None,
+    max_gap: int | None = None,
 ) -> DataFrame:
     """The samples of `months`, and at least those others that affect a reading within them.
 
-    With `tags`, the others are complete only for those tags.
+    With `tags`, the others are complete only for those tags. If no reading holds across more than
+    `max_gap` seconds, they lie within that time of the months, and there is nothing to search for.
     """
     samples = samples.select(*_SAMPLE)
     spans, distant = month_spans(months), samples
+    if max_gap is not None:
+        gap = timedelta(seconds=max_gap)
+        near = (f"ts BETWEEN {literal(lo - gap)} AND {literal(hi + gap)}" for lo, hi in spans)
+        return samples.where(" OR ".join(near))
     for start, end in spans:
         sides = _Side(samples, end, 1), _Side(samples, start, -1)
         distant = distant.where(" OR ".join(side.beyond(_MARGIN_DAYS) for side in sides))

@@ -33,7 +33,11 @@ _STRETCH_MICROS = 144 * BUCKET_MICROS
 
 
 def summarize(
-    samples: DataFrame, *, linear: bool = False, months: Sequence[Month] | None = None
+    samples: DataFrame,
+    *,
+    linear: bool = False,
+    months: Sequence[Month] | None = None,
+    max_gap: int | None = None,
 ) -> DataFrame:
     """Average, minimum and maximum per tag and bucket, over the time for which readings hold.
 
@@ -41,18 +45,24 @@ def summarize(
     sample, however far off, or with `linear` moves toward it in a straight line. The last sample
     holds for no time, and a null or non-finite reading starts a gap. With `months`, only their
     buckets are made, and only their samples and the nearest around them are read.
+
+    With `max_gap`, nothing holds between two samples that are more than that many seconds apart.
     """
     if months is not None:
-        samples = samples_for(samples, months)
-    return summarize_within(samples, months, linear=linear)
+        samples = samples_for(samples, months, max_gap=max_gap)
+    return summarize_within(samples, months, linear=linear, max_gap=max_gap)
 
 
 def summarize_within(
-    samples: DataFrame, months: Sequence[Month] | None, *, linear: bool = False
+    samples: DataFrame,
+    months: Sequence[Month] | None,
+    *,
+    linear: bool = False,
+    max_gap: int | None = None,
 ) -> DataFrame:
     """`summarize` for samples that have been picked for the `months` already."""
-    buckets = all_buckets(sampled_buckets(samples, linear=linear), linear=linear, months=months)
-    return covered(buckets)
+    sampled = sampled_buckets(samples, linear=linear, max_gap=max_gap)
+    return covered(all_buckets(sampled, linear=linear, months=months, max_gap=max_gap))
 
 
 def standing_points(samples: DataFrame) -> DataFrame:
@@ -71,16 +81,19 @@ def standing_points(samples: DataFrame) -> DataFrame:
     return merge_by_hour(points, ["at"], *standing)
 
 
-def bucket_sums(samples: DataFrame, *, linear: bool = False) -> DataFrame:
+def bucket_sums(
+    samples: DataFrame, *, linear: bool = False, max_gap: int | None = None
+) -> DataFrame:
     """Per tag and `bucket` that has samples: the first, the last, and the sums between them."""
     inside = _piece("at", "reading", "until", "target", "at", "until", linear)
+    holds = f"until < bucket + {BUCKET_MICROS}L AND {_is_bridged('at', 'until', max_gap)}"
     return (
         standing_points(samples)
         .selectExpr("*", f"lead(at) {_ONWARD} AS until")
         .selectExpr("*", f"{floor_to('at', BUCKET_MICROS)} AS bucket")
         .selectExpr(
             "* EXCEPT (until)",
-            f"IF(until < bucket + {BUCKET_MICROS}L, until, NULL) AS until",
+            f"IF({holds}, until, NULL) AS until",
             f"lead(reading) {_ONWARD} AS target",
         )
         .groupBy(*TAG_HOUR, "bucket")
@@ -100,11 +113,13 @@ def bucket_sums(samples: DataFrame, *, linear: bool = False) -> DataFrame:
     )
 
 
-def sampled_buckets(samples: DataFrame, *, linear: bool = False) -> DataFrame:
+def sampled_buckets(
+    samples: DataFrame, *, linear: bool = False, max_gap: int | None = None
+) -> DataFrame:
     """The `bucket_sums`, each with the samples that come just before and after its own."""
     # At most 144 rows per tag and day, however many samples the tag has.
     by_tag = "OVER (PARTITION BY tag ORDER BY bucket)"
-    return bucket_sums(samples, linear=linear).selectExpr(
+    return bucket_sums(samples, linear=linear, max_gap=max_gap).selectExpr(
         "*",
         f"lag(last_at) {by_tag} AS earlier_at",
         f"lag(last_reading) {by_tag} AS earlier_reading",
@@ -114,13 +129,19 @@ def sampled_buckets(samples: DataFrame, *, linear: bool = False) -> DataFrame:
 
 
 def all_buckets(
-    sampled: DataFrame, *carried: str, linear: bool = False, months: Sequence[Month] | None = None
+    sampled: DataFrame,
+    *carried: str,
+    linear: bool = False,
+    months: Sequence[Month] | None = None,
+    max_gap: int | None = None,
 ) -> DataFrame:
     """The summary of each sampled bucket, and of the empty ones that its last reading runs through.
 
     A row has the `carried` columns of the sampled bucket that it comes from. A sampled bucket in
     which nothing holds is kept, with no `covered_seconds`.
     """
+    if max_gap is not None:
+        sampled = _cut_at_gaps(sampled, max_gap)
     first = "bucket"
     last = f"""IF(last_reading IS NULL OR later_at IS NULL,
         bucket, {floor_to('later_at', BUCKET_MICROS)} - 1)"""
@@ -165,6 +186,21 @@ def covered(buckets: DataFrame) -> DataFrame:
     return buckets.where("covered_seconds > 0").select(*SUMMARY_COLUMNS)
 
 
+def _is_bridged(at: str, until: str, max_gap: int | None) -> str:
+    return "true" if max_gap is None else f"{until} - {at} <= {max_gap * MICROS_PER_SECOND}L"
+
+
+def _cut_at_gaps(sampled: DataFrame, max_gap: int) -> DataFrame:
+    """Let no reading reach or leave a sampled bucket across more than `max_gap` seconds."""
+    arrives = _is_bridged("earlier_at", "first_at", max_gap)
+    leaves = _is_bridged("last_at", "later_at", max_gap)
+    return sampled.selectExpr(
+        "* EXCEPT (earlier_reading, later_at)",
+        f"IF({arrives}, earlier_reading, NULL) AS earlier_reading",
+        f"IF({leaves}, later_at, NULL) AS later_at",
+    )
+
+
 def _in_stretches(sampled: DataFrame) -> DataFrame:
     """Cut the long spans from `fill_from` to `fill_to` into days, and share those out."""
     is_long = f"fill_to - fill_from >= {_STRETCH_MICROS}L"

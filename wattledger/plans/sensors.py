@@ -14,14 +14,16 @@ def time_weighted_summary(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Every tag's 10-minute average, minimum and maximum, each reading holding until the next."""
-    return time_weighting.summarize(_samples(spark, data_dir, settings))
+    samples, gap = _samples(spark, data_dir, settings), settings.telemetry.max_gap_seconds
+    return time_weighting.summarize(samples, max_gap=gap)
 
 
 def time_weighted_linear(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The 10-minute summaries with straight lines between samples, for smoothly varying signals."""
-    return time_weighting.summarize(_samples(spark, data_dir, settings), linear=True)
+    samples, gap = _samples(spark, data_dir, settings), settings.telemetry.max_gap_seconds
+    return time_weighting.summarize(samples, linear=True, max_gap=gap)
 
 
 def telemetry_rollup(

@@ -122,7 +122,8 @@ def backfill_months(spark: SparkSession, data_dir: str, settings: Settings = DEF
     """
     run = Run(spark, data_dir, settings)
     samples = run.landed.table("sensor_samples")
-    return replace_months(run, time_weighting.summarize(samples, months=settings.telemetry.months))
+    months, gap = settings.telemetry.months, settings.telemetry.max_gap_seconds
+    return replace_months(run, time_weighting.summarize(samples, months=months, max_gap=gap))
 
 
 def replace_months(run: Run, summary: DataFrame) -> DataFrame:
@@ -136,14 +137,14 @@ def replace_months(run: Run, summary: DataFrame) -> DataFrame:
 def extract_months(run: Run) -> DataFrame:
     """The steps of `telemetry_monthly`."""
     resolved = tags.resolved(_store_tags(run)).select("tag")
-    months = run.settings.telemetry.months
-    samples = samples_for(run.landed.table("sensor_samples"), months, resolved)
+    months, gap = run.settings.telemetry.months, run.settings.telemetry.max_gap_seconds
+    samples = samples_for(run.landed.table("sensor_samples"), months, resolved, gap)
     if run.figures["tag_web_ids"]["tag_bytes"] <= MAX_BROADCAST_TAG_BYTES:
         wanted = samples.join(F.broadcast(resolved), "tag", "left_semi")
-        summary = time_weighting.summarize_within(wanted, months)
+        summary = time_weighting.summarize_within(wanted, months, max_gap=gap)
     else:
         # Joining by shuffle is far cheaper once a tag has at most one row per bucket.
-        summary = time_weighting.summarize_within(samples, months)
+        summary = time_weighting.summarize_within(samples, months, max_gap=gap)
         summary = summary.join(resolved, "tag", "left_semi")
     return _store_months(run, "telemetry_monthly", _by_month(summary))
 

@@ -183,6 +183,8 @@ class TelemetryRules:
     tags_per_summary_request: int = 9
     tags_per_lookup_request: int = 100
     session_gap_seconds: int = 3600
+    # If set, the summaries hold no reading across a longer silence between two samples.
+    max_gap_seconds: int | None = None
     # A turbine is stopped if it turns more slowly than this, in at least this much wind (m/s).
     stopped_below_rpm: float = 1
     cut_in_wind_speed: float = 3
@@ -190,6 +192,8 @@ class TelemetryRules:
     def __post_init__(self) -> None:
         if not self.months or any(not 1 <= month <= 12 for _, month in self.months):
             raise ValueError("months must hold at least one (year, month), with months in 1-12")
+        if (gap := self.max_gap_seconds) is not None and not (isinstance(gap, int) and gap > 0):
+            raise ValueError("max_gap_seconds must be a whole number above 0")
         object.__setattr__(self, "months", tuple(sorted({tuple(m) for m in self.months})))
 
 

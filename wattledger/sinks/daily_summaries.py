@@ -33,9 +33,11 @@ class DailySummaries:
     """The buckets, and the samples and edges from which they are corrected.
 
     A day that follows all stored ones of its tag reads only the tag's row in `last_edges`.
+    `max_gap` is as in `time_weighting.summarize`, and must stay the same for one folder.
     """
 
-    def __init__(self, folder: Location) -> None:
+    def __init__(self, folder: Location, max_gap: int | None = None) -> None:
+        self._max_gap = max_gap
         self.samples = LogTable(folder / "samples", ["tag"], partition_by=["day"])
         self.buckets = KeyedTable(folder / "buckets", ["tag", "part"], partition_by=["day"])
         self.edges = KeyedTable(folder / "edges", _PART)
@@ -45,7 +47,7 @@ class DailySummaries:
         """Work in `samples` of any age, which are read several times. Repeating it is harmless."""
         samples = _with_day(samples)
         revised = self._revised(samples)
-        buckets = time_weighting.all_buckets(revised, "day", "part")
+        buckets = time_weighting.all_buckets(revised, "day", "part", max_gap=self._max_gap)
         in_parallel(
             samples.sparkSession,
             lambda: self.samples.append(samples.hint("rebalance", "day"), label),
@@ -61,7 +63,7 @@ class DailySummaries:
         if pending is not None:
             revised = self._revised(_with_day(pending))
             replaced = broadcast_if_small(revised.select(_PART).distinct())
-            provisional = time_weighting.all_buckets(revised, "day", "part")
+            provisional = time_weighting.all_buckets(revised, "day", "part", max_gap=self._max_gap)
             buckets = match(buckets, replaced, _PART, "left_anti").unionByName(provisional)
         return time_weighting.covered(buckets)
 
@@ -75,7 +77,7 @@ class DailySummaries:
             samples = samples.unionByName(late.among(self.samples.read(samples.schema)))
             older = only_matching(self.edges.read(_EDGES), late.keys, ["tag"])
             edges = edges.union(older).dropDuplicates(_PART).join(days, _TAG_DAY, "left_anti")
-        fresh = time_weighting.bucket_sums(samples).selectExpr(
+        fresh = time_weighting.bucket_sums(samples, max_gap=self._max_gap).selectExpr(
             "*", "date(timestamp_micros(bucket)) AS day", "true AS is_new"
         )
         return checkpoint(_lined_up(fresh.unionByName(edges, allowMissingColumns=True)))

@@ -35,7 +35,7 @@ class SummaryStream(Stream):
 
     def __init__(self, run: Run) -> None:
         super().__init__(run)
-        self.summaries = DailySummaries(self.folder)
+        self.summaries = DailySummaries(self.folder, run.settings.telemetry.max_gap_seconds)
         self._closed_until = SnapshotTable(self.folder / "closed_until")
         self._delay = run.settings.streams.watermark_delay_seconds
 
