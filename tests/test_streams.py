@@ -30,6 +30,7 @@ from tests.compare import (
     work_of,
 )
 from wattledger import plain_sql
+from wattledger.errors import InputError
 from wattledger.jobs import JOBS
 from wattledger.operators.keyed import WantedKeys
 from wattledger.operators.prices import schedule
@@ -49,7 +50,7 @@ from wattledger.streaming.telemetry import LandedSummaryStream, SessionStream
         ("stream_summary", "buckets", False),
         ("stream_summary", "last_edges", True),
         ("stream_tag_sessions", "instants", True),
-        ("stream_tag_sessions", "sessions", True),
+        ("stream_tag_sessions", "spans", True),
         ("stream_landed_summaries", "figures", True),
         ("stream_claim_sync", "claims", True),
         ("stream_claim_plan", "plan", False),
@@ -244,6 +245,27 @@ def test_a_late_sample_joins_two_sessions(spark, tmp_path, settings):
     assert tuples_of(stream.result(), "hour(first_ts)", "instant_count") == [(0, 3), (3, 1)]
 
 
+def test_a_batch_writes_only_its_own_sessions_and_folds_join_them(spark, tmp_path, settings):
+    stream = SessionStream(Run(spark, str(tmp_path), settings))
+    stream.instants.MAX_MERGED_VERSIONS = stream.sessions.MAX_MERGED_VERSIONS = 1
+    batches = [range(0, 200, 2), [1, 2], [3], [0, 500], [5, 501]]
+    for number, hours in enumerate(batches):
+        rows = samples("t", *((3600 * hour, 1) for hour in hours))
+        stream.apply(frame(spark, "sensor_samples", rows), f"batch_{number}")
+
+    written = [stream.sessions.read_label(f"batch_{number}").count() for number in range(5)]
+    assert written == [100, 1, 1, 1, 2]
+    hours = "(unix_seconds(last_ts) - unix_seconds(first_ts)) DIV 3600"
+    assert tuples_of(stream.result(), hours, "instant_count") == [*[(0, 1)] * 96, (1, 2), (6, 7)]
+
+
+def test_sessions_in_the_older_layout_are_not_continued(spark, tmp_path, settings):
+    run = Run(spark, str(tmp_path), settings)
+    (run.output / "session_stream/sessions/version=000000001-batch_0/_SUCCESS").write_text("")
+    with pytest.raises(InputError, match="older layout"):
+        SessionStream(run)
+
+
 def test_what_is_delivered_twice_is_quarantined_once(spark, awkward_dir, settings):
     run = Run(spark, awkward_dir, settings)
     responses, records = LandedSummaryStream(run), ClaimStream(run)

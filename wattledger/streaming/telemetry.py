@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattledger.errors import InputError
 from wattledger.functions.dates import DAY_MICROS, MICROS_PER_SECOND, month_columns
 from wattledger.functions.numbers import floor_to
 from wattledger.functions.sql import exprs
@@ -13,6 +14,7 @@ from wattledger.run import Run
 from wattledger.session import checkpoint, checkpoint_observing, in_parallel
 from wattledger.settings import DEFAULTS, Settings
 from wattledger.sinks.daily_summaries import SAMPLE_COLUMNS, DailySummaries
+from wattledger.sinks.sessions import SessionTable
 from wattledger.sinks.tables import MONTH, KeyedTable, LogTable, SnapshotTable
 from wattledger.sources import historian
 from wattledger.streaming.base import Stream, cached
@@ -79,27 +81,23 @@ class SessionStream(Stream):
     name = "session_stream"
     feeds = {"sensor_samples": "unix_micros(received_at)"}
 
-    _SESSIONS = "tag string, first_ts timestamp, last_ts timestamp, instant_count bigint"
-
     def __init__(self, run: Run) -> None:
         super().__init__(run)
         self.instants = LogTable(self.folder / "instants", _TAG_DAY)
-        self.sessions = KeyedTable(self.folder / "sessions", ["tag"])
+        gap = run.settings.telemetry.session_gap_seconds
+        self.sessions = SessionTable(self.folder / "spans", gap)
+        if (self.folder / "sessions").exists():
+            raise InputError(f"{self.folder.path} has an older layout; use a new output folder")
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        gap = self.run.settings.telemetry.session_gap_seconds
         arrived = batch.selectExpr("tag", "ts", "date(ts) AS day")
         seen = only_matching(self.instants.read(arrived.schema), arrived, _TAG_DAY, day="day")
         unseen = arrived.distinct().join(seen, arrived.columns, "left_anti")
         self.instants.append(unseen, label)
-
-        new = self.instants.read_label(label, arrived.schema)
-        earlier = only_matching(self.sessions.read(self._SESSIONS), new, ["tag"])
-        spans = earlier.union(feed.unbroken_spans(new, gap))
-        self.sessions.upsert(feed.merge_sessions(spans, gap), label)
+        self.sessions.add(self.instants.read_label(label, arrived.schema), label)
 
     def result(self) -> DataFrame:
-        return self.sessions.read(self._SESSIONS)
+        return self.sessions.read(SessionTable.COLUMNS)
 
 
 class LandedSummaryStream(Stream):
