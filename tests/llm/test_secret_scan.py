@@ -28,20 +28,21 @@ TEXTS = [
 ROWS = [*enumerate(TEXTS), (-1, TEXTS[0]), (63, TEXTS[2]), (None, TEXTS[3])]
 ROWS += [(0, "the same id, but clean"), (1, TEXTS[1])]
 
-# The three basic kinds as plainly as they can be stated: pattern, group and least length.
+# The three basic kinds as plainly as they can be stated, in the fields of a `Rule`.
 PLAIN_RULES = [
     ("assign", *RULES[0][1:]),
-    ("access", "AKIA[A-Z0-9]+", 0, 18),
-    ("hex", "[0-9a-f]+", 0, 16),
+    ("access", "AKIA[A-Z0-9]+", 0, 18, True),
+    ("hex", "[0-9a-f]+", 0, 16, True),
 ]
 
 
 def by_brute_force(text, rules):
     spans = [
-        (hit.start(group), rank, f"{kind}:{hit.start(group)}:{hit.end(group)}")
-        for rank, (kind, pattern, group, least) in enumerate(rules)
+        (start, rank, f"{kind}:{start}:{end}")
+        for rank, (kind, pattern, group, least, whole_match) in enumerate(rules)
         for hit in re.finditer(pattern, text or "", re.ASCII)
         if len(hit[group]) >= least
+        for start, end in [hit.span(0 if whole_match else group)]
     ]
     return ",".join(span for *_, span in sorted(spans))
 
@@ -67,10 +68,22 @@ def test_the_index_loses_no_match(spark, no_broadcasts):
     ]
     rules = [*PLAIN_RULES, *RULES[3:]]
     assert_same_rows(found, [(doc_id, by_brute_force(text, rules)) for doc_id, text in ROWS])
-    assert (-1, "assign:12:28,hex:12:28,assign:42:54") in found
+    assert (-1, "assign:3:28,hex:12:28,assign:34:54") in found
     assert all(f"{rule.kind}:" in str(found) for rule in RULES)
 
 
+def test_an_assignment_spans_its_name_but_only_its_value_must_be_long(spark):
+    # The passwords are made up for the test.
+    docs = table(spark, DOCS, [(1, "é passwd=elevenchars Secret: 'twelve-chars'")])
+    assert tuples_of(find_secrets(docs), "inline(secrets)") == [("assign", 21, 42)]
+
+
+def test_a_long_text_may_alternate_between_letters_and_emoji(spark):
+    # The key is made up for the test.
+    docs = table(spark, DOCS, [(1, f"{'x😀' * 40_000}AKIA{'B' * 14}")])
+    assert tuples_of(find_secrets(docs), "inline(secrets)") == [("access", 80_000, 80_018)]
+
+
 def test_only_documents_with_a_rules_trigrams_are_its_candidates(spark):
     index = trigram_index(table(spark, DOCS, enumerate(TEXTS[:6])))
     queries = [trigram_query(rule.pattern) for rule in RULES[:2]]
