@@ -12,6 +12,7 @@ from wattledger.run import Run
 MERGED_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 SUMMARIZING_JOBS = [
     "backfill_months",
+    "fleet_run",
 ]
 
 
