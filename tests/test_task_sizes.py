@@ -14,6 +14,7 @@ SUMMARIZING_JOBS = [
     "backfill_months",
     "fleet_run",
     "telemetry_monthly",
+    "time_weighted_linear",
 ]
 
 
