@@ -17,6 +17,7 @@ SUMMARIZING_JOBS = [
     "time_weighted_linear",
     "outage_telemetry",
     "summary_audit",
+    "telemetry_rollup",
 ]
 
 
