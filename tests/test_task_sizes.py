@@ -20,6 +20,7 @@ SUMMARIZING_JOBS = [
     "telemetry_rollup",
     "time_weighted_summary",
     "turbine_wide",
+    "vibration_anomalies",
 ]
 
 
