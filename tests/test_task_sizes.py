@@ -8,6 +8,7 @@ from wattledger import session
 from wattledger.jobs import JOBS
 from wattledger.operators.telemetry import time_weighting
 from wattledger.run import Run
+from wattledger.streaming.prices import PriceStream
 
 MERGED_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 SUMMARIZING_JOBS = [
@@ -70,3 +71,10 @@ def test_samples_are_shared_out_by_their_size(coarse, awkward_dir, monkeypatch,
     monkeypatch.setattr(time_weighting, "merge_by_hour", recording)
     JOBS[job](coarse, awkward_dir)
     assert min(n_tasks) > 1
+
+
+def test_a_large_price_history_gets_more_buckets(coarse, tmp_path):
+    names = (f"noise AS {name}" for name in ("element_code", "plant_name"))
+    data_dir = land_large(coarse, tmp_path, "price_history", "id AS portfolio_id", *names)
+    keys, _ = PriceStream(Run(coarse, data_dir)).history.lookups()
+    assert keys.selectExpr("input_file_name()").distinct().count() > 8

@@ -20,7 +20,8 @@ _SCHEMA = ", ".join([SCHEMAS["price_history"], *(f"{name} bigint" for name in _O
 # The only free text comes last, and leaves out its separator if it is null.
 _PRICE_KEY = """concat_ws('|', portfolio_id, nvl(string(subplant), ''),
     nvl(string(price_start_date), ''), global_plant_code) AS price_key"""
-_BYTES_PER_BUCKET = 64 << 20
+# One task sorts a bucket's keys, and all the sheet prices that are looked up in it.
+_BYTES_PER_BUCKET = 4 << 20
 _MIN_BUCKETS, _MAX_BUCKETS = 8, 65_536
 
 

@@ -20,7 +20,8 @@ from wattledger.session import in_parallel
 from wattledger.sinks.tables import SnapshotTable
 from wattledger.sources.landing import SCHEMAS
 
-_DELIVERY_FILE_BYTES = 128 << 20
+# One task shuffles and sorts each file, and nested rows are then many times their stored size.
+_DELIVERY_FILE_BYTES = 4 << 20
 
 
 class Stream(ABC):
