@@ -8,6 +8,7 @@ from wattledger import session
 from wattledger.jobs import JOBS
 from wattledger.operators.telemetry import time_weighting
 from wattledger.run import Run
+from wattledger.streaming.claim_plan import ClaimPlanStream
 from wattledger.streaming.prices import PriceStream
 
 MERGED_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -78,3 +79,12 @@ def test_a_large_price_history_gets_more_buckets(coarse, tmp_path):
     data_dir = land_large(coarse, tmp_path, "price_history", "id AS portfolio_id", *names)
     keys, _ = PriceStream(Run(coarse, data_dir)).history.lookups()
     assert keys.selectExpr("input_file_name()").distinct().count() > 8
+
+
+def test_a_large_delivery_of_sheets_is_written_by_several_tasks(coarse, tmp_path):
+    data_dir = land_large(
+        coarse, tmp_path, "sheet_snapshots", "id AS snapshot_id", "noise AS sheet_name"
+    )
+    inbox = ClaimPlanStream(Run(coarse, data_dir))._write_deliveries("sheet_snapshots", 3)
+    assert len(inbox.find("delivery=*")) == 3
+    assert max((inbox / name).usage()[1] for name in inbox.find("*/*.parquet")) < 6 << 20
