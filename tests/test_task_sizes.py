@@ -10,6 +10,7 @@ from wattledger.operators.telemetry import time_weighting
 from wattledger.run import Run
 from wattledger.streaming.claim_plan import ClaimPlanStream
 from wattledger.streaming.prices import PriceStream
+from wattledger.streaming.telemetry import SessionStream
 
 MERGED_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 SUMMARIZING_JOBS = [
@@ -88,3 +89,10 @@ def test_a_large_delivery_of_sheets_is_written_by_several_tasks(coarse, tmp_path
     inbox = ClaimPlanStream(Run(coarse, data_dir))._write_deliveries("sheet_snapshots", 3)
     assert len(inbox.find("delivery=*")) == 3
     assert max((inbox / name).usage()[1] for name in inbox.find("*/*.parquet")) < 6 << 20
+
+
+def test_a_large_batch_of_instants_is_shared_out(coarse, tmp_path):
+    columns = "id AS sample_id", "noise AS tag", "at AS ts", "at AS received_at"
+    stream = SessionStream(Run(coarse, land_large(coarse, tmp_path, "sensor_samples", *columns)))
+    assert stream.replay().count() == 3000
+    assert len(stream.instants.read_label("batch_0").inputFiles()) > 1
