@@ -3,8 +3,11 @@
 import os
 from random import Random
 
+import pytest
+
 from tests.builders import frame, land, samples
 from tests.compare import assert_same_rows, rows_scanned, tuples_of
+from wattledger.errors import InputError
 from wattledger.folders import Location
 from wattledger.operators.keyed import WantedKeys
 from wattledger.operators.telemetry.time_weighting import summarize
@@ -42,6 +45,24 @@ def test_days_are_stored_as_they_close_and_late_samples_correct_them(spark, tmp_
     assert_same_rows(summary, tuples_of(summarize(frame(spark, "sensor_samples", delivered))))
 
 
+def test_only_the_samples_of_open_days_are_set_aside(spark, tmp_path, settings):
+    rows = samples("t", (0, 1), (HOUR, 2), (DAY + 2 * HOUR, 3), (DAY + 3 * HOUR, 4))
+    batch = frame(spark, "sensor_samples", rows)
+    stream = SummaryStream(Run(spark, str(tmp_path), settings))
+    for _ in range(2):
+        stream.apply(batch, "replayed")
+    assert tuples_of(stream.waiting.read(), "reading") == [(3,), (4,)]
+    assert tuples_of(stream.summaries.samples.read(), "reading") == [(1,), (2,)]
+    assert_same_rows(tuples_of(stream.result()), tuples_of(summarize(batch)))
+
+
+def test_open_days_in_a_state_store_are_not_left_behind(spark, tmp_path, settings):
+    run = Run(spark, str(tmp_path), settings)
+    (run.output / "summary_stream/checkpoint/state/0/_metadata/metadata").write_text("")
+    with pytest.raises(InputError, match="older layout"):
+        SummaryStream(run)
+
+
 def test_samples_may_be_added_in_any_order(spark, tmp_path):
     draw, rows = Random(3), []
     for tag in range(60):

@@ -79,10 +79,6 @@ class Stream(ABC):
             self._start([f"{folder.pattern}/{name}*" for folder in folders]).awaitTermination()
         return self.result()
 
-    def prepare(self, rows: DataFrame) -> DataFrame:
-        """What Spark makes of the streaming `rows` before `apply` gets them."""
-        return rows
-
     @staticmethod
     def rows_of(batch: DataFrame, table: str) -> DataFrame:
         """The rows of one landed table in a batch of several."""
@@ -96,7 +92,7 @@ class Stream(ABC):
 
     def _start(self, patterns: Sequence[str], interval: str | None = None) -> StreamingQuery:
         stack = partial(DataFrame.unionByName, allowMissingColumns=True)
-        rows = self.prepare(reduce(stack, map(self._follow, patterns, self.feeds)))
+        rows = reduce(stack, map(self._follow, patterns, self.feeds))
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             rows.writeStream.foreachBatch(lambda batch, no: self.apply(batch, f"batch_{no}"))

@@ -11,7 +11,7 @@ from wattledger.functions.sql import exprs
 from wattledger.operators.keyed import keep_first, only_matching
 from wattledger.operators.telemetry import feed, landed
 from wattledger.run import Run
-from wattledger.session import checkpoint, checkpoint_observing, in_parallel
+from wattledger.session import in_parallel
 from wattledger.settings import DEFAULTS, Settings
 from wattledger.sinks.daily_summaries import SAMPLE_COLUMNS, DailySummaries
 from wattledger.sinks.sessions import SessionTable
@@ -23,56 +23,51 @@ _TAG_DAY = ["tag", "day"]
 
 
 class SummaryStream(Stream):
-    """Holds recent samples in Spark's state store, and stores a day when the watermark closes it.
+    """Sets recent samples aside, and stores a day's summaries when the watermark closes it.
 
-    The state store turns away samples of a closed day, so all samples also pass it by, and the late
-    ones among them correct the stored days at once. The `result` includes the days still open.
+    The open days wait in Parquet, since a state store would pay several lookups and writes for each
+    sample. Late samples correct the stored days at once. The `result` includes the days still open.
     """
 
     name = "summary_stream"
     feeds = {"sensor_samples": "unix_micros(received_at)"}
 
     # A sensor whose clock is ahead must not close the days of all others.
-    _EVENT_TIME = "least(ts, received_at) AS event_time"
+    _EVENT_TIME = "least(ts, received_at)"
+    _WAITING = "sample_id bigint, tag string, ts timestamp, reading double, event_day date"
 
     def __init__(self, run: Run) -> None:
         super().__init__(run)
         self.summaries = DailySummaries(self.folder, run.settings.telemetry.max_gap_seconds)
+        self.waiting = LogTable(self.folder / "waiting", ["tag"], partition_by=["event_day"])
         self._closed_until = SnapshotTable(self.folder / "closed_until")
         self._delay = run.settings.streams.watermark_delay_seconds
-
-    def prepare(self, rows: DataFrame) -> DataFrame:
-        """Every sample as it arrives, with its `event_at`, and without once its day is closed."""
-        timed = rows.selectExpr(*SAMPLE_COLUMNS, self._EVENT_TIME)
-        closed = (
-            timed.withWatermark("event_time", f"{self._delay} seconds")
-            .groupBy(*exprs("window(event_time, '1 day')"), *SAMPLE_COLUMNS)
-            .count()
-        )
-        arriving = timed.selectExpr(*SAMPLE_COLUMNS, "unix_micros(event_time) AS event_at")
-        return arriving.union(closed.selectExpr(*SAMPLE_COLUMNS, "NULL"))
+        if (self.checkpoint / "state").exists():
+            raise InputError(f"{self.folder.path} has an older layout; use a new output folder")
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        # This is never behind Spark's watermark, which starts at 0. A sample may take both ways.
-        (until,) = self._closed_until.read("until bigint").first() or (0,)
-        watermark = f"max(event_at) - {self._delay * MICROS_PER_SECOND}L"
-        is_due = f"event_at IS NULL OR event_at < {until}"
-        rows, found = checkpoint_observing(
-            batch, n_due=f"count_if({is_due})", until=f"nvl({floor_to(watermark, DAY_MICROS)}, 0)"
-        )
-        spark = self.run.spark
-        if found["n_due"]:
-            # A stateful stream's session plans nothing adaptively, so the run's own takes over.
-            adopted = spark.range(0).select().unionByName(rows, allowMissingColumns=True)
-            self.summaries.add(adopted.where(is_due), label)
-        if found["until"] > until:
-            self._closed_until.write(spark.sql(f"SELECT {found['until']}L AS until"), label)
+        before, event_at = self._watermark(), f"unix_micros({self._EVENT_TIME})"
+        reached = floor_to(f"(max({event_at}) - {self._delay * MICROS_PER_SECOND}L)", DAY_MICROS)
+        (until,) = batch.selectExpr(f"greatest({reached}, {before}L)").first()
+        arrived = batch.selectExpr(*SAMPLE_COLUMNS, f"date({self._EVENT_TIME}) AS event_day")
+        self.waiting.append(arrived.where(_is_open(until)), label)
+        due = arrived.unionByName(self._open_at(before)).where(f"({_is_open(until)}) IS NOT TRUE")
+        if not due.isEmpty():
+            self.summaries.add(due, label)
+        # Last, so that a batch that is replayed closes the same days.
+        if until > before:
+            self._closed_until.write(self.run.spark.sql(f"SELECT {until}L AS until"), label)
 
     def result(self) -> DataFrame:
-        if not self.checkpoint.find("commits/[0-9]*"):
-            return self.summaries.read()
-        state = self.run.spark.read.format("statestore").load(self.checkpoint.path)
-        return self.summaries.read(checkpoint(state.select("key.*").select(*SAMPLE_COLUMNS)))
+        return self.summaries.read(self._open_at(self._watermark()))
+
+    def _watermark(self) -> int:
+        """The start of the first day that is still open, in epoch microseconds."""
+        (until,) = self._closed_until.read("until bigint").first() or (0,)
+        return until
+
+    def _open_at(self, watermark: int) -> DataFrame:
+        return self.waiting.read(self._WAITING).where(_is_open(watermark))
 
 
 class SessionStream(Stream):
@@ -152,3 +147,7 @@ def stream_landed_summaries(
 ) -> DataFrame:
     """Stream the historian's responses into the monthly store; return one row per tag and time."""
     return LandedSummaryStream(Run(spark, data_dir, settings)).replay()
+
+
+def _is_open(watermark: int) -> str:
+    return f"event_day >= date(timestamp_micros({watermark}L))"
