@@ -22,16 +22,24 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name
     """Add `name`, the 0-based rank within `keys` by the ascending, tie-free expressions `order`.
 
     The blocks are range partitions, so they are even whatever the keys look like, and `keys` may
-    be empty. The sorted rows are checkpointed because two readers must see the same blocks.
+    be empty.
     """
     ordering = exprs(*keys, *order)
-    ranged = checkpoint(
-        rows.repartitionByRange(*ordering)
-        .sortWithinPartitions(*ordering)
-        .selectExpr("*", "spark_partition_id() AS _block", "monotonically_increasing_id() AS _seat")
+    ranged = rows.repartitionByRange(*ordering).sortWithinPartitions(*ordering)
+    return number_in_place(ranged, keys, "spark_partition_id()", name)
+
+
+def number_in_place(rows: DataFrame, keys: Sequence[str], block: str, name: str) -> DataFrame:
+    """`number_rows` for rows that are in order already, such as the lines of files.
+
+    The expression `block` orders the blocks of a key, and the rows of each follow one another in
+    one partition. They are checkpointed because two readers must see the same blocks.
+    """
+    seated = checkpoint(
+        rows.selectExpr("*", f"{block} AS _block", "monotonically_increasing_id() AS _seat")
     )
     shifts = (
-        ranged.groupBy(*keys, "_block")
+        seated.groupBy(*keys, "_block")
         .agg(*exprs("count(*) AS size", "min(_seat) AS first_seat"))
         .selectExpr(
             *keys,
@@ -39,7 +47,7 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name
             f"coalesce(sum(size) OVER ({_blocks(keys)} {EARLIER_ROWS}), 0) - first_seat AS _shift",
         )
     )
-    return match(ranged, shifts, [*keys, "_block"]).selectExpr(
+    return match(seated, shifts, [*keys, "_block"]).selectExpr(
         *rows.columns, f"_seat + _shift AS {name}"
     )
 

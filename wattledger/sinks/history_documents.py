@@ -15,11 +15,12 @@ from wattledger.folders import Location
 from wattledger.functions.dates import ISO_SECONDS, time_text
 from wattledger.functions.numbers import finite
 from wattledger.functions.sql import computed_once, literal, quoted
-from wattledger.operators.ordered import number_rows
+from wattledger.operators.ordered import number_in_place, number_rows
 from wattledger.settings import HistorySpelling
 from wattledger.sinks.tables import FileFormat, SnapshotTable
 from wattledger.sources.json_lists import split_lists
 from wattledger.sources.json_text import with_parsed_object
+from wattledger.sources.small_files import empty_files, many_files_per_task
 
 # The members of a row in the historian's table document, with the types that it declares for them.
 HISTORY_MEMBERS = {
@@ -57,12 +58,11 @@ class DocumentTable(SnapshotTable):
 
     def rows(self, label: str) -> DataFrame:
         """The portfolio_id, row_pos and row_json of the documents written under `label`."""
-        lines = (
-            self.read_label(label, _TEXT_FILES)
-            .selectExpr("*", "_metadata.file_block_start", "monotonically_increasing_id() AS line")
-            .where(f"value != {literal(_CLOSING)} AND NOT endswith(value, {literal(_ROWS_FOLLOW)})")
-        )
-        return number_rows(lines, ["portfolio_id"], ["file_block_start", "line"], "n").selectExpr(
+        is_row = f"value != {literal(_CLOSING)} AND NOT endswith(value, {literal(_ROWS_FOLLOW)})"
+        with many_files_per_task(self.folder.spark):
+            lines = self.read_label(label, _TEXT_FILES).where(is_row)
+            numbered = number_in_place(lines, ["portfolio_id"], "_metadata.file_block_start", "n")
+        return numbered.selectExpr(
             "portfolio_id", "n + 1 AS row_pos", "trim(LEADING ',' FROM value) AS row_json"
         )
 
@@ -149,7 +149,7 @@ def read_parts(folder: Location) -> DataFrame:
     elements, remainders = split_lists(folder, "portfolio_id bigint", "Rows")
     documents = remainders.select("portfolio_id", "document")
     # Spark passes over an empty file, which would make a lost download look like an empty history.
-    if empty := folder.find("portfolio_id=*/[^_.]*", max_bytes=0):
+    if empty := empty_files(folder, "portfolio_id=*"):
         ids = literal(int(path.split("/")[0].removeprefix("portfolio_id=")) for path in empty)
         documents = documents.union(folder.spark.sql(f"SELECT explode({ids}), ''"))
     rows = elements.selectExpr("portfolio_id", "position", _on_one_line("json"))

@@ -20,6 +20,7 @@ from wattledger.operators.keyed import broadcast_if_small
 from wattledger.operators.ordered import EARLIER_ROWS, with_running_sums
 from wattledger.session import checkpoint
 from wattledger.sources.json_text import with_parsed_object
+from wattledger.sources.small_files import many_files_per_task
 
 # Every piece is given a brace, also a file's first, which had none. So a document starts and ends
 # at depth 1, and the elements of its lists open at depth 3.
@@ -47,9 +48,10 @@ class SplitDocuments(NamedTuple):
 def split_lists(folder: Location, partition_columns: str, member: str) -> SplitDocuments:
     """Take the objects out of the top-level list `member` of every file under `folder`."""
     files = folder.spark.read.schema(f"value string, {partition_columns}")
-    texts = files.text(folder.pattern, lineSep="{")
+    with many_files_per_task(folder.spark):
+        texts = files.text(folder.pattern, lineSep="{")
+        pieces = checkpoint(_scanned_within_blocks(texts))
     keys = [*texts.columns[1:], "file"]
-    pieces = checkpoint(_scanned_within_blocks(texts))
     blocks = broadcast_if_small(_block_states(pieces, keys))
     chunks = checkpoint(_with_objects(_chunks(pieces.join(blocks, [*keys, "block"]), keys)))
 
