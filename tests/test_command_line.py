@@ -30,7 +30,7 @@ def test_a_stream_follows_a_folder(spark, tmp_path):
     inbox = land(tmp_path / "inbox", sensor_samples=samples("t", (0, 1), (60, 1)))
     folders = ["--data-dir", inbox, "--inbox", inbox, "--output-dir", str(tmp_path)]
     main(["follow", "session_stream", *folders])
-    sessions = spark.read.parquet(str(tmp_path / "session_stream" / "sessions"))
+    sessions = spark.read.parquet(str(tmp_path / "session_stream" / "spans"))
     assert tuples_of(sessions, "tag", "instant_count") == [("t", 2)]
 
 
