@@ -6,6 +6,7 @@ from wattledger import session
 from wattledger.jobs import JOBS
 from wattledger.operators.telemetry import time_weighting
 from wattledger.run import Run
+from wattledger.streaming.telemetry import SessionStream
 
 SUMMARIZING_JOBS = [
     "fleet_run",
@@ -48,3 +49,14 @@ def test_scans_that_are_fine_enough_are_left_alone(spark):
     own.conf.set("spark.sql.files.minPartitionNum", 100_000)
     session.fit_scans(own, 1 << 40)
     assert own.conf.get("spark.sql.files.minPartitionNum") == "100000"
+
+
+def test_a_batch_of_instants_is_read_in_bounded_shares(strained, awkward_dir, monkeypatch, n_cores):
+    stream, n_tasks = SessionStream(Run(strained, awkward_dir)), []
+
+    def recording(batch, label):
+        n_tasks.append(batch.rdd.getNumPartitions())
+
+    monkeypatch.setattr(stream, "apply", recording)
+    stream.replay()
+    assert min(n_tasks) > 2 * n_cores
