@@ -8,6 +8,7 @@ Documents from elsewhere may have any layout, and other names for the members of
 from __future__ import annotations
 
 import json
+import re
 
 from pyspark.sql import DataFrame
 
@@ -98,7 +99,7 @@ def read_entries(rows: DataFrame, spelling: HistorySpelling) -> DataFrame:
         return f"coalesce({', '.join(own)})"
 
     text = first_given("price_start_date")
-    dates = (f"try_to_timestamp({text}, {literal(form)})" for form in spelling.date_forms)
+    dates = (_date_in_form(text, form) for form in spelling.date_forms)
     values = {column: first_given(column) for column in _COLUMN_TYPES}
     values["price_start_date"] = f"CAST(coalesce({', '.join(dates)}) AS timestamp_ntz)"
     entries = computed_once(rows, entry=f"CAST({parsed} AS struct<{numbered}unfit: string>)")
@@ -185,5 +186,18 @@ def split_documents(documents: DataFrame) -> DataFrame:
     )
 
 
+def _date_in_form(text: str, form: str) -> str:
+    """`text` read by the date pattern `form`, or null.
+
+    Each failed attempt costs Spark an exception, so none is made on a text that lacks a separator
+    or a quoted letter from before the form's first optional part.
+    """
+    stretches = form.partition("[")[0].split("'")
+    needed = re.findall("[-/:.]", "".join(stretches))
+    needed += re.findall("[A-Za-z]", "".join(stretches[1::2]))
+    tests = (f"{text} RLIKE '(?iu)[{mark}]'" for mark in dict.fromkeys(needed))
+    return f"IF({' AND '.join(tests) or 'true'}, try_to_timestamp({text}, {literal(form)}), NULL)"
+
+
 def _on_one_line(text: str) -> str:
     return rf"replace(replace({text}, '\r', ' '), '\n', ' ')"

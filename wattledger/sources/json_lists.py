@@ -26,7 +26,8 @@ from wattledger.sources.small_files import many_files_per_task
 # at depth 1, and the elements of its lists open at depth 3.
 _OUTSIDE, _IN_LIST = 1, 3
 
-_NOT_A_MARK = literal(r'\\.?|[^"\[\]}\\]+')
+# Two quotes with no mark between them cancel out, so one match usually takes a whole element.
+_NOT_A_MARK = literal(r'(?:"[^"\[\]}\\]*+"|[^"\[\]}\\]++|\\.?)++')
 _STRING = literal(r'"[^"]*"?')
 _COMMA_AFTER = literal(r"\}[ \t\r\n]*,[ \t\r\n]*\z")
 _BEFORE_LIST_END = literal(r"(?<=\})(?=\s*\])")
