@@ -12,6 +12,7 @@ SUMMARIZING_JOBS = [
     "fleet_run",
     "telemetry_monthly",
     "time_weighted_linear",
+    "outage_telemetry",
 ]
 
 
