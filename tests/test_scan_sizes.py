@@ -13,6 +13,7 @@ SUMMARIZING_JOBS = [
     "telemetry_monthly",
     "time_weighted_linear",
     "outage_telemetry",
+    "summary_audit",
 ]
 
 
