@@ -14,6 +14,7 @@ SUMMARIZING_JOBS = [
     "time_weighted_linear",
     "outage_telemetry",
     "summary_audit",
+    "telemetry_rollup",
 ]
 
 
