@@ -16,6 +16,7 @@ SUMMARIZING_JOBS = [
     "summary_audit",
     "telemetry_rollup",
     "time_weighted_summary",
+    "turbine_wide",
 ]
 
 
