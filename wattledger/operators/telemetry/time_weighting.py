@@ -68,7 +68,7 @@ def summarize_within(
 def standing_points(samples: DataFrame) -> DataFrame:
     """One row per tag and instant `at`: that of the highest sample id, with a finite or no reading.
 
-    The rows are left partitioned by tag and `hour`.
+    The rows are left partitioned by tag and `hour`, and in time order within each.
     """
     points = samples.selectExpr(
         "tag",
@@ -77,8 +77,10 @@ def standing_points(samples: DataFrame) -> DataFrame:
         "sample_id",
         f"{finite('reading')} AS reading",
     )
-    standing = ("max(sample_id) AS sample_id", "max_by(reading, sample_id) AS reading")
-    return merge_by_hour(points, ["at"], *standing)
+    # Spark aggregates a struct by sorting, in the order that a window over `at` needs anyway. Plain
+    # columns would put nearly every sample of the task into two hash tables ahead of that sort.
+    standing = "max_by(struct(sample_id, reading), sample_id) AS standing"
+    return merge_by_hour(points, ["at"], standing).select(*TAG_HOUR, "at", "standing.*")
 
 
 def bucket_sums(
