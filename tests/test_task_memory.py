@@ -4,12 +4,18 @@ import re
 
 import pytest
 
+from tests.compare import assert_matches_sql
+from wattledger import plain_sql
 from wattledger.jobs import JOBS
 from wattledger.operators.telemetry import time_weighting
+from wattledger.plans import telemetry
+from wattledger.run import Run
+from wattledger.sources import historian
 
 SUMMARIZING_JOBS = [
     "telemetry_monthly",
     "time_weighted_linear",
+    "summary_audit",
 ]
 
 
@@ -38,3 +44,13 @@ def test_a_task_holds_its_samples_once(spark, awkward_dir, monkeypatch, capsys,
     stage = stages_of(sums[0], capsys)[0]
     assert stage.count("Sort [") == 1
     assert set(re.findall(r"HashAggregate\(keys=\[(.*?)\]", stage)) == {"hour, tag, bucket"}
+
+
+def test_more_responses_are_decoded_by_more_tasks(spark, awkward_dir, monkeypatch):
+    n_cores = spark.sparkContext.defaultParallelism
+    _, n_bytes = Run(spark, awkward_dir).landed.usage("summary_responses")
+    monkeypatch.setattr(telemetry, "_RESPONSE_BYTES_PER_TASK", n_bytes // (3 * n_cores))
+    entries = recorded(monkeypatch, historian, "summary_entries")
+    audit = telemetry.summary_audit(spark, awkward_dir)
+    assert entries[0].rdd.getNumPartitions() >= 3 * n_cores
+    assert_matches_sql(audit, plain_sql.statement("summary_audit"), awkward_dir)

@@ -19,6 +19,9 @@ from wattledger.sources.files import read_tag_lists
 
 # About a million tags.
 MAX_BROADCAST_TAG_BYTES = 32 * 1024 * 1024
+# Decoded responses take some ninety times their stored size in a task's sorts. Spark would merge
+# the tasks by their compressed size, which says little of that.
+_RESPONSE_BYTES_PER_TASK = 1 << 20
 
 
 def tag_web_ids(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -180,6 +183,10 @@ def _store_web_ids(run: Run, listed: DataFrame) -> DataFrame:
 
 
 def _entries(run: Run) -> DataFrame:
+    _, n_bytes = run.landed.usage("summary_responses")
+    n_tasks = n_bytes // _RESPONSE_BYTES_PER_TASK
+    if n_tasks > run.spark.sparkContext.defaultParallelism:
+        return historian.summary_entries(run.landed.table("summary_responses"), n_tasks)
     return historian.summary_entries(run.landed.documents("summary_responses"))
 
 

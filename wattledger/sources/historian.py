@@ -34,14 +34,18 @@ def found_web_ids(lookups: DataFrame) -> DataFrame:
     )
 
 
-def summary_entries(responses: DataFrame) -> DataFrame:
+def summary_entries(responses: DataFrame, n_tasks: int | None = None) -> DataFrame:
     """Everything in the summary responses, usable or not, from one parse of each.
 
     There is one row per entry, and one for each response or tag that was rejected as a whole.
     `reason` is the first thing wrong with the row, or null. Repeats are looked for within a
     response, in the partitioning that dropping the redelivered responses has already made.
+    With `n_tasks`, the remaining responses are shared out among that many tasks for decoding.
     """
-    entries = _entry_rows(_tag_rows(responses.dropDuplicates(["response_id"])))
+    distinct = responses.dropDuplicates(["response_id"])
+    if n_tasks:
+        distinct = distinct.repartition(n_tasks, "response_id")
+    entries = _entry_rows(_tag_rows(distinct))
     instant = f"IF(reason IS NULL, {iso_instant('time_text')}, NULL)"
     return computed_once(entries, bucket_start=instant, figure=number("figure_text")).selectExpr(
         "* EXCEPT (reason, time_text, figure_text)",
