@@ -16,6 +16,7 @@ SUMMARIZING_JOBS = [
     "telemetry_monthly",
     "time_weighted_linear",
     "summary_audit",
+    "outage_telemetry",
 ]
 
 
