@@ -4,10 +4,11 @@ import re
 
 import pytest
 
+from tests.builders import frame, samples
 from tests.compare import assert_matches_sql
-from wattledger import plain_sql
+from wattledger import plain_sql, session
 from wattledger.jobs import JOBS
-from wattledger.operators.telemetry import time_weighting
+from wattledger.operators.telemetry import grid, time_weighting
 from wattledger.plans import telemetry
 from wattledger.run import Run
 from wattledger.sources import historian
@@ -17,6 +18,7 @@ SUMMARIZING_JOBS = [
     "time_weighted_linear",
     "summary_audit",
     "outage_telemetry",
+    "telemetry_rollup",
 ]
 
 
@@ -55,3 +57,16 @@ def test_more_responses_are_decoded_by_more_tasks(spark, awkward_dir, monkeypatc
     audit = telemetry.summary_audit(spark, awkward_dir)
     assert entries[0].rdd.getNumPartitions() >= 3 * n_cores
     assert_matches_sql(audit, plain_sql.statement("summary_audit"), awkward_dir)
+
+
+def test_long_silences_of_a_larger_table_are_filled_by_more_tasks(spark, capsys):
+    own = session.configure(spark.newSession())
+    silent = frame(own, "sensor_samples", samples("t", (0, 1), (3 * 86400, 2)))
+
+    def n_tasks(stored_bytes):
+        session.fit_shuffles(own, stored_bytes)
+        plan = "".join(stages_of(grid.roll_up(time_weighting.summarize(silent)), capsys))
+        return int(re.search(r"hashpartitioning\(tag, stretch, (\d+)\)", plan)[1])
+
+    smaller = n_tasks(100 << 20)
+    assert n_tasks(1000 << 20) == 10 * smaller

@@ -23,6 +23,7 @@ from wattledger.functions.numbers import finite, floor_to
 from wattledger.functions.sql import array, exprs, literal
 from wattledger.operators.telemetry.hours import HOUR_OF_SAMPLE, TAG_HOUR, merge_by_hour
 from wattledger.operators.telemetry.neighbours import samples_for
+from wattledger.session import shuffle_partitions
 
 FIGURES = ("avg_reading", "min_reading", "max_reading")
 SUMMARY_COLUMNS = ("tag", "bucket_start", *FIGURES, "covered_seconds")
@@ -207,7 +208,7 @@ def _in_stretches(sampled: DataFrame) -> DataFrame:
     """Cut the long spans from `fill_from` to `fill_to` into days, and share those out."""
     is_long = f"fill_to - fill_from >= {_STRETCH_MICROS}L"
     # Spark would merge the tasks by their size, which says little of what they will make.
-    n_tasks = int(sampled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = shuffle_partitions(sampled.sparkSession)
     stretches = (
         sampled.where(is_long)
         .selectExpr("*", f"explode(sequence(fill_from, fill_to, {_STRETCH_MICROS}L)) AS stretch")
