@@ -20,6 +20,7 @@ SUMMARIZING_JOBS = [
     "outage_telemetry",
     "telemetry_rollup",
     "time_weighted_summary",
+    "turbine_wide",
 ]
 
 
@@ -71,3 +72,12 @@ def test_long_silences_of_a_larger_table_are_filled_by_more_tasks(spark, capsys)
 
     smaller = n_tasks(100 << 20)
     assert n_tasks(1000 << 20) == 10 * smaller
+
+
+@pytest.mark.parametrize("job", ["turbine_wide"])
+def test_wide_rows_are_made_only_where_signals_meet(spark, awkward_dir, monkeypatch, capsys, job):
+    wide = recorded(monkeypatch, grid, "by_turbine")
+    JOBS[job](spark, awkward_dir)
+    last, *earlier = stages_of(wide[0], capsys)
+    assert "keys=[turbine, bucket_start]" in last
+    assert "keys=[turbine, bucket_start]" not in "".join(earlier)

@@ -61,6 +61,9 @@ def by_turbine(samples: DataFrame, signals: tuple[str, ...] = SIGNALS) -> DataFr
     return (
         summarize(samples.where(f"{_HAS_SIGNAL} AND {is_in(_SIGNAL, signals)}"))
         .selectExpr("*", f"{_TURBINE} AS turbine", f"{_SIGNAL} AS signal")
+        # A turbine's signals lie in different tasks, so grouping them ahead of the shuffle would
+        # merge next to nothing, and hold a wide row for each of their buckets.
+        .repartition("turbine", "bucket_start")
         .groupBy("turbine", "bucket_start")
         .agg(
             *exprs(
