@@ -21,6 +21,7 @@ SUMMARIZING_JOBS = [
     "telemetry_rollup",
     "time_weighted_summary",
     "turbine_wide",
+    "vibration_anomalies",
 ]
 
 
@@ -74,7 +75,7 @@ def test_long_silences_of_a_larger_table_are_filled_by_more_tasks(spark, capsys)
     assert n_tasks(1000 << 20) == 10 * smaller
 
 
-@pytest.mark.parametrize("job", ["turbine_wide"])
+@pytest.mark.parametrize("job", ["turbine_wide", "vibration_anomalies"])
 def test_wide_rows_are_made_only_where_signals_meet(spark, awkward_dir, monkeypatch, capsys, job):
     wide = recorded(monkeypatch, grid, "by_turbine")
     JOBS[job](spark, awkward_dir)
