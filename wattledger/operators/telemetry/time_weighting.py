@@ -66,10 +66,10 @@ def summarize_within(
     return covered(all_buckets(sampled, linear=linear, months=months, max_gap=max_gap))
 
 
-def standing_points(samples: DataFrame) -> DataFrame:
+def standing_points(samples: DataFrame, *, in_order: bool = False) -> DataFrame:
     """One row per tag and instant `at`: that of the highest sample id, with a finite or no reading.
 
-    The rows are left partitioned by tag and `hour`, and in time order within each.
+    The rows are left partitioned by tag and `hour`, and with `in_order` sorted by `at` within each.
     """
     points = samples.selectExpr(
         "tag",
@@ -78,10 +78,13 @@ def standing_points(samples: DataFrame) -> DataFrame:
         "sample_id",
         f"{finite('reading')} AS reading",
     )
+    if not in_order:
+        standing = ("max(sample_id) AS sample_id", "max_by(reading, sample_id) AS reading")
+        return merge_by_hour(points, ["at"], *standing)
     # Spark aggregates a struct by sorting, in the order that a window over `at` needs anyway. Plain
     # columns would put nearly every sample of the task into two hash tables ahead of that sort.
-    standing = "max_by(struct(sample_id, reading), sample_id) AS standing"
-    return merge_by_hour(points, ["at"], standing).select(*TAG_HOUR, "at", "standing.*")
+    as_struct = "max_by(struct(sample_id, reading), sample_id) AS standing"
+    return merge_by_hour(points, ["at"], as_struct).select(*TAG_HOUR, "at", "standing.*")
 
 
 def bucket_sums(
@@ -91,7 +94,7 @@ def bucket_sums(
     inside = _piece("at", "reading", "until", "target", "at", "until", linear)
     holds = f"until < bucket + {BUCKET_MICROS}L AND {_is_bridged('at', 'until', max_gap)}"
     return (
-        standing_points(samples)
+        standing_points(samples, in_order=True)
         .selectExpr("*", f"lead(at) {_ONWARD} AS until")
         .selectExpr("*", f"{floor_to('at', BUCKET_MICROS)} AS bucket")
         .selectExpr(
