@@ -3,9 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import frame, samples
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, tuples_of
 from wattledger import plain_sql, session
 from wattledger.jobs import JOBS
 from wattledger.operators.telemetry import grid, time_weighting
@@ -82,3 +83,25 @@ def test_wide_rows_are_made_only_where_signals_meet(spark, awkward_dir, monkeypa
     last, *earlier = stages_of(wide[0], capsys)
     assert "keys=[turbine, bucket_start]" in last
     assert "keys=[turbine, bucket_start]" not in "".join(earlier)
+
+
+@pytest.mark.parametrize("hours_apart", [12, 48])
+def test_seldom_read_sensors_are_shared_out_by_their_buckets(spark, monkeypatch, hours_apart):
+    own = session.configure(spark.newSession())
+    own.conf.set("spark.sql.shuffle.partitions", 2)
+    n_tags, n_hours = 200, 2400
+    seldom = own.range(n_tags * (n_hours // hours_apart + 1)).selectExpr(
+        "id AS sample_id",
+        f"'GP.T' || (id % {n_tags}) || '.power' AS tag",
+        f"timestamp_seconds(id DIV {n_tags} * {hours_apart * 3600}) AS ts",
+        f"double(id % {n_tags}) AS reading",
+    )
+    outage = own.sql(
+        """SELECT 1L AS portfolio_id, 'c' AS claim_id, 'GP' AS global_plant_code,
+        'T7' AS unit_number, timestamp_seconds(1) AS started_at, timestamp(NULL) AS ended_at"""
+    )
+    buckets = recorded(monkeypatch, grid, "summarize")
+    evidence = grid.during_outages(outage, seldom)
+    held = [n for _, n in buckets[0].groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(held) == n_tags * n_hours * 6 and max(held) < 500_000
+    assert tuples_of(evidence) == [(1, "c", "GP.T7.power", n_hours * 6 - 1, 7, 7, 7)]

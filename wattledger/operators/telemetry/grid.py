@@ -11,6 +11,7 @@ from wattledger.operators.claims.outages import CLAIM
 from wattledger.operators.intervals import BLOCK, blocks_covering, blocks_holding
 from wattledger.operators.keyed import match
 from wattledger.operators.telemetry.time_weighting import summarize
+from wattledger.session import checkpoint_observing, raise_shuffle_partitions
 
 SIGNALS = (
     "wind_speed",
@@ -38,6 +39,9 @@ _COMBINED = (
     "max(max_reading) AS max_reading",
 )
 
+# A task that groups buckets into blocks takes some 500 bytes of memory for each.
+_BUCKETS_PER_TASK = 250_000
+
 
 def roll_up(summary: DataFrame) -> DataFrame:
     """The summaries per tag and UTC hour, day and month."""
@@ -79,22 +83,31 @@ def during_outages(outages: DataFrame, samples: DataFrame) -> DataFrame:
 
     An outage without an end is still going on. Outages are first cut to the time for which their
     turbine has `samples`, and then meet a few blocks of buckets each, however long they last.
+
+    Tasks are sized by the buckets that the tags span, which are counted first. The size of the
+    samples does not tell: a sensor that is read twice a day fills 72 buckets with each.
     """
 
     def bucket_no(instant: str, rounding=floor_to) -> str:
         return f"({rounding(f'unix_micros({instant})', BUCKET_MICROS)} DIV {BUCKET_MICROS}L)"
 
-    reporting = (
+    tags, found = checkpoint_observing(
         samples.groupBy("tag")
-        .agg(*exprs("min(ts) AS first_ts", "max(ts) AS last_ts"))
-        .where(_HAS_SIGNAL)
-        .groupBy(*exprs(f"{_TURBINE} AS turbine"))
         .agg(
             *exprs(
-                f"{bucket_no('min(first_ts)')} AS reports_from",
-                f"{bucket_no('max(last_ts)')} + 1 AS reports_until",
+                f"{bucket_no('min(ts)')} AS reports_from",
+                f"{bucket_no('max(ts)')} + 1 AS reports_until",
             )
         )
+        .where(_HAS_SIGNAL),
+        n_buckets="coalesce(sum(reports_until - reports_from), 0)",
+    )
+    spark, wanted = samples.sparkSession, found["n_buckets"] // _BUCKETS_PER_TASK
+    raise_shuffle_partitions(spark, wanted)
+    n_tasks = max(wanted, spark.sparkContext.defaultParallelism)
+
+    reporting = tags.groupBy(*exprs(f"{_TURBINE} AS turbine")).agg(
+        *exprs("min(reports_from) AS reports_from", "max(reports_until) AS reports_until")
     )
     stops = outages.where("started_at IS NOT NULL").selectExpr(
         *CLAIM, "concat(global_plant_code, '.', unit_number) AS turbine", "started_at", "ended_at"
@@ -105,7 +118,7 @@ def during_outages(outages: DataFrame, samples: DataFrame) -> DataFrame:
         f"greatest({bucket_no('started_at', ceil_to)}, reports_from) AS opens",
         f"least({bucket_no('ended_at')}, reports_until) AS closes",
     )
-    buckets = summarize(samples.where(_HAS_SIGNAL)).selectExpr(
+    buckets = summarize(samples.where(_HAS_SIGNAL), n_tasks=n_tasks).selectExpr(
         "*", f"{bucket_no('bucket_start')} AS bucket_no", "1L AS bucket_count"
     )
     blocks = (

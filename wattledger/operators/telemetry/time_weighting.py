@@ -39,6 +39,7 @@ def summarize(
     linear: bool = False,
     months: Sequence[Month] | None = None,
     max_gap: int | None = None,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """Average, minimum and maximum per tag and bucket, over the time for which readings hold.
 
@@ -48,10 +49,11 @@ def summarize(
     buckets are made, and only their samples and the nearest around them are read.
 
     With `max_gap`, nothing holds between two samples that are more than that many seconds apart.
+    With `n_tasks`, that many tasks share the tags to make their buckets, however few the samples.
     """
     if months is not None:
         samples = samples_for(samples, months, max_gap=max_gap)
-    return summarize_within(samples, months, linear=linear, max_gap=max_gap)
+    return summarize_within(samples, months, linear=linear, max_gap=max_gap, n_tasks=n_tasks)
 
 
 def summarize_within(
@@ -60,9 +62,10 @@ def summarize_within(
     *,
     linear: bool = False,
     max_gap: int | None = None,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """`summarize` for samples that have been picked for the `months` already."""
-    sampled = sampled_buckets(samples, linear=linear, max_gap=max_gap)
+    sampled = sampled_buckets(samples, linear=linear, max_gap=max_gap, n_tasks=n_tasks)
     return covered(all_buckets(sampled, linear=linear, months=months, max_gap=max_gap))
 
 
@@ -120,12 +123,19 @@ def bucket_sums(
 
 
 def sampled_buckets(
-    samples: DataFrame, *, linear: bool = False, max_gap: int | None = None
+    samples: DataFrame,
+    *,
+    linear: bool = False,
+    max_gap: int | None = None,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """The `bucket_sums`, each with the samples that come just before and after its own."""
+    sums = bucket_sums(samples, linear=linear, max_gap=max_gap)
+    if n_tasks is not None:
+        sums = sums.repartition(n_tasks, "tag")
     # At most 144 rows per tag and day, however many samples the tag has.
     by_tag = "OVER (PARTITION BY tag ORDER BY bucket)"
-    return bucket_sums(samples, linear=linear, max_gap=max_gap).selectExpr(
+    return sums.selectExpr(
         "*",
         f"lag(last_at) {by_tag} AS earlier_at",
         f"lag(last_reading) {by_tag} AS earlier_reading",
