@@ -69,6 +69,33 @@ def test_a_turbine_with_few_periods_is_held_to_the_fleet(spark):
     assert found == [("new", n, n == 3) for n in range(5)]
 
 
+def test_no_task_gathers_the_periods_of_the_whole_fleet(spark, conf, monkeypatch):
+    conf(
+        {
+            "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    match, joined = vibration.match, []
+
+    def recording(*arguments):
+        joined.append(match(*arguments))
+        return joined[-1]
+
+    monkeypatch.setattr(vibration, "match", recording)
+    periods = spark.range(8000).selectExpr(
+        "IF(id < 4000, 'old' || (id % 100), 'new' || (id % 800)) AS turbine",
+        "double(id) AS power",
+        "8D AS rotor_speed",
+        "id / 100 + id % 3 / 10 AS vibration",
+    )
+    scored = vibration.score_periods(periods)
+    assert tuples_of(scored.groupBy("has_own_fit").count()) == [(False, 4000), (True, 4000)]
+    for rows in (*joined, scored):
+        held = rows.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        assert max(n for _, n in held.collect()) < 2000
+
+
 def test_few_of_the_fleets_periods_need_an_inspection(spark, fleet_dir):
     scored = estimates.vibration_anomalies(spark, fleet_dir)
     assert 0 < scored.selectExpr("avg(int(needs_inspection))").first()[0] < 0.05

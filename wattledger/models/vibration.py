@@ -27,20 +27,21 @@ def score_periods(rows: DataFrame) -> DataFrame:
     Normal is a plane over `power` and `rotor_speed`, fitted per turbine from its covariances. A
     turbine with too few rows to learn from is held to the plane of the whole fleet. The score is
     the excess in standard deviations, with centre and spread taken from the quartiles of the
-    residuals, so that the anomalies do not widen their own limit. `rows` is read four times.
+    residuals, so that the anomalies do not widen their own limit. `rows` is read three times.
     """
     # Each row teaches its turbine's model, and the fleet's, which is named by null.
     examples = rows.selectExpr("*", "explode(array(turbine, NULL)) AS model")
     planes = checkpoint(_fit_planes(examples))
-    spreads = (
-        match(examples, planes, ["model"])
+    spreads = checkpoint(
+        _with_models(rows, planes)
+        .selectExpr(*rows.columns, "inline(IF(_own IS NULL, array(_fleet), array(_own, _fleet)))")
         .groupBy(planes.columns)
         .agg(*exprs(f"percentile_approx(vibration - {_FITTED}, array(.25, .5, .75)) AS quartiles"))
     )
-    own = planes.selectExpr("model AS turbine", "model")
     spread = f"greatest((quartiles[2] - quartiles[0]) / {_QUARTILE_SPAN}D, {_LEAST_SPREAD}D)"
     return (
-        match(match(rows, own, ["turbine"], "left"), spreads, ["model"])
+        _with_models(rows, spreads)
+        .selectExpr(*rows.columns, "inline(array(coalesce(_own, _fleet)))")
         .selectExpr("*", f"{_FITTED} + quartiles[1] AS expected_vibration")
         .selectExpr("*", f"(vibration - expected_vibration) / {spread} AS score")
         .selectExpr(
@@ -53,6 +54,16 @@ def score_periods(rows: DataFrame) -> DataFrame:
     )
 
 
+def _with_models(rows: DataFrame, models: DataFrame) -> DataFrame:
+    """Add two of `models` to each row as structs: its turbine's `_own`, if any, and the `_fleet`'s.
+
+    The fleet's goes to the rows as a single value. A join on its key would bring them to one task.
+    """
+    own = models.selectExpr("model AS turbine", "struct(*) AS _own")
+    fleet = models.where("model IS NULL").selectExpr("struct(*)").scalar()
+    return match(rows, own, ["turbine"], "left").withColumn("_fleet", fleet)
+
+
 def _fit_planes(rows: DataFrame) -> DataFrame:
     moments = rows.groupBy("model").agg(
         *exprs(
