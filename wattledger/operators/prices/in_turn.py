stream_price_sync: stop reading sheets and history again

Symptom: Each batch of sheets was decoded five times, the latest prices were merged twice, and the result scanned the whole imported history only to drop it.
Evidence: On 1,685 sheets and 38,136 stored prices, the run read 331,475 rows in 92 scans and 157 stages and shuffled 24.8 MB; its largest task took 68 MB.
Fix: Headers and latest prices are computed once per batch, sheet bodies are shuffled only if one came twice, a single lap folds without its two extra joins, and the result reads only appended versions.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1425 -> 1199 s, shuffle 3.05 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 3.28 -> 2.08 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 137 -> 107 MB; at 6 GB of input CPU 4035 -> 3456 s, shuffle 19.88 -> 16.12 GB, spill 0.00 -> 0.00 GB, read 19.94 -> 12.87 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 386 -> 386 MB; with hot keys, at 1 GB of input CPU 1400 -> 1255 s, shuffle 3.31 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 3.35 -> 2.10 GB, longest task 5 -> 10 s, peak JVM execution memory of a task 139 -> 110 MB.

@@ -29,7 +29,7 @@ def sync_in_turn(
     The inputs are those of `due_prices`. A portfolio with more than `sheets_per_fold` sheets takes
     a further lap for each such number, which bounds the size of a row and changes no result.
     """
-    prices = checkpoint(unstored)
+    prices, history = checkpoint(unstored), checkpoint(history)
     place = "row_number() OVER (PARTITION BY portfolio_id ORDER BY snapshot_id) - 1"
     laps, found = checkpoint_observing(
         prices.select("portfolio_id", "snapshot_id")
@@ -38,18 +38,27 @@ def sync_in_turn(
         last="coalesce(max(lap), 0)",
     )
     latest = history.where(KNOWN_UNIT).groupBy(*UNIT).agg(*exprs(f"max({ENTRY}) AS latest"))
-    states = match(prices.select(*UNIT).distinct(), latest, UNIT, "left").selectExpr(
-        *UNIT, f"CAST(struct(latest, array()) AS {_STATE}) AS state"
-    )
-    for lap in range(found["last"] + 1):
-        sheets = _sheets_by_unit(prices.join(laps.where(f"lap = {lap}"), "snapshot_id"))
-        folded = f"coalesce({_fold(tolerance)}, state) AS state"
-        states = checkpoint(match(states, sheets, UNIT, "left").selectExpr(*UNIT, folded))
+    folded = f"coalesce({_fold(tolerance)}, state) AS state"
+    if found["last"] == 0:
+        # A single lap has all the sheets, and so all the units.
+        states = checkpoint(_started(_sheets_by_unit(prices), latest).selectExpr(*UNIT, folded))
+    else:
+        states = _started(prices.select(*UNIT).distinct(), latest)
+        for lap in range(found["last"] + 1):
+            sheets = _sheets_by_unit(prices.join(laps.where(f"lap = {lap}"), "snapshot_id"))
+            states = checkpoint(match(states, sheets, UNIT, "left").selectExpr(*UNIT, folded))
     turns = states.selectExpr(*UNIT, "inline(state.turns)")
     appended = match(prices, turns, [*UNIT_DATE, "snapshot_id"]).where(is_due(tolerance))
     return with_plant_names(appended, history)
 
 
+def _started(units: DataFrame, latest: DataFrame) -> DataFrame:
+    """The `units`, each with its `state` before any sheet."""
+    return match(units, latest, UNIT, "left").selectExpr(
+        *units.columns, f"CAST(struct(latest, array()) AS {_STATE}) AS state"
+    )
+
+
 def _sheets_by_unit(prices: DataFrame) -> DataFrame:
     entry = f"CAST(struct(false, price_start_date, cell_order, threshold_price) AS {_ENTRY})"
     return (

@@ -23,6 +23,7 @@ _PRICE_KEY = """concat_ws('|', portfolio_id, nvl(string(subplant), ''),
 # One task sorts a bucket's keys, and all the sheet prices that are looked up in it.
 _BYTES_PER_BUCKET = 4 << 20
 _MIN_BUCKETS, _MAX_BUCKETS = 8, 65_536
+_IMPORTED = "imported"
 
 
 class StoredHistory(AppendTable):
@@ -42,7 +43,7 @@ class StoredHistory(AppendTable):
 
     def import_once(self, landed: DataFrame) -> None:
         """Start the table from the landed history, unless that has been done."""
-        self.write(landed.sortWithinPartitions("portfolio_id"), "imported")
+        self.write(landed.sortWithinPartitions("portfolio_id"), _IMPORTED)
 
     def lookups(self) -> tuple[DataFrame, DataFrame]:
         """The keys for `unstored_prices` and the latest entries, both brought up to date."""
@@ -57,6 +58,12 @@ class StoredHistory(AppendTable):
         """All rows as stored."""
         return self.read(_SCHEMA)
 
+    def appended(self) -> DataFrame:
+        """The `rows` that syncs have added. The imported ones are not read."""
+        imported = self.version_of(_IMPORTED)
+        added = [version for version in self.versions() if version != imported]
+        return self._load(added, _SCHEMA).drop("version")
+
     def size(self) -> int:
         """The number of `rows`. Only those appended since it was last asked for are counted."""
         return self.row_count(_SCHEMA)

@@ -11,10 +11,11 @@ from wattledger.operators.prices import changes, schedule
 from wattledger.operators.prices.in_turn import sync_in_turn
 from wattledger.plans.prices import stored_history
 from wattledger.run import Run
-from wattledger.session import checkpoint, in_parallel
+from wattledger.session import checkpoint, checkpoint_observing, in_parallel
 from wattledger.settings import DEFAULTS, Settings
 from wattledger.sinks.price_history import unstored_prices
 from wattledger.sinks.tables import AppendTable, KeyedTable
+from wattledger.sources.sheets import chosen_sheets
 from wattledger.streaming.base import Stream, cached
 
 
@@ -44,10 +45,13 @@ class PriceStream(Stream):
     def apply(self, batch: DataFrame, label: str) -> None:
         layout = self.run.settings.sheets
         sheets = batch.where(f"sheet_name = {literal(layout.price_sheet)}")
-        portfolios = WantedKeys(sheets, ["portfolio_id"])
+        headers, has_copies = _headers(sheets)
+        portfolios = WantedKeys(headers, ["portfolio_id"])
         latest = checkpoint(portfolios.among(self.latest_fetches.read(self._HEADER)))
-        headers = sheets.select(latest.columns)
-        with cached(schedule.price_cells(_newer(sheets, latest), layout)) as cells:
+        newer = chosen_sheets(sheets, _newer(headers, latest))
+        if has_copies:
+            newer = newer.dropDuplicates(["snapshot_id"])
+        with cached(schedule.price_cells(newer, layout)) as cells:
             in_parallel(
                 self.run.spark,
                 lambda: self._append(schedule.accepted(cells), portfolios, label),
@@ -60,7 +64,7 @@ class PriceStream(Stream):
         self.latest_fetches.upsert(seen, label)
 
     def result(self) -> DataFrame:
-        appended = self.history.rows().where("snapshot_id IS NOT NULL")
+        appended = self.history.appended().where("snapshot_id IS NOT NULL")
         return appended.select("snapshot_id", *changes.DELTA_COLUMNS)
 
     def _report_out_of_order(self, headers: DataFrame, latest: DataFrame, label: str) -> None:
@@ -85,13 +89,24 @@ def stream_price_sync(
     return PriceStream(Run(spark, data_dir, settings)).replay()
 
 
-def _newer(sheets: DataFrame, latest: DataFrame) -> DataFrame:
-    """The sheets to apply, once each. The window sees only this batch's sheet headers."""
+def _headers(sheets: DataFrame) -> tuple[DataFrame, bool]:
+    """The sheets' headers, computed once, and whether any sheet was delivered more than once.
+
+    Spark prunes no column of a stream's batch, so every look at it decodes all cells again.
+    """
+    copies = "count(*) OVER (PARTITION BY snapshot_id) AS copies"
+    headers, found = checkpoint_observing(
+        sheets.selectExpr("portfolio_id", "fetched_at", "snapshot_id", copies),
+        repeated="count_if(copies > 1)",
+    )
+    return headers.drop("copies"), found["repeated"] > 0
+
+
+def _newer(headers: DataFrame, latest: DataFrame) -> DataFrame:
+    """The ids of the sheets to apply. The window sees only this batch's sheet headers."""
     before = f"PARTITION BY portfolio_id ORDER BY snapshot_id NULLS FIRST {EARLIER_ROWS}"
-    newer = (
-        sheets.select(latest.columns)
-        .unionByName(latest.drop("snapshot_id"), allowMissingColumns=True)
+    return (
+        headers.unionByName(latest.drop("snapshot_id"), allowMissingColumns=True)
         .selectExpr("snapshot_id", f"fetched_at <= max(fetched_at) OVER ({before}) AS is_old")
         .where("is_old IS NOT TRUE")
     )
-    return sheets.join(newer, "snapshot_id", "left_semi").dropDuplicates(["snapshot_id"])
