@@ -1,12 +1,13 @@
 """The summary stream stores a day once, when it closes, and corrects no more than it must."""
 
 import os
+from datetime import timedelta
 from random import Random
 
 import pytest
 
-from tests.builders import frame, land, samples
-from tests.compare import assert_same_rows, rows_scanned, tuples_of
+from tests.builders import JULY, frame, land, samples
+from tests.compare import assert_same_rows, rows_scanned, tuples_of, work_of
 from wattledger.errors import InputError
 from wattledger.folders import Location
 from wattledger.operators.keyed import WantedKeys
@@ -56,6 +57,33 @@ def test_only_the_samples_of_open_days_are_set_aside(spark, tmp_path, settings):
     assert_same_rows(tuples_of(stream.result()), tuples_of(summarize(batch)))
 
 
+@pytest.mark.parametrize(("step", "passes"), [(10, 2), (100, 4)], ids=["open", "closing"])
+def test_one_pass_finds_the_watermark_and_the_days(spark, tmp_path, settings, step, passes):
+    rows = samples("t", *((number * step, 1) for number in range(2000)))
+    run = Run(spark, land(tmp_path / "in", sensor_samples=rows), settings)
+    stream, batch = SummaryStream(run), run.landed.table("sensor_samples")
+    work = work_of(spark, lambda: stream.apply(batch, "only"))
+    assert work.rows_read // len(rows) == passes
+
+
+def test_empty_batches_copies_and_nulls_leave_the_summaries_right(spark, tmp_path, settings):
+    def at(seconds):
+        return JULY + timedelta(seconds=seconds)
+
+    first = [*samples("t", (0, 1), (HOUR, None)), *samples(None, (0, 2), (900, 3), first_id=3)]
+    # The clock of this sensor is ahead, so its days of sampling and of arrival differ.
+    ahead = [(5, "ahead", at(DAY + 60), 4, at(60)), (6, "ahead", at(DAY + 700), 5, at(700))]
+    undated = [(7, "undated", None, 6, None), (8, "t", at(2 * HOUR), 7, None)]
+    closing = samples("other", (3 * DAY, 8), (3 * DAY + 60, 9), first_id=9)
+    batches = [[], first * 2 + ahead, [], undated, closing * 2]
+    stream = SummaryStream(Run(spark, str(tmp_path), settings))
+    for number, rows in enumerate(batches):
+        stream.apply(frame(spark, "sensor_samples", rows), f"batch_{number}")
+    expected = summarize(frame(spark, "sensor_samples", sum(batches, [])))
+    assert_same_rows(tuples_of(stream.result()), tuples_of(expected))
+    assert stream.result().where("tag IS NULL").count() == 2
+
+
 def test_open_days_in_a_state_store_are_not_left_behind(spark, tmp_path, settings):
     run = Run(spark, str(tmp_path), settings)
     (run.output / "summary_stream/checkpoint/state/0/_metadata/metadata").write_text("")

@@ -43,10 +43,13 @@ class DailySummaries:
         self.edges = KeyedTable(folder / "edges", _PART)
         self.last_edges = KeyedTable(folder / "last_edges", ["tag"])
 
-    def add(self, samples: DataFrame, label: str) -> None:
-        """Work in `samples` of any age, which are read several times. Repeating it is harmless."""
+    def add(self, samples: DataFrame, label: str, days: DataFrame | None = None) -> None:
+        """Work in `samples` of any age, which are read several times. Repeating it is harmless.
+
+        A caller that has computed their distinct `tag` and `day` saves a read by giving `days`.
+        """
         samples = _with_day(samples)
-        revised = self._revised(samples)
+        revised = self._revised(samples, days)
         buckets = time_weighting.all_buckets(revised, "day", "part", max_gap=self._max_gap)
         in_parallel(
             samples.sparkSession,
@@ -67,9 +70,10 @@ class DailySummaries:
             buckets = match(buckets, replaced, _PART, "left_anti").unionByName(provisional)
         return time_weighting.covered(buckets)
 
-    def _revised(self, samples: DataFrame) -> DataFrame:
+    def _revised(self, samples: DataFrame, days: DataFrame | None = None) -> DataFrame:
         """The sampled buckets of the days of `samples`, and the stored edges beside those."""
-        days = checkpoint(samples.select(_TAG_DAY).distinct())
+        if days is None:
+            days = checkpoint(samples.select(_TAG_DAY).distinct())
         edges = checkpoint(only_matching(self.last_edges.read(_EDGES), days, ["tag"]))
         reached = days.join(edges.selectExpr("tag", "day AS last_day"), "tag")
         late = WantedKeys(reached.where("day <= last_day"), _TAG_DAY, day="day")

@@ -11,7 +11,7 @@ from wattledger.functions.sql import exprs
 from wattledger.operators.keyed import keep_first, only_matching
 from wattledger.operators.telemetry import feed, landed
 from wattledger.run import Run
-from wattledger.session import in_parallel
+from wattledger.session import checkpoint_observing, in_parallel
 from wattledger.settings import DEFAULTS, Settings
 from wattledger.sinks.daily_summaries import SAMPLE_COLUMNS, DailySummaries
 from wattledger.sinks.sessions import SessionTable
@@ -46,14 +46,17 @@ class SummaryStream(Stream):
             raise InputError(f"{self.folder.path} has an older layout; use a new output folder")
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        before, event_at = self._watermark(), f"unix_micros({self._EVENT_TIME})"
-        reached = floor_to(f"(max({event_at}) - {self._delay * MICROS_PER_SECOND}L)", DAY_MICROS)
-        (until,) = batch.selectExpr(f"greatest({reached}, {before}L)").first()
+        before = self._watermark()
+        days, until = self._days_reached(batch, before)
         arrived = batch.selectExpr(*SAMPLE_COLUMNS, f"date({self._EVENT_TIME}) AS event_day")
         self.waiting.append(arrived.where(_is_open(until)), label)
-        due = arrived.unionByName(self._open_at(before)).where(f"({_is_open(until)}) IS NOT TRUE")
-        if not due.isEmpty():
-            self.summaries.add(due, label)
+        waiting, is_due = self._open_at(before), f"({_is_open(until)}) IS NOT TRUE"
+        days = days.unionByName(waiting.selectExpr("tag", "date(ts) AS day", "event_day"))
+        due_days, found = checkpoint_observing(
+            days.where(is_due).select(_TAG_DAY).distinct(), n="count(*)"
+        )
+        if found["n"]:
+            self.summaries.add(arrived.unionByName(waiting).where(is_due), label, due_days)
         # Last, so that a batch that is replayed closes the same days.
         if until > before:
             self._closed_until.write(self.run.spark.sql(f"SELECT {until}L AS until"), label)
@@ -61,6 +64,15 @@ class SummaryStream(Stream):
     def result(self) -> DataFrame:
         return self.summaries.read(self._open_at(self._watermark()))
 
+    def _days_reached(self, batch: DataFrame, watermark: int) -> tuple[DataFrame, int]:
+        """The tags and days of a batch's samples and the watermark after it, in one pass."""
+        days = batch.groupBy(
+            *exprs("tag", "date(ts) AS day", f"date({self._EVENT_TIME}) AS event_day")
+        ).agg(*exprs(f"max(unix_micros({self._EVENT_TIME})) AS event_at"))
+        reached = floor_to(f"(max(event_at) - {self._delay * MICROS_PER_SECOND}L)", DAY_MICROS)
+        days, found = checkpoint_observing(days, until=f"greatest({reached}, {watermark}L)")
+        return days.drop("event_at"), found["until"]
+
     def _watermark(self) -> int:
         """The start of the first day that is still open, in epoch microseconds."""
         (until,) = self._closed_until.read("until bigint").first() or (0,)
