@@ -71,13 +71,20 @@ def next_headers(
 
 
 def apply_writes(
-    tracker: DataFrame, payloads: DataFrame, subtasks: DataFrame, added_at: datetime
+    tracker: DataFrame,
+    payloads: DataFrame,
+    subtasks: DataFrame,
+    added_at: datetime,
+    synced_before: DataFrame | None = None,
 ) -> DataFrame:
     """The tracker after the claims' `payloads` and the `subtasks` of its adds have been written.
 
     A claim's payload replaces exactly its own cells, so hand-kept ones stay. A phase or task is
     inserted only if it is not there yet. No row is deleted or moved. Both kinds of write carry the
     `snapshot_id` of their tracker, and `payloads` is read twice.
+
+    No sync has added a row that comes straight from a snapshot. If `synced_before` gives the other
+    rows of `tracker`, only those are searched for the phases and tasks that are there already.
     """
 
     def new_key(template_idx: str) -> str:
@@ -104,7 +111,8 @@ def apply_writes(
         "template_idx",
         _cells(link="cell.link_url"),
     )
-    inserted = copies.join(tracker.where("startswith(row_key, 'new/')"), _ROW_KEY, "left_anti")
+    searched = tracker if synced_before is None else synced_before
+    inserted = copies.join(searched.where("startswith(row_key, 'new/')"), _ROW_KEY, "left_anti")
     return _write_claims(tracker, claims).unionByName(inserted.select(*_ROW_KEY, "written.*"))
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from wattledger.functions.sql import computed_once, is_in
+from wattledger.functions.sql import computed_once, is_in, literal
 from wattledger.operators.keyed import match
 from wattledger.settings import ClaimRules, SheetLayout
 from wattledger.sources.sheets import column_id_of, current_sheets, row_table, with_column_id
@@ -72,11 +72,12 @@ def rows_to_copy(snapshots: DataFrame, layout: SheetLayout, rules: ClaimRules) -
 
 def match_columns(snapshots: DataFrame, layout: SheetLayout) -> DataFrame:
     """The current templates that have a tracker, with `targets`, the tracker's id per column."""
-    trackers = current_sheets(snapshots, layout.tracker_sheet).selectExpr(
+    sheets = current_sheets(snapshots, layout.tracker_sheet, layout.template_sheet)
+    trackers = sheets.where(f"sheet_name = {literal(layout.tracker_sheet)}").selectExpr(
         "portfolio_id", "coalesce(sheet_columns, array()) AS tracker_columns"
     )
     return (
-        current_sheets(snapshots, layout.template_sheet)
+        sheets.where(f"sheet_name = {literal(layout.template_sheet)}")
         .join(trackers, "portfolio_id")
         .selectExpr(
             "* EXCEPT (tracker_columns)",

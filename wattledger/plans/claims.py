@@ -243,7 +243,8 @@ def _upsert_tracker(
     snapshots = run.landed.table("sheet_snapshots").join(fresh, "snapshot_id", "left_semi")
     kept = match(table.read(buckets=buckets), fresh, ["portfolio_id"], "left_anti")
     due = (match(rows, headers.where("is_touched"), ["portfolio_id"], "semi") for rows in writes)
-    after = upsert.apply_writes(kept.union(upsert.tracker_table(snapshots)), *due, run.run_at)
+    before = kept.union(upsert.tracker_table(snapshots))
+    after = upsert.apply_writes(before, *due, run.run_at, synced_before=kept)
     run.write(table, table.as_buckets(after, rewritten.drop("is_fresh", "is_touched")))
     return table.read()
 

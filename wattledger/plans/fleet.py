@@ -99,10 +99,17 @@ def _telemetry_outputs(run: Run) -> Outputs:
 
 
 def _manifest_row(run: Run, job: str, name: str, table: str, rows: DataFrame) -> DataFrame:
-    return rows.selectExpr(
+    return _row_count(run, table, rows).selectExpr(
         f"{literal(name)} AS output_name",
         f"{literal(job)} AS job_name",
-        "count(*) AS row_count",
+        "row_count",
         f"{literal((run.output / table).path)} AS stored_at",
         f"{len(rows.columns)} AS column_count",
     )
+
+
+def _row_count(run: Run, table: str, rows: DataFrame) -> DataFrame:
+    """The price history only grows, and its sync has just counted it from the stored files."""
+    if table == "price_history":
+        return run.spark.sql(f"SELECT {run.figures[table]['total_rows']}L AS row_count")
+    return rows.selectExpr("count(*) AS row_count")
